@@ -1 +1,8 @@
 """Extractive summaries and key phrases for whole corpora and live link feeds, on Spark."""
+
+from gistmill.operators.annotation import annotate
+from gistmill.operators.summaries import summarize, summarize_texts
+from gistmill.settings import FeedSettings, RankSettings, SummarySettings
+from gistmill.sources.english import english_lexicon
+
+__all__ = ["FeedSettings", "RankSettings", "SummarySettings", "annotate", "english_lexicon", "summarize", "summarize_texts"]

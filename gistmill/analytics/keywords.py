@@ -33,6 +33,7 @@ def keyword_window_sweep(
         score_keywords(variants, settings, size)
         .select("doc_id", size, "n_edges", best.alias("top_terms"))
         .withColumn("n_shared", F.size(F.array_intersect("top_terms", usual)))
+        .where(F.size("top_terms") > 0)
     )
 
 

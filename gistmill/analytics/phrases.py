@@ -82,19 +82,21 @@ def approx_frequent_phrases(
     """The multi-word noun phrases that make up ``min_share`` of all such, from fixed-size sketches.
 
     A count is off by at most ``max_error`` of all occurrences, and so is the cut-off. Only the
-    sketches are shuffled, and they are merged in two levels.
+    sketches are shuffled: into a few groups, whose counts are then added up.
     """
     runs = F.filter(keywords.word_runs(document_candidates(settings)), lambda run: F.size(run) > 1)
     phrases = docs.select(F.explode(F.transform(runs, lambda run: F.array_join(run["term"], " "))).alias("phrase"))
-    # A sketch that tracks n items errs by less than 3 / n; half the allowed error is left for the cut-off.
-    tracked = F.lit(math.ceil(6 / max_error))
-    cut_off = min_share - max_error / 2
-    sketch = (
+    # A sketch of n items errs by less than 6 / n of its input. Half the allowed error is left for the cut-off.
+    tracked = F.lit(math.ceil(12 / max_error))
+    sketches = materialize(
         phrases.withColumn("group", F.spark_partition_id() % SKETCH_GROUPS)
         .groupBy("group")
-        .agg(F.call_function("approx_top_k_accumulate", F.col("phrase"), tracked).alias("sketch"), F.count("*").alias("n"))
-        .agg(F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"), F.sum("n").alias("n_total"))
+        .agg(F.call_function("approx_top_k", F.col("phrase"), tracked, tracked).alias("counts"), F.count("*").alias("n"))
+    )
+    return (
+        sketches.select(F.inline("counts"))
+        .groupBy(F.col("item").alias("phrase"))
+        .agg(F.sum("count").alias("est_count"))
+        .withColumn("n_total", sketches.agg(F.sum("n")).scalar())
+        .where(F.col("est_count") >= (min_share - max_error / 2) * F.col("n_total"))
     )
-    most = F.lit(math.ceil(1 / (min_share - max_error)))
-    counted = sketch.select(F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), most)), "n_total")
-    return counted.where(F.col("count") >= cut_off * F.col("n_total")).toDF("phrase", "est_count", "n_total")

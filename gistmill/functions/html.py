@@ -28,11 +28,15 @@ def _any_of(names: Sequence[str]) -> str:
     return f"({'|'.join(names)})"
 
 
-def remove_elements(html: Column, names: Sequence[str]) -> Column:
-    """The markup without comments and without the named elements, found from the left."""
-    comment = r"!--.*?(?:-->|\z)"
-    element = rf"{_any_of(names)}{_AFTER_NAME}.*?(?:</\1{_AFTER_NAME}|\z)"
-    return F.regexp_replace(html, rf"(?is)<(?:{comment}|{element})", "")
+def simplify(html: Column, unwanted: Sequence[str]) -> Column:
+    """The markup without comments, attributes and the unwanted elements, read from the left.
+
+    The other functions expect this form, in which no tag can hide inside another.
+    """
+    comment = r"<!--.*?(?:-->|\z)"
+    element = rf"<{_any_of(unwanted)}{_AFTER_NAME}.*?(?:</\1{_AFTER_NAME}|\z)"
+    other_tag = r"(</?[^\s/<>]*+)[^>]*+(>?)"
+    return F.regexp_replace(F.coalesce(html, F.lit("")), f"(?is)(?=<)(?:{comment}|{element}|{other_tag})", "$2$3")
 
 
 def has_element(html: Column, name: str) -> Column:
@@ -91,10 +95,5 @@ def visible_text(html: Column) -> Column:
 
 
 def visible_lines(html: Column) -> Column:
-    """The non-empty lines of text in a piece of markup.
-
-    Inline tags go first, so that a stray ``<`` swallows the next tag instead of ending a line.
-    """
-    breaking = f"</?{_any_of(LINE_BREAKING_TAGS)}{_AFTER_NAME}"
-    marked = F.regexp_replace(html, rf"(?i)(?:(?={breaking})(<)|<)[^>]*+>?", "$2")
-    return F.array_remove(F.transform(F.split(marked, "<"), visible_text), "")
+    """The non-empty lines of text in a piece of markup."""
+    return F.array_remove(F.transform(split_at_tags(html, LINE_BREAKING_TAGS), visible_text), "")

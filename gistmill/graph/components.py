@@ -46,7 +46,7 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     renamed = labels.select(F.col("id").alias(column), F.col("component").alias("_label"))
-    return lookup(rows, renamed, [column]).withColumn(column, F.coalesce("_label", column)).drop("_label")
+    return lookup(rows, renamed, [column]).withColumn(column, F.coalesce("_label", column)).select(rows.columns)
 
 
 def _label_remainder(edges: DataFrame) -> DataFrame:

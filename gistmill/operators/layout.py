@@ -36,7 +36,7 @@ def _sections(page: Column) -> Column:
             lambda text: F.struct(text.alias("text"), (F.length(text) - LINK_PENALTY * linked).alias("prose")),
         )
 
-    pieces = html.split_at_tags(html.remove_elements(page, UNREAD_ELEMENTS), STRUCTURAL_TAGS)
+    pieces = html.split_at_tags(html.simplify(page, UNREAD_ELEMENTS), STRUCTURAL_TAGS)
     return F.filter(F.transform(pieces, section), lambda found: found["text"] != "")
 
 
@@ -74,7 +74,7 @@ def _best_run(gains: Column) -> Column:
 
 def extract_stories(pages: DataFrame) -> DataFrame:
     """Each page's story as ``article``, with the number of sections it has and the number kept."""
-    sections = _sections(F.coalesce("html", F.lit(""))).alias("sections")
+    sections = _sections(F.col("html")).alias("sections")
     parsed = materialize(pages.select("page_id", "url", url_host(F.col("url")).alias("host"), sections))
 
     def gains(most_prose: Column) -> Column:

@@ -17,7 +17,7 @@ CONTAINERS = ("article", "main", "body")
 def extract_articles(pages: DataFrame) -> DataFrame:
     """Each page's main ``article`` text, and the ``container`` element it was taken from."""
     page = F.col("page")
-    cleaned = html.remove_elements(F.coalesce("html", F.lit("")), html.HIDDEN_ELEMENTS + html.PAGE_FURNITURE)
+    cleaned = html.simplify(F.col("html"), html.HIDDEN_ELEMENTS + html.PAGE_FURNITURE)
     container = F.coalesce(*(F.when(html.has_element(page, name), name) for name in CONTAINERS), F.lit("none"))
     content = F.coalesce(
         *(F.when(F.col("container") == name, html.element_content(page, name)) for name in CONTAINERS), page

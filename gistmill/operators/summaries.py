@@ -5,14 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gistmill.cluster.workspace import materialize
 from gistmill.functions import rendering
 from gistmill.functions.scores import is_publishable
 from gistmill.operators.annotation import annotate
 from gistmill.operators.phrases import phrase_texts, with_phrases
 from gistmill.operators.sentences import with_ranking, with_summary
 from gistmill.settings import DEFAULT_FEED, DEFAULT_SUMMARY, FeedSettings, SummarySettings
-from gistmill.sources.article_folder import read_articles, write_phrase_reports, write_summary_reports
 
 COUNT_COLUMNS = ("doc_word_count", "summ_word_count", "reduction")
 SUMMARY_COLUMNS = (*COUNT_COLUMNS, "summary", "phrases")
@@ -46,26 +44,6 @@ def chronological_summary(docs: DataFrame, settings: SummarySettings = DEFAULT_S
     return with_summary(with_ranking(docs, settings)).select(*_kept(docs), *COUNT_COLUMNS, "summary")
 
 
-def render_reports(docs: DataFrame, settings: SummarySettings = DEFAULT_SUMMARY) -> DataFrame:
-    """Replace each row's ``sentences`` by the texts ``summary_report`` and ``phrase_report``."""
-    summary = rendering.summary_report(F.col("summ_word_count"), F.col("doc_word_count"), F.col("summary"))
-    return with_summary(with_phrases(docs, settings)).select(
-        *_kept(docs),
-        summary.alias("summary_report"),
-        rendering.phrase_report(F.col("scored_phrases")).alias("phrase_report"),
-    )
-
-
-def summarize_folder(
-    input_dir: str, summaries_dir: str, phrases_dir: str, lexicon: DataFrame, settings: SummarySettings = DEFAULT_SUMMARY
-) -> None:
-    """For every text file of a folder, write a summary report and a phrase report under its name."""
-    articles = read_articles(lexicon.sparkSession, input_dir)
-    reports = materialize(render_reports(annotate(articles, lexicon, "file_name"), settings))
-    write_summary_reports(reports, summaries_dir)
-    write_phrase_reports(reports, phrases_dir)
-
-
 def filter_by_reduction(summaries: DataFrame, settings: FeedSettings = DEFAULT_FEED) -> DataFrame:
     """The summaries that shrank their text enough to be published."""
     return summaries.where(is_publishable(F.col("reduction"), settings.min_reduction))

@@ -4,3 +4,22 @@ Each takes a session and that folder, and returns its result. A job that stores
 also takes an ``output_dir``; without one it works in a scratch folder that lasts as long as the
 application. ``python -m gistmill list`` names them all.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from gistmill.plans import corpus, forum, models, streams, texts
+
+
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of this package's modules, under its name."""
+    return {
+        name: job
+        for module in (texts, corpus, forum, streams, models)
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gistmill.analytics import gates
 from gistmill.cluster.partitioning import spread
 from gistmill.cluster.workspace import scratch_folder
-from gistmill.operators import annotation, fetches, layout, pages, summaries
+from gistmill.operators import annotation, fetches, layout, pages, reports, summaries
 from gistmill.operators.summary_tables import CurrentSummaries, SummaryCache
 from gistmill.sources.article_folder import read_articles, write_text_files
 from gistmill.sources.tables import ordered_slices, read_table, replace_table
@@ -49,7 +51,8 @@ def summarize_article_folder(spark: SparkSession, data_dir: str, output_dir: str
     """Unpack the article files into a folder, write both reports for each, and read the reports back."""
     root = output_dir or scratch_folder(spark, "article-folder")
     write_text_files(_article_files(spark, data_dir), "text", f"{root}/articles")
-    summaries.summarize_folder(f"{root}/articles", f"{root}/summaries", f"{root}/phrases", _lexicon(spark, data_dir))
+    annotator = partial(annotation.annotate, lexicon=_lexicon(spark, data_dir))
+    reports.summarize_folder(spark, f"{root}/articles", f"{root}/summaries", f"{root}/phrases", annotator)
     summary_reports = read_articles(spark, f"{root}/summaries").toDF("file_name", "summary_report")
     return summary_reports.join(read_articles(spark, f"{root}/phrases").toDF("file_name", "phrase_report"), "file_name")
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gistmill.cluster.joins import lookup
 from gistmill.cluster.workspace import materialize
+from gistmill.functions import arrays
 from gistmill.functions.times import MICROS_PER_SECOND
 from gistmill.sources.schemas import TABLES
 from gistmill.sources.stores import StoredTable
@@ -33,24 +34,21 @@ def _variants(fields: dict[str, str]) -> str:
 
 
 # The leaves are variants because a typed field would quietly turn 7 into "7".
-POLL_SCHEMA = f"struct<{_variants(POLL_FIELDS)}, posts: array<struct<{_variants(POST_FIELDS)}>>>"
+POLL_SCHEMA = f"struct<{_variants(POLL_FIELDS)}, posts: array<struct<{_variants(POST_FIELDS)}>>, _unfit: string>"
 
 
-def _parse_whole(payload: Column, schema: str) -> Column:
-    """The line parsed as ``schema``; null unless it is one object that fits, with nothing behind it.
+def _is_one_object(payload: Column) -> Column:
+    """Whether a line is one whole JSON object with nothing behind it; never null.
 
-    Spark stops reading after a first value. So the line is put into an outer object and followed
-    by its own hash, which the parser reaches intact only if the line ends where it should.
+    Spark stops reading after a first value. So the line is put into a list and followed by its
+    own hash, which the parser reaches in second place only if the line ends where it should.
     """
     seal = F.md5(payload)
-    sealed = F.concat(F.lit('{"values":['), payload, F.lit('],"seal":"'), seal, F.lit('"}'))
-    outer = F.from_json(sealed, f"values array<{schema}>, seal string, _unfit string", STRICT_JSON)
-    return F.transform(
-        F.array(outer),
-        lambda parsed: F.when(
-            parsed["_unfit"].isNull() & (parsed["seal"] == seal) & (F.size(parsed["values"]) == 1), parsed["values"][0]
-        ),
-    )[0]
+    sealed = F.concat(F.lit("["), payload, F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    return arrays.bind(
+        F.from_json(sealed, "array<struct<seal: string>>", STRICT_JSON),
+        lambda values: F.get(values, 0).isNotNull() & F.coalesce(F.get(values, 1)["seal"] == seal, F.lit(False)),
+    )
 
 
 def _has_types(record: Column, fields: dict[str, str], nullable: bool) -> Column:
@@ -72,7 +70,7 @@ def _typed(record: Column, fields: dict[str, str]) -> list[Column]:
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
-    """Add the columns of a poll to each good line, and to any other the ``reason`` for refusing it.
+    """Add the columns of a poll to each line, and to a bad one the ``reason`` for refusing it.
 
     A line is 'malformed' unless it is one whole JSON object, and 'invalid' when a required field
     is missing or any known field has the wrong type. Unknown fields are ignored.
@@ -80,19 +78,12 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     poll = F.col("poll")
     posts_fit = F.forall(poll["posts"], lambda post: _has_types(post, POST_FIELDS, nullable=True))
     is_instant = F.try_variant_get(poll["polled_at"], "$", "bigint").between(-LAST_SECOND, LAST_SECOND)
-    is_valid = _has_types(poll, POLL_FIELDS, nullable=False) & is_instant & (poll["posts"].isNull() | posts_fit)
-    is_object = _parse_whole(F.col("payload"), "struct<feed_id: string>").isNotNull()
+    fields_fit = poll["_unfit"].isNull() & _has_types(poll, POLL_FIELDS, nullable=False) & is_instant
+    is_valid = fields_fit & (poll["posts"].isNull() | posts_fit)
+    reason = F.when(~_is_one_object(F.col("payload")), "malformed").when(~is_valid, "invalid")
     posts = F.transform(poll["posts"], lambda post: F.when(post.isNotNull(), F.struct(*_typed(post, POST_FIELDS))))
-    return (
-        payloads.withColumn("poll", _parse_whole(F.col("payload"), POLL_SCHEMA))
-        .withColumn("poll", F.when(is_valid, poll))
-        .select(
-            *payloads.columns,
-            F.when(poll.isNull(), F.when(is_object, "invalid").otherwise("malformed")).alias("reason"),
-            *_typed(poll, POLL_FIELDS),
-            posts.alias("posts"),
-        )
-    )
+    parsed = payloads.withColumn("poll", F.from_json("payload", POLL_SCHEMA, STRICT_JSON))
+    return parsed.select(*payloads.columns, reason.alias("reason"), *_typed(poll, POLL_FIELDS), posts.alias("posts"))
 
 
 class PollIngest:
