@@ -13,7 +13,7 @@ from gistmill.cluster.workspace import materialize
 from gistmill.functions import keywords
 from gistmill.functions.scores import comparable
 from gistmill.graph.pagerank import pagerank
-from gistmill.operators.keywords import distinct_terms, document_candidates, keyword_edges, score_keywords, with_keywords
+from gistmill.operators.keywords import document_candidates, keyword_graphs, score_keywords, with_keywords
 from gistmill.settings import DEFAULT_SUMMARY, SummarySettings
 
 
@@ -27,10 +27,10 @@ def keyword_window_sweep(
     variants = docs.select("doc_id", document_candidates(settings).alias("keywords")).withColumn(
         "window_size", F.explode(F.lit(list(windows)))
     )
-    best = F.slice(F.array_distinct(keywords.best_words_first(F.col("keywords"))["term"]), 1, n_terms)
+    best = F.slice(keywords.best_words_first(keywords.first_occurrences(F.col("keywords")))["term"], 1, n_terms)
     usual = F.max(F.when(size == settings.window, F.col("top_terms"))).over(Window.partitionBy("doc_id"))
     return (
-        score_keywords(variants, settings, size)
+        score_keywords(variants, settings, "window_size")
         .select("doc_id", size, "n_edges", best.alias("top_terms"))
         .withColumn("n_shared", F.size(F.array_intersect("top_terms", usual)))
         .where(F.size("top_terms") > 0)
@@ -39,16 +39,17 @@ def keyword_window_sweep(
 
 def corpus_keyword_rank(docs: DataFrame, settings: SummarySettings = DEFAULT_SUMMARY) -> DataFrame:
     """Every term's score in one keyword graph of all documents, in which each distinct edge counts once."""
-    edges = materialize(keyword_edges(docs, settings).drop("doc_id").distinct())
-    terms = materialize(distinct_terms(docs, settings).groupBy(F.col("term").alias("id")).agg(F.count("*").alias("n_docs")))
-    ranked = terms.join(pagerank(terms, edges, settings.rank), "id")
+    parts = materialize(keyword_graphs(docs, settings).groupBy("src", "dst", "kind").agg(F.count("*").alias("n_docs")))
+    is_term = F.col("kind") == "term"
+    terms = parts.where(is_term).select(F.col("src").alias("id"), "n_docs")
+    ranked = terms.join(pagerank(terms, parts.where(~is_term), settings.rank), "id")
     return ranked.select(F.col("id").alias("term"), "n_docs", "out_degree", "score")
 
 
 def term_scores(docs: DataFrame, settings: SummarySettings = DEFAULT_SUMMARY) -> DataFrame:
     """Per document that has any, its distinct ``terms`` as ``struct<term, first_idx, score>``. Materialized."""
     terms = F.transform(
-        keywords.term_groups(F.col("keywords")),
+        keywords.first_occurrences(F.col("keywords")),
         lambda word: F.struct(word["term"].alias("term"), word["word_idx"].alias("first_idx"), word["score"].alias("score")),
     )
     return materialize(with_keywords(docs, settings).select("doc_id", terms.alias("terms"))).where(F.size("terms") > 0)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gistmill.cluster.joins import lookup
 from gistmill.cluster.ranking import top_per_group
 from gistmill.cluster.workspace import materialize
-from gistmill.functions import keywords
+from gistmill.functions import arrays, keywords
 from gistmill.functions.scores import comparable
 from gistmill.functions.times import utc_week
 from gistmill.graph.components import connected_components
@@ -30,7 +30,7 @@ def phrase_postings(docs: DataFrame, settings: SummarySettings = DEFAULT_SUMMARY
 def index_overview(postings: DataFrame, n_docs: int = 10) -> DataFrame:
     """Per phrase of stored postings, their number, their total score and the best documents."""
     best = top_per_group(postings, ["phrase"], [comparable(F.col("score")).desc(), "doc_id"], n_docs)
-    listed = best.groupBy("phrase").agg(F.sort_array(F.collect_list(F.struct("rank", "doc_id")))["doc_id"].alias("top_docs"))
+    listed = best.groupBy("phrase").agg(arrays.collect_in_order("doc_id", by="rank").alias("top_docs"))
     totals = postings.groupBy("phrase").agg(F.count("*").alias("n_docs"), F.sum("score").alias("total_score"))
     return totals.join(listed, "phrase")
 

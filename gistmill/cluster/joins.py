@@ -40,7 +40,8 @@ class HotKeys:
         slices = counts.select("_key", F.ceil(F.col("count") / fair_share).alias("_slices"))
         self._slices = materialize(slices.where(F.col("_slices") > 1))
 
-    def __bool__(self) -> bool:
+    def exist(self) -> bool:
+        """Whether any key is hot."""
         return not self._slices.isEmpty()
 
     def scatter(self, rows: DataFrame) -> DataFrame:

@@ -12,9 +12,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate, which goes by file sizes and is huge for data of unknown size."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _tasks_by_size(rows: DataFrame) -> int:
-    estimate = rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    return int(str(estimate)) // BYTES_PER_TASK
+    return estimated_bytes(rows) // BYTES_PER_TASK
 
 
 def partition_by(rows: DataFrame, *keys: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +13,8 @@ SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     # Iterative jobs checkpoint often; let Spark drop the files that no plan reads any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One micro-batch of the feed job generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every expression slows the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -23,3 +26,19 @@ def build_session(
     """Get or start a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName(app_name).config(map={**SESSION_DEFAULTS, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Session settings that last for one block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -6,7 +6,7 @@ shuffle that a window or ``groupBy`` over token rows would need.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,6 +36,11 @@ def total(numbers: Column, data_type: str = "bigint") -> Column:
     return F.aggregate(numbers, F.lit(0).cast(data_type), lambda so_far, number: so_far + number)
 
 
+def collect_in_order(value: str, by: str) -> Column:
+    """An aggregate for groups of bounded size: the column ``value`` as an array, ordered ``by`` another."""
+    return F.sort_array(F.collect_list(F.struct(by, value)))[value]
+
+
 def positions_where(items: Column, test: Callable[[Column, Column], Column]) -> Column:
     """The positions, from 0, at which ``test(element, position)`` holds."""
     return F.array_compact(F.transform(items, lambda item, at: F.when(test(item, at), at)))
@@ -47,14 +52,9 @@ def start_offsets(sizes: Column) -> Column:
     return positions_where(steps, lambda step, _: step == 1)
 
 
-def sort_by(items: Column, keys: Callable[[Column], Sequence[Column]]) -> Column:
-    """The elements in ascending order of ``keys(element)``; ties keep their order."""
-
-    def keyed(item: Column, at: Column) -> Column:
-        named = [key.alias(f"key{n}") for n, key in enumerate(keys(item))]
-        return F.struct(*named, at.alias("at"), item.alias("item"))
-
-    return F.sort_array(F.transform(items, keyed))["item"]
+def sort_by(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements in ascending order of ``key(element)``; ties keep their order."""
+    return F.sort_array(F.transform(items, lambda item, at: F.struct(key(item), at, item.alias("item"))))["item"]
 
 
 def with_rank(items: Column, name: str = "rank") -> Column:
@@ -80,5 +80,4 @@ def split_runs(items: Column, continues: Callable[[Column, Column], Column]) ->
 
 def group_by(items: Column, key: Callable[[Column], Column]) -> Column:
     """One array per non-null value of ``key(element)``, each in the elements' original order."""
-    ordered = sort_by(items, lambda item: [key(item)])
-    return split_runs(ordered, lambda previous, current: key(previous) == key(current))
+    return split_runs(sort_by(items, key), lambda previous, current: key(previous) == key(current))

@@ -41,18 +41,19 @@ def sentence_lengths(sentences: Column) -> Column:
     return F.transform(arrays.or_empty(sentences), sentence_length)
 
 
-def _usable(sentence: Column, name: str) -> Column:
+def usable(sentence: Column, name: str) -> Column:
+    """The list ``name``, cut to the sentence's tokens."""
     return F.slice(arrays.or_empty(sentence[name]), 1, sentence_length(sentence))
 
 
 def sentence_words(sentence: Column) -> Column:
     """The words of a sentence's tokens."""
-    return F.transform(_usable(sentence, "words"), _filled)
+    return F.transform(usable(sentence, "words"), _filled)
 
 
 def joined_text(sentence: Column) -> Column:
     """A sentence's words joined by single spaces."""
-    return F.array_join(_usable(sentence, "words"), " ", "")
+    return F.array_join(usable(sentence, "words"), " ", "")
 
 
 def display_text(sentence: Column) -> Column:
@@ -62,54 +63,35 @@ def display_text(sentence: Column) -> Column:
 
 def candidate_values(sentence: Column, name: str, prefixes: Sequence[str]) -> Column:
     """The entries of the list ``name`` for the tokens whose tag has one of the prefixes."""
-    kept = F.filter(_usable(sentence, name), lambda _, at: has_tag(sentence["tags"][at], prefixes))
+    kept = F.filter(usable(sentence, name), lambda _, at: has_tag(sentence["tags"][at], prefixes))
     return F.transform(kept, _filled)
 
 
-def sentence_tokens(sentence: Column, sent_idx: Column, start_idx: Column) -> Column:
-    """A sentence as ``struct<word_idx, sent_idx, word, tag, lemma>``, counted from ``start_idx``."""
-    return F.transform(
-        _usable(sentence, "words"),
-        lambda word, at: F.struct(
-            (start_idx + at).alias("word_idx"),
-            sent_idx.alias("sent_idx"),
-            _filled(word).alias("word"),
-            _filled(sentence["tags"][at]).alias("tag"),
-            _filled(sentence["lemmas"][at]).alias("lemma"),
-        ),
-    )
-
+def entry_at(sentence: Column, name: str, at: Column) -> Column:
+    """One token's entry in the list ``name``."""
+    return _filled(sentence[name][at])
 
-def sentence_spans(lengths: Column) -> Column:
-    """``struct<sent_idx, start_idx>`` of every sentence with tokens, given all sentences' lengths."""
-    return arrays.bind(
-        lengths,
-        lambda lengths: F.zip_with(
-            arrays.positions_where(lengths, lambda size, _: size > 0),
-            arrays.start_offsets(F.array_remove(lengths, 0)),
-            lambda sent_idx, start: F.struct(sent_idx.alias("sent_idx"), start.alias("start_idx")),
-        ),
-    )
 
+def as_one_sentence(sentences: Column) -> Column:
+    """All tokens of a document as one ``struct<words, tags, lemmas>``, in which position is ``word_idx``."""
 
-def tokens_in(sentences: Column, spans: Column) -> Column:
-    """The tokens of the sentences that ``spans`` names, with their document-wide ``word_idx``."""
+    def merged(name: str) -> Column:
+        return F.flatten(F.transform(arrays.or_empty(sentences), lambda sentence: usable(sentence, name))).alias(name)
 
-    def gather(sentences: Column) -> Column:
-        def tokens(span: Column) -> Column:
-            return arrays.bind(
-                sentences[span["sent_idx"]],
-                lambda sentence: sentence_tokens(sentence, span["sent_idx"], span["start_idx"]),
-            )
+    return F.struct(*map(merged, ANNOTATION_LISTS))
 
-        return F.flatten(F.transform(spans, tokens))
 
-    return arrays.bind(sentences, gather)
-
-
-def document_tokens(sentences: Column) -> Column:
-    """All tokens of a document in reading order."""
-    return tokens_in(sentences, sentence_spans(sentence_lengths(sentences)))
+def placed_sentences(sentences: Column) -> Column:
+    """The sentences with tokens as ``struct<sent_idx, sentence, start_idx>``."""
+    numbered = F.transform(sentences, lambda sentence, at: F.struct(at.alias("sent_idx"), sentence.alias("sentence")))
+    return arrays.bind(
+        F.filter(numbered, lambda one: sentence_length(one["sentence"]) > 0),
+        lambda present: F.zip_with(
+            present,
+            arrays.start_offsets(sentence_lengths(present["sentence"])),
+            lambda one, start: one.withField("start_idx", start),
+        ),
+    )
 
 
 def display_texts(sentences: Column, sent_idxs: Column) -> Column:

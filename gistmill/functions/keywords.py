@@ -10,27 +10,30 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gistmill.functions import arrays
-from gistmill.functions.documents import has_tag
+from gistmill.functions.documents import entry_at, has_tag, usable
 from gistmill.functions.scores import comparable
 from gistmill.settings import DEFAULT_SUMMARY, SummarySettings
 
 
-def candidates(tokens: Column, settings: SummarySettings = DEFAULT_SUMMARY) -> Column:
-    """The candidate tokens as ``struct<word_idx, word, term, lemma>``.
+def candidates(sentence: Column, start_idx: Column, settings: SummarySettings = DEFAULT_SUMMARY) -> Column:
+    """A sentence's candidate tokens as ``struct<word_idx, word, term, lemma>``, counted from ``start_idx``.
 
     The legacy neighbour lookup goes by list position, so there every other token leaves a null.
     """
 
-    def candidate(token: Column) -> Column:
+    def candidate(sentence: Column, tag: Column, at: Column) -> Column:
+        word = entry_at(sentence, "words", at)
         fields = F.struct(
-            token["word_idx"].alias("word_idx"),
-            token["word"].alias("word"),
-            F.lower(token["word"]).alias("term"),
-            token["lemma"].alias("lemma"),
+            (start_idx + at).alias("word_idx"),
+            word.alias("word"),
+            F.lower(word).alias("term"),
+            entry_at(sentence, "lemmas", at).alias("lemma"),
         )
-        return F.when(has_tag(token["tag"], settings.tag_prefixes), fields)
+        return F.when(has_tag(tag, settings.tag_prefixes), fields)
 
-    slots = F.transform(tokens, candidate)
+    slots = arrays.bind(
+        sentence, lambda sentence: F.transform(usable(sentence, "tags"), lambda tag, at: candidate(sentence, tag, at))
+    )
     return slots if settings.legacy else F.array_compact(slots)
 
 
@@ -60,9 +63,14 @@ def term_groups(words: Column) -> Column:
     return F.transform(groups, lambda group: group[0].withField("n_occurrences", F.size(group)))
 
 
+def first_occurrences(scored_words: Column) -> Column:
+    """One element per term of scored words. These know their ``n_occurrences`` already, so nothing is sorted."""
+    return F.filter(scored_words, lambda word: word["n_occurrences"] > 0)
+
+
 def best_words_first(words: Column) -> Column:
-    """Scored words with their ``rank``; of equal scores the earlier word comes first."""
-    return arrays.with_rank(arrays.sort_by(words, lambda word: [-comparable(word["score"]), word["word_idx"]]))
+    """Scored words, given in reading order, with their ``rank``; of equal scores the earlier comes first."""
+    return arrays.with_rank(arrays.sort_by(words, lambda word: -comparable(word["score"])))
 
 
 def word_runs(words: Column) -> Column:
@@ -88,10 +96,10 @@ def best_phrases_first(words: Column, settings: SummarySettings = DEFAULT_SUMMAR
     latest_first = F.reverse(score_phrases(words))
     if settings.legacy:
         latest_first = F.filter(latest_first, lambda _, at: at > 0)
-    return arrays.with_rank(arrays.sort_by(latest_first, lambda phrase: [-comparable(phrase["score"])]))
+    return arrays.with_rank(arrays.sort_by(latest_first, lambda phrase: -comparable(phrase["score"])))
 
 
 def first_of_each_text(phrases: Column) -> Column:
     """Ranked phrases without repeats of a text, ranked anew without gaps. Case matters."""
     firsts = F.transform(arrays.group_by(phrases, lambda phrase: phrase["phrase"]), lambda group: group[0])
-    return arrays.with_rank(arrays.sort_by(firsts, lambda phrase: [phrase["rank"]]))
+    return arrays.with_rank(arrays.sort_by(firsts, lambda phrase: phrase["rank"]))

@@ -1,10 +1,12 @@
-"""Tag and lemma of a word that the lexicon does not know, guessed from its shape."""
+"""Tags and lemmas: from the lexicon where it knows a word, else guessed from the word's shape."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gistmill.functions import arrays
+
 ENGLISH = "en"
 SHORTEST_PLURAL = 4
 
@@ -28,3 +30,37 @@ def guess_tag(word: Column, term: Column, lang: Column) -> Column:
 def guess_lemma(term: Column, guessed_tag: Column) -> Column:
     """The term, less its final ``s`` where it was taken for a plural."""
     return F.when(guessed_tag == "NNS", F.left(term, F.length(term) - 1)).otherwise(term)
+
+
+def lexicon_key(term: Column, lang: Column) -> Column:
+    """One string for a term without spaces and its language."""
+    return F.concat(term, F.lit(" "), lang)
+
+
+def lexicon_page(term: Column, n_pages: Column) -> Column:
+    """The number of the page on which a term stands."""
+    return F.pmod(F.hash(term), n_pages)
+
+
+def tag_sentences(sentences: Column, lang: Column, pages: Column) -> Column:
+    """Sentences of words as ``struct<words, tags, lemmas>``.
+
+    ``pages`` is the lexicon as an array of small maps from key to ``struct<tag, lemma>``. Spark
+    searches a map from end to end, so a single one would cost its whole length for every word.
+    """
+
+    def reading(pages: Column, word: Column, term: Column) -> Column:
+        known = F.try_element_at(pages[lexicon_page(term, F.size(pages))], lexicon_key(term, lang))
+        guessed = arrays.bind(
+            guess_tag(word, term, lang), lambda tag: F.struct(tag.alias("tag"), guess_lemma(term, tag).alias("lemma"))
+        )
+        return F.coalesce(known, guessed)
+
+    def tagged(pages: Column, words: Column) -> Column:
+        terms = F.transform(words, lambda word: F.lower(word))
+        return arrays.bind(
+            F.zip_with(words, terms, lambda word, term: reading(pages, word, term)),
+            lambda found: F.struct(words.alias("words"), found["tag"].alias("tags"), found["lemma"].alias("lemmas")),
+        )
+
+    return arrays.bind(pages, lambda pages: F.transform(sentences, lambda words: tagged(pages, words)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gistmill.cluster.joins import lookup
 from gistmill.cluster.partitioning import shuffle_partitions, spread
 from gistmill.cluster.workspace import materialize
-from gistmill.graph.pagerank import Hop, settle
+from gistmill.graph.pagerank import hops_over, settle
 from gistmill.graph.row_graphs import with_overlap_scores
 from gistmill.settings import DEFAULT_RANK, RankSettings
 
@@ -99,10 +99,10 @@ def _rank_by_joins(vertices: DataFrame, group: str, ids: Sequence[str], rank: Ra
         materialize(_pool_links(members, group)),
         members.select(F.col("pool").alias("src"), F.col("id").alias("dst")),
     )
-    hops = [Hop(leg, vertices) for leg in legs]
-    reached = vertices.select("id", F.lit(1.0).alias("amount"))
-    for hop in hops:
-        reached = hop.send(reached)
-    degrees = reached.select("id", F.greatest(F.col("amount") - 1, F.lit(0.0)).alias("out_degree"))
-    scores = settle(degrees, hops, rank, echoes=True).select("id", "score")
+    with hops_over(vertices, *legs) as hops:
+        reached = vertices.select("id", F.lit(1.0).alias("amount"))
+        for hop in hops:
+            reached = hop.send(reached)
+        degrees = reached.select("id", F.greatest(F.col("amount") - 1, F.lit(0.0)).alias("out_degree"))
+        scores = settle(degrees, hops, rank, echoes=True).select("id", "score")
     return vertices.join(scores, "id").drop("id", "keys")

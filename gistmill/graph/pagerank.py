@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, closing, contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gistmill.cluster.joins import SALT, HotKeys
 from gistmill.cluster.partitioning import shuffle_partitions
+from gistmill.cluster.session import configured
 from gistmill.cluster.workspace import materialize
 from gistmill.settings import DEFAULT_RANK, RankSettings
 
-STEPS_PER_CHECKPOINT = 8
+SHUFFLES_PER_CHECKPOINT = 9
+# Every step has the same plan. So there is nothing to adapt, and one generated class can serve all.
+LOOP_SETTINGS = {"spark.sql.adaptive.enabled": "false", "spark.sql.codegen.useIdInClassName": "false"}
 
 
 class Hop:
@@ -23,21 +27,19 @@ class Hop:
     """
 
     def __init__(self, edges: DataFrame, vertices: DataFrame):
-        self._hot = HotKeys(edges, ["src"]) or None
-        self._keys = ["src", SALT] if self._hot is not None else ["src"]
+        hubs = HotKeys(edges, ["src"])
+        self._hubs = hubs if hubs.exist() else None
+        self._keys = ["src", SALT] if self._hubs else ["src"]
         own = vertices.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(True).alias("is_own"))
         links = edges.select("src", "dst", F.lit(False).alias("is_own")).unionByName(own)
-        if self._hot is not None:
-            links = self._hot.scatter(links)
+        links = self._hubs.scatter(links) if self._hubs else links
         self._links = links.repartition(shuffle_partitions(edges.sparkSession), *self._keys).persist()
 
-    def send(self, state: DataFrame) -> DataFrame:
+    def send(self, state: DataFrame, *carried: str) -> DataFrame:
         """Replace each ``id``'s ``amount`` by the sum of the amounts that point to it."""
         senders = state.withColumnRenamed("id", "src")
-        if self._hot is not None:
-            senders = self._hot.replicate(senders)
+        senders = self._hubs.replicate(senders) if self._hubs else senders
         is_own = F.col("is_own")
-        carried = [name for name in state.columns if name not in ("id", "amount")]
         return (
             self._links.join(senders.hint("shuffle_hash"), self._keys)
             .groupBy(F.col("dst").alias("id"))
@@ -47,11 +49,18 @@ class Hop:
             )
         )
 
-    def release(self) -> None:
+    def close(self) -> None:
         """Free the cached edges."""
         self._links.unpersist()
 
 
+@contextmanager
+def hops_over(vertices: DataFrame, *edge_tables: DataFrame) -> Iterator[list[Hop]]:
+    """One hop per table, and a session that is set up for iterating, for the length of a block."""
+    with configured(vertices.sparkSession, LOOP_SETTINGS), ExitStack() as cached:
+        yield [cached.enter_context(closing(Hop(edges, vertices))) for edges in edge_tables]
+
+
 def settle(vertices: DataFrame, hops: Sequence[Hop], rank: RankSettings, echoes: bool = False) -> DataFrame:
     """Add ``score`` to vertices (``id``, ``out_degree``) by passing increments on until all are small.
 
@@ -69,19 +78,15 @@ def settle(vertices: DataFrame, hops: Sequence[Hop], rank: RankSettings, echoes:
     incoming = ["id", "out_degree", (F.col("score") + received).alias("score"), received.alias("amount")]
 
     state = vertices.select("id", "out_degree", F.lit(rank.reset).alias("score"), F.lit(rank.reset).alias("amount"))
-    try:
-        while True:
-            for _ in range(max(STEPS_PER_CHECKPOINT // len(hops), 1)):
-                state = state.select(outgoing)
-                for hop in hops:
-                    state = hop.send(state)
-                state = state.select(incoming)
-            state = materialize(state)
-            if state.where(sends).isEmpty():
-                return state.drop("amount")
-    finally:
-        for hop in hops:
-            hop.release()
+    while True:
+        for _ in range(max(SHUFFLES_PER_CHECKPOINT // len(hops), 1)):
+            state = state.select(outgoing)
+            for hop in hops:
+                state = hop.send(state, "out_degree", "score", "sent")
+            state = state.select(incoming)
+        state = materialize(state)
+        if state.where(sends).isEmpty():
+            return state.drop("amount")
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, rank: RankSettings = DEFAULT_RANK) -> DataFrame:
@@ -96,4 +101,5 @@ def pagerank(vertices: DataFrame, edges: DataFrame, rank: RankSettings = DEFAULT
     """
     ends = vertices.select("id", F.lit(0).alias("n")).unionByName(edges.select(F.col("src").alias("id"), F.lit(1).alias("n")))
     degrees = ends.groupBy("id").agg(F.sum("n").alias("out_degree"))
-    return settle(degrees, [Hop(edges, vertices)], rank)
+    with hops_over(vertices, edges) as hops:
+        return settle(degrees, hops, rank)

@@ -83,7 +83,10 @@ def with_overlap_structure(rows: DataFrame, graph: Column) -> DataFrame:
 def with_named_scores(
     rows: DataFrame, names: Column, families: Column, links: Column, rank: RankSettings = DEFAULT_RANK
 ) -> DataFrame:
-    """Add ``scores``, each item's PageRank, and ``n_edges`` for a graph given as three parallel arrays.
+    """Rank a graph that is given as three parallel arrays of items.
+
+    Adds ``n_edges`` and ``vertices``, which holds for each item its vertex's ``score`` and, on the
+    first item of a vertex, its ``n_items``.
 
     Args:
         rows: One graph per row.
@@ -98,9 +101,11 @@ def with_named_scores(
     def named_pagerank(names: pa.Array, families: pa.Array, links: pa.Array) -> pa.Array:
         vertex, deliver, out_degree = kernels.named_graph(names, families, links)
         scores = kernels.settle(deliver, out_degree, np.full(len(vertex), reset), damping, tolerance)
+        n_items = np.bincount(vertex, minlength=len(vertex)).astype(np.int32)
+        vertices = kernels.shaped_like(names, pa.StructArray.from_arrays([scores[vertex], n_items], ["score", "n_items"]))
         n_edges = kernels.list_sums(names, out_degree).astype(np.int64)
-        return pa.StructArray.from_arrays([kernels.shaped_like(names, scores[vertex]), n_edges], ["scores", "n_edges"])
+        return pa.StructArray.from_arrays([vertices, n_edges], ["vertices", "n_edges"])
 
-    result_type = "struct<scores:array<double>,n_edges:bigint>"
+    result_type = "struct<vertices:array<struct<score:double,n_items:int>>,n_edges:bigint>"
     ranked = _with_result(rows, "_ranked", named_pagerank, result_type, names, families, links)
     return ranked.select(*rows.columns, "_ranked.*")

@@ -44,7 +44,7 @@ def _shape(word: Column) -> Column:
     )
 
 
-def _ending(word: Column, size: int) -> Column:
+def _ending(word: Column | str, size: int) -> Column:
     return F.substring(word, -size, size)
 
 
@@ -55,9 +55,10 @@ def with_sentence_ends(tokens: DataFrame) -> DataFrame:
 
 def _with_surroundings(tokens: DataFrame) -> DataFrame:
     order = _reading_order()
-    return tokens.withColumns(
+    return tokens.withColumn("_shape", _shape(F.col("word"))).withColumns(
         {
-            "_before": F.lag("word", 1, NOTHING).over(order),
+            "_shape_before": F.lag("_shape", 1, NOTHING).over(order),
+            "_shape_after": F.lead("_shape").over(order),
             "_after": F.lead("word").over(order),
             "_further": F.lead("word", 2, NOTHING).over(order),
         }
@@ -65,13 +66,11 @@ def _with_surroundings(tokens: DataFrame) -> DataFrame:
 
 
 def _splitter_clues() -> list[Clue]:
-    before, word, after, further = (F.col(name) for name in ("_before", "word", "_after", "_further"))
     return [
-        Clue([_shape(word), _shape(after)]),
-        Clue([word, _shape(after)]),
-        Clue([_shape(word), after]),
-        Clue([_shape(before), word, _shape(after)]),
-        Clue([_shape(before), _shape(word), _shape(after), further]),
+        Clue(["_shape", "_shape_after"]),
+        Clue(["word", "_shape_after"]),
+        Clue(["_shape", "_after"]),
+        Clue(["_shape_before", "_shape", "_shape_after", _ending("_further", 2)]),
     ]
 
 
@@ -88,37 +87,32 @@ def predict_ends(tokens: DataFrame, rules: DataFrame) -> DataFrame:
     return judged.select(*tokens.columns, is_end.alias("predicted_end"))
 
 
-def _with_sentence_neighbours(tokens: DataFrame) -> DataFrame:
-    def neighbour(offset: int) -> Column:
-        is_inside = F.lead("sent_idx", offset).over(_reading_order()) == F.col("sent_idx")
-        return F.when(is_inside, F.lead("word", offset).over(_reading_order())).otherwise(NOTHING)
-
-    return tokens.withColumns({"_before": neighbour(-1), "_after": neighbour(1)})
+def _with_word_before(tokens: DataFrame) -> DataFrame:
+    order = _reading_order()
+    is_inside = F.lag("sent_idx").over(order) == F.col("sent_idx")
+    before = F.when(is_inside, F.lower(F.lag("word").over(order))).otherwise(NOTHING)
+    return tokens.withColumns({"_shape": _shape(F.col("word")), "_before": before})
 
 
 def _tagger_clues() -> list[Clue]:
-    before, word, after = F.col("_before"), F.col("word"), F.col("_after")
-    form = [_shape(word), before == NOTHING]
+    form = ["_shape", F.col("_before") == NOTHING]
     return [
-        Clue([word], doubt=0.1, min_examples=1),
-        Clue([word, F.lower(before)], doubt=0.2),
-        Clue([word, F.lower(after)], doubt=0.2),
-        Clue([*form, _ending(word, 4)]),
-        Clue([*form, _ending(word, 2)]),
-        Clue([*form, _ending(word, 2), F.lower(before)]),
-        Clue([*form, _ending(word, 2), F.lower(after)]),
-        Clue([*form, _ending(word, 2), _shape(before), _ending(before, 2)]),
+        Clue(["word"], doubt=0.1, min_examples=1),
+        Clue(["word", _ending("_before", 2)], doubt=0.2),
+        Clue([*form, _ending("word", 4)]),
+        Clue([*form, _ending("word", 2)]),
+        Clue([*form, _ending("word", 2), _ending("_before", 3)]),
     ]
 
 
 def train_tagger(tokens: DataFrame, path: str) -> DataFrame:
-    """Learn and store a token's tag from its word, its ending and its neighbours."""
-    return learn_rules(_with_sentence_neighbours(tokens), _tagger_clues(), F.col("tag"), path)
+    """Learn and store a token's tag from its word, its ending and the word before it."""
+    return learn_rules(_with_word_before(tokens), _tagger_clues(), F.col("tag"), path)
 
 
 def predict_tags(tokens: DataFrame, rules: DataFrame) -> DataFrame:
     """Add ``predicted_tag``, from the words of the token's own sentence."""
-    judged = apply_rules(_with_sentence_neighbours(tokens), _tagger_clues(), rules, "_tag")
+    judged = apply_rules(_with_word_before(tokens), _tagger_clues(), rules, "_tag")
     return judged.select(*tokens.columns, F.coalesce("_tag", F.lit(DEFAULT_TAG)).alias("predicted_tag"))
 
 

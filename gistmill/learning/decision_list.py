@@ -32,7 +32,7 @@ class Clue:
         precedence: Clues of higher precedence decide whenever they have a rule.
     """
 
-    parts: Sequence[Column]
+    parts: Sequence[Column | str]
     doubt: float = 1.0
     min_examples: int = 2
     precedence: int = 0

@@ -59,7 +59,7 @@ def keyword_topics(
     names = (
         top_per_group(sums, ["topic"], [F.desc("weight"), "term"], n_terms)
         .groupBy("topic")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "term")))["term"].alias("topic_terms"))
+        .agg(arrays.collect_in_order("term", by="rank").alias("topic_terms"))
     )
     # One row per topic, so the broadcast is bounded.
     return grouped.join(F.broadcast(names), "topic").select("doc_id", "topic", "topic_terms")

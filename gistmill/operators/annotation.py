@@ -6,15 +6,19 @@ Each operator takes one row per text, consumes its ``text`` column and keeps the
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gistmill.cluster.partitioning import partition_by
+from gistmill.cluster.partitioning import estimated_bytes, spread
 from gistmill.functions import arrays
-from gistmill.functions.tagging import ENGLISH, guess_lemma, guess_tag
+from gistmill.functions.tagging import ENGLISH, guess_lemma, guess_tag, lexicon_key, lexicon_page, tag_sentences
 from gistmill.functions.tokenizer import sentences_of, tokens_of
-from gistmill.sources.schemas import SENTENCES
+
+# As a Parquet file, this is about 100,000 entries.
+MAX_LEXICON_BYTES_PER_TASK = 1 << 20
+LEXICON_PAGES = 4096
 
 
 def _kept(texts: DataFrame) -> list[str]:
@@ -91,18 +95,42 @@ def nest_tokens(tokens: DataFrame, document_columns: Sequence[str]) -> DataFrame
         runs, lambda run: F.struct(run["word"].alias("words"), run["tag"].alias("tags"), run["lemma"].alias("lemmas"))
     )
     documents = tokens.groupBy(*document_columns).agg(F.collect_list(token).alias("tokens"))
-    return documents.select(*document_columns, sentences.cast(SENTENCES).alias("sentences"))
+    return documents.select(*document_columns, sentences.alias("sentences"))
+
+
+def _lexicon_pages(lexicon: DataFrame) -> Column:
+    """The lexicon as the one value that ``tag_sentences`` takes, which Spark hands to every task."""
+    term, n_pages = F.col("term"), F.lit(LEXICON_PAGES)
+    entry = F.struct(lexicon_key(term, F.col("lang")), F.struct("tag", "lemma"))
+    entries = lexicon.where(~term.contains(" ")).select(lexicon_page(term, n_pages).alias("id"), entry.alias("entry"))
+    return (
+        entries.unionByName(lexicon.sparkSession.range(0, LEXICON_PAGES, 1, 1), allowMissingColumns=True)
+        .coalesce(1)
+        .groupBy("id")
+        .agg(F.collect_list("entry").alias("page"))
+        .agg(F.transform(arrays.collect_in_order("page", by="id"), F.map_from_entries))
+        .scalar()
+    )
+
+
+@cache
+def _annotations(has_lang: bool) -> Column:
+    return tag_sentences(sentences_of(F.col("text")), F.col("lang") if has_lang else F.lit(ENGLISH), F.col("_pages"))
 
 
 def annotate(texts: DataFrame, lexicon: DataFrame, key: str = "doc_id") -> DataFrame:
     """Replace ``text`` by ``sentences``, the nested form that the summarizer takes.
 
-    The raw texts are partitioned once by their unique ``key``. Their far more numerous token
-    rows then meet the lexicon and are gathered again without leaving the task.
+    With a lexicon of ordinary size, every text is annotated within its row and nothing is
+    shuffled. A larger lexicon is joined to token rows, which are then gathered again by the
+    unique ``key``.
     """
     kept = _kept(texts)
+    if estimated_bytes(lexicon) <= MAX_LEXICON_BYTES_PER_TASK:
+        prepared = spread(texts, key).withColumn("_pages", _lexicon_pages(lexicon))
+        return prepared.select(*kept, _annotations("lang" in kept).alias("sentences"))
     words = (
-        partition_by(texts, key)
+        spread(texts, key)
         .select(*kept, F.posexplode_outer(sentences_of(F.col("text"))).alias("sent_idx", "words"))
         .select(*kept, "sent_idx", F.posexplode_outer("words").alias("word_idx", "word"))
     )

@@ -20,15 +20,16 @@ def raw_word_count() -> Column:
     return approx_word_count(F.col("article"))
 
 
-def fetched_articles(fetches: DataFrame) -> DataFrame:
+def fetched_articles(fetches: DataFrame, *kept: str) -> DataFrame:
     """``fetch_id`` and ``article`` of every fetch that gave a text, however often it was logged."""
-    return fetches.select("fetch_id", "article").dropna(subset="article").dropDuplicates(["fetch_id"])
+    texts = fetches.select("fetch_id", *kept, "article").dropna(subset="article")
+    return spread(texts, "fetch_id").dropDuplicates(["fetch_id"])
 
 
 def route_by_length(fetches: DataFrame, settings: FeedSettings = DEFAULT_FEED) -> DataFrame:
     """Each fetched article's raw word count, its ``route`` and its text with spacing ``repaired``."""
     route = F.when(raw_word_count() > settings.min_words, "summarize").otherwise("skip")
-    return spread(fetched_articles(fetches), "fetch_id").select(
+    return fetched_articles(fetches).select(
         "fetch_id",
         raw_word_count().alias("raw_word_count"),
         route.alias("route"),
@@ -58,7 +59,8 @@ def latest_usable(fetches: DataFrame, settings: FeedSettings = DEFAULT_FEED) ->
 
 def annotate_articles(articles: DataFrame, lexicon: DataFrame, key: str = "fetch_id") -> DataFrame:
     """Replace each row's extracted ``article`` by its ``sentences``, repairing lost spaces first."""
-    return annotate(articles.withColumn("text", repair_spacing(F.col("article"))).drop("article"), lexicon, key)
+    texts = spread(articles, key).withColumn("text", repair_spacing(F.col("article"))).drop("article")
+    return annotate(texts, lexicon, key)
 
 
 def summarize_articles(

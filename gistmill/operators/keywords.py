@@ -3,31 +3,58 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gistmill.functions import arrays, documents, keywords
 from gistmill.graph.row_graphs import with_named_scores
-from gistmill.operators.sentences import summary_tokens, with_ranking
+from gistmill.operators.sentences import with_ranking
 from gistmill.settings import DEFAULT_SUMMARY, SummarySettings
 
 
+@cache
 def document_candidates(settings: SummarySettings = DEFAULT_SUMMARY) -> Column:
     """The candidate words of a row's whole ``sentences``, in reading order."""
-    return keywords.candidates(documents.document_tokens(F.col("sentences")), replace(settings, legacy=False))
+    return keywords.candidates(documents.as_one_sentence(F.col("sentences")), F.lit(0), replace(settings, legacy=False))
 
 
-def score_keywords(docs: DataFrame, settings: SummarySettings = DEFAULT_SUMMARY, window: Column | None = None) -> DataFrame:
+@cache
+def _summary_candidates(settings: SummarySettings) -> Column:
+    """The candidate words of a ranked row's chosen sentences, numbered as in the whole document."""
+
+    def of_sentence(at: Column) -> Column:
+        return arrays.bind(
+            arrays.total(F.slice("lengths", 1, at), "int"),
+            lambda start_idx: keywords.candidates(F.col("sentences")[at], start_idx, settings),
+        )
+
+    return F.flatten(F.transform("chosen.sent_idx", of_sentence))
+
+
+@cache
+def _links(window: int | str, legacy: bool) -> Column:
+    return keywords.near_links(F.col("keywords"), F.col(window) if isinstance(window, str) else F.lit(window), legacy)
+
+
+def score_keywords(
+    docs: DataFrame, settings: SummarySettings = DEFAULT_SUMMARY, window_column: str | None = None
+) -> DataFrame:
     """Give each candidate in a row's ``keywords`` its term's ``score``, and add the graph's ``n_edges``.
 
-    ``window`` lets the neighbour window differ from row to row.
+    A term's first occurrence also gets their number, ``n_occurrences``, which is 0 on the others.
+    ``window_column`` lets the neighbour window differ from row to row.
     """
     words = F.col("keywords")
-    links = keywords.near_links(words, F.lit(settings.window) if window is None else window, settings.legacy)
-    scored = F.zip_with(words, "scores", lambda word, score: word.withField("score", score))
+    links = _links(window_column or settings.window, settings.legacy)
+    scored = F.zip_with(
+        words,
+        "vertices",
+        lambda word, vertex: word.withField("n_occurrences", vertex["n_items"]).withField("score", vertex["score"]),
+    )
     ranked = with_named_scores(docs, words["term"], words["lemma"], links, settings.rank)
-    return ranked.withColumn("keywords", F.array_compact(scored)).drop("scores")
+    return ranked.withColumn("keywords", F.array_compact(scored)).drop("vertices")
 
 
 def with_keywords(docs: DataFrame, settings: SummarySettings = DEFAULT_SUMMARY) -> DataFrame:
@@ -37,7 +64,7 @@ def with_keywords(docs: DataFrame, settings: SummarySettings = DEFAULT_SUMMARY)
 
 def with_summary_keywords(ranked: DataFrame, settings: SummarySettings = DEFAULT_SUMMARY) -> DataFrame:
     """Add ``keywords``, scored on the graph of a ranked document's chosen sentences alone."""
-    return score_keywords(ranked.withColumn("keywords", keywords.candidates(summary_tokens(), settings)), settings)
+    return score_keywords(ranked.withColumn("keywords", _summary_candidates(settings)), settings)
 
 
 def distinct_terms(docs: DataFrame, settings: SummarySettings = DEFAULT_SUMMARY) -> DataFrame:
@@ -80,7 +107,7 @@ def _edge_rows(docs: DataFrame, fans: Column) -> DataFrame:
         docs.select("doc_id", F.inline(fans))
         .select("doc_id", "kind", "targets", F.explode("sources").alias("src"))
         .select("doc_id", "src", F.explode("targets").alias("dst"), "kind")
-        .where((F.col("kind") == "near") | (F.col("src") != F.col("dst")))
+        .where((F.col("kind") != "lemma") | (F.col("src") != F.col("dst")))
     )
 
 
@@ -102,9 +129,19 @@ def keyword_edges(docs: DataFrame, settings: SummarySettings = DEFAULT_SUMMARY)
     return _edge_rows(docs, fans)
 
 
+def keyword_graphs(docs: DataFrame, settings: SummarySettings = DEFAULT_SUMMARY) -> DataFrame:
+    """The rows of ``keyword_edges`` and, from the same pass, one of kind 'term' for each vertex."""
+
+    def fans(words: Column) -> Column:
+        terms = _fan("term", F.array_distinct(words["term"]), F.array(F.lit(None).cast("string")))
+        return F.concat(_near_fans(words, settings), _lemma_fans(words), F.array(terms))
+
+    return _edge_rows(docs, arrays.bind(document_candidates(settings), fans))
+
+
 def rank_keywords(docs: DataFrame, settings: SummarySettings = DEFAULT_SUMMARY) -> DataFrame:
     """One row per term of each whole document, with its ``score`` and ``rank``."""
-    ranked = keywords.best_words_first(keywords.term_groups(F.col("keywords")))
+    ranked = keywords.best_words_first(keywords.first_occurrences(F.col("keywords")))
     terms = with_keywords(docs, settings).select("doc_id", F.inline(ranked))
     return terms.select("doc_id", "term", "lemma", F.col("word_idx").alias("first_idx"), "n_occurrences", "score", "rank")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,10 +13,15 @@ from gistmill.operators.sentences import with_ranking
 from gistmill.settings import DEFAULT_FEED, DEFAULT_SUMMARY, SummarySettings
 
 
+@cache
+def _scored_phrases(settings: SummarySettings) -> Column:
+    return keywords.best_phrases_first(F.col("keywords"), settings)
+
+
 def with_summary_phrases(ranked: DataFrame, settings: SummarySettings = DEFAULT_SUMMARY) -> DataFrame:
     """Add the ``scored_phrases`` of a ranked document's chosen sentences, best first."""
-    scored = keywords.best_phrases_first(F.col("keywords"), settings)
-    return with_summary_keywords(ranked, settings).withColumn("scored_phrases", scored).drop("keywords", "n_edges")
+    scored = with_summary_keywords(ranked, settings)
+    return scored.withColumn("scored_phrases", _scored_phrases(settings)).drop("keywords", "n_edges")
 
 
 def with_phrases(docs: DataFrame, settings: SummarySettings = DEFAULT_SUMMARY) -> DataFrame:

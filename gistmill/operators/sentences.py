@@ -2,23 +2,29 @@
 
 Two sentences of a document are linked when they share a noun lemma, and a sentence's score is
 its PageRank in that graph. The ``with_*`` operators add columns to the document's own row; the
-others return one row per sentence or edge.
+others return one row per sentence or edge. The larger expressions are cached, because a stream
+would otherwise build them anew for every micro-batch.
 """
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gistmill.cluster.partitioning import partition_by
+from gistmill.cluster.workspace import materialize
 from gistmill.functions import arrays, documents
 from gistmill.functions.scores import comparable, reduction_ratio
+from gistmill.graph.overlap import rank_overlapping
 from gistmill.graph.row_graphs import with_overlap_scores
 from gistmill.settings import DEFAULT_SUMMARY, SummarySettings
 
 SOURCES_PER_BLOCK = 128
 
 
+@cache
 def sentence_graph(settings: SummarySettings = DEFAULT_SUMMARY) -> Column:
     """The candidate lemmas of each of a row's ``sentences``, with repeats."""
     return F.transform(
@@ -27,56 +33,67 @@ def sentence_graph(settings: SummarySettings = DEFAULT_SUMMARY) -> Column:
     )
 
 
-def choose_sentences(scored: DataFrame, settings: SummarySettings = DEFAULT_SUMMARY) -> DataFrame:
-    """Turn ``scores``, one per stored sentence, into a choice.
-
-    Adds ``lengths`` (the tokens of each sentence), their sum ``doc_word_count``, ``ranking`` (the
-    sentences with tokens as ``struct<sent_idx, n_tokens, score, rank>``, best first and of equal
-    scores the earlier) and ``chosen`` (the head of the ranking, in reading order).
-    """
+@cache
+def _choice_steps(settings: SummarySettings) -> tuple[dict[str, Column], ...]:
     sentences = F.transform(
         F.arrays_zip("lengths", "scores"),
         lambda pair, at: F.struct(at.alias("sent_idx"), pair["lengths"].alias("n_tokens"), pair["scores"].alias("score")),
     )
     present = F.filter(sentences, lambda sentence: sentence["n_tokens"] > 0)
-    ranking = arrays.with_rank(arrays.sort_by(present, lambda sentence: [-comparable(sentence["score"])]))
+    ranking = arrays.with_rank(arrays.sort_by(present, lambda sentence: -comparable(sentence["score"])))
     is_long = F.col("doc_word_count") >= settings.long_doc_tokens
     wanted = F.when(is_long, settings.long_doc_sentences).otherwise(settings.short_doc_sentences)
     return (
-        scored.withColumn("lengths", documents.sentence_lengths(F.col("sentences")))
-        .withColumns({"doc_word_count": arrays.total(F.col("lengths")), "ranking": ranking})
-        .withColumn("chosen", F.sort_array(F.slice("ranking", 1, wanted)))
-        .drop("scores")
+        {"lengths": documents.sentence_lengths(F.col("sentences"))},
+        {"doc_word_count": arrays.total(F.col("lengths")), "ranking": ranking},
+        {"chosen": F.sort_array(F.slice("ranking", 1, wanted))},
     )
 
 
-def with_ranking(docs: DataFrame, settings: SummarySettings = DEFAULT_SUMMARY) -> DataFrame:
-    """Score each document's sentences by plain PageRank and add the columns of ``choose_sentences``."""
-    return choose_sentences(with_overlap_scores(docs, sentence_graph(settings), settings.rank), settings)
+def choose_sentences(scored: DataFrame, settings: SummarySettings = DEFAULT_SUMMARY) -> DataFrame:
+    """Turn ``scores``, one per stored sentence, into a choice.
+
+    Adds ``lengths`` (the tokens of each sentence), their sum ``doc_word_count``, ``ranking`` (the
+    sentences with tokens as ``struct<sent_idx, n_tokens, score, rank>``, best first and of equal
+    scores the earlier) and ``chosen`` (the head of the ranking, in reading order).
+    """
+    for columns in _choice_steps(settings):
+        scored = scored.withColumns(columns)
+    return scored.drop("scores")
 
 
-def with_summary(ranked: DataFrame) -> DataFrame:
-    """Add ``summ_word_count``, ``reduction`` and the ``summary`` texts of the chosen sentences."""
-    kept_tokens = arrays.total(F.col("chosen.n_tokens"))
-    return ranked.withColumns(
-        {
-            "summ_word_count": kept_tokens,
-            "reduction": reduction_ratio(kept_tokens, F.col("doc_word_count")),
-            "summary": documents.display_texts(F.col("sentences"), F.col("chosen.sent_idx")),
-        }
+def _with_scores_by_joins(docs: DataFrame, settings: SummarySettings) -> DataFrame:
+    docs = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+    vertices = docs.select("_row", F.posexplode(sentence_graph(settings)).alias("sent_idx", "keys"))
+    scored = rank_overlapping(
+        partition_by(vertices, "_row", "sent_idx"), "_row", ["sent_idx"], settings.rank, settings.max_sentences_per_task
     )
+    scores = scored.groupBy("_row").agg(arrays.collect_in_order("score", by="sent_idx").alias("scores"))
+    return docs.join(scores, "_row").drop("_row")
+
 
+def with_ranking(docs: DataFrame, settings: SummarySettings = DEFAULT_SUMMARY) -> DataFrame:
+    """Score each document's sentences by plain PageRank and add the columns of ``choose_sentences``."""
+    if settings.max_sentences_per_task is None:
+        return choose_sentences(with_overlap_scores(docs, sentence_graph(settings), settings.rank), settings)
+    is_huge = arrays.length(F.col("sentences")) > settings.max_sentences_per_task
+    ordinary = with_overlap_scores(docs.where(~is_huge), sentence_graph(settings), settings.rank)
+    return choose_sentences(ordinary.unionByName(_with_scores_by_joins(docs.where(is_huge), settings)), settings)
 
-def summary_tokens() -> Column:
-    """The tokens of a ranked row's chosen sentences, numbered as in the whole document."""
 
-    def spans(lengths: Column) -> Column:
-        return F.transform(
-            F.col("chosen.sent_idx"),
-            lambda at: F.struct(at.alias("sent_idx"), arrays.total(F.slice(lengths, 1, at), "int").alias("start_idx")),
-        )
+@cache
+def _summary_columns() -> dict[str, Column]:
+    kept_tokens = arrays.total(F.col("chosen.n_tokens"))
+    return {
+        "summ_word_count": kept_tokens,
+        "reduction": reduction_ratio(kept_tokens, F.col("doc_word_count")),
+        "summary": documents.display_texts(F.col("sentences"), F.col("chosen.sent_idx")),
+    }
 
-    return documents.tokens_in(F.col("sentences"), arrays.bind(F.col("lengths"), spans))
+
+def with_summary(ranked: DataFrame) -> DataFrame:
+    """Add ``summ_word_count``, ``reduction`` and the ``summary`` texts of the chosen sentences."""
+    return ranked.withColumns(_summary_columns())
 
 
 def opening_sentences(count: Column | int) -> Column:

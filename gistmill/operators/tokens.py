@@ -20,7 +20,13 @@ def sentence_rows(docs: DataFrame) -> DataFrame:
 
 def flatten_tokens(docs: DataFrame) -> DataFrame:
     """One row per token. ``word_idx`` runs through the whole document and counts punctuation."""
-    tokens = docs.select("doc_id", F.inline(documents.document_tokens(F.col("sentences"))))
+    sentence, at = F.col("sentence"), F.col("at")
+    entries = [documents.entry_at(sentence, f"{name}s", at).alias(name) for name in ("word", "tag", "lemma")]
+    tokens = (
+        docs.select("doc_id", F.inline(documents.placed_sentences(F.col("sentences"))))
+        .withColumn("at", F.explode(F.sequence(F.lit(0), documents.sentence_length(sentence) - 1)))
+        .select("doc_id", (F.col("start_idx") + at).alias("word_idx"), "sent_idx", *entries)
+    )
     return tokens.withColumns({"term": F.lower("word"), "is_noun": documents.has_tag(F.col("tag"), NOUN_PREFIXES)})
 
 
@@ -49,21 +55,20 @@ def assemble_sentences(docs: DataFrame) -> DataFrame:
 def token_neighbors(docs: DataFrame, settings: SummarySettings = DEFAULT_SUMMARY) -> DataFrame:
     """Every candidate word in context: the words within the window on its left and on its right."""
 
-    def contexts(tokens: Column) -> Column:
-        def context(token: Column) -> Column:
-            at = token["word_idx"]
-            first = F.greatest(at - settings.window, F.lit(0))
-            return F.struct(
-                at.alias("word_idx"),
-                F.lower(token["word"]).alias("term"),
-                F.slice(tokens, first + 1, at - first)["word"].alias("left_words"),
-                F.slice(tokens, at + 2, settings.window)["word"].alias("right_words"),
-            )
-
-        wanted = F.filter(tokens, lambda token: documents.has_tag(token["tag"], settings.tag_prefixes))
-        return F.transform(wanted, context)
-
-    return docs.select("doc_id", F.inline(arrays.bind(documents.document_tokens(F.col("sentences")), contexts)))
+    def context(words: Column, at: Column) -> Column:
+        first = F.greatest(at - settings.window, F.lit(0))
+        return F.struct(
+            at.alias("word_idx"),
+            F.lower(words[at]).alias("term"),
+            F.slice(words, first + 1, at - first).alias("left_words"),
+            F.slice(words, at + 2, settings.window).alias("right_words"),
+        )
+
+    def contexts(text: Column) -> Column:
+        wanted = arrays.positions_where(text["tags"], lambda tag, _: documents.has_tag(tag, settings.tag_prefixes))
+        return arrays.bind(documents.sentence_words(text), lambda words: F.transform(wanted, lambda at: context(words, at)))
+
+    return docs.select("doc_id", F.inline(arrays.bind(documents.as_one_sentence(F.col("sentences")), contexts)))
 
 
 def _damage(sentence: Column) -> Column:

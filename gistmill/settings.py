@@ -41,6 +41,9 @@ class SummarySettings:
         legacy: Reproduce earlier output, which looks neighbours up at shifted positions and
             loses each summary's last phrase. Sentence selection is the same either way.
         rank: The PageRank constants.
+        max_sentences_per_task: Documents with more sentences are ranked by joins across the
+            cluster. A task needs 100 MB for 20,000 sentences, and four times that for twice as
+            many. Looking for such documents costs a pass, so it is off unless a bound is given.
     """
 
     long_doc_tokens: int = 750
@@ -50,6 +53,7 @@ class SummarySettings:
     tag_prefixes: tuple[str, ...] = ("NN",)
     legacy: bool = False
     rank: RankSettings = RankSettings()
+    max_sentences_per_task: int | None = None
 
     def __post_init__(self) -> None:
         if isinstance(self.tag_prefixes, str) or not self.tag_prefixes:

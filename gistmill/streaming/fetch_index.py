@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gistmill.operators.fetches import FETCH_ORDER, raw_word_count
+from gistmill.operators.fetches import FETCH_ORDER, fetched_articles, raw_word_count
 from gistmill.sources.schemas import TABLES
 from gistmill.sources.stores import StoredTable
 
@@ -61,5 +61,5 @@ class FetchIndex:
         files = _files_of(located)
         if not files:
             return None
-        texts = self._fetches().where(F.col("file").isin(files)).select("url", "fetch_id", "article")
-        return texts.join(located, "fetch_id", "left_semi").dropDuplicates(["fetch_id"])
+        nearby = self._fetches().where(F.col("file").isin(files))
+        return fetched_articles(nearby.join(located, "fetch_id", "left_semi"), "url")

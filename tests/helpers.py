@@ -1,7 +1,6 @@
 """Comparing rows, and building tiny inputs."""
 
 import math
-from contextlib import contextmanager
 from datetime import datetime
 
 from gistmill.sources.schemas import SENTENCES
@@ -53,19 +52,3 @@ def evaluate(spark, function, values, data_type="string"):
 
 def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
-
-
-@contextmanager
-def configured(spark, settings):
-    """Session settings that last for one block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

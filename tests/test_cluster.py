@@ -7,13 +7,16 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
-from gistmill import summarize, summarize_texts
+from gistmill import summarize
 from gistmill.cluster import joins, partitioning, workspace
 from gistmill.cluster.ranking import median_fraction
+from gistmill.cluster.session import configured
+from gistmill.operators import annotation
 from gistmill.operators.fetches import first_usable
 from gistmill.plans import corpus, forum, texts
 from gistmill.sources.tables import read_table
-from tests.helpers import assert_rows, configured, physical_plan, rows_of
+from tests.brute_force import texts as slow_texts
+from tests.helpers import assert_rows, physical_plan, rows_of
 
 NO_BROADCAST = {joins.BROADCAST_BYTES_SETTING: "-1", joins.SLICE_ROWS_SETTING: "1"}
 
@@ -77,9 +80,17 @@ def test_summarizing_annotated_documents_needs_no_shuffle(spark, sample):
     assert plan.count("ArrowEvalPython") == 2
 
 
-def test_raw_text_is_shuffled_once_and_its_tokens_never(spark, sample):
-    documents, lexicon = (read_table(spark, sample.folder, name) for name in ("documents", "lexicon"))
-    assert physical_plan(summarize_texts(documents, lexicon)).count("Exchange hashpartitioning") == 1
+def test_a_large_table_of_raw_text_is_summarized_without_a_shuffle(spark, sample, monkeypatch):
+    monkeypatch.setattr(partitioning, "BYTES_PER_TASK", 1)
+    plan = physical_plan(texts.summarize_documents(spark, sample.folder))
+    assert "Exchange" not in plan
+    assert "_pages" not in plan, "the lexicon must not be copied into every row"
+
+
+def test_a_lexicon_too_large_for_a_task_is_joined_instead(spark, odd, monkeypatch):
+    monkeypatch.setattr(annotation, "MAX_LEXICON_BYTES_PER_TASK", 0)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_rows(texts.summarize_documents(spark, odd.folder), slow_texts.summarize_documents(odd))
 
 
 def test_phrases_are_not_ranked_when_nobody_reads_them(spark, sample):

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from gistmill.cluster.joins import SLICE_ROWS_SETTING
+from gistmill.cluster.session import configured
 from gistmill.graph import kernels
 from gistmill.graph.components import connected_components
 from gistmill.graph.overlap import rank_overlapping
@@ -17,7 +18,7 @@ from gistmill.graph.pagerank import pagerank
 from gistmill.graph.row_graphs import with_overlap_scores
 from tests.brute_force import ranking
 from tests.brute_force.data import grouped
-from tests.helpers import assert_rows, configured, rows_of
+from tests.helpers import assert_rows, rows_of
 
 KNOWN_GRAPHS = {
     "": {"a": 0.15},

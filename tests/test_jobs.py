@@ -1,17 +1,22 @@
-"""Every job with a fixed result returns exactly the rows of its brute-force version."""
+"""Every job with a fixed result returns exactly the rows of its brute-force version, and of its SQL if it has any."""
 
+from datetime import UTC, datetime
+
+import duckdb
 import pytest
 
 from gistmill.cluster.joins import BROADCAST_BYTES_SETTING, SLICE_ROWS_SETTING
-from gistmill.plans import all_jobs
+from gistmill.cluster.session import configured
+from gistmill.plans import all_jobs, corpus_sql, forum_sql
 from gistmill.sources.schemas import TABLES
 from tests.brute_force import corpus, forum, streams, texts
 from tests.brute_force.data import Data
-from tests.helpers import assert_rows, configured
+from tests.helpers import assert_rows
 from tests.odd_tables import write_table
 
 JOBS = all_jobs()
 EXPECTED = {name: getattr(module, name) for module in (texts, corpus, forum, streams) for name in JOBS if hasattr(module, name)}
+SQL = {name: sql for module in (corpus_sql, forum_sql) for name in JOBS if (sql := vars(module).get(name.upper()))}
 
 # A session in which nothing is small enough to broadcast, and whose clock is far from UTC.
 LARGE_CLUSTER = {
@@ -22,6 +27,15 @@ LARGE_CLUSTER = {
 }
 
 
+def run_sql(sql, folder):
+    with duckdb.connect() as database:
+        for name in TABLES:
+            database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        result = database.sql(sql)
+        rows = [[one.replace(tzinfo=UTC) if isinstance(one, datetime) else one for one in row] for row in result.fetchall()]
+        return result.columns, rows
+
+
 @pytest.fixture(scope="module")
 def empty(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
@@ -32,7 +46,12 @@ def empty(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("name", EXPECTED)
 def test_on_sample_tables(spark, sample, name):
-    assert_rows(JOBS[name](spark, sample.folder), EXPECTED[name](sample))
+    result = JOBS[name](spark, sample.folder)
+    assert_rows(result, EXPECTED[name](sample))
+    if name in SQL:
+        columns, rows = run_sql(SQL[name], sample.folder)
+        assert result.columns == columns
+        assert_rows(result, rows)
 
 
 @pytest.mark.parametrize("name", EXPECTED)

@@ -3,9 +3,10 @@
 import pytest
 
 from gistmill import RankSettings, SummarySettings, summarize
+from gistmill.cluster.session import configured
 from gistmill.operators import keywords, phrases, sentences, tokens
 from gistmill.sources.tables import read_annotated
-from tests.helpers import annotated, assert_rows, configured, documents, rows_of
+from tests.helpers import annotated, assert_rows, documents, rows_of
 
 RIVERS = annotated(
     """
@@ -81,6 +82,11 @@ def test_scores_do_not_depend_on_the_other_rows_of_a_batch(spark, odd):
             assert sorted(rows_of(operator(docs))) == together
 
 
+def test_documents_too_long_for_a_task_get_the_same_summary(spark, odd):
+    docs = read_annotated(spark, odd.folder)
+    assert_rows(summarize(docs, SummarySettings(max_sentences_per_task=10)), rows_of(summarize(docs)))
+
+
 def test_the_summarizer_runs_on_a_stream(spark, tmp_path):
     docs = documents(spark, RIVERS, None)
     docs.write.parquet(f"{tmp_path}/in")
