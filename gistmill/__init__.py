@@ -5,4 +5,12 @@ from gistmill.operators.summaries import summarize, summarize_texts
 from gistmill.settings import FeedSettings, RankSettings, SummarySettings
 from gistmill.sources.english import english_lexicon
 
-__all__ = ["FeedSettings", "RankSettings", "SummarySettings", "annotate", "english_lexicon", "summarize", "summarize_texts"]
+__all__ = [
+    "FeedSettings",
+    "RankSettings",
+    "SummarySettings",
+    "annotate",
+    "english_lexicon",
+    "summarize",
+    "summarize_texts",
+]

@@ -20,31 +20,27 @@ def _marked(docs: DataFrame, marks: DataFrame) -> DataFrame:
     return docs.join(marks.select("doc_id").distinct(), "doc_id", "left_semi")
 
 
-def _ngrams(sentences: Column, n: int) -> Column:
-    """The n-grams of sentences of terms, each as one string that no other n-gram gives."""
-
-    def gram(terms: Column, start: Column) -> Column:
-        return F.concat_ws(" ", *(F.concat_ws(":", F.length(terms[start + k]), terms[start + k]) for k in range(n)))
+def _ngrams(sentences: Column, n: int, side: int) -> Column:
+    """The n-grams within sentences of terms, each marked with the ``side`` that it is from."""
 
     def within(terms: Column) -> Column:
         starts = arrays.positions_where(terms, lambda _, at: at + n <= F.size(terms))
-        return F.transform(starts, lambda start: gram(terms, start))
+        return F.transform(starts, lambda at: arrays.record(gram=F.slice(terms, at + 1, n), side=F.lit(side)))
 
     return F.flatten(F.transform(sentences, within))
 
 
-def _numbered(grams: Column) -> Column:
-    """A bag as a set: the copies of a string are told apart by a number."""
-    copies = arrays.split_runs(F.sort_array(grams), lambda one, other: one == other)
-    return F.flatten(F.transform(copies, lambda same: F.transform(same, lambda gram, n: F.concat_ws(" ", n, gram))))
+def rouge(candidate: Column, wanted: Column, n: int) -> Column:
+    """The ROUGE-n F-measure of two arrays of sentences: the share of all n-grams that have a partner."""
 
+    def partnered(copies: Column) -> Column:
+        return F.size(copies) - F.abs(arrays.total(copies["side"]))
 
-def rouge(candidate: Column, wanted: Column, n: int) -> Column:
-    """The ROUGE-n F-measure of two arrays of sentences, each an array of terms."""
-    return arrays.bind(
-        F.transform(F.array(candidate, wanted), lambda side: _numbered(_ngrams(side, n))),
-        lambda sides: 2 * F.size(F.array_intersect(sides[0], sides[1])) / F.greatest(F.size(F.flatten(sides)), F.lit(1)),
-    )
+    def share(grams: Column) -> Column:
+        equal_grams = arrays.group_by(grams, lambda one: one["gram"])
+        return arrays.total(F.transform(equal_grams, partnered)) / F.greatest(F.size(grams), F.lit(1))
+
+    return arrays.bind(F.concat(_ngrams(candidate, n, 1), _ngrams(wanted, n, -1)), share)
 
 
 def summary_agreement(docs: DataFrame, marks: DataFrame, settings: SummarySettings = DEFAULT_SUMMARY) -> DataFrame:
@@ -52,15 +48,16 @@ def summary_agreement(docs: DataFrame, marks: DataFrame, settings: SummarySettin
     terms = F.transform(
         "sentences", lambda sentence: F.transform(documents.sentence_words(sentence), lambda word: F.lower(word))
     )
-    methods = F.create_map(F.lit("ranked"), F.col("chosen.sent_idx"), F.lit("lead"), opening_sentences(F.size("chosen")))
-    summaries = with_ranking(_marked(docs, marks), settings).select("doc_id", terms.alias("terms"), methods.alias("methods"))
+    methods = F.create_map(F.lit("ranked"), "chosen.sent_idx", F.lit("lead"), opening_sentences(F.size("chosen")))
+    ranked = with_ranking(_marked(docs, marks), settings)
+    summaries = materialize(ranked.select("doc_id", terms.alias("terms"), methods.alias("methods")))
     picks = F.filter(F.array_distinct("sent_idxs"), lambda at: arrays.length(F.get("terms", at)) > 0)
 
     def text(positions: str) -> Column:
         return F.transform(positions, lambda at: F.col("terms")[at])
 
     return (
-        lookup(spread(marks.select("mark_id", "doc_id", "sent_idxs"), "mark_id"), materialize(summaries), ["doc_id"], "inner")
+        lookup(spread(marks.select("mark_id", "doc_id", "sent_idxs"), "mark_id"), summaries, ["doc_id"], "inner")
         .withColumn("picks", picks)
         .where(F.size("picks") > 0)
         .select("*", F.explode("methods").alias("method", "candidate"))

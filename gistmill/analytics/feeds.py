@@ -39,7 +39,8 @@ def _due_posts(submissions: DataFrame, polls: DataFrame, feeds: DataFrame, withi
     created = F.col("created_at")
     dated = submissions.select("post_id", "subreddit", created, times.period_number(created, within).alias("period"))
     is_due = (F.col("last_poll") >= created) | (times.seconds_between(created, F.col("next_poll")) <= within)
-    met = lookup(posts.on_channels(dated.dropna(subset="period")), materialize(watching), ["channel", "period"], "inner")
+    listed = posts.on_channels(dated.dropna(subset="period"))
+    met = lookup(listed, materialize(watching), ["channel", "period"], "inner")
     return met.where(is_due).select("feed_id", "post_id")
 
 
@@ -89,7 +90,8 @@ def cache_hit_rates(
 def _link_counts(submissions: DataFrame, *keys: str) -> DataFrame:
     """Link posts counted per ``url`` and ``keys``. All of them fare alike, so one row stands for them."""
     is_link = ~links.is_self_post(F.col("is_self")) & links.is_web_url(F.col("url"))
-    counts = posts.distinct_posts(submissions.where(is_link), "url", *keys).groupBy("url", *keys).agg(F.count("*").alias("n_posts"))
+    link_posts = posts.distinct_posts(submissions.where(is_link), "url", *keys)
+    counts = link_posts.groupBy("url", *keys).agg(F.count("*").alias("n_posts"))
     return materialize(counts).withColumn("is_self", F.lit(False))
 
 
@@ -142,8 +144,7 @@ def approx_cache_size(submissions: DataFrame) -> DataFrame:
     # Hashing first lets the empty URL count, which the sketch would pass over.
     sketch = F.hll_sketch_agg(F.xxhash64("url"), SKETCH_BITS).alias("urls")
     to_date = F.hll_union_agg("urls").over(Window.orderBy("post_day"))
-    return (
-        linked.groupBy(times.utc_day(F.col("created_at")).alias("post_day"))
-        .agg(sketch)
-        .select("post_day", F.hll_sketch_estimate("urls").alias("day_urls"), F.hll_sketch_estimate(to_date).alias("total_urls"))
+    days = linked.groupBy(times.utc_day(F.col("created_at")).alias("post_day")).agg(sketch)
+    return days.select(
+        "post_day", F.hll_sketch_estimate("urls").alias("day_urls"), F.hll_sketch_estimate(to_date).alias("total_urls")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gistmill.cluster.ranking import top_per_group
+from gistmill.functions import arrays
 from gistmill.functions.scores import is_publishable
 from gistmill.functions.times import utc_week
 from gistmill.operators.fetches import FETCH_ORDER, raw_word_count, summarize_articles
@@ -30,7 +31,8 @@ def approx_length_quantiles(fetches: DataFrame, settings: FeedSettings = DEFAULT
             F.percentile_approx("words", [percent / 100 for percent in LENGTH_PERCENTILES]).alias("found"),
         )
     )
-    return weeks.withColumns({f"p{percent}": F.col("found")[n] for n, percent in enumerate(LENGTH_PERCENTILES)}).drop("found")
+    percentiles = {f"p{percent}": F.col("found")[n] for n, percent in enumerate(LENGTH_PERCENTILES)}
+    return weeks.withColumns(percentiles).drop("found")
 
 
 def gate_threshold_sweep(
@@ -46,7 +48,7 @@ def gate_threshold_sweep(
     """
     word_gates = sorted(word_gates)
     passed = F.size(F.filter(F.lit(word_gates), lambda gate: F.col("words") > gate))
-    graded = fetches.select("url", *FETCH_ORDER, "article", raw_word_count().alias("words")).withColumn("passed", passed)
+    graded = fetches.withColumn("words", raw_word_count()).withColumn("passed", passed)
     # Only the first fetch of each grade can win, and it wins the gates that no earlier one passed.
     earlier = Window.partitionBy("url").orderBy(*FETCH_ORDER).rowsBetween(Window.unboundedPreceding, -1)
     winners = (
@@ -60,11 +62,11 @@ def gate_threshold_sweep(
     def counts(place: int, min_percent: int) -> Column:
         wins = (F.col("taken") <= place) & (F.col("passed") > place)
         shrinks = 100 * (whole - F.col("summ_word_count")) > min_percent * whole
-        return F.struct(
-            F.lit(word_gates[place]).alias("min_words"),
-            F.lit(min_percent).alias("min_percent"),
-            F.count_if(wins).alias("n_summarized"),
-            F.count_if(wins & shrinks).alias("n_published"),
+        return arrays.record(
+            min_words=F.lit(word_gates[place]),
+            min_percent=F.lit(min_percent),
+            n_summarized=F.count_if(wins),
+            n_published=F.count_if(wins & shrinks),
         )
 
     grid = [counts(place, percent) for place in range(len(word_gates)) for percent in percent_gates]
@@ -83,7 +85,8 @@ def stale_summaries(fetches: DataFrame, lexicon: DataFrame, settings: FeedSettin
     summaries = summarize_articles(changed.select("url", F.inline(F.array("cached", "latest"))), lexicon, settings)
     summary = F.struct(*FETCH_ORDER, "summary", "reduction", F.slice("phrases", 1, settings.n_phrases).alias("phrases"))
     cached, latest = F.col("cached"), F.col("latest")
-    was_published, is_published = (is_publishable(side["reduction"], settings.min_reduction) for side in (cached, latest))
+    was_published = is_publishable(cached["reduction"], settings.min_reduction)
+    is_published = is_publishable(latest["reduction"], settings.min_reduction)
     return (
         summaries.select("url", summary.alias("version"))
         .groupBy("url")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gistmill.cluster.joins import lookup
 from gistmill.cluster.ranking import top_per_group
 from gistmill.cluster.workspace import materialize
-from gistmill.functions import keywords
+from gistmill.functions import arrays, keywords
 from gistmill.functions.scores import comparable
 from gistmill.graph.pagerank import pagerank
 from gistmill.operators.keywords import document_candidates, keyword_graphs, score_keywords, with_keywords
@@ -18,7 +18,10 @@ from gistmill.settings import DEFAULT_SUMMARY, SummarySettings
 
 
 def keyword_window_sweep(
-    docs: DataFrame, windows: Sequence[int] = (1, 2, 3, 5), n_terms: int = 10, settings: SummarySettings = DEFAULT_SUMMARY
+    docs: DataFrame,
+    windows: Sequence[int] = (1, 2, 3, 5),
+    n_terms: int = 10,
+    settings: SummarySettings = DEFAULT_SUMMARY,
 ) -> DataFrame:
     """Each document's best terms per window size, and how many it shares with those of ``settings.window``."""
     if settings.window not in windows:
@@ -50,7 +53,7 @@ def term_scores(docs: DataFrame, settings: SummarySettings = DEFAULT_SUMMARY) ->
     """Per document that has any, its distinct ``terms`` as ``struct<term, first_idx, score>``. Materialized."""
     terms = F.transform(
         keywords.first_occurrences(F.col("keywords")),
-        lambda word: F.struct(word["term"].alias("term"), word["word_idx"].alias("first_idx"), word["score"].alias("score")),
+        lambda word: arrays.record(term=word["term"], first_idx=word["word_idx"], score=word["score"]),
     )
     return materialize(with_keywords(docs, settings).select("doc_id", terms.alias("terms"))).where(F.size("terms") > 0)
 

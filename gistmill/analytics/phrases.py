@@ -47,7 +47,8 @@ def trending_phrases(tagged: DataFrame, n_phrases: int = 20) -> DataFrame:
     gains = counts.withColumn("prev_docs", F.coalesce(F.sum("n_docs").over(week_before), F.lit(0))).withColumn(
         "gain", F.col("n_docs") - F.col("prev_docs")
     )
-    best = top_per_group(gains.where(F.col("gain") > 0), ["week_start"], [F.desc("gain"), F.desc("n_docs"), "phrase"], n_phrases)
+    order = [F.desc("gain"), F.desc("n_docs"), "phrase"]
+    best = top_per_group(gains.where(F.col("gain") > 0), ["week_start"], order, n_phrases)
     return best.select("week_start", "rank", "phrase", "n_docs", "prev_docs", "gain")
 
 
@@ -88,10 +89,11 @@ def approx_frequent_phrases(
     phrases = docs.select(F.explode(F.transform(runs, lambda run: F.array_join(run["term"], " "))).alias("phrase"))
     # A sketch of n items errs by less than 6 / n of its input. Half the allowed error is left for the cut-off.
     tracked = F.lit(math.ceil(12 / max_error))
+    sketched = F.call_function("approx_top_k", F.col("phrase"), tracked, tracked)
     sketches = materialize(
         phrases.withColumn("group", F.spark_partition_id() % SKETCH_GROUPS)
         .groupBy("group")
-        .agg(F.call_function("approx_top_k", F.col("phrase"), tracked, tracked).alias("counts"), F.count("*").alias("n"))
+        .agg(sketched.alias("counts"), F.count("*").alias("n"))
     )
     return (
         sketches.select(F.inline("counts"))

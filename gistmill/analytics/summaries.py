@@ -20,20 +20,20 @@ def sentence_components(docs: DataFrame, settings: SummarySettings = DEFAULT_SUM
     """One row per connected thread of a document's sentences, with how many of them the summary keeps."""
     vertices = F.transform(
         "ranking",
-        lambda sentence: F.struct(
-            F.col("structure")[sentence["sent_idx"]].alias("place"),
-            sentence["n_tokens"].alias("n_tokens"),
-            (sentence["rank"] <= F.size("chosen")).cast("int").alias("is_chosen"),
+        lambda sentence: arrays.record(
+            place=F.col("structure")[sentence["sent_idx"]],
+            n_tokens=sentence["n_tokens"],
+            is_chosen=(sentence["rank"] <= F.size("chosen")).cast("int"),
         ),
     )
     components = F.transform(
         arrays.group_by(vertices, lambda vertex: vertex["place"]["component"]),
-        lambda members: F.struct(
-            members[0]["place"]["component"].alias("first_sent"),
-            F.size(members).alias("n_sentences"),
-            F.shiftright(arrays.total(members["place"]["degree"]), 1).alias("n_links"),
-            arrays.total(members["n_tokens"]).alias("n_tokens"),
-            arrays.total(members["is_chosen"], "int").alias("n_chosen"),
+        lambda members: arrays.record(
+            first_sent=members[0]["place"]["component"],
+            n_sentences=F.size(members),
+            n_links=F.shiftright(arrays.total(members["place"]["degree"]), 1),
+            n_tokens=arrays.total(members["n_tokens"]),
+            n_chosen=arrays.total(members["is_chosen"], "int"),
         ),
     )
     shaped = with_overlap_structure(with_ranking(docs, settings), sentence_graph(settings))
@@ -46,9 +46,9 @@ def summary_length_sweep(docs: DataFrame, longest: int = 6, settings: FeedSettin
     def trade_offs(graph: Column, n_lemmas: Column) -> Column:
         def trade_off(best: Column) -> Column:
             covered = F.array_distinct(F.flatten(F.transform(best["sent_idx"], lambda at: graph[at])))
-            return F.struct(
-                reduction_ratio(arrays.total(best["n_tokens"]), F.col("doc_word_count")).alias("reduction"),
-                (F.size(covered) / n_lemmas).alias("coverage"),
+            return arrays.record(
+                reduction=reduction_ratio(arrays.total(best["n_tokens"]), F.col("doc_word_count")),
+                coverage=F.size(covered) / n_lemmas,
             )
 
         heads = F.array(*(F.slice("ranking", 1, k) for k in range(1, longest + 1)))
@@ -61,12 +61,12 @@ def summary_length_sweep(docs: DataFrame, longest: int = 6, settings: FeedSettin
 
     def totals(k: int) -> Column:
         one = F.col("trade_offs")[k - 1]
-        return F.struct(
-            F.lit(k).alias("k"),
-            F.count(one).alias("n_docs"),
-            F.avg(one["reduction"]).alias("mean_reduction"),
-            F.avg(one["coverage"]).alias("mean_coverage"),
-            F.count_if(is_publishable(one["reduction"], settings.min_reduction)).alias("n_publishable"),
+        return arrays.record(
+            k=F.lit(k),
+            n_docs=F.count(one),
+            mean_reduction=F.avg(one["reduction"]),
+            mean_coverage=F.avg(one["coverage"]),
+            n_publishable=F.count_if(is_publishable(one["reduction"], settings.min_reduction)),
         )
 
     measured = with_ranking(docs, settings.summary).select(per_document.alias("trade_offs"))

@@ -67,8 +67,8 @@ def _run_feed(options: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     summarizer = argparse.ArgumentParser(add_help=False)
     summarizer.add_argument("--lexicon", help="the tagger's lexicon table (default: built-in English function words)")
-    summarizer.add_argument("--window", type=int, default=DEFAULT_SUMMARY.window, help="how far apart linked keywords may stand")
-    summarizer.add_argument("--tag-prefixes", nargs="+", default=DEFAULT_SUMMARY.tag_prefixes, help="the tags of keywords")
+    summarizer.add_argument("--window", type=int, default=DEFAULT_SUMMARY.window, help="the keyword window")
+    summarizer.add_argument("--tag-prefixes", nargs="+", default=DEFAULT_SUMMARY.tag_prefixes, help="keyword tags")
     summarizer.add_argument("--legacy", action="store_true", help="reproduce the legacy key phrases")
 
     parser = argparse.ArgumentParser(prog="gistmill", description=__doc__)
@@ -81,7 +81,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", required=True, help="gets the table 'result' and whatever else the job stores")
     run.set_defaults(command=_run_job)
 
-    folder = commands.add_parser("folder", parents=[summarizer], help="write two reports for each text file of a folder")
+    folder = commands.add_parser("folder", parents=[summarizer], help="write two reports per text file")
     folder.add_argument("--input", required=True, help="the folder of UTF-8 articles")
     folder.add_argument("--summaries", required=True, help="the folder for summary reports")
     folder.add_argument("--phrases", required=True, help="the folder for key-phrase reports")

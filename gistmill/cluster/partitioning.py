@@ -35,4 +35,4 @@ def partition_by(rows: DataFrame, *keys: str) -> DataFrame:
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread a small input over all cores. A large one has splits enough and is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if _tasks_by_size(rows) < cores else rows
+    return rows.repartition(cores, *keys) if not rows.isStreaming and _tasks_by_size(rows) < cores else rows

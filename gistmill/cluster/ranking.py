@@ -29,15 +29,15 @@ def median_fraction(rows: DataFrame, key: str, value: str) -> DataFrame:
     bucket = F.floor(F.col(value) * MEDIAN_BUCKETS).alias("bucket")
     counts = rows.groupBy(key, bucket, value).agg(F.count("*").alias("n"))
     whole = Window.partitionBy(key)
-    size = F.sum("n").over(whole)
+    middle_places = F.array(F.floor((F.col("size") + 1) / 2), F.floor(F.col("size") / 2) + 1)
     middles = (
         counts.groupBy(key, "bucket")
         .agg(F.sum("n").alias("n"))
-        .withColumns({"before": F.sum("n").over(whole.orderBy("bucket")) - F.col("n"), "size": size})
-        .select("*", F.posexplode(F.array(F.floor((F.col("size") + 1) / 2), F.floor(F.col("size") / 2) + 1)).alias("side", "place"))
-        .select(key, "bucket", "side", (F.col("place") - F.col("before")).alias("place"), "n")
+        .withColumns({"before": F.sum("n").over(whole.orderBy("bucket")) - F.col("n"), "size": F.sum("n").over(whole)})
+        .select("*", F.posexplode(middle_places).alias("side", "place"))
+        .withColumn("place", F.col("place") - F.col("before"))
         .where(F.col("place").between(1, F.col("n")))
-        .drop("n")
+        .select(key, "bucket", "side", "place")
     )
     reached = F.sum("n").over(Window.partitionBy(key, "side").orderBy(value))
     found = counts.join(middles, [key, "bucket"]).withColumn("reached", reached)

@@ -21,6 +21,11 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def record(**fields: Column) -> Column:
+    """A struct with the given fields."""
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
 def or_empty(items: Column) -> Column:
     """The array itself, or an empty one for null."""
     return F.coalesce(items, F.array())

@@ -83,7 +83,7 @@ def as_one_sentence(sentences: Column) -> Column:
 
 def placed_sentences(sentences: Column) -> Column:
     """The sentences with tokens as ``struct<sent_idx, sentence, start_idx>``."""
-    numbered = F.transform(sentences, lambda sentence, at: F.struct(at.alias("sent_idx"), sentence.alias("sentence")))
+    numbered = F.transform(sentences, lambda sentence, at: arrays.record(sent_idx=at, sentence=sentence))
     return arrays.bind(
         F.filter(numbered, lambda one: sentence_length(one["sentence"]) > 0),
         lambda present: F.zip_with(

@@ -17,7 +17,7 @@ from gistmill.functions.text import WHITE_SPACE
 HIDDEN_ELEMENTS = ("script", "style")
 PAGE_FURNITURE = ("nav", "footer")
 LINE_BREAKING_TAGS = ("p", "div", "br", "li", "blockquote", "h[1-6]")
-NAMED_ENTITIES = {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'", "nbsp": " "}
+NAMED_ENTITIES = {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'", "nbsp": "\u00a0"}
 
 _ANY_TAG = r"<[^>]*+>?"
 _AFTER_NAME = r"(?![^\s/>])[^>]*+>?"

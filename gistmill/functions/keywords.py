@@ -23,11 +23,11 @@ def candidates(sentence: Column, start_idx: Column, settings: SummarySettings =
 
     def candidate(sentence: Column, tag: Column, at: Column) -> Column:
         word = entry_at(sentence, "words", at)
-        fields = F.struct(
-            (start_idx + at).alias("word_idx"),
-            word.alias("word"),
-            F.lower(word).alias("term"),
-            entry_at(sentence, "lemmas", at).alias("lemma"),
+        fields = arrays.record(
+            word_idx=start_idx + at,
+            word=word,
+            term=F.lower(word),
+            lemma=entry_at(sentence, "lemmas", at),
         )
         return F.when(has_tag(tag, settings.tag_prefixes), fields)
 
@@ -82,11 +82,11 @@ def score_phrases(words: Column) -> Column:
     """The runs of scored words as ``struct<start_idx, n_words, phrase, score>``, in reading order."""
     return F.transform(
         word_runs(words),
-        lambda run: F.struct(
-            run[0]["word_idx"].alias("start_idx"),
-            F.size(run).alias("n_words"),
-            F.array_join(run["word"], " ").alias("phrase"),
-            arrays.total(run["score"], "double").alias("score"),
+        lambda run: arrays.record(
+            start_idx=run[0]["word_idx"],
+            n_words=F.size(run),
+            phrase=F.array_join(run["word"], " "),
+            score=arrays.total(run["score"], "double"),
         ),
     )
 

@@ -52,7 +52,7 @@ def tag_sentences(sentences: Column, lang: Column, pages: Column) -> Column:
     def reading(pages: Column, word: Column, term: Column) -> Column:
         known = F.try_element_at(pages[lexicon_page(term, F.size(pages))], lexicon_key(term, lang))
         guessed = arrays.bind(
-            guess_tag(word, term, lang), lambda tag: F.struct(tag.alias("tag"), guess_lemma(term, tag).alias("lemma"))
+            guess_tag(word, term, lang), lambda tag: arrays.record(tag=tag, lemma=guess_lemma(term, tag))
         )
         return F.coalesce(known, guessed)
 
@@ -60,7 +60,7 @@ def tag_sentences(sentences: Column, lang: Column, pages: Column) -> Column:
         terms = F.transform(words, lambda word: F.lower(word))
         return arrays.bind(
             F.zip_with(words, terms, lambda word, term: reading(pages, word, term)),
-            lambda found: F.struct(words.alias("words"), found["tag"].alias("tags"), found["lemma"].alias("lemmas")),
+            lambda found: arrays.record(words=words, tags=found["tag"], lemmas=found["lemma"]),
         )
 
     return arrays.bind(pages, lambda pages: F.transform(sentences, lambda words: tagged(pages, words)))

@@ -9,7 +9,7 @@ from gistmill.functions.text import WHITE_SPACE, replace_each
 
 ABBREVIATIONS = ("Mr", "Mrs", "Ms", "Dr", "Inc", "Corp")
 
-_GAP = WHITE_SPACE + r"﻿"
+_GAP = WHITE_SPACE + r"\ufeff"
 _WORD_PART = r"[\p{L}\p{M}0-9]++"
 
 # The forms of a token; the first that fits wins. Possessive quantifiers keep matching linear

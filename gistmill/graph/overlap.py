@@ -43,7 +43,8 @@ def rank_overlapping(
 
 def _rank_in_rows(vertices: DataFrame, group: str, rank: RankSettings) -> DataFrame:
     fields = [name for name in vertices.columns if name not in (group, "keys")]
-    graphs = spread(vertices, group).groupBy(group).agg(F.sort_array(F.collect_list(F.struct(*fields, "keys"))).alias("members"))
+    members = F.sort_array(F.collect_list(F.struct(*fields, "keys"))).alias("members")
+    graphs = spread(vertices, group).groupBy(group).agg(members)
     scored = with_overlap_scores(graphs, F.col("members.keys"), rank)
     pairs = scored.select(group, F.inline(F.arrays_zip("members", "scores")))
     return pairs.select(group, "members.*", F.col("scores").alias("score")).drop("keys")

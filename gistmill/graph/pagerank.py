@@ -99,7 +99,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, rank: RankSettings = DEFAULT
 
     Both inputs are read several times, so pass stored or materialized data.
     """
-    ends = vertices.select("id", F.lit(0).alias("n")).unionByName(edges.select(F.col("src").alias("id"), F.lit(1).alias("n")))
-    degrees = ends.groupBy("id").agg(F.sum("n").alias("out_degree"))
+    ends = edges.select(F.col("src").alias("id"), "dst").unionByName(vertices.select("id"), allowMissingColumns=True)
+    degrees = ends.groupBy("id").agg(F.count("dst").alias("out_degree"))
     with hops_over(vertices, edges) as hops:
         return settle(degrees, hops, rank)

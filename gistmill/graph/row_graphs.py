@@ -102,9 +102,9 @@ def with_named_scores(
         vertex, deliver, out_degree = kernels.named_graph(names, families, links)
         scores = kernels.settle(deliver, out_degree, np.full(len(vertex), reset), damping, tolerance)
         n_items = np.bincount(vertex, minlength=len(vertex)).astype(np.int32)
-        vertices = kernels.shaped_like(names, pa.StructArray.from_arrays([scores[vertex], n_items], ["score", "n_items"]))
+        vertices = pa.StructArray.from_arrays([scores[vertex], n_items], ["score", "n_items"])
         n_edges = kernels.list_sums(names, out_degree).astype(np.int64)
-        return pa.StructArray.from_arrays([vertices, n_edges], ["vertices", "n_edges"])
+        return pa.StructArray.from_arrays([kernels.shaped_like(names, vertices), n_edges], ["vertices", "n_edges"])
 
     result_type = "struct<vertices:array<struct<score:double,n_items:int>>,n_edges:bigint>"
     ranked = _with_result(rows, "_ranked", named_pagerank, result_type, names, families, links)

@@ -118,10 +118,11 @@ def predict_tags(tokens: DataFrame, rules: DataFrame) -> DataFrame:
 
 def _edit(word: Column, lemma: Column) -> Column:
     """How a word becomes its lemma, as ``<lower or keep>:<signs to drop>:<ending to add>``."""
-    lowers = lemma == F.lower(lemma)
-    base = F.when(lowers, F.lower(word)).otherwise(word)
-    common = F.array_max(F.filter(F.sequence(F.lit(0), F.length(base)), lambda size: lemma.startswith(F.left(base, size))))
-    return F.concat_ws(":", F.when(lowers, "lower").otherwise("keep"), F.length(base) - common, F.substr(lemma, common + 1))
+    case = F.when(lemma == F.lower(lemma), "lower").otherwise("keep")
+    base = F.when(case == "lower", F.lower(word)).otherwise(word)
+    sizes = F.sequence(F.lit(0), F.length(base))
+    common = F.array_max(F.filter(sizes, lambda size: lemma.startswith(F.left(base, size))))
+    return F.concat_ws(":", case, F.length(base) - common, F.substr(lemma, common + 1))
 
 
 def _edited(word: Column, edit: Column) -> Column:

@@ -49,7 +49,7 @@ def learn_rules(examples: DataFrame, clues: Sequence[Clue], label: Column, path:
     def setting(name: str) -> Column:
         return F.lit([getattr(clue, name) for clue in clues])[F.col("kind")]
 
-    support = -F.col("best.against")
+    reliability = setting("precedence") + F.abs("best.against") / (F.col("n") + setting("doubt"))
     rules = materialize(
         examples.select(label.alias("label"), weight.alias("weight"), F.array(*_keys(clues)).alias("clues"))
         .select("label", "weight", F.posexplode_outer("clues").alias("kind", "clue"))
@@ -58,7 +58,7 @@ def learn_rules(examples: DataFrame, clues: Sequence[Clue], label: Column, path:
         .groupBy("kind", "clue")
         .agg(F.min(F.struct((-F.col("n")).alias("against"), "label")).alias("best"), F.sum("n").alias("n"))
         .where((F.col("n") >= setting("min_examples")) & (F.octet_length("best.label") <= MAX_LABEL_BYTES))
-        .select("clue", "best.label", "n", (setting("precedence") + support / (F.col("n") + setting("doubt"))).alias("reliability"))
+        .select("clue", "best.label", "n", reliability.alias("reliability"))
     )
     return replace_table(_within_capacity(rules).drop("n"), path)
 

@@ -22,8 +22,8 @@ def _vector(values: Sequence[Column]) -> Column:
 
 def _with_marked(docs: DataFrame, marks: DataFrame, entries: Column) -> DataFrame:
     """Add ``marked``: the distinct entries of all marks of a document."""
-    marked = marks.select("doc_id", F.explode(entries).alias("entry")).groupBy("doc_id").agg(F.collect_set("entry").alias("marked"))
-    return docs.join(marked, "doc_id", "left")
+    single = marks.select("doc_id", F.explode(entries).alias("entry"))
+    return docs.join(single.groupBy("doc_id").agg(F.collect_set("entry").alias("marked")), "doc_id", "left")
 
 
 def _label(entry: Column) -> Column:
@@ -73,13 +73,13 @@ def _phrase_candidates() -> Column:
     """The distinct runs of a row's scored ``keywords``, each described by its first occurrence."""
     runs = F.transform(
         keywords.word_runs(F.col("keywords")),
-        lambda run: F.struct(
-            F.array_join(run["term"], " ").alias("phrase"),
-            run["term"].alias("terms"),
-            run[0]["word_idx"].alias("first_idx"),
-            (arrays.total(run["score"], "double") / F.size(run)).alias("mean_score"),
-            F.array_min(run["score"]).alias("least_score"),
-            F.forall(run, lambda word: word["word"] != word["term"]).alias("is_capitalised"),
+        lambda run: arrays.record(
+            phrase=F.array_join(run["term"], " "),
+            terms=run["term"],
+            first_idx=run[0]["word_idx"],
+            mean_score=arrays.total(run["score"], "double") / F.size(run),
+            least_score=F.array_min(run["score"]),
+            is_capitalised=F.forall(run, lambda word: word["word"] != word["term"]),
         ),
     )
     repeats = arrays.group_by(runs, lambda run: run["phrase"])

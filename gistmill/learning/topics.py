@@ -22,25 +22,26 @@ SEED = 7
 
 def _sparse_vector(weights: Column) -> Column:
     """An MLlib vector from ``struct<term, weight>`` entries. JSON is the one way to make it in the JVM."""
-    hashed = F.transform(
-        weights, lambda entry: F.struct(F.pmod(F.hash(entry["term"]), F.lit(DIMENSIONS)).alias("at"), entry["weight"].alias("weight"))
-    )
+
+    def dimension(entry: Column) -> Column:
+        return F.pmod(F.hash(entry["term"]), F.lit(DIMENSIONS))
+
     fields = arrays.bind(
-        arrays.group_by(hashed, lambda entry: entry["at"]),
-        lambda cells: F.struct(
-            F.lit(0).alias("type"),
-            F.lit(DIMENSIONS).alias("size"),
-            F.transform(cells, lambda cell: cell[0]["at"]).alias("indices"),
-            F.transform(cells, lambda cell: arrays.total(cell["weight"], "double")).alias("values"),
+        arrays.group_by(weights, dimension),
+        lambda cells: arrays.record(
+            type=F.lit(0),
+            size=F.lit(DIMENSIONS),
+            indices=F.transform(cells, lambda cell: dimension(cell[0])),
+            values=F.transform(cells, lambda cell: arrays.total(cell["weight"], "double")),
         ),
     )
-    return F.from_json(F.to_json(F.struct(fields.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
+    return F.from_json(F.to_json(arrays.record(vector=fields)), StructType().add("vector", VectorUDT()))["vector"]
 
 
 def _unit_weights(terms: Column) -> Column:
     return arrays.bind(
         F.sqrt(arrays.total(F.transform(terms["score"], lambda score: score * score), "double")),
-        lambda norm: F.transform(terms, lambda one: F.struct(one["term"].alias("term"), (one["score"] / norm).alias("weight"))),
+        lambda norm: F.transform(terms, lambda one: arrays.record(term=one["term"], weight=one["score"] / norm)),
     )
 
 

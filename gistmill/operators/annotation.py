@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gistmill.cluster.partitioning import estimated_bytes, spread
@@ -36,7 +36,7 @@ def _sentence_rows(texts: DataFrame) -> DataFrame:
         lambda sentences: F.zip_with(
             arrays.start_offsets(F.transform(sentences, lambda words: F.size(words))),
             sentences,
-            lambda start, words: F.struct(start.alias("start_idx"), words.alias("words")),
+            lambda start, words: arrays.record(start_idx=start, words=words),
         ),
     )
     rows = texts.select(*_kept(texts), F.posexplode(placed).alias("sent_idx", "sentence"))
@@ -91,9 +91,7 @@ def nest_tokens(tokens: DataFrame, document_columns: Sequence[str]) -> DataFrame
     runs = arrays.split_runs(
         F.sort_array(F.col("tokens")), lambda previous, token: previous["sent_idx"] == token["sent_idx"]
     )
-    sentences = F.transform(
-        runs, lambda run: F.struct(run["word"].alias("words"), run["tag"].alias("tags"), run["lemma"].alias("lemmas"))
-    )
+    sentences = F.transform(runs, lambda run: arrays.record(words=run["word"], tags=run["tag"], lemmas=run["lemma"]))
     documents = tokens.groupBy(*document_columns).agg(F.collect_list(token).alias("tokens"))
     return documents.select(*document_columns, sentences.alias("sentences"))
 

@@ -79,8 +79,8 @@ def _near_fans(words: Column, settings: SummarySettings) -> Column:
     per_word = F.zip_with(
         words,
         links,
-        lambda word, targets: F.struct(
-            word["term"].alias("term"), F.transform(targets, lambda at: words[at]["term"]).alias("targets")
+        lambda word, targets: arrays.record(
+            term=word["term"], targets=F.transform(targets, lambda at: words[at]["term"])
         ),
     )
     linked = F.filter(per_word, lambda word: F.size(word["targets"]) > 0)
@@ -98,7 +98,7 @@ def _lemma_fans(words: Column) -> Column:
 
 
 def _fan(kind: str, sources: Column, targets: Column) -> Column:
-    return F.struct(F.lit(kind).alias("kind"), sources.alias("sources"), targets.alias("targets"))
+    return arrays.record(kind=F.lit(kind), sources=sources, targets=targets)
 
 
 def _edge_rows(docs: DataFrame, fans: Column) -> DataFrame:
@@ -142,8 +142,8 @@ def keyword_graphs(docs: DataFrame, settings: SummarySettings = DEFAULT_SUMMARY)
 def rank_keywords(docs: DataFrame, settings: SummarySettings = DEFAULT_SUMMARY) -> DataFrame:
     """One row per term of each whole document, with its ``score`` and ``rank``."""
     ranked = keywords.best_words_first(keywords.first_occurrences(F.col("keywords")))
-    terms = with_keywords(docs, settings).select("doc_id", F.inline(ranked))
-    return terms.select("doc_id", "term", "lemma", F.col("word_idx").alias("first_idx"), "n_occurrences", "score", "rank")
+    terms = with_keywords(docs, settings).select("doc_id", F.inline(ranked)).withColumnRenamed("word_idx", "first_idx")
+    return terms.select("doc_id", "term", "lemma", "first_idx", "n_occurrences", "score", "rank")
 
 
 def summary_keywords(docs: DataFrame, settings: SummarySettings = DEFAULT_SUMMARY) -> DataFrame:

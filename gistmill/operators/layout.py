@@ -33,7 +33,7 @@ def _sections(page: Column) -> Column:
         linked = F.length(html.visible_text(F.array_join(html.element_contents(markup, "a"), " ")))
         return arrays.bind(
             F.array_join(html.visible_lines(markup), "\n"),
-            lambda text: F.struct(text.alias("text"), (F.length(text) - LINK_PENALTY * linked).alias("prose")),
+            lambda text: arrays.record(text=text, prose=F.length(text) - LINK_PENALTY * linked),
         )
 
     pieces = html.split_at_tags(html.simplify(page, UNREAD_ELEMENTS), STRUCTURAL_TAGS)
@@ -57,10 +57,10 @@ def _best_run(gains: Column) -> Column:
     """``struct<gain, start, size>`` of the run of elements with the highest sum; ``start`` counts from 1."""
 
     def run(gain: Column, start: Column, size: Column) -> Column:
-        return F.struct(gain.cast("bigint").alias("gain"), start.alias("start"), size.alias("size"))
+        return arrays.record(gain=gain.cast("bigint"), start=start, size=size)
 
     def state(current: Column, best: Column) -> Column:
-        return F.struct(current.alias("current"), best.alias("best"))
+        return arrays.record(current=current, best=best)
 
     def step(so_far: Column, gain: Column) -> Column:
         last, best = so_far["current"], so_far["best"]

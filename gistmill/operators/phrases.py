@@ -52,8 +52,9 @@ def extract_phrases(docs: DataFrame, settings: SummarySettings = DEFAULT_SUMMARY
 
 def distinct_phrases(docs: DataFrame, settings: SummarySettings = DEFAULT_SUMMARY) -> DataFrame:
     """One row per phrase text of each summary: its best occurrence, ranked without gaps."""
-    firsts = F.inline(keywords.first_of_each_text(F.col("scored_phrases")))
-    return with_phrases(docs, settings).select("doc_id", firsts).select("doc_id", "rank", "phrase", "score", "start_idx")
+    firsts = keywords.first_of_each_text(F.col("scored_phrases"))
+    rows = with_phrases(docs, settings).select("doc_id", F.inline(firsts))
+    return rows.select("doc_id", "rank", "phrase", "score", "start_idx")
 
 
 def top_phrases(

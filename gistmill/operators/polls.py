@@ -77,7 +77,7 @@ def _unlisted(posts: Column, listed_before: Column) -> Column:
         F.transform(posts, lambda post, pos: post.withField("pos", pos)), lambda entry: entry["post_id"].isNotNull()
     )
     return arrays.bind(
-        F.struct(posts["post_id"].alias("now"), arrays.or_empty(listed_before).alias("before")),
+        arrays.record(now=posts["post_id"], before=arrays.or_empty(listed_before)),
         lambda ids: F.filter(entries, lambda entry: is_new(ids, entry)),
     )
 

@@ -89,7 +89,8 @@ def screen_posts(posts: DataFrame, blocked: Column | Sequence[str]) -> DataFrame
 
 def screen_entries(entries: DataFrame, feeds: DataFrame) -> DataFrame:
     """Screen poll entries, each with its own feed's blocked strings. An unknown feed blocks nothing."""
-    return screen_posts(lookup(entries, feeds.select("feed_id", "blocked"), ["feed_id"]), F.col("blocked")).drop("blocked")
+    with_blocked = lookup(entries, feeds.select("feed_id", "blocked"), ["feed_id"])
+    return screen_posts(with_blocked, F.col("blocked")).drop("blocked")
 
 
 def open_urls(posts: DataFrame) -> DataFrame:

@@ -18,9 +18,9 @@ from gistmill.sources.article_folder import read_articles, write_phrase_reports,
 def render_reports(docs: DataFrame, settings: SummarySettings = DEFAULT_SUMMARY) -> DataFrame:
     """The texts ``summary_report`` and ``phrase_report`` of each annotated document."""
     summary = rendering.summary_report(F.col("summ_word_count"), F.col("doc_word_count"), F.col("summary"))
-    return with_summary(with_phrases(docs, settings)).select(
-        "doc_id", summary.alias("summary_report"), rendering.phrase_report(F.col("scored_phrases")).alias("phrase_report")
-    )
+    phrases = rendering.phrase_report(F.col("scored_phrases"))
+    summarized = with_summary(with_phrases(docs, settings))
+    return summarized.select("doc_id", summary.alias("summary_report"), phrases.alias("phrase_report"))
 
 
 def summarize_folder(

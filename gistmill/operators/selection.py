@@ -49,7 +49,8 @@ def title_focused_summary(docs: DataFrame, settings: SummarySettings = DEFAULT_S
     """The summary sentences when each one's first increment is multiplied by one plus its title hits."""
     hits = F.col("hits")
     bias = F.transform(hits, lambda count: count + 1)
-    scored = with_overlap_scores(docs.withColumn("hits", title_hits(settings)), sentence_graph(settings), settings.rank, bias)
+    titled = docs.withColumn("hits", title_hits(settings))
+    scored = with_overlap_scores(titled, sentence_graph(settings), settings.rank, bias)
     picks = choose_sentences(scored, settings).select("doc_id", hits, F.inline("chosen"))
     return picks.select("doc_id", "sent_idx", hits[F.col("sent_idx")].alias("title_hits"), "score", "rank")
 
@@ -58,7 +59,7 @@ def budget_summary(docs: DataFrame, max_tokens: int = 100, settings: SummarySett
     """A summary of at most ``max_tokens``: best sentences first, passing over those that no longer fit."""
 
     def selection(tokens: Column, sent_idxs: Column) -> Column:
-        return F.struct(tokens.cast("bigint").alias("tokens"), sent_idxs.cast("array<int>").alias("sent_idxs"))
+        return arrays.record(tokens=tokens.cast("bigint"), sent_idxs=sent_idxs.cast("array<int>"))
 
     def consider(taken: Column, sentence: Column) -> Column:
         tokens = taken["tokens"] + sentence["n_tokens"]

@@ -37,7 +37,7 @@ def sentence_graph(settings: SummarySettings = DEFAULT_SUMMARY) -> Column:
 def _choice_steps(settings: SummarySettings) -> tuple[dict[str, Column], ...]:
     sentences = F.transform(
         F.arrays_zip("lengths", "scores"),
-        lambda pair, at: F.struct(at.alias("sent_idx"), pair["lengths"].alias("n_tokens"), pair["scores"].alias("score")),
+        lambda pair, at: arrays.record(sent_idx=at, n_tokens=pair["lengths"], score=pair["scores"]),
     )
     present = F.filter(sentences, lambda sentence: sentence["n_tokens"] > 0)
     ranking = arrays.with_rank(arrays.sort_by(present, lambda sentence: -comparable(sentence["score"])))
@@ -133,8 +133,8 @@ def _lemma_postings(graph: Column) -> Column:
 
     def postings(lemmas: Column, sent_idx: Column) -> Column:
         def posting(copies: Column) -> Column:
-            fields = F.struct(sent_idx.alias("sent_idx"), F.size(lemmas).alias("n_nouns"), F.size(copies).alias("repeats"))
-            return F.struct(copies[0].alias("lemma"), fields.alias("posting"))
+            fields = arrays.record(sent_idx=sent_idx, n_nouns=F.size(lemmas), repeats=F.size(copies))
+            return arrays.record(lemma=copies[0], posting=fields)
 
         return F.transform(arrays.split_runs(F.sort_array(lemmas), lambda one, other: one == other), posting)
 

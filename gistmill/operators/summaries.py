@@ -17,8 +17,11 @@ SUMMARY_COLUMNS = (*COUNT_COLUMNS, "summary", "phrases")
 REPLY_COLUMNS = ("percent_less", "quote_block", "phrase_line", "body")
 
 
-def _kept(docs: DataFrame) -> list[str]:
-    return [name for name in docs.columns if name != "sentences"]
+def _set_aside(docs: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """The rows with the caller's other columns renamed out of harm's way, and the columns that restore them."""
+    kept = {f"_kept{n}": name for n, name in enumerate(docs.columns) if name != "sentences"}
+    renamed = docs.withColumnsRenamed({name: alias for alias, name in kept.items()})
+    return renamed, [F.col(alias).alias(name) for alias, name in kept.items()]
 
 
 def summarize(docs: DataFrame, settings: SummarySettings = DEFAULT_SUMMARY) -> DataFrame:
@@ -28,8 +31,9 @@ def summarize(docs: DataFrame, settings: SummarySettings = DEFAULT_SUMMARY) -> D
     included), ``reduction``, ``summary`` (the most central sentences in reading order) and
     ``phrases`` (the distinct key phrases of those sentences, best first).
     """
+    docs, kept = _set_aside(docs)
     phrases = phrase_texts(F.col("scored_phrases")).alias("phrases")
-    return with_summary(with_phrases(docs, settings)).select(*_kept(docs), *COUNT_COLUMNS, "summary", phrases)
+    return with_summary(with_phrases(docs, settings)).select(*kept, *COUNT_COLUMNS, "summary", phrases)
 
 
 def summarize_texts(
@@ -41,7 +45,8 @@ def summarize_texts(
 
 def chronological_summary(docs: DataFrame, settings: SummarySettings = DEFAULT_SUMMARY) -> DataFrame:
     """The counts and ``summary`` of each document, without the cost of its key phrases."""
-    return with_summary(with_ranking(docs, settings)).select(*_kept(docs), *COUNT_COLUMNS, "summary")
+    docs, kept = _set_aside(docs)
+    return with_summary(with_ranking(docs, settings)).select(*kept, *COUNT_COLUMNS, "summary")
 
 
 def filter_by_reduction(summaries: DataFrame, settings: FeedSettings = DEFAULT_FEED) -> DataFrame:

@@ -34,7 +34,8 @@ class SummaryCache:
 
     def add(self, articles: DataFrame) -> None:
         """Summarize and store misses: one row per ``url`` with its ``fetch_id`` and ``article``."""
-        self._table.append(summarize_articles(articles.select("url", "fetch_id", "article"), self._lexicon, self._settings))
+        texts = articles.select("url", "fetch_id", "article")
+        self._table.append(summarize_articles(texts, self._lexicon, self._settings))
 
     def summarize_incremental(self, fetches: DataFrame) -> None:
         """Give every new URL among the fetches the summary of its first usable text."""

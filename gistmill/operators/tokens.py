@@ -57,16 +57,18 @@ def token_neighbors(docs: DataFrame, settings: SummarySettings = DEFAULT_SUMMARY
 
     def context(words: Column, at: Column) -> Column:
         first = F.greatest(at - settings.window, F.lit(0))
-        return F.struct(
-            at.alias("word_idx"),
-            F.lower(words[at]).alias("term"),
-            F.slice(words, first + 1, at - first).alias("left_words"),
-            F.slice(words, at + 2, settings.window).alias("right_words"),
+        return arrays.record(
+            word_idx=at,
+            term=F.lower(words[at]),
+            left_words=F.slice(words, first + 1, at - first),
+            right_words=F.slice(words, at + 2, settings.window),
         )
 
     def contexts(text: Column) -> Column:
         wanted = arrays.positions_where(text["tags"], lambda tag, _: documents.has_tag(tag, settings.tag_prefixes))
-        return arrays.bind(documents.sentence_words(text), lambda words: F.transform(wanted, lambda at: context(words, at)))
+        return arrays.bind(
+            documents.sentence_words(text), lambda words: F.transform(wanted, lambda at: context(words, at))
+        )
 
     return docs.select("doc_id", F.inline(arrays.bind(documents.as_one_sentence(F.col("sentences")), contexts)))
 

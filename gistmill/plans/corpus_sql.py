@@ -1,4 +1,7 @@
-"""The results of the corpus jobs, stated in DuckDB SQL over token rows. Tests compare the jobs with them."""
+"""The results of the corpus jobs, stated in DuckDB SQL over token rows. Tests compare the jobs with them.
+
+DuckDB lower-cases letter by letter, so it differs from the jobs on a final Greek sigma and a dotted capital I.
+"""
 
 
 def _query(steps: list[str], result: str) -> str:

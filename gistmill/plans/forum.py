@@ -54,7 +54,8 @@ def quarantine_posts(
 ) -> DataFrame:
     """Sort the link posts that cannot be summarized into ``skipped`` and ``quarantine``."""
     root = output_dir or scratch_folder(spark, "unusable-posts")
-    unusable = materialize(posts.unusable_posts(*read_tables(spark, data_dir, "submissions", "article_fetches"), settings))
+    submissions, fetches = read_tables(spark, data_dir, "submissions", "article_fetches")
+    unusable = materialize(posts.unusable_posts(submissions, fetches, settings))
     replace_table(posts.skipped_posts(unusable), f"{root}/skipped")
     replace_table(posts.quarantine_errors(unusable).drop("raw_word_count"), f"{root}/quarantine")
     return unusable.withColumnRenamed("outcome", "reason")
@@ -70,9 +71,13 @@ def summarize_post_archive(
     answered = materialize(posts.with_replies(outcomes, settings).drop("summary", "phrases"))
 
     post = ["post_id", "title", "url"]
-    replace_table(answered.dropna(subset="body").select(*post, *REPLY_COLUMNS), f"{root}/replies")
-    replace_table(posts.skipped_posts(answered).select(*post, "reason", "raw_word_count", "reduction"), f"{root}/skipped")
-    replace_table(posts.quarantine_errors(answered).select(*post, "reason"), f"{root}/quarantine")
+    tables = {
+        "replies": answered.dropna(subset="body").select(*post, *REPLY_COLUMNS),
+        "skipped": posts.skipped_posts(answered).select(*post, "reason", "raw_word_count", "reduction"),
+        "quarantine": posts.quarantine_errors(answered).select(*post, "reason"),
+    }
+    for name, rows in tables.items():
+        replace_table(rows, f"{root}/{name}")
     post_day = utc_day(F.col("created_at")).alias("post_day")
     return answered.select("post_id", post_day, "url", "outcome", "reduction", "quote_block", "phrase_line")
 

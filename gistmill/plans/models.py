@@ -76,8 +76,8 @@ def summarize_with_learned_annotator(spark: SparkSession, data_dir: str, output_
 def train_sentence_selector(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train the ``sentence_selector`` on editors' picks and choose three sentences per held-out document."""
     root = output_dir or scratch_folder(spark, "sentence-selector")
-    examples = editors.sentence_examples(read_annotated(spark, data_dir, "title"), read_table(spark, data_dir, "editor_marks"))
-    training, held_out = _split(materialize(examples))
+    docs, marks = read_annotated(spark, data_dir, "title"), read_table(spark, data_dir, "editor_marks")
+    training, held_out = _split(materialize(editors.sentence_examples(docs, marks)))
     model = train_classifier(training, "picked", f"{root}/sentence_selector")
     return editors.with_chosen(with_probability(held_out, model), 3, "sent_idx")
 
@@ -85,8 +85,8 @@ def train_sentence_selector(spark: SparkSession, data_dir: str, output_dir: str
 def train_phrase_ranker(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train the ``phrase_ranker`` on editors' phrases and choose five per held-out document."""
     root = output_dir or scratch_folder(spark, "phrase-ranker")
-    examples = editors.phrase_examples(read_annotated(spark, data_dir, "title"), read_table(spark, data_dir, "editor_marks"))
-    training, held_out = _split(materialize(examples))
+    docs, marks = read_annotated(spark, data_dir, "title"), read_table(spark, data_dir, "editor_marks")
+    training, held_out = _split(materialize(editors.phrase_examples(docs, marks)))
     model = train_classifier(training, "is_gold", f"{root}/phrase_ranker")
     return editors.with_chosen(with_probability(held_out, model), 5, "phrase")
 

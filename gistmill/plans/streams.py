@@ -17,6 +17,7 @@ from gistmill.streaming.polls import NewPostsJob
 from gistmill.streaming.replay import Replay, run_replay
 from gistmill.streaming.runner import start_batches
 
+FAILING_BATCH = 1
 PLANNED_FAILURE = "planned failure after a batch was written and before it was committed"
 
 
@@ -51,13 +52,13 @@ def reply_outbox_restart(spark: SparkSession, data_dir: str, output_dir: str | N
     polls = Replay(spark, data_dir, "feed_polls", F.col("poll_seq"), root)
     doomed = _feed_job(spark, data_dir, root)
 
-    def handle_and_fail(batch: DataFrame, batch_id: int) -> None:
+    def handle_until_failure(batch: DataFrame, batch_id: int) -> None:
         doomed.handle(batch, batch_id)
-        raise InterruptedError(PLANNED_FAILURE)
+        if batch_id == FAILING_BATCH:
+            raise InterruptedError(PLANNED_FAILURE)
 
-    polls.deliver(0)
     try:
-        start_batches(polls.stream(), handle_and_fail, root).awaitTermination()
+        run_replay(lambda stream: start_batches(stream, handle_until_failure, root), polls)
     except StreamingQueryException as error:
         if PLANNED_FAILURE not in str(error):
             raise
@@ -79,7 +80,7 @@ def phrase_counts_stream(spark: SparkSession, data_dir: str, output_dir: str | N
     root = output_dir or scratch_folder(spark, "phrase-counts")
     job = PhraseCountsJob(spark, root)
     run_replay(job.start, Replay(spark, data_dir, "annotated_docs", F.unix_micros("landed_at"), root))
-    return job.counts()
+    return job.counts.read()
 
 
 def link_intake_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

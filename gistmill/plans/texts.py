@@ -90,7 +90,8 @@ def route_by_length(spark: SparkSession, data_dir: str) -> DataFrame:
 def annotate_articles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Annotate every fetched article into ``annotated_articles``, so that later jobs need not."""
     root = output_dir or scratch_folder(spark, "annotated-articles")
-    annotated = fetches.annotate_articles(fetches.fetched_articles(_fetches(spark, data_dir)), _lexicon(spark, data_dir))
+    articles = fetches.fetched_articles(_fetches(spark, data_dir))
+    annotated = fetches.annotate_articles(articles, _lexicon(spark, data_dir))
     n_tokens = F.size(F.flatten("sentences.words")).cast("bigint").alias("n_tokens")
     return replace_table(annotated.select("fetch_id", n_tokens, "sentences"), f"{root}/annotated_articles")
 
@@ -109,7 +110,9 @@ def summary_cache_merge(spark: SparkSession, data_dir: str, output_dir: str | No
     return cache.read()
 
 
-def summary_refresh_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: int = 2) -> DataFrame:
+def summary_refresh_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: int = 2
+) -> DataFrame:
     """Load the fetch log part by part into ``current_summaries``, which follows each URL's newest text."""
     root = output_dir or scratch_folder(spark, "current-summaries")
     current = CurrentSummaries(f"{root}/current_summaries", _lexicon(spark, data_dir))

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from gistmill.cluster.workspace import hadoop_path
 
-# Names that Spark's file sources take for hidden or unfinished, or that Hadoop cannot open.
-_AWKWARD_NAME = r"^[._]|:|\._COPYING_$"
+# Names that Spark takes for hidden or unfinished, that Hadoop cannot open, or that need a UTF-8 locale in the JVM.
+_AWKWARD_NAME = r"^[._]|\._COPYING_$|:|[^ -~]"
 
 
 def _open_folder(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
@@ -22,37 +22,39 @@ def _open_folder(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri.toASCIIString()))
 
 
-def read_articles(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file of a flat folder: its ``file_name`` and its whole ``text``.
+def _files_by_spark(spark: SparkSession, folder: str) -> DataFrame:
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    files = spark.read.format("binaryFile").load(folder)
+    return files.where(~name.rlike(_AWKWARD_NAME) & (F.col("length") > 0)).select(name.alias("file_name"), "content")
 
-    Spark's own source passes over empty files and some names. Those are found in the folder's
-    listing and read by tasks, so that every file has its row.
-    """
-    ordinary = (
-        spark.read.format("binaryFile")
-        .load(folder)
-        .where(~F.col("_metadata.file_name").rlike(_AWKWARD_NAME) & (F.col("length") > 0))
-        .select(F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"), "content")
-    )
+
+def _files_passed_over(spark: SparkSession, folder: str) -> DataFrame:
     system, root = _open_folder(spark, folder)
-    passed_over = [
+    names = [
         entry.base_name
         for entry in system.get_file_info(fs.FileSelector(root))
         if entry.is_file and (entry.size == 0 or re.search(_AWKWARD_NAME, entry.base_name))
     ]
 
+    def read(name: str) -> bytes:
+        with system.open_input_stream(f"{root}/{name}", compression=None) as file:
+            return file.read()
+
     @F.arrow_udf("binary")
-    def file_content(names: pa.Array) -> pa.Array:
-        def read(name: str) -> bytes:
-            with system.open_input_stream(f"{root}/{name}", compression=None) as file:
-                return file.read()
+    def file_content(batch: pa.Array) -> pa.Array:
+        return pa.array(map(read, batch.to_pylist()), pa.binary())
 
-        return pa.array(map(read, names.to_pylist()), pa.binary())
+    files = spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
+    return files.withColumn("content", file_content("file_name"))
 
-    files = ordinary
-    if passed_over:
-        names = spark.createDataFrame(pa.table({"file_name": passed_over}))
-        files = files.unionByName(names.withColumn("content", file_content("file_name")))
+
+def read_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per file of a flat folder: its ``file_name`` and its whole ``text``.
+
+    Spark's own source passes over empty files and some names. Those are found in the folder's
+    listing and read by tasks, so that every file has its row.
+    """
+    files = _files_by_spark(spark, folder).unionByName(_files_passed_over(spark, folder))
     return files.select("file_name", F.make_valid_utf8(F.col("content").cast("string")).alias("text"))
 
 

@@ -8,7 +8,6 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gistmill.cluster.joins import lookup
 from gistmill.cluster.workspace import materialize
 from gistmill.functions import arrays
 from gistmill.functions.times import MICROS_PER_SECOND
@@ -111,14 +110,14 @@ class PollIngest:
         lines = materialize(parsed.withColumn("payload", F.when(reason.isNotNull(), F.col("payload"))))
         firsts = lines.where(reason.isNull()).groupBy(POLL_KEY).agg(F.min("payload_id").alias("payload_id"))
         winners = self.ledger.missing(firsts, POLL_KEY).select("payload_id", F.lit(True).alias("is_accepted"))
-        lines = lookup(lines, materialize(winners), ["payload_id"])
+        judged = lines.join(materialize(winners), "payload_id", "left")
 
-        self.polls.append(self.polls.missing(lines.where("is_accepted"), POLL_KEY))
+        self.polls.append(self.polls.missing(judged.where("is_accepted"), POLL_KEY))
         self.quarantine.append(self.quarantine.missing(lines.where(reason.isNotNull()), ["payload_id"]))
         is_accepted = F.col("is_accepted")
         shown = {name: F.col(name) for name in POLL_FIELDS} | {"post_ids": F.col("posts.post_id")}
         self.ledger.append(
-            lines.select(
+            judged.select(
                 "payload_id",
                 F.when(is_accepted, "accepted").otherwise(F.coalesce(reason, F.lit("duplicate"))).alias("status"),
                 *(F.when(is_accepted, value).alias(name) for name, value in shown.items()),

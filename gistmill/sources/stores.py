@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,17 +30,18 @@ class StoredTable:
     path: str
     schema: str
 
+    @cached_property
     def _fields(self) -> StructType:
         return StructType.fromDDL(self.schema)
 
     def _shaped(self, rows: DataFrame) -> DataFrame:
-        return rows.select(self._fields().names)
+        return rows.select(self._fields.names)
 
     def read(self) -> DataFrame:
         """The rows stored at this moment."""
         if exists(self.spark, self.path):
-            return self.spark.read.schema(self.schema).parquet(self.path)
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._fields()]
+            return self._shaped(self.spark.read.schema(self.schema).parquet(self.path))
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._fields]
         return self.spark.range(1).select(nulls).limit(0)
 
     def replace(self, rows: DataFrame) -> DataFrame:

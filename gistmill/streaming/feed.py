@@ -60,8 +60,8 @@ class FeedJob:
 
     def report(self) -> DataFrame:
         """Every entry handled so far, with its outcome and, where one was made, its summary."""
-        top_phrases = F.slice("phrases", 1, self._settings.n_phrases)
-        return self.outcomes.read().withColumn("top_phrases", top_phrases).drop("title", "raw_word_count", "reduction", "phrases")
+        outcomes = self.outcomes.read().withColumn("top_phrases", F.slice("phrases", 1, self._settings.n_phrases))
+        return outcomes.drop("title", "raw_word_count", "reduction", "phrases")
 
     def handle(self, polls: DataFrame, batch_id: int) -> None:
         """Process one micro-batch. Doing so twice leaves every table as it was."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,24 +28,27 @@ class FetchIndex:
             "file string, url string, raw_word_count int, usable struct<fetched_at: timestamp, fetch_id: bigint>",
         )
         self._min_words = min_words
-        self._listing: set[str] = set()
+        self._indexed = set(_files_of(self._table.read()))
 
-    def _fetches(self) -> DataFrame:
-        return self._log.read().withColumn("file", F.col("_metadata.file_path"))
+    def _fetches_in(self, files: Collection[str]) -> DataFrame:
+        """The fetches of some files, each with its ``file`` as the listing spells it. No other file is opened."""
+        file = F.regexp_replace("_metadata.file_path", r"^(\w+):/(?!/)", "$1:///")
+        return self._log.read().withColumn("file", file).where(F.col("file").isin(*files))
 
     def refresh(self) -> None:
         """Index the files that have joined the log."""
-        listing = set(self._log.read().inputFiles())
-        if listing <= self._listing:
+        new_files = set(self._log.read().inputFiles()) - self._indexed
+        if not new_files:
             return
         usable = F.when(raw_word_count() > self._min_words, F.struct(*FETCH_ORDER))
-        self._table.append(
-            self._fetches()
-            .where(~F.col("file").isin(_files_of(self._table.read())))
+        entries = (
+            self._fetches_in(new_files)
             .groupBy("file", "url")
             .agg(F.max(raw_word_count()).alias("raw_word_count"), F.min(usable).alias("usable"))
         )
-        self._listing = listing
+        # One task writes all entries of a file, so even a broken-off write indexes no file in part.
+        self._table.append(entries.repartition("file"))
+        self._indexed |= new_files
 
     def describe(self, urls: DataFrame) -> DataFrame:
         """For those of ``urls`` that were fetched: ``raw_word_count``, and ``fetch_id`` and ``file`` if usable."""
@@ -61,5 +66,4 @@ class FetchIndex:
         files = _files_of(located)
         if not files:
             return None
-        nearby = self._fetches().where(F.col("file").isin(files))
-        return fetched_articles(nearby.join(located, "fetch_id", "left_semi"), "url")
+        return fetched_articles(self._fetches_in(files).join(located, "fetch_id", "left_semi"), "url")

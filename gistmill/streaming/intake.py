@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gistmill.functions import links, times
+from gistmill.functions import arrays, links, times
 from gistmill.sources.stores import BatchLog
 from gistmill.streaming.runner import start_batches
 
@@ -21,7 +21,7 @@ def _sightings(posts: DataFrame) -> DataFrame:
     is_link = F.col("url").isNotNull() & ~links.is_self_post(F.col("is_self"))
 
     def sighting(kind: Column, member: str) -> Column:
-        return F.struct(kind.alias("kind"), F.col(member).alias("member"))
+        return arrays.record(kind=kind, member=F.col(member))
 
     seen = F.array(
         sighting(F.when(is_link, "link").otherwise("text"), "post_id"), F.when(is_link, sighting(F.lit("url"), "url"))
@@ -31,7 +31,8 @@ def _sightings(posts: DataFrame) -> DataFrame:
         posts.dropna(subset="subreddit")
         .where(times.seconds_between(F.col("created_at"), F.col("landed_at")) <= MAX_DELAY)
         .withColumn("slide", F.explode(F.sequence(last - (WINDOW // SLIDE - 1), last)))
-        .select("subreddit", times.period_start(F.col("slide"), SLIDE).alias("window_start"), F.inline(F.array_compact(seen)))
+        .withColumn("window_start", times.period_start(F.col("slide"), SLIDE))
+        .select(*WINDOW_KEY, F.inline(F.array_compact(seen)))
     )
 
 

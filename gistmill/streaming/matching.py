@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -68,12 +68,15 @@ class PostFetchMatchJob:
     def handle(self, events: DataFrame, batch_id: int) -> None:
         """Process one micro-batch of posts and fetches."""
         added = self._events.write(events.distinct().sortWithinPartitions("at"), batch_id)
-        first, last = added.agg(F.unix_seconds(F.min("at")), F.unix_seconds(F.max("at"))).first()
-        if first is None:
-            return
-        reach = (F.timestamp_seconds(F.lit(first - self._max_wait)), F.timestamp_seconds(F.lit(last + self._max_wait + 1)))
-        urls = materialize(added.groupBy("url").agg(F.min("at").alias("first"), F.max("at").alias("last")))
-        nearby = lookup(self._events.read().where(F.col("at").between(*reach)), urls, ["url"], "inner")
-        is_affected = (F.col("at") <= F.col("last")) & (times.seconds_between(F.col("at"), F.col("first")) <= self._max_wait)
+        at = F.col("at")
+        spans = materialize(added.groupBy("url").agg(F.min(at).alias("first"), F.max(at).alias("last")))
+        nearby = lookup(self._events.read().where(self._is_within_reach(spans)), spans, ["url"], "inner")
+        is_affected = (at <= F.col("last")) & (times.seconds_between(at, F.col("first")) <= self._max_wait)
         posts = nearby.where(is_affected).select("post_id", "url", "at").dropna().distinct()
         self._updates.write(match_fetches(posts, nearby.dropna(subset="fetch_id"), self._max_wait), batch_id)
+
+    def _is_within_reach(self, spans: DataFrame) -> Column:
+        """Constant bounds on the events that can matter to a batch, by which Parquet skips the older log."""
+        first, last = spans.agg(F.unix_seconds(F.min("first")), F.unix_seconds(F.max("last"))).first()
+        reach = self._max_wait + 1
+        return F.col("at").between(F.timestamp_seconds(F.lit(first) - reach), F.timestamp_seconds(F.lit(last) + reach))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gistmill.cluster.partitioning import spread
-from gistmill.functions.times import utc_day, utc_week
+from gistmill.functions.times import utc_day
 from gistmill.operators.phrases import with_tags
 from gistmill.settings import DEFAULT_SUMMARY, SummarySettings
 from gistmill.sources.stores import BatchLog, StoredTable, in_partitions_of
@@ -18,25 +18,19 @@ class PhraseCountsJob:
     """Keeps a table of documents and sites per publication day and tag.
 
     A document may land any time after its day, so no watermark could ever close one. Each batch
-    therefore logs its own counts per site, and the weeks that it touches are summed up again
+    therefore logs its own counts per site, and the days that it touches are summed up again
     from that log. Documents are summarized only when they arrive.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: SummarySettings = DEFAULT_SUMMARY):
-        key = "published_day date, phrase string"
-        self._parts = BatchLog(
-            spark, f"{folder}/site_counts", f"{key}, site string, n_docs bigint, first_published timestamp, week date"
-        )
-        self._counts = StoredTable(
-            spark, f"{folder}/phrase_counts", f"{key}, n_docs bigint, n_sites bigint, first_published timestamp, week date"
+        counted = "published_day date, phrase string, n_docs bigint"
+        self.counts = StoredTable(
+            spark, f"{folder}/phrase_counts", f"{counted}, n_sites bigint, first_published timestamp"
         )
+        self._parts = BatchLog(spark, f"{folder}/site_counts", f"{counted}, site string, first_published timestamp")
         self._folder = folder
         self._settings = settings
 
-    def counts(self) -> DataFrame:
-        """The counts as they stand."""
-        return self._counts.read().drop("week")
-
     def start(self, docs: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume the job on a stream of annotated documents."""
         dated = docs.dropna(subset="published_at").select("doc_id", "site", "published_at", "sentences")
@@ -44,22 +38,21 @@ class PhraseCountsJob:
 
     def handle(self, docs: DataFrame, batch_id: int) -> None:
         """Process one micro-batch of documents that have a publication time."""
-        published = F.col("published_at")
-        added = self._parts.write(
+        site_counts = (
             with_tags(spread(docs, "doc_id"), self._settings)
             .withColumn("phrase", F.explode("tags"))
-            .groupBy(utc_week(published).alias("week"), utc_day(published).alias("published_day"), "phrase", "site")
-            .agg(F.count("*").alias("n_docs"), F.min(published).alias("first_published")),
-            batch_id,
+            .groupBy(utc_day(F.col("published_at")).alias("published_day"), "phrase", "site")
+            .agg(F.count("*").alias("n_docs"), F.min("published_at").alias("first_published"))
         )
-        self._counts.replace_partitions(
+        added = self._parts.write(site_counts, batch_id)
+        totals = (
             self._parts.read()
-            .where(in_partitions_of(added, "week"))
-            .groupBy("week", "published_day", "phrase")
+            .where(in_partitions_of(added, "published_day"))
+            .groupBy("published_day", "phrase")
             .agg(
                 F.sum("n_docs").alias("n_docs"),
                 F.count_distinct("site").alias("n_sites"),
                 F.min("first_published").alias("first_published"),
-            ),
-            "week",
+            )
         )
+        self.counts.replace_partitions(totals, "published_day")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,28 +24,21 @@ class Replay:
         self._spark = spark
         self._table = table
         self._inbox = f"{folder}/inbox/{table}"
-        self._slices = ordered_slices(read_table(spark, data_dir, table), order, deliveries)
+        self.pending = deque(enumerate(ordered_slices(read_table(spark, data_dir, table), order, deliveries)))
 
-    def __len__(self) -> int:
-        return len(self._slices)
-
-    def deliver(self, number: int) -> None:
-        """Land one slice, unless an earlier run did."""
+    def deliver(self) -> DataFrame:
+        """Land the next slice, unless an earlier application did, and return the inbox as a stream."""
+        number, rows = self.pending.popleft()
         target = f"{self._inbox}/{number}"
         if not exists(self._spark, f"{target}/_SUCCESS"):
-            self._slices[number].write.mode("overwrite").parquet(target)
-
-    def stream(self) -> DataFrame:
-        """The delivered rows as a stream."""
+            rows.write.mode("overwrite").parquet(target)
         return read_stream(self._spark, f"{self._inbox}/*", self._table)
 
 
 def run_replay(start: Callable[..., StreamingQuery], *replays: Replay) -> None:
-    """Deliver the next slice of each table and run the job until it has caught up, again and again.
+    """Deliver the next slice of each table and run the job until it has caught up, while slices are pending.
 
     ``start`` takes one stream per table. Each run resumes from the checkpoint of the one before.
     """
-    for number in range(len(replays[0])):
-        for replay in replays:
-            replay.deliver(number)
-        start(*(replay.stream() for replay in replays)).awaitTermination()
+    while any(replay.pending for replay in replays):
+        start(*(replay.deliver() for replay in replays)).awaitTermination()

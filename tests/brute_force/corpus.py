@@ -146,7 +146,9 @@ def site_summary_profile(data):
 @per_document
 def distinct_terms(doc):
     counts = Counter(noun.term for noun in doc.nouns)
-    return [(term, word.lemma, word.word_idx, counts[term]) for term, word in ranking.first_occurrences(doc.nouns).items()]
+    return [
+        (term, word.lemma, word.word_idx, counts[term]) for term, word in ranking.first_occurrences(doc.nouns).items()
+    ]
 
 
 @per_document
@@ -265,8 +267,14 @@ def trending_phrases(data):
 
 
 def phrase_clusters(data):
-    edges = [(one, other) for one, other in combinations(data.docs, 2) if len(data.docs[one].tags & data.docs[other].tags) > 1]
-    return [(doc_id, min(members), len(members)) for members in ranking.components(data.docs, edges) for doc_id in members]
+    edges = [
+        (one, other)
+        for one, other in combinations(data.docs, 2)
+        if len(data.docs[one].tags & data.docs[other].tags) > 1
+    ]
+    return [
+        (doc_id, min(members), len(members)) for members in ranking.components(data.docs, edges) for doc_id in members
+    ]
 
 
 def _rouge(doc, candidate, picks, n):
@@ -299,7 +307,9 @@ def phrase_agreement(data):
             for method, legacy in (("default", False), ("compat", True)):
                 found = phrase_set([phrase.phrase for phrase in doc.distinct_phrases(legacy)[:5]])
                 hits = len(gold & found)
-                yield mark.mark_id, method, mark.doc_id, len(gold), len(found), hits, 2 * hits / (len(gold) + len(found))
+                yield mark.mark_id, method, mark.doc_id, len(gold), len(found), hits, 2 * hits / (
+                    len(gold) + len(found)
+                )
 
 
 def learn_lexicon(data):

@@ -60,7 +60,9 @@ def new_entries(polls):
                 if post and post["post_id"] in before:
                     before.remove(post["post_id"])
                 elif post and post["post_id"] is not None:
-                    yield (poll.feed_id, poll.poll_seq, pos, post["post_id"], post["url"]), poll, SimpleNamespace(**post)
+                    yield (
+                        poll.feed_id, poll.poll_seq, pos, post["post_id"], post["url"]
+                    ), poll, SimpleNamespace(**post)
             before = listed_ids(poll)
 
 
@@ -80,11 +82,15 @@ def _refuse(constant):
 
 def _is_valid(poll):
     def fits(post):
-        return isinstance(post, dict) and all(type(post.get(name)) in (kind, type(None)) for name, kind in POST_TYPES.items())
+        return isinstance(post, dict) and all(
+            type(post.get(name)) in (kind, type(None)) for name, kind in POST_TYPES.items()
+        )
 
     posts = poll.get("posts")
     has_keys = all(type(poll.get(name)) is int for name in ("feed_id", "poll_seq", "polled_at"))
-    return has_keys and (posts is None or (isinstance(posts, list) and all(post is None or fits(post) for post in posts)))
+    return has_keys and (
+        posts is None or (isinstance(posts, list) and all(post is None or fits(post) for post in posts))
+    )
 
 
 def ingest_poll_payloads(data):
@@ -117,7 +123,9 @@ def filter_subreddits(data):
 def filter_link_posts(data):
     for feed in data.table("feeds"):
         for post in data.table("submissions"):
-            if watches(feed, post) and not post.is_self and post.url is not None and not is_blocked(post.url, feed.blocked):
+            if watches(feed, post) and not post.is_self and post.url is not None and not is_blocked(
+                post.url, feed.blocked
+            ):
                 yield feed.feed_id, post.post_id, post.subreddit, post.url
 
 
@@ -126,7 +134,9 @@ def newest_posts(data):
     moments = [(quarter_hour(post.created_at) + timedelta(minutes=15 * n), post) for post in dated for n in range(6)]
     listed = [(at, post) for at, post in moments if at - timedelta(hours=1) < post.created_at <= at]
     for at, candidates in grouped(listed, lambda pair: pair[0]).items():
-        ordered = sorted((post for _, post in candidates), key=lambda post: (post.created_at, post.post_id), reverse=True)
+        ordered = sorted(
+            (post for _, post in candidates), key=lambda post: (post.created_at, post.post_id), reverse=True
+        )
         for feed in data.table("feeds"):
             for rank, post in enumerate((post for post in ordered if watches(feed, post)), 1):
                 if rank <= feed.poll_size:
@@ -174,7 +184,9 @@ def poll_coverage(data):
     for feed in data.table("feeds"):
         polls = by_feed.get(feed.feed_id, [])
         instants = [poll.polled_at.timestamp() for poll in polls]
-        watched = {p.post_id: p.created_at.timestamp() for p in data.table("submissions") if p.created_at and watches(feed, p)}
+        watched = {
+            p.post_id: p.created_at.timestamp() for p in data.table("submissions") if p.created_at and watches(feed, p)
+        }
         due = {post_id for post_id, created in watched.items() if any(created <= at <= created + 60 for at in instants)}
         missed = len(due.difference(*map(listed_ids, polls)))
         full = sum(len(poll.posts) >= feed.poll_size for poll in polls)
@@ -182,7 +194,9 @@ def poll_coverage(data):
 
 
 def cache_hit_rates(data):
-    requests = sorted((poll.polled_at.date(), url) for _, poll, url, result in entry_outcomes(data) if result in SUMMARIZED)
+    requests = sorted(
+        (poll.polled_at.date(), url) for _, poll, url, result in entry_outcomes(data) if result in SUMMARIZED
+    )
     cached = set()
     for day, todays in grouped(requests, lambda request: request[0]).items():
         urls = {url for _, url in todays}
@@ -200,9 +214,15 @@ def host_yield(data):
 
 
 def subreddit_top_phrases(data):
-    replied = [post for post in data.table("submissions") if post.subreddit is not None and outcome(data, post) == "replied"]
+    replied = [
+        post for post in data.table("submissions") if post.subreddit is not None and outcome(data, post) == "replied"
+    ]
     for subreddit, posts in grouped(replied, lambda post: post.subreddit).items():
-        tagged = [(tag, post.url) for post in posts for tag in {text.lower() for text in data.summary(post.url).phrases[:5]}]
-        counts = sorted((-len(set(same)), -len(same), tag) for tag, same in grouped(tagged, lambda pair: pair[0]).items())
+        tagged = [
+            (tag, post.url) for post in posts for tag in {text.lower() for text in data.summary(post.url).phrases[:5]}
+        ]
+        counts = sorted(
+            (-len(set(same)), -len(same), tag) for tag, same in grouped(tagged, lambda pair: pair[0]).items()
+        )
         for rank, (urls, n_posts, tag) in enumerate(counts[:10], 1):
             yield subreddit, rank, tag, -urls, -n_posts

@@ -65,7 +65,9 @@ def _choices(data, rows, candidates_of, marked_in, count):
         candidates = set(candidates_of(data.docs[doc_id]))
         true = candidates & {item for mark in marks.get(doc_id, []) for item in marked_in(mark)}
         found = sorted(by_doc.get(doc_id, []), key=lambda row: (-row[3], row[1]))
-        assert sorted(row[1:3] for row in found) == [(item, item in true if true else None) for item in sorted(candidates)]
+        assert sorted(row[1:3] for row in found) == [
+            (item, item in true if true else None) for item in sorted(candidates)
+        ]
         assert all(0 <= row[3] <= 1 and row[4] == (place < count) for place, row in enumerate(found))
         truths[doc_id] = true
     return truths
@@ -86,7 +88,9 @@ def noun_phrases(doc):
 def phrase_ranker_hits(data, rows):
     """Editors' phrases among the model's five, and among the summary's five."""
     gold = _choices(data, rows, noun_phrases, lambda mark: corpus.phrase_set(mark.phrases), 5)
-    return sum(bool(row[2] and row[4]) for row in rows), sum(len(true & data.docs[key].tags) for key, true in gold.items())
+    return sum(bool(row[2] and row[4]) for row in rows), sum(
+        len(true & data.docs[key].tags) for key, true in gold.items()
+    )
 
 
 def link_errors(data, rows):
@@ -135,6 +139,10 @@ def quick_choice_worth(data, rows):
 def closest_by_keywords(keywords):
     """For each document, how many keywords it shares with every other that shares two."""
     return {
-        doc_id: {other: len(terms & theirs) for other, theirs in keywords.items() if other != doc_id and len(terms & theirs) > 1}
+        doc_id: {
+            other: len(terms & theirs)
+            for other, theirs in keywords.items()
+            if other != doc_id and len(terms & theirs) > 1
+        }
         for doc_id, terms in keywords.items()
     }

@@ -183,7 +183,9 @@ class Document:
     def summary(self):
         whole, kept = len(self.tokens), self.size(self.chosen)
         texts = [phrase.phrase for phrase in self.distinct_phrases()]
-        return Summary(whole, kept, 1 - kept / whole if whole else None, [self.display(at) for at in self.chosen], texts)
+        return Summary(
+            whole, kept, 1 - kept / whole if whole else None, [self.display(at) for at in self.chosen], texts
+        )
 
 
 Summary = namedtuple("Summary", "doc_word_count summ_word_count reduction summary phrases")

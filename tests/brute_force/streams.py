@@ -39,7 +39,8 @@ def summarize_fetch_stream(data):
         else:
             source = sources.setdefault(fetch.url, fetch)
             summary = data.article(source.article).summary
-            yield fetch.fetch_id, "miss" if source is fetch else "hit", source.fetch_id, summary.reduction, summary.summary
+            status = "miss" if source is fetch else "hit"
+            yield fetch.fetch_id, status, source.fetch_id, summary.reduction, summary.summary
 
 
 def phrase_counts_stream(data):

@@ -2,7 +2,7 @@
 
 import regex
 
-SPACE = regex.compile(r"[\p{White_Space}﻿]")
+SPACE = regex.compile(r"[\p{White_Space}\ufeff]")
 LETTER = regex.compile(r"\p{L}")
 FORMS = [
     regex.compile(r"Mr\.|Mrs\.|Ms\.|Dr\.|Inc\.|Corp\."),
@@ -116,7 +116,9 @@ def extract(html):
         at = end
     page += html[at:]
 
-    pieces = [(_tag_at(piece, 0)[0] if piece[0] == "<" else None, piece) for piece in regex.findall(r"<[^>]*>?|[^<]+", page)]
+    pieces = [
+        (_tag_at(piece, 0)[0] if piece[0] == "<" else None, piece) for piece in regex.findall(r"<[^>]*>?|[^<]+", page)
+    ]
     names = [name for name, _ in pieces]
     container = next((name for name in ("article", "main", "body") if name in names), "none")
     lines = [""]
@@ -128,4 +130,6 @@ def extract(html):
         elif regex.fullmatch("/?(p|div|br|li|blockquote|h[1-6])", name):
             lines.append("")
     decoded = (regex.sub(r"&(#[0-9]+|#[xX][0-9a-fA-F]+|[a-z]+);", _entity, line) for line in lines)
-    return container, "\n".join(filter(None, (regex.sub(r"\p{White_Space}+", " ", line).strip(" ") for line in decoded)))
+    return container, "\n".join(
+        filter(None, (regex.sub(r"\p{White_Space}+", " ", line).strip(" ") for line in decoded))
+    )

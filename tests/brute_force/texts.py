@@ -20,8 +20,8 @@ def reply(url, summary):
     quotes = "\n\n".join(f">{sentence}" for sentence in summary.summary)
     line = " | ".join(f"**{phrase}**" for phrase in summary.phrases[:5])
     counts = f"{summary.summ_word_count} of its {summary.doc_word_count} words"
-    body = f"The gist of this [article]({url}), in {counts} (**{percent}%** shorter):\n\n{quotes}\n\nKey phrases: {line}"
-    return percent, quotes, line, body
+    opening = f"The gist of this [article]({url}), in {counts} (**{percent}%** shorter):"
+    return percent, quotes, line, f"{opening}\n\n{quotes}\n\nKey phrases: {line}"
 
 
 def _articles(data):

@@ -9,7 +9,9 @@ from tests.odd_tables import write_odd_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("gistmill-tests", "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    session = build_session(
+        "gistmill-tests", "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+    )
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -12,7 +12,9 @@ def rows_of(frame):
 
 
 def _order(row):
-    return repr([value.timestamp() if isinstance(value, datetime) else value for value in row if not isinstance(value, float)])
+    return repr(
+        [value.timestamp() if isinstance(value, datetime) else value for value in row if not isinstance(value, float)]
+    )
 
 
 def _is_same(one, other):

@@ -27,13 +27,13 @@ LEXICON = [("en", word, tag, word) for word, tag in OTHER_WORDS.items() if word[
 ODD_TEXTS = [
     "",
     "   ",
-    " \t\r\n ﻿ ",
-    '﻿"Mr. Smith can’t go," Mrs. O’Neil said. (Really!) “Why?” she’d ask... Dr.No paid $1,250.75.\r\n',
+    " \t\r\n \ufeff ",
+    '\ufeff"Mr. Smith can’t go," Mrs. O’Neil said. (Really!) “Why?” she’d ask... Dr.No paid $1,250.75.\r\n',
     "U.S.'s n't 's a-n't don't've 3.5's 35's ISN'T e.g.x a.b. 1.a.b. x--y -z- rock'n'roll 'quoted' xMr. Inc.Corp.",
     'end.Next said."Then U.S.Army é.É a.Bc.D 𝐚.𝐀 ("in") x"y" ""',
     "no stop at all",
     ". ! ? ) start . ” ) ! next ' after . '' ``",
-    "été ́mark 😀s 😀 𝐚𝐛𝐜s 𝐚𝐛s ٣٤ ²³ Ⅷ bus boss buses 4x4s _under_ mice İstanbul ΟΔΟΣ\u001cx\u0085y",
+    "été \u0301mark 😀s 😀 𝐚𝐛𝐜s 𝐚𝐛s ٣٤ ²³ Ⅷ bus boss buses 4x4s _under_ mice İstanbul ΟΔΟΣ\u001cx\u0085y",
     "a-" * 20_000 + "end " + "1." * 20_000 + "1 " + "q." * 20_000,
 ]
 ODD_PAGES = [
@@ -60,13 +60,29 @@ ODD_POLLS = [
     *({"feed_id": value} for value in (None, "1", "", 1.0, 1.5, True, [1], {})),
     *({"posts": value} for value in (POST, "", "[]", 0, False, [1], ["a"], [""], [[]], [POST, True])),
     *({"posts": [POST | change]} for change in ({"post_id": 7}, {"title": {}}, {"url": []}, {"subreddit": False})),
-    *({"posts": [POST | change]} for change in ({"is_self": 0}, {"is_self": "true"}, {"created_at": "5"}, {"created_at": 5.0})),
+    *(
+        {"posts": [POST | change]}
+        for change in ({"is_self": 0}, {"is_self": "true"}, {"created_at": "5"}, {"created_at": 5.0})
+    ),
 ]
 WHOLE = '{"feed_id":9,"poll_seq":9,"polled_at":9}'
 ODD_LINES = [
     *(None, "", " ", "null", "7", '"text"', "[]", "{}", "<html>Bad gateway</html>", '{"error":503}', WHOLE[:-1]),
-    *(f"[{WHOLE}]", f"{WHOLE}{WHOLE}", f"{WHOLE},{WHOLE}", f"{WHOLE} x", f"{WHOLE},", f"{WHOLE}]}}", f'{WHOLE}],"x":[1'),
-    *(WHOLE.replace('"', "'"), WHOLE.replace("9}", "09}"), WHOLE.replace("9}", "9e0}"), WHOLE.replace("9}", '9,"x":NaN}')),
+    *(
+        f"[{WHOLE}]",
+        f"{WHOLE}{WHOLE}",
+        f"{WHOLE},{WHOLE}",
+        f"{WHOLE} x",
+        f"{WHOLE},",
+        f"{WHOLE}]}}",
+        f'{WHOLE}],"x":[1',
+    ),
+    *(
+        WHOLE.replace('"', "'"),
+        WHOLE.replace("9}", "09}"),
+        WHOLE.replace("9}", "9e0}"),
+        WHOLE.replace("9}", '9,"x":NaN}'),
+    ),
     *(WHOLE.replace("feed_id", "FEED_ID"), WHOLE.replace("9}", '9,"x":"\t"}'), WHOLE.replace("9}", '9,"x":"\\q"}')),
     *(f" \n{WHOLE}\r\n", WHOLE.replace("feed_id", "feed\\u005fid"), WHOLE.replace("9}", '9,"poll_seq":10}')),
 ]
@@ -112,7 +128,15 @@ class OddTables:
         return self._pick([None, *(whole | {name: value} for value in (None, [], whole[name][:2], [None] * 7))])
 
     def _post(self, number):
-        strange = [None, "", "ftp://site0.example/a", "http://", " https://site0.example", "https://unfetched.example", "reddit"]
+        strange = [
+            None,
+            "",
+            "ftp://site0.example/a",
+            "http://",
+            " https://site0.example",
+            "https://unfetched.example",
+            "reddit",
+        ]
         return {
             "post_id": f"p{number}",
             "subreddit": self._pick(["news", "news", "worldnews", "News", "pets", "*", "", None]),
@@ -126,12 +150,17 @@ class OddTables:
         return [dict(zip(("lang", "term", "tag", "lemma"), entry)) for entry in LEXICON]
 
     def annotated_docs(self):
-        contents = [None, [], [None], [sentence(None, None, None)], [sentence(["of", "the"], ["IN", "DT"], ["of", "the"])] * 5]
+        contents = [
+            None, [], [None], [sentence(None, None, None)], [sentence(["of", "the"], ["IN", "DT"], ["of", "the"])] * 5
+        ]
         contents += [[self._sentence(107) for _ in range(7)], [self._sentence(125) for _ in range(6)]]
         contents += [[sentence(["x"], ["NN"], ["x"])] * 2, [sentence([None, "a b", "a", "b"], ["NN"] * 4, [None] * 4)]]
         contents += [[sentence(["a", "b"], ["NN", "NN"], [f"link{n}", f"link{n + 1}"]) for n in range(300)]]
         contents += [
-            [self._damaged() if self._random.random() < 0.15 else self._sentence() for _ in range(self._random.randint(1, 14))]
+            [
+                self._damaged() if self._random.random() < 0.15 else self._sentence()
+                for _ in range(self._random.randint(1, 14))
+            ]
             for _ in range(32)
         ]
         contents += [contents[-1]] * 20
@@ -141,7 +170,9 @@ class OddTables:
                 "site": self._pick(["big.example", "big.example", "Big.example", "small.example", "", None]),
                 "story_id": self._pick([1, 1, 1, 2, 3, -4, None, 100 + number]),
                 "title": self._pick([None, "", " RIVER delta,  Silt\tbanks ", "ΟΔΟΣ rice"]),
-                "published_at": None if number % 9 == 4 else self._instant() + timedelta(days=self._pick([0, 0, 7, 28])),
+                "published_at": None if number % 9 == 4 else self._instant() + timedelta(
+                    days=self._pick([0, 0, 7, 28])
+                ),
                 "landed_at": self._instant(),
                 "sentences": sentences,
             }
@@ -154,14 +185,17 @@ class OddTables:
             {
                 "mark_id": number,
                 "doc_id": self._pick([70, 7 * self._random.randrange(-4, 60), 7 * self._random.randrange(-4, 60)]),
-                "sent_idxs": None if number % 11 == 0 else self._random.choices([None, -1, 999, *range(6)], k=number % 5),
+                "sent_idxs": None if number % 11 == 0 else self._random.choices(
+                    [None, -1, 999, *range(6)], k=number % 5
+                ),
                 "phrases": None if number % 13 == 0 else self._random.choices(typed, k=number % 7),
             }
             for number in range(90)
         ]
 
     def article_files(self):
-        names = ["_hidden.txt", ".dotted", "a:b.txt", "50% + [x]*{y}.txt", "é 1.txt", "a%20b.txt", "x=1", "zipped.gz", "_e"]
+        names = ["_hidden.txt", ".dotted", "a:b.txt", "50% + [x]*{y}.txt", "é 1.txt", "a%20b.txt", "x=1", "zipped.gz"]
+        names += [" padded ", "what?#.txt", "back\\slash", "two\nlines", "n" * 255, "_metadata", "_empty"]
         texts = [self._prose(self._random.randint(5, 90)) for _ in names[1:]] + [""]
         named = [*zip(names, texts), *((f"{number}.txt", text) for number, text in enumerate(ODD_TEXTS))]
         return [{"file_name": name, "body": text} for name, text in named]
@@ -179,7 +213,9 @@ class OddTables:
         ]
 
     def article_fetches(self):
-        fixed = [None, "", self._prose(300), self._prose(301), self._prose(350, 2000), " " * 400 + "\t", *ODD_TEXTS[3:6]]
+        fixed = [
+            None, "", self._prose(300), self._prose(301), self._prose(350, 2000), " " * 400 + "\t", *ODD_TEXTS[3:6]
+        ]
         fetched = [*zip(self._urls[1:], fixed), (self._urls[6], " " * 500 + "\n"), (self._urls[2], None)]
         for _ in range(45):
             size = self._pick([0, 20, 101, 150, 250, 320, 400, 400, 520, 800])
@@ -188,13 +224,19 @@ class OddTables:
             {"fetch_id": number - 3, "url": url, "fetched_at": self._instant(), "http_status": None, "article": article}
             for number, (url, article) in enumerate(self._random.sample(fetched, len(fetched)))
         ]
-        rows += [row | {"fetch_id": 100 + row["fetch_id"], "article": self._prose(330)} for row in rows[:20] if row["url"] == self._urls[0]]
+        rows += [
+            row | {"fetch_id": 100 + row["fetch_id"], "article": self._prose(330)}
+            for row in rows[:20]
+            if row["url"] == self._urls[0]
+        ]
         return self._repeated(rows)
 
     def submissions(self):
         delays = [timedelta(seconds=seconds) for seconds in (0, 5, 5, 900, 3599, 3600, 3600.000001, 90_000)]
         rows = [post | {"landed_at": (post["created_at"] or START) + self._pick(delays)} for post in self._posts]
-        from_the_future = {"post_id": "early", "subreddit": "news", "created_at": START + timedelta(days=400), "landed_at": START}
+        from_the_future = {
+            "post_id": "early", "subreddit": "news", "created_at": START + timedelta(days=400), "landed_at": START
+        }
         return self._repeated([*rows, rows[0] | from_the_future])
 
     def feeds(self):
@@ -216,11 +258,21 @@ class OddTables:
             poll_seq = -5000
             for number in range(n_polls):
                 poll_seq += self._pick([1, 1, 1, 2, 3000, 20_000])
-                listed = self._random.choices([*self._posts[number : number + 5], None, {"url": self._urls[0]}], k=number % 7)
+                listed = self._random.choices(
+                    [*self._posts[number : number + 5], None, {"url": self._urls[0]}], k=number % 7
+                )
                 polled_at = START + timedelta(minutes=5 * number, seconds=self._pick([0, 60, 60.000001, 119]))
                 landed_at = START + timedelta(minutes=5 * (number + self._pick([0, 0, 0, 0, 1, 2, 25])))
                 posts = None if self._random.random() < 0.1 else listed
-                rows.append({"feed_id": feed_id, "poll_seq": poll_seq, "polled_at": polled_at, "landed_at": landed_at, "posts": posts})
+                rows.append(
+                    {
+                        "feed_id": feed_id,
+                        "poll_seq": poll_seq,
+                        "polled_at": polled_at,
+                        "landed_at": landed_at,
+                        "posts": posts,
+                    }
+                )
         return self._repeated(rows)
 
     def poll_payloads(self):

@@ -59,13 +59,17 @@ def test_medians_are_exact(spark):
         "close": [0.5 + chance.random() / 1e5 for _ in range(100)],
         "wide": [chance.random() for _ in range(501)],
     }
-    rows = spark.createDataFrame([(key, value) for key, values in groups.items() for value in values], "key string, value double")
+    rows = spark.createDataFrame(
+        [(key, value) for key, values in groups.items() for value in values], "key string, value double"
+    )
     assert_rows(median_fraction(rows, "key", "value"), [(key, median(values)) for key, values in groups.items()])
 
 
 def test_only_small_inputs_are_spread(spark):
     assert "Exchange" in physical_plan(partitioning.spread(spark.range(1000).select(F.hash("id").alias("key")), "key"))
-    assert "Exchange" not in physical_plan(partitioning.spread(spark.range(10**12).select(F.hash("id").alias("key")), "key"))
+    assert "Exchange" not in physical_plan(
+        partitioning.spread(spark.range(10**12).select(F.hash("id").alias("key")), "key")
+    )
 
 
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
@@ -104,7 +108,14 @@ def test_a_much_fetched_url_sends_one_text_per_task(spark, sample):
 
 @pytest.mark.parametrize(
     "job",
-    [corpus.top_phrases, corpus.sentence_edges, corpus.keyword_edges, texts.format_replies, forum.newest_posts, forum.poll_coverage],
+    [
+        corpus.top_phrases,
+        corpus.sentence_edges,
+        corpus.keyword_edges,
+        texts.format_replies,
+        forum.newest_posts,
+        forum.poll_coverage,
+    ],
 )
 def test_plans_pair_no_tables_and_call_python_by_the_batch_only(spark, sample, job):
     plan = physical_plan(job(spark, sample.folder))

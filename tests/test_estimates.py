@@ -38,7 +38,9 @@ def test_crowded_keyword_groups_lose_no_close_neighbour(spark):
     chance = random.Random(1)
     keywords = {doc_id: {"common", "usual", *chance.sample("abcdefghijkl", 3)} for doc_id in range(150)}
     keywords |= dict.fromkeys(range(150, 220), keywords[149])
-    frame = spark.createDataFrame([(key, term) for key, terms in keywords.items() for term in terms], "doc_id bigint, term string")
+    frame = spark.createDataFrame(
+        [(key, term) for key, terms in keywords.items() for term in terms], "doc_id bigint, term string"
+    )
     assert_closest(rows_of(most_shared_keywords(frame, members_met=6)), keywords)
 
 
@@ -54,7 +56,9 @@ def test_quick_choice_in_long_documents_is_not_misled_by_repeats_or_a_late_hub(s
     star = [f"*leaf{n}" for n in range(12)]
     contents = [annotated("\n".join(lines)) for lines in (body, body + repeats, [*body, *star, " ".join(star)])]
     write_table(tmp_path, "annotated_docs", [{"doc_id": key, "sentences": one} for key, one in enumerate(contents)])
-    worst, overall = quality.quick_choice_worth(Data(tmp_path), rows_of(corpus.approx_top_sentences(spark, str(tmp_path))))
+    worst, overall = quality.quick_choice_worth(
+        Data(tmp_path), rows_of(corpus.approx_top_sentences(spark, str(tmp_path)))
+    )
     assert worst >= 0.85 and overall >= 0.98
 
 
@@ -64,11 +68,15 @@ def test_frequent_phrases(spark, data):
     found = rows_of(corpus.approx_frequent_phrases(spark, data.folder))
     assert {phrase for phrase, count in counts.items() if count >= 0.0005 * total} <= {row[0] for row in found}
     for phrase, estimate, n_total in found:
-        assert n_total == total and counts[phrase] >= 0.0004 * total and abs(estimate - counts[phrase]) <= 0.0001 * total
+        assert n_total == total and counts[phrase] >= 0.0004 * total and abs(
+            estimate - counts[phrase]
+        ) <= 0.0001 * total
 
 
 def test_distinct_urls_per_day_and_to_date(spark, data):
-    posts = [post for post in data.table("submissions") if post.url is not None and post.created_at and not post.is_self]
+    posts = [
+        post for post in data.table("submissions") if post.url is not None and post.created_at and not post.is_self
+    ]
     days = grouped(posts, lambda post: post.created_at.date())
     found, seen = sorted(rows_of(forum.approx_cache_size(spark, data.folder))), set()
     assert [row[0] for row in found] == sorted(days)

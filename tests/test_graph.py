@@ -47,7 +47,9 @@ def slow_overlap_scores(keys):
 
 def test_joins_rank_many_known_graphs_at_once(spark):
     name = "struct<graph: string, vertex: string>"
-    vertices = spark.createDataFrame([((graph, one),) for graph, scores in KNOWN_GRAPHS.items() for one in scores], f"id {name}")
+    vertices = spark.createDataFrame(
+        [((graph, one),) for graph, scores in KNOWN_GRAPHS.items() for one in scores], f"id {name}"
+    )
     links = [((graph, src), (graph, dst)) for graph in KNOWN_GRAPHS for src, dst in graph.split()]
     ranked = pagerank(vertices, spark.createDataFrame(links, f"src {name}, dst {name}"))
     expected = [(graph, *entry) for graph, scores in KNOWN_GRAPHS.items() for entry in scores.items()]
@@ -79,7 +81,9 @@ def test_a_graph_beyond_the_edge_budget_is_ranked_in_full_between_small_ones(spa
 
 
 def test_groups_too_large_for_a_task_are_ranked_by_joins(spark):
-    groups = {"large": random_keys(4, 150, 60) + [["1", "2"]] * 30, "also large": [["x"]] * 21, "small": random_keys(5, 12, 6)}
+    groups = {
+        "large": random_keys(4, 150, 60) + [["1", "2"]] * 30, "also large": [["x"]] * 21, "small": random_keys(5, 12, 6)
+    }
     rows = [(name, at, keys) for name, graph in groups.items() for at, keys in enumerate(graph)]
     vertices = spark.createDataFrame(rows, "name string, at int, keys array<string>")
     expected = [(name, *entry) for name, graph in groups.items() for entry in enumerate(slow_overlap_scores(graph))]

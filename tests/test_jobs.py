@@ -15,7 +15,9 @@ from tests.helpers import assert_rows
 from tests.odd_tables import write_table
 
 JOBS = all_jobs()
-EXPECTED = {name: getattr(module, name) for module in (texts, corpus, forum, streams) for name in JOBS if hasattr(module, name)}
+EXPECTED = {
+    name: getattr(module, name) for module in (texts, corpus, forum, streams) for name in JOBS if hasattr(module, name)
+}
 SQL = {name: sql for module in (corpus_sql, forum_sql) for name in JOBS if (sql := vars(module).get(name.upper()))}
 
 # A session in which nothing is small enough to broadcast, and whose clock is far from UTC.
@@ -32,7 +34,9 @@ def run_sql(sql, folder):
         for name in TABLES:
             database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         result = database.sql(sql)
-        rows = [[one.replace(tzinfo=UTC) if isinstance(one, datetime) else one for one in row] for row in result.fetchall()]
+        rows = [
+            [one.replace(tzinfo=UTC) if isinstance(one, datetime) else one for one in row] for row in result.fetchall()
+        ]
         return result.columns, rows
 
 

@@ -12,7 +12,10 @@ NOTICE = "Everything on these pages belongs to the publisher, who would like you
 
 
 def paragraphs(story):
-    return [f"Paragraph {n} of story {story} goes on about rivers, silt and rice for as long as a paragraph does." for n in range(3)]
+    return [
+        f"Paragraph {n} of story {story} goes on about rivers, silt and rice for as long as a paragraph does."
+        for n in range(3)
+    ]
 
 
 def stories(spark, pages):
@@ -35,7 +38,10 @@ def test_stories_in_divisions_and_table_cells(spark):
 
 def test_text_that_a_site_repeats_is_left_out_unless_it_is_the_story(spark):
     numbers = [1, 2, 3, 3, 3]
-    pages = [(f"https://a.example/{at}", f"<div><p>{'<p>'.join(paragraphs(n))}</div><div>{NOTICE}") for at, n in enumerate(numbers)]
+    pages = [
+        (f"https://a.example/{at}", f"<div><p>{'<p>'.join(paragraphs(n))}</div><div>{NOTICE}")
+        for at, n in enumerate(numbers)
+    ]
     assert stories(spark, pages) == ["\n".join(paragraphs(n)) for n in numbers]
 
 

@@ -50,7 +50,9 @@ def test_link_model_and_its_stored_copy(spark, large_sample, tmp_path):
 
 
 def test_topics(spark, large_sample):
-    cohesion, baseline = quality.topic_cohesion(large_sample, rows_of(models.keyword_topics(spark, large_sample.folder)))
+    cohesion, baseline = quality.topic_cohesion(
+        large_sample, rows_of(models.keyword_topics(spark, large_sample.folder))
+    )
     assert cohesion >= 1.25 * baseline
 
 

@@ -51,8 +51,13 @@ def test_the_backfill_sorts_posts_into_three_tables(odd, run_twice):
     table = run_twice(forum.summarize_post_archive)
     outcomes = [(row[0], row[3]) for row in slow_forum.summarize_post_archive(odd)]
     assert_rows(table("replies", "post_id"), [row[:1] for row in outcomes if row[1] == "replied"])
-    assert_rows(table("skipped", "post_id", "reason"), [row for row in outcomes if row[1] in ("too_short", "low_reduction")])
-    assert_rows(table("quarantine", "post_id", "reason"), [row for row in outcomes if row[1] in ("bad_url", "no_page", "no_text")])
+    assert_rows(
+        table("skipped", "post_id", "reason"), [row for row in outcomes if row[1] in ("too_short", "low_reduction")]
+    )
+    assert_rows(
+        table("quarantine", "post_id", "reason"),
+        [row for row in outcomes if row[1] in ("bad_url", "no_page", "no_text")],
+    )
 
 
 def test_unusable_posts_are_sorted_into_two_tables(odd, run_twice):
@@ -94,7 +99,9 @@ def test_polls_land_once_over_overlapping_loads(spark, odd, tmp_path):
 
 
 def test_numbers_that_no_column_could_hold_do_not_stop_the_ingest(spark):
-    lines = [f'{{"feed_id":{feed_id},"poll_seq":1,"polled_at":{at}}}' for feed_id, at in ((1, 2**62), (2**70, 1), (1, 1))]
+    lines = [
+        f'{{"feed_id":{feed_id},"poll_seq":1,"polled_at":{at}}}' for feed_id, at in ((1, 2**62), (2**70, 1), (1, 1))
+    ]
     parsed = parse_payloads(spark.createDataFrame(list(enumerate(lines)), "payload_id bigint, payload string"))
     assert [row[2] for row in sorted(rows_of(parsed))] == ["invalid", "invalid", None]
 

@@ -26,7 +26,13 @@ def land(inbox, table, number, rows):
 
 
 def poll(number, posts):
-    return {"feed_id": 1, "poll_seq": number, "polled_at": START, "landed_at": START + timedelta(seconds=number), "posts": posts}
+    return {
+        "feed_id": 1,
+        "poll_seq": number,
+        "polled_at": START,
+        "landed_at": START + timedelta(seconds=number),
+        "posts": posts,
+    }
 
 
 def test_new_means_absent_from_the_previous_poll_across_restarts(spark, tmp_path):
@@ -61,8 +67,13 @@ def test_the_feed_job_recovers_from_a_failure_between_two_of_its_writes(spark, o
     entry = ["feed_id", "poll_seq", "pos", "post_id", "url", "reason"]
     assert_rows(job.report(), expected)
     assert_rows(job.outbox.read(), slow.reply_outbox_restart(odd))
-    assert_rows(job.skipped.read().select(entry), [row[:6] for row in expected if row[5] in ("too_short", "low_reduction")])
-    assert_rows(job.quarantine.read().select(entry), [row[:6] for row in expected if row[5] in ("bad_url", "no_page", "no_text")])
+    assert_rows(
+        job.skipped.read().select(entry), [row[:6] for row in expected if row[5] in ("too_short", "low_reduction")]
+    )
+    assert_rows(
+        job.quarantine.read().select(entry),
+        [row[:6] for row in expected if row[5] in ("bad_url", "no_page", "no_text")],
+    )
     assert_rows(job.cache.read().select("url"), {(row[4],) for row in expected if row[6] is not None})
 
 
@@ -74,9 +85,13 @@ def test_a_running_feed_job_sees_new_fetches_and_keeps_the_first_text(spark, odd
     try:
         for number, article in enumerate((None, first, second)):
             if article:
-                spark.createDataFrame([(number, url, START, 200, article)], fetches.schema).write.parquet(f"{tmp_path}/log", "append")
+                spark.createDataFrame(
+                    [(number, url, START, 200, article)], fetches.schema
+                ).write.parquet(f"{tmp_path}/log", "append")
             delivery = [poll(number, [{"post_id": str(number), "url": url}])]
-            spark.createDataFrame(delivery, read_table(spark, odd.folder, "feed_polls").schema).write.parquet(f"{tmp_path}/inbox/{number}")
+            spark.createDataFrame(
+                delivery, read_table(spark, odd.folder, "feed_polls").schema
+            ).write.parquet(f"{tmp_path}/inbox/{number}")
             query.processAllAvailable()
     finally:
         query.stop()
@@ -98,7 +113,7 @@ def test_a_replayed_batch_counts_no_phrase_twice(spark, odd, tmp_path):
     job = PhraseCountsJob(spark, str(tmp_path))
     for batch_id, batch in ((0, early), (1, late), (1, late)):
         job.handle(batch, batch_id)
-    assert_rows(job.counts(), slow.phrase_counts_stream(odd))
+    assert_rows(job.counts.read(), slow.phrase_counts_stream(odd))
 
 
 @pytest.mark.parametrize("direction", [1, -1])
@@ -117,7 +132,9 @@ def test_intake_state_is_dropped_once_its_windows_are_closed(spark, sample, tmp_
         queries.append(job.start(posts))
         return queries[-1]
 
-    run_replay(start, Replay(spark, sample.folder, "submissions", F.unix_micros("landed_at"), str(tmp_path), deliveries=5))
+    run_replay(
+        start, Replay(spark, sample.folder, "submissions", F.unix_micros("landed_at"), str(tmp_path), deliveries=5)
+    )
     assert_rows(job.counts(), slow.link_intake_stream(sample))
     kept = sum(operator.numRowsTotal for operator in queries[-1].lastProgress.stateOperators)
     assert kept < len(rows_of(job.counts())) / 10

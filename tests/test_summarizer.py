@@ -1,8 +1,9 @@
 """The summarizer on documents small enough to work out by hand."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from gistmill import RankSettings, SummarySettings, summarize
+from gistmill import RankSettings, SummarySettings, english_lexicon, summarize, summarize_texts
 from gistmill.cluster.session import configured
 from gistmill.operators import keywords, phrases, sentences, tokens
 from gistmill.sources.tables import read_annotated
@@ -87,16 +88,24 @@ def test_documents_too_long_for_a_task_get_the_same_summary(spark, odd):
     assert_rows(summarize(docs, SummarySettings(max_sentences_per_task=10)), rows_of(summarize(docs)))
 
 
+def test_the_callers_own_columns_come_through_whatever_their_names(spark):
+    own = ["keywords", "scores", "ranking", "a.b"]
+    found = summarize(documents(spark, RIVERS).withColumns({name: F.lit(name) for name in own}))
+    assert found.columns[1:5] == list(rows_of(found)[0][1:5]) == own
+
+
 def test_the_summarizer_runs_on_a_stream(spark, tmp_path):
-    docs = documents(spark, RIVERS, None)
-    docs.write.parquet(f"{tmp_path}/in")
-    stream = summarize(spark.readStream.schema(docs.schema).parquet(f"{tmp_path}/in"))
+    texts = spark.createDataFrame([(0, "Rivers carry silt. It rained."), (1, None)], "doc_id bigint, text string")
+    texts.write.parquet(f"{tmp_path}/in")
+    stream = summarize_texts(spark.readStream.schema(texts.schema).parquet(f"{tmp_path}/in"), english_lexicon(spark))
     writer = stream.writeStream.option("checkpointLocation", f"{tmp_path}/checkpoint").trigger(availableNow=True)
     writer.start(f"{tmp_path}/out").awaitTermination()
-    assert_rows(spark.read.parquet(f"{tmp_path}/out"), rows_of(summarize(docs)))
+    assert_rows(spark.read.parquet(f"{tmp_path}/out"), rows_of(summarize_texts(texts, english_lexicon(spark))))
 
 
-@pytest.mark.parametrize("wrong", [{"tag_prefixes": ()}, {"tag_prefixes": "NN"}, {"window": 0}, {"long_doc_sentences": 0}])
+@pytest.mark.parametrize(
+    "wrong", [{"tag_prefixes": ()}, {"tag_prefixes": "NN"}, {"window": 0}, {"long_doc_sentences": 0}]
+)
 def test_senseless_summary_settings_are_refused(wrong):
     with pytest.raises(ValueError):
         SummarySettings(**wrong)

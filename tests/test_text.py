@@ -13,7 +13,7 @@ from gistmill.sources.english import english_lexicon
 from tests.brute_force import text as slow
 from tests.helpers import assert_rows, evaluate, rows_of
 
-TEXT_PIECES = [*"aBé𝐚1٣́ .,!?'’‘\"“”()-`\n ﻿", " ", ".", "Mr", "Mrs", "Inc", "n't", "'s", "'ll", "s"]
+TEXT_PIECES = [*"aBé𝐚1٣\u0301 .,!?'’‘\"“”()-`\n \ufeff", " ", ".", "Mr", "Mrs", "Inc", "n't", "'s", "'ll", "s"]
 MARKUP_PIECES = [
     *("<", ">", " ", "x", "\n", "&", ";", "amp", "#65", "&lt;", "&nbsp;", "<!--", "-->", "<b a='>", "<BR/>"),
     *(f"<{slash}{name}>" for slash in ("", "/") for name in ("p", "script", "NAV", "article", "main", "body")),
@@ -43,7 +43,9 @@ def test_any_markup_is_handled_as_by_the_literal_rules(spark, pages):
 
 
 def test_sentences_survive_abbreviations_numbers_and_quotes(spark):
-    [sentences] = evaluate(spark, tokenizer.sentences_of, ['Mr. Li of the U.S. paid $1,250.75. "It isn’t (cheap)!" he\nsaid'])
+    [sentences] = evaluate(
+        spark, tokenizer.sentences_of, ['Mr. Li of the U.S. paid $1,250.75. "It isn’t (cheap)!" he\nsaid']
+    )
     assert [" ".join(words) for words in sentences] == [
         "Mr. Li of the U.S. paid $ 1,250.75 .",
         "`` It is n't -LRB- cheap -RRB- ! ''",
