@@ -14,22 +14,26 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's own estimate, which goes by file sizes and is huge for data of unknown size."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def _tasks_by_size(rows: DataFrame) -> int:
     return estimated_bytes(rows) // BYTES_PER_TASK
 
 
+def fitting_partitions(rows: DataFrame) -> int:
+    """As many partitions as the rows' size calls for, from one per core up to the session's number."""
+    spark = rows.sparkSession
+    return max(min(_tasks_by_size(rows), shuffle_partitions(spark)), spark.sparkContext.defaultParallelism)
+
+
 def partition_by(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash-partition by ``keys`` into at least one partition per core.
 
     The count is explicit because adaptive execution merges partitions by their bytes, which
     would leave most cores idle while a few megabytes of text are annotated and ranked.
     """
-    spark = rows.sparkSession
-    wanted = min(_tasks_by_size(rows), shuffle_partitions(spark))
-    return rows.repartition(max(wanted, spark.sparkContext.defaultParallelism), *keys)
+    return rows.repartition(fitting_partitions(rows), *keys)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

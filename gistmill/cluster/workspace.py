@@ -32,6 +32,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table whose true size Spark then knows.
+
+    A checkpoint keeps its plan's size estimate, and joins multiply estimates. In a loop that
+    joins its own results, that number's digits double with every pass until the planner stalls.
+    """
+    path = f"{scratch_folder(rows.sparkSession, 'table')}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder in the shared one. It lasts until the application ends."""
     system, path = hadoop_path(spark, f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}")

@@ -32,35 +32,44 @@ def guess_lemma(term: Column, guessed_tag: Column) -> Column:
     return F.when(guessed_tag == "NNS", F.left(term, F.length(term) - 1)).otherwise(term)
 
 
-def lexicon_key(term: Column, lang: Column) -> Column:
-    """One string for a term without spaces and its language."""
-    return F.concat(term, F.lit(" "), lang)
-
-
-def lexicon_page(term: Column, n_pages: Column) -> Column:
-    """The number of the page on which a term stands."""
+def _page_of(term: Column, n_pages: Column) -> Column:
     return F.pmod(F.hash(term), n_pages)
 
 
-def tag_sentences(sentences: Column, lang: Column, pages: Column) -> Column:
-    """Sentences of words as ``struct<words, tags, lemmas>``.
+def lexicon_pages(entries: Column) -> Column:
+    """One language's ``struct<term, reading>`` entries as equally many small maps, split by the term's hash.
 
-    ``pages`` is the lexicon as an array of small maps from key to ``struct<tag, lemma>``. Spark
-    searches a map from end to end, so a single one would cost its whole length for every word.
+    Spark searches a map from end to end, so a single one would cost its whole length for every word.
     """
 
-    def reading(pages: Column, word: Column, term: Column) -> Column:
-        known = F.try_element_at(pages[lexicon_page(term, F.size(pages))], lexicon_key(term, lang))
-        guessed = arrays.bind(
-            guess_tag(word, term, lang), lambda tag: arrays.record(tag=tag, lemma=guess_lemma(term, tag))
-        )
-        return F.coalesce(known, guessed)
+    def paged(entries: Column) -> Column:
+        n_pages = F.size(entries)
+        placed = F.transform(entries, lambda entry: arrays.record(page=_page_of(entry["term"], n_pages), entry=entry))
+        blanks = F.transform(entries, lambda _, page: arrays.record(page=page, entry=F.lit(None)))
+        pages = arrays.group_by(F.concat(placed, blanks), lambda slot: slot["page"])
+        return F.transform(pages, lambda slots: F.map_from_entries(F.array_compact(slots["entry"])))
+
+    return arrays.bind(entries, paged)
+
+
+def _tag_sentence(words: Column, terms: Column, lang: Column, pages: Column) -> Column:
+    def with_tags(readings: Column) -> Column:
+        tags = F.transform(readings, lambda known, at: F.coalesce(known["tag"], guess_tag(words[at], terms[at], lang)))
+        return arrays.bind(tags, lambda tags: with_lemmas(readings, tags))
+
+    def with_lemmas(readings: Column, tags: Column) -> Column:
+        lemmas = F.transform(readings, lambda known, at: F.coalesce(known["lemma"], guess_lemma(terms[at], tags[at])))
+        return arrays.record(words=words, tags=tags, lemmas=lemmas)
+
+    readings = F.transform(terms, lambda term: F.try_element_at(pages[_page_of(term, F.size(pages))], term))
+    return arrays.bind(readings, with_tags)
+
+
+def tag_sentences(sentences: Column, lang: Column, pages: Column) -> Column:
+    """Sentences of words as ``struct<words, tags, lemmas>``, given their language's ``lexicon_pages`` or null."""
 
     def tagged(pages: Column, words: Column) -> Column:
         terms = F.transform(words, lambda word: F.lower(word))
-        return arrays.bind(
-            F.zip_with(words, terms, lambda word, term: reading(pages, word, term)),
-            lambda found: arrays.record(words=words, tags=found["tag"], lemmas=found["lemma"]),
-        )
+        return arrays.bind(terms, lambda terms: _tag_sentence(words, terms, lang, pages))
 
     return arrays.bind(pages, lambda pages: F.transform(sentences, lambda words: tagged(pages, words)))

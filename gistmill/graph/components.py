@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gistmill.cluster.joins import lookup
-from gistmill.cluster.workspace import materialize
+from gistmill.cluster.workspace import scratch_table
 from gistmill.graph import kernels
 
 # Contraction stops at a remainder of 4 MB, where another level would be all scheduling.
@@ -25,17 +25,17 @@ def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_P
     levels: list[DataFrame] = []
     edges = _simple(edges)
     while edges.count() > max_edges_per_task:
-        levels.append(materialize(_merge_targets(edges, seed=len(levels))))
+        levels.append(scratch_table(_merge_targets(edges, seed=len(levels))))
         edges = _simple(_relabel(_relabel(edges, "src", levels[-1]), "dst", levels[-1]))
-    labels = materialize(_label_remainder(edges))
+    labels = scratch_table(_label_remainder(edges))
     for merged in reversed(levels):
-        labels = materialize(_relabel(merged, "component", labels))
+        labels = scratch_table(_relabel(merged, "component", labels))
     return labels
 
 
 def _simple(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-    return materialize(ordered.where(F.col("src") != F.col("dst")).distinct())
+    return scratch_table(ordered.where(F.col("src") != F.col("dst")).distinct())
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:

@@ -14,6 +14,7 @@ from gistmill.cluster.session import configured
 from gistmill.cluster.workspace import materialize
 from gistmill.settings import DEFAULT_RANK, RankSettings
 
+EDGES_PER_TASK = 1_000_000
 SHUFFLES_PER_CHECKPOINT = 9
 # Every step has the same plan. So there is nothing to adapt, and one generated class can serve all.
 LOOP_SETTINGS = {"spark.sql.adaptive.enabled": "false", "spark.sql.codegen.useIdInClassName": "false"}
@@ -57,7 +58,10 @@ class Hop:
 @contextmanager
 def hops_over(vertices: DataFrame, *edge_tables: DataFrame) -> Iterator[list[Hop]]:
     """One hop per table, and a session that is set up for iterating, for the length of a block."""
-    with configured(vertices.sparkSession, LOOP_SETTINGS), ExitStack() as cached:
+    spark = vertices.sparkSession
+    needed = max(edges.count() for edges in edge_tables) // EDGES_PER_TASK
+    partitions = min(max(needed, spark.sparkContext.defaultParallelism), shuffle_partitions(spark))
+    with configured(spark, {**LOOP_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}), ExitStack() as cached:
         yield [cached.enter_context(closing(Hop(edges, vertices))) for edges in edge_tables]
 
 

@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 
 from gistmill.cluster.partitioning import estimated_bytes, spread
 from gistmill.functions import arrays
-from gistmill.functions.tagging import ENGLISH, guess_lemma, guess_tag, lexicon_key, lexicon_page, tag_sentences
+from gistmill.functions.tagging import ENGLISH, guess_lemma, guess_tag, lexicon_pages, tag_sentences
 from gistmill.functions.tokenizer import sentences_of, tokens_of
 
 # As a Parquet file, this is about 100,000 entries.
 MAX_LEXICON_BYTES_PER_TASK = 1 << 20
-LEXICON_PAGES = 4096
 
 
 def _kept(texts: DataFrame) -> list[str]:
@@ -96,24 +95,21 @@ def nest_tokens(tokens: DataFrame, document_columns: Sequence[str]) -> DataFrame
     return documents.select(*document_columns, sentences.alias("sentences"))
 
 
-def _lexicon_pages(lexicon: DataFrame) -> Column:
-    """The lexicon as the one value that ``tag_sentences`` takes, which Spark hands to every task."""
-    term, n_pages = F.col("term"), F.lit(LEXICON_PAGES)
-    entry = F.struct(lexicon_key(term, F.col("lang")), F.struct("tag", "lemma"))
-    entries = lexicon.where(~term.contains(" ")).select(lexicon_page(term, n_pages).alias("id"), entry.alias("entry"))
-    return (
-        entries.unionByName(lexicon.sparkSession.range(0, LEXICON_PAGES, 1, 1), allowMissingColumns=True)
-        .coalesce(1)
-        .groupBy("id")
-        .agg(F.collect_list("entry").alias("page"))
-        .agg(F.transform(arrays.collect_in_order("page", by="id"), F.map_from_entries))
-        .scalar()
-    )
+@cache
+def _pages_by_language() -> Column:
+    return F.map_from_entries(F.collect_list(F.struct("lang", lexicon_pages(F.col("entries")))))
+
+
+def _as_one_value(lexicon: DataFrame) -> Column:
+    """A small lexicon as a map from language to pages, which Spark computes once and hands to every task."""
+    entries = F.collect_list(F.struct("term", F.struct("tag", "lemma"))).alias("entries")
+    return lexicon.coalesce(1).groupBy("lang").agg(entries).agg(_pages_by_language()).scalar()
 
 
 @cache
 def _annotations(has_lang: bool) -> Column:
-    return tag_sentences(sentences_of(F.col("text")), F.col("lang") if has_lang else F.lit(ENGLISH), F.col("_pages"))
+    lang = F.col("lang") if has_lang else F.lit(ENGLISH)
+    return tag_sentences(sentences_of(F.col("text")), lang, F.try_element_at("_pages", lang))
 
 
 def annotate(texts: DataFrame, lexicon: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -125,7 +121,7 @@ def annotate(texts: DataFrame, lexicon: DataFrame, key: str = "doc_id") -> DataF
     """
     kept = _kept(texts)
     if estimated_bytes(lexicon) <= MAX_LEXICON_BYTES_PER_TASK:
-        prepared = spread(texts, key).withColumn("_pages", _lexicon_pages(lexicon))
+        prepared = spread(texts, key).withColumn("_pages", _as_one_value(lexicon))
         return prepared.select(*kept, _annotations("lang" in kept).alias("sentences"))
     words = (
         spread(texts, key)

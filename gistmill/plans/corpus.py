@@ -164,7 +164,8 @@ def distinctive_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def related_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five documents that share the most distinctive keywords with each."""
-    return related.most_shared_keywords(distinctive_keywords(spark, data_dir))
+    shareable = distinctive_keywords(spark, data_dir).where("n_docs > 1")
+    return related.most_shared_keywords(shareable)
 
 
 def extract_phrases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gistmill.cluster.partitioning import fitting_partitions
+from gistmill.cluster.session import configured
 from gistmill.cluster.workspace import scratch_folder
 from gistmill.sources.tables import read_table, read_tables, table_path
 from gistmill.streaming.feed import FeedJob
@@ -87,7 +89,10 @@ def link_intake_stream(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Posts, links and distinct URLs per community and sliding hour."""
     root = output_dir or scratch_folder(spark, "link-intake")
     job = LinkIntakeJob(spark, root)
-    run_replay(job.start, Replay(spark, data_dir, "submissions", F.unix_micros("landed_at"), root))
+    # Every state partition is committed in every batch, so a small archive should have few.
+    partitions = fitting_partitions(read_table(spark, data_dir, "submissions"))
+    with configured(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        run_replay(job.start, Replay(spark, data_dir, "submissions", F.unix_micros("landed_at"), root))
     return job.counts()
 
 

@@ -3,12 +3,15 @@
 import math
 from datetime import datetime
 
+import pyarrow as pa
+
 from gistmill.sources.schemas import SENTENCES
 
 
 def rows_of(frame):
-    """The rows as tuples, with times as UTC instants whatever this machine's zone is."""
-    return [tuple(row.values()) for row in frame.toArrow().to_pylist()]
+    """The rows of a DataFrame or Arrow table as tuples, with times as UTC instants in any machine's zone."""
+    table = frame if isinstance(frame, pa.Table) else frame.toArrow()
+    return [tuple(row.values()) for row in table.to_pylist()]
 
 
 def _order(row):

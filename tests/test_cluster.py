@@ -78,6 +78,13 @@ def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     assert one.startswith(workspace.hadoop_path(spark, workspace.shared_folder(spark))[1].toString())
 
 
+def test_a_scratch_table_forgets_an_inflated_size_estimate(spark):
+    joined = spark.range(100_000).join(spark.range(100_000), "id").where("id < 10")
+    assert partitioning.estimated_bytes(
+        workspace.scratch_table(joined)
+    ) < 100_000 < partitioning.estimated_bytes(joined)
+
+
 def test_summarizing_annotated_documents_needs_no_shuffle(spark, sample):
     plan = physical_plan(summarize(read_table(spark, sample.folder, "annotated_docs").select("doc_id", "sentences")))
     assert "Exchange" not in plan

@@ -6,6 +6,8 @@ from collections import Counter
 import pytest
 
 from gistmill.analytics.related import most_shared_keywords
+from gistmill.cluster.joins import BROADCAST_BYTES_SETTING
+from gistmill.cluster.session import configured
 from gistmill.plans import corpus, forum, texts
 from tests.brute_force import corpus as slow_corpus
 from tests.brute_force import quality, ranking, text
@@ -19,6 +21,11 @@ def data(request):
     return request.getfixturevalue(request.param)
 
 
+def keyword_rows(spark, keywords):
+    rows = [(doc_id, term) for doc_id, terms in keywords.items() for term in terms]
+    return spark.createDataFrame(rows, "doc_id bigint, term string")
+
+
 def assert_closest(rows, keywords):
     suggestions = grouped(rows, lambda row: row[0])
     for doc_id, shared in quality.closest_by_keywords(keywords).items():
@@ -38,10 +45,13 @@ def test_crowded_keyword_groups_lose_no_close_neighbour(spark):
     chance = random.Random(1)
     keywords = {doc_id: {"common", "usual", *chance.sample("abcdefghijkl", 3)} for doc_id in range(150)}
     keywords |= dict.fromkeys(range(150, 220), keywords[149])
-    frame = spark.createDataFrame(
-        [(key, term) for key, terms in keywords.items() for term in terms], "doc_id bigint, term string"
-    )
-    assert_closest(rows_of(most_shared_keywords(frame, members_met=6)), keywords)
+    assert_closest(rows_of(most_shared_keywords(keyword_rows(spark, keywords), members_met=6)), keywords)
+
+
+def test_near_copies_are_followed_through_all_their_keywords(spark):
+    keywords = {doc_id: {*"abcdefghi", f"own{doc_id // 2}"} for doc_id in range(16)}
+    with configured(spark, {BROADCAST_BYTES_SETTING: "-1"}):
+        assert_closest(rows_of(most_shared_keywords(keyword_rows(spark, keywords), members_met=6)), keywords)
 
 
 def test_quick_sentence_choice_is_nearly_the_best(spark, data):

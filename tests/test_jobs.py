@@ -1,5 +1,6 @@
 """Every job with a fixed result returns exactly the rows of its brute-force version, and of its SQL if it has any."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
 import duckdb
@@ -20,24 +21,16 @@ EXPECTED = {
 }
 SQL = {name: sql for module in (corpus_sql, forum_sql) for name in JOBS if (sql := vars(module).get(name.upper()))}
 
-# A session in which nothing is small enough to broadcast, and whose clock is far from UTC.
-LARGE_CLUSTER = {
-    BROADCAST_BYTES_SETTING: "-1",
-    SLICE_ROWS_SETTING: "1",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.session.timeZone": "Pacific/Chatham",
+# Odd rows meet a session in which nothing is small enough to broadcast, and whose clock is far from UTC.
+SETTINGS = {
+    "odd": {
+        BROADCAST_BYTES_SETTING: "-1",
+        SLICE_ROWS_SETTING: "1",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.session.timeZone": "Pacific/Chatham",
+    }
 }
-
-
-def run_sql(sql, folder):
-    with duckdb.connect() as database:
-        for name in TABLES:
-            database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
-        result = database.sql(sql)
-        rows = [
-            [one.replace(tzinfo=UTC) if isinstance(one, datetime) else one for one in row] for row in result.fetchall()
-        ]
-        return result.columns, rows
+JOBS_AT_ONCE = 4
 
 
 @pytest.fixture(scope="module")
@@ -48,24 +41,61 @@ def empty(spark, tmp_path_factory):
     return Data(folder)
 
 
-@pytest.mark.parametrize("name", EXPECTED)
-def test_on_sample_tables(spark, sample, name):
-    result = JOBS[name](spark, sample.folder)
-    assert_rows(result, EXPECTED[name](sample))
-    if name in SQL:
-        columns, rows = run_sql(SQL[name], sample.folder)
-        assert result.columns == columns
-        assert_rows(result, rows)
+@pytest.fixture(scope="module")
+def runs(request, spark):
+    """The runs that the selected tests need. Jobs this small mostly wait for the planner, so several go at once."""
+
+    def run(name, folder, settings):
+        session = spark.newSession()
+        with configured(session, settings):
+            return JOBS[name](session, folder).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(JOBS_AT_ONCE)
+    yield {
+        (name, tables): pool.submit(run, name, request.getfixturevalue(tables).folder, SETTINGS.get(tables, {}))
+        for name, tables in dict.fromkeys((case["name"], case["tables"]) for case in selected)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(runs, name, tables):
+    return runs[name, tables].result()
 
 
+@pytest.fixture
+def data(request, tables):
+    return request.getfixturevalue(tables)
+
+
+def run_sql(sql, folder):
+    def with_zone(value):
+        return value.replace(tzinfo=UTC) if isinstance(value, datetime) else value
+
+    with duckdb.connect() as database:
+        for name in TABLES:
+            database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        answer = database.sql(sql)
+        return answer.columns, [tuple(map(with_zone, row)) for row in answer.fetchall()]
+
+
+@pytest.mark.parametrize("tables", ["sample", "odd"])
 @pytest.mark.parametrize("name", EXPECTED)
-def test_on_odd_rows_with_salted_joins(spark, odd, name):
-    expected = list(EXPECTED[name](odd))
-    assert expected
-    with configured(spark, LARGE_CLUSTER):
-        assert_rows(JOBS[name](spark, odd.folder), expected)
+def test_rows_are_those_of_brute_force(name, result, data):
+    assert result.num_rows > 0
+    assert_rows(result, EXPECTED[name](data))
+
+
+@pytest.mark.parametrize("tables", ["sample"])
+@pytest.mark.parametrize("name", SQL)
+def test_rows_and_columns_are_those_of_the_sql(name, result, data):
+    columns, rows = run_sql(SQL[name], data.folder)
+    assert result.column_names == columns
+    assert_rows(result, rows)
 
 
+@pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty, name):
-    assert_rows(JOBS[name](spark, empty.folder), EXPECTED[name](empty) if name in EXPECTED else [])
+def test_empty_tables_are_no_error(name, result, data):
+    assert_rows(result, EXPECTED[name](data) if name in EXPECTED else [])
