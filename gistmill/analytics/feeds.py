@@ -12,7 +12,7 @@ from gistmill.functions import links, times
 from gistmill.operators import posts
 from gistmill.operators.fetches import raw_word_count
 from gistmill.operators.phrases import tags_of
-from gistmill.operators.polls import new_entries, successful_polls
+from gistmill.operators.polls import is_successful, new_entries, successful_polls
 from gistmill.settings import DEFAULT_FEED, FeedSettings
 
 # 2^16 registers estimate a distinct count to about 0.4%.
@@ -39,15 +39,15 @@ def _due_posts(submissions: DataFrame, polls: DataFrame, feeds: DataFrame, withi
     created = F.col("created_at")
     dated = submissions.select("post_id", "subreddit", created, times.period_number(created, within).alias("period"))
     is_due = (F.col("last_poll") >= created) | (times.seconds_between(created, F.col("next_poll")) <= within)
-    listed = posts.on_channels(dated.dropna(subset="period"))
+    listed = posts.on_channels(dated.where(F.isnotnull("period")))
     met = lookup(listed, materialize(watching), ["channel", "period"], "inner")
     return met.where(is_due).select("feed_id", "post_id")
 
 
 def poll_coverage(feeds: DataFrame, polls: DataFrame, submissions: DataFrame, within: int = 60) -> DataFrame:
     """Per feed, how often its polls were full and how many posts it missed while it was being polled."""
-    polls = polls.dropna(subset="posts")
-    sized = polls.select("feed_id", "poll_seq", F.size("posts").alias("n_listed")).distinct()
+    polls = polls.where(is_successful())
+    sized = polls.select("feed_id", "poll_seq", F.size("posts.post_id").alias("n_listed")).distinct()
     counts = (
         lookup(sized, feeds.select("feed_id", "poll_size"), ["feed_id"], "inner")
         .groupBy("feed_id")
@@ -89,8 +89,8 @@ def cache_hit_rates(
 
 def _link_counts(submissions: DataFrame, *keys: str) -> DataFrame:
     """Link posts counted per ``url`` and ``keys``. All of them fare alike, so one row stands for them."""
-    is_link = ~links.is_self_post(F.col("is_self")) & links.is_web_url(F.col("url"))
-    link_posts = posts.distinct_posts(submissions.where(is_link), "url", *keys)
+    is_web_link = posts.is_link() & links.is_web_url(F.col("url"))
+    link_posts = posts.distinct_posts(submissions.where(is_web_link), "url", *keys)
     counts = link_posts.groupBy("url", *keys).agg(F.count("*").alias("n_posts"))
     return materialize(counts).withColumn("is_self", F.lit(False))
 
@@ -126,7 +126,7 @@ def subreddit_top_phrases(
     settings: FeedSettings = DEFAULT_FEED,
 ) -> DataFrame:
     """Per community, the tags of the most articles that were linked there and got a reply."""
-    linked = _link_counts(submissions.dropna(subset="subreddit"), "subreddit")
+    linked = _link_counts(submissions.where(F.isnotnull("subreddit")), "subreddit")
     counts = (
         posts.post_outcomes(linked, fetches, lexicon, settings, ["reduction", "phrases"])
         .where(F.col("outcome") == posts.REPLIED)
@@ -140,7 +140,7 @@ def subreddit_top_phrases(
 
 def approx_cache_size(submissions: DataFrame) -> DataFrame:
     """Estimated distinct linked URLs per day and to date. The running union sees one sketch per day."""
-    linked = submissions.where(~links.is_self_post(F.col("is_self"))).dropna(subset=["url", "created_at"])
+    linked = submissions.where(posts.is_link() & F.isnotnull("created_at"))
     # Hashing first lets the empty URL count, which the sketch would pass over.
     sketch = F.hll_sketch_agg(F.xxhash64("url"), SKETCH_BITS).alias("urls")
     to_date = F.hll_union_agg("urls").over(Window.orderBy("post_day"))

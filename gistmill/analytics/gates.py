@@ -19,7 +19,7 @@ LENGTH_PERCENTILES = (10, 50, 90, 99)
 
 def approx_length_quantiles(fetches: DataFrame, settings: FeedSettings = DEFAULT_FEED) -> DataFrame:
     """Per week, how many articles were fetched, how many are too short, and percentiles of their length."""
-    counts = fetches.dropna(subset="article").select(
+    counts = fetches.where(F.isnotnull("article")).select(
         "fetch_id", utc_week(F.col("fetched_at")).alias("week_start"), raw_word_count().alias("words")
     )
     weeks = (

@@ -15,7 +15,7 @@ from gistmill.functions.scores import comparable
 from gistmill.functions.times import utc_week
 from gistmill.graph.components import connected_components
 from gistmill.operators.keywords import document_candidates
-from gistmill.operators.phrases import extract_phrases
+from gistmill.operators.phrases import with_phrases
 from gistmill.settings import DEFAULT_SUMMARY, SummarySettings
 
 SKETCH_GROUPS = 64
@@ -23,8 +23,11 @@ SKETCH_GROUPS = 64
 
 def phrase_postings(docs: DataFrame, settings: SummarySettings = DEFAULT_SUMMARY) -> DataFrame:
     """One row per lower-cased key ``phrase`` and ``doc_id``, with its best ``score`` there."""
-    phrases = extract_phrases(docs, settings)
-    return phrases.groupBy(F.lower("phrase").alias("phrase"), "doc_id").agg(F.max("score").alias("score"))
+    same_text = arrays.group_by(F.col("scored_phrases"), lambda found: F.lower(found["phrase"]))
+    postings = F.transform(
+        same_text, lambda same: arrays.record(phrase=F.lower(same[0]["phrase"]), score=F.array_max(same["score"]))
+    )
+    return with_phrases(docs, settings).select("doc_id", F.inline(postings)).select("phrase", "doc_id", "score")
 
 
 def index_overview(postings: DataFrame, n_docs: int = 10) -> DataFrame:
@@ -38,9 +41,9 @@ def index_overview(postings: DataFrame, n_docs: int = 10) -> DataFrame:
 def trending_phrases(tagged: DataFrame, n_phrases: int = 20) -> DataFrame:
     """Per week of ``published_at``, the ``tags`` that gained the most documents on the week before."""
     counts = (
-        tagged.dropna(subset="published_at")
-        .select(utc_week(F.col("published_at")).alias("week_start"), F.explode("tags").alias("phrase"))
-        .groupBy("week_start", "phrase")
+        tagged.where(F.isnotnull("published_at"))
+        .withColumn("phrase", F.explode(arrays.computed("tags")))
+        .groupBy(utc_week(F.col("published_at")).alias("week_start"), "phrase")
         .agg(F.count("*").alias("n_docs"))
     )
     week_before = Window.partitionBy("phrase").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)

@@ -77,7 +77,7 @@ def site_summary_profile(docs: DataFrame, settings: FeedSettings = DEFAULT_FEED)
     """Per ``site``, how much its articles shrink and how often a summary sentence is an opening one."""
     leading = F.array_intersect("chosen.sent_idx", opening_sentences(LEAD_SENTENCES))
     measured = materialize(
-        with_summary(with_ranking(docs.dropna(subset="site"), settings.summary)).select(
+        with_summary(with_ranking(docs.where(F.isnotnull("site")), settings.summary)).select(
             "site",
             "doc_word_count",
             "summ_word_count",

@@ -21,6 +21,14 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def computed(name: str) -> Column:
+    """A costly array column as the input of ``explode`` or ``inline``.
+
+    Given the bare column, Spark would first filter out empty arrays, and compute it again to do so.
+    """
+    return F.flatten(F.array(name))
+
+
 def record(**fields: Column) -> Column:
     """A struct with the given fields."""
     return F.struct(*(value.alias(name) for name, value in fields.items()))

@@ -31,20 +31,20 @@ def _reading_order() -> WindowSpec:
     return Window.partitionBy("doc_id").orderBy("word_idx")
 
 
-def _shape(word: Column) -> Column:
-    """A for a capitalised word, a for a lower-case one, 0 for a number, else the word's first sign."""
-    first = F.substring(word, 1, 1)
-    is_symbol = F.octet_length(first) == 1
-    return (
+def _with_shape(words: DataFrame) -> DataFrame:
+    """Add ``_shape``: A if capitalised, a if in lower case, 0 for a number, its start for punctuation, else x."""
+    first = F.substring("word", 1, 1)
+    shape = (
         F.when(first != F.lower(first), "A")
         .when(first != F.upper(first), "a")
         .when(first.between("0", "9"), "0")
-        .when(is_symbol, F.substring(word, 1, 2))
+        .when(F.octet_length(first) == 1, F.substring("word", 1, 2))
         .otherwise("x")
     )
+    return words.withColumn("_shape", shape)
 
 
-def _ending(word: Column | str, size: int) -> Column:
+def _ending(word: str, size: int) -> Column:
     return F.substring(word, -size, size)
 
 
@@ -55,7 +55,7 @@ def with_sentence_ends(tokens: DataFrame) -> DataFrame:
 
 def _with_surroundings(tokens: DataFrame) -> DataFrame:
     order = _reading_order()
-    return tokens.withColumn("_shape", _shape(F.col("word"))).withColumns(
+    return _with_shape(tokens).withColumns(
         {
             "_shape_before": F.lag("_shape", 1, NOTHING).over(order),
             "_shape_after": F.lead("_shape").over(order),
@@ -76,7 +76,7 @@ def _splitter_clues() -> list[Clue]:
 
 def train_splitter(tokens: DataFrame, path: str) -> DataFrame:
     """Learn and store after which words a sentence ends."""
-    examples = _with_surroundings(with_sentence_ends(tokens)).dropna(subset="_after")
+    examples = _with_surroundings(with_sentence_ends(tokens)).where(F.isnotnull("_after"))
     return learn_rules(examples, _splitter_clues(), F.col("is_end").cast("string"), path)
 
 
@@ -91,7 +91,7 @@ def _with_word_before(tokens: DataFrame) -> DataFrame:
     order = _reading_order()
     is_inside = F.lag("sent_idx").over(order) == F.col("sent_idx")
     before = F.when(is_inside, F.lower(F.lag("word").over(order))).otherwise(NOTHING)
-    return tokens.withColumns({"_shape": _shape(F.col("word")), "_before": before})
+    return _with_shape(tokens).withColumn("_before", before)
 
 
 def _tagger_clues() -> list[Clue]:
@@ -132,9 +132,8 @@ def _edited(word: Column, edit: Column) -> Column:
 
 
 def _lemmatizer_clues() -> list[Clue]:
-    word, tag = F.col("word"), F.col("tag")
-    by_ending = [Clue([tag, _shape(word), _ending(word, size)]) for size in range(5)]
-    return [Clue([word, tag], min_examples=1, precedence=1), *by_ending]
+    by_ending = [Clue(["tag", "_shape", _ending("word", size)]) for size in range(5)]
+    return [Clue(["word", "tag"], min_examples=1, precedence=1), *by_ending]
 
 
 def word_forms(tokens: DataFrame) -> DataFrame:
@@ -147,13 +146,14 @@ def train_lemmatizer(forms: DataFrame, path: str) -> DataFrame:
 
     Frequent words are the irregular ones, so a form's weight grows only with the logarithm of its count.
     """
-    weighted = forms.withColumn("weight", 1 + F.log10("count"))
-    return learn_rules(weighted, _lemmatizer_clues(), _edit(F.col("word"), F.col("lemma")), path)
+    # Decimals add up exactly, so ties between labels fall the same way in every run.
+    weighted = forms.withColumn("weight", (1 + F.log10("count")).cast("decimal(10, 8)"))
+    return learn_rules(_with_shape(weighted), _lemmatizer_clues(), _edit(F.col("word"), F.col("lemma")), path)
 
 
 def predict_lemmas(tokens: DataFrame, rules: DataFrame) -> DataFrame:
     """Add ``predicted_lemma``, from ``word`` and ``tag`` alone."""
-    judged = apply_rules(tokens, _lemmatizer_clues(), rules, "_edit")
+    judged = apply_rules(_with_shape(tokens), _lemmatizer_clues(), rules, "_edit")
     lemma = F.coalesce(_edited(F.col("word"), F.col("_edit")), F.lower("word"))
     return judged.select(*tokens.columns, lemma.alias("predicted_lemma"))
 

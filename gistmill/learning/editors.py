@@ -53,7 +53,7 @@ def sentence_examples(docs: DataFrame, marks: DataFrame, settings: SummarySettin
                 "best_score": F.array_max("described.score"),
             }
         )
-        .select("*", F.inline("described"))
+        .select("*", F.inline(arrays.computed("described")))
     )
     place, rank = F.col("place"), F.col("rank")
     features = [
@@ -103,7 +103,7 @@ def phrase_examples(docs: DataFrame, marks: DataFrame, settings: SummarySettings
                 "most_occurrences": F.array_max("candidates.n_occurrences"),
             }
         )
-        .select("*", F.inline("candidates"))
+        .select("*", F.inline(arrays.computed("candidates")))
     )
     n_words = F.size("terms")
     features = [

@@ -22,7 +22,7 @@ def raw_word_count() -> Column:
 
 def fetched_articles(fetches: DataFrame, *kept: str) -> DataFrame:
     """``fetch_id`` and ``article`` of every fetch that gave a text, however often it was logged."""
-    texts = fetches.select("fetch_id", *kept, "article").dropna(subset="article")
+    texts = fetches.select("fetch_id", *kept, "article").where(F.isnotnull("article"))
     return spread(texts, "fetch_id").dropDuplicates(["fetch_id"])
 
 

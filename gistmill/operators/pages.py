@@ -15,17 +15,29 @@ CONTAINERS = ("article", "main", "body")
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:
-    """Each page's main ``article`` text, and the ``container`` element it was taken from."""
-    page = F.col("page")
-    cleaned = html.simplify(F.col("html"), html.HIDDEN_ELEMENTS + html.PAGE_FURNITURE)
+    """Replace each page's ``html`` by its main ``article`` text and the ``container`` element that held it."""
+    page = F.col("html")
+    cleaned = html.simplify(page, html.HIDDEN_ELEMENTS + html.PAGE_FURNITURE)
     container = F.coalesce(*(F.when(html.has_element(page, name), name) for name in CONTAINERS), F.lit("none"))
     content = F.coalesce(
         *(F.when(F.col("container") == name, html.element_content(page, name)) for name in CONTAINERS), page
     )
     return (
-        pages.select("page_id", cleaned.alias("page"))
+        pages.withColumn("html", cleaned)
         .withColumn("container", container)
-        .select("page_id", "container", F.array_join(html.visible_lines(content), "\n").alias("article"))
+        .withColumn("article", F.array_join(html.visible_lines(content), "\n"))
+        .drop("html")
+    )
+
+
+def as_fetch_log(pages: DataFrame) -> DataFrame:
+    """Stored pages as the log that an extraction service would have written; no text counts as a failure."""
+    return extract_articles(pages).select(
+        F.col("page_id").alias("fetch_id"),
+        "url",
+        "fetched_at",
+        F.lit(None).cast("int").alias("http_status"),
+        F.nullif("article", F.lit("")).alias("article"),
     )
 
 

@@ -7,7 +7,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gistmill.functions import keywords
+from gistmill.functions import arrays, keywords
 from gistmill.operators.keywords import with_keywords, with_summary_keywords
 from gistmill.operators.sentences import with_ranking
 from gistmill.settings import DEFAULT_FEED, DEFAULT_SUMMARY, SummarySettings
@@ -47,7 +47,7 @@ def with_tags(docs: DataFrame, settings: SummarySettings = DEFAULT_SUMMARY) -> D
 
 def extract_phrases(docs: DataFrame, settings: SummarySettings = DEFAULT_SUMMARY) -> DataFrame:
     """One row per phrase of each summary, repeats included."""
-    return with_phrases(docs, settings).select("doc_id", F.inline("scored_phrases"))
+    return with_phrases(docs, settings).select("doc_id", F.inline(arrays.computed("scored_phrases")))
 
 
 def distinct_phrases(docs: DataFrame, settings: SummarySettings = DEFAULT_SUMMARY) -> DataFrame:

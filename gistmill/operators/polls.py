@@ -15,10 +15,15 @@ BLOCK_BITS = 12
 BLOCK_KEY = ["feed_id", "block"]
 
 
+def is_successful() -> Column:
+    """Whether a poll has a list of posts. Asking one field of it lets Parquet skip the others."""
+    return F.col("posts.post_id").isNotNull()
+
+
 def successful_polls(polls: DataFrame, *post_fields: str) -> DataFrame:
     """The polls that did not fail, each once, with ``posts`` cut to ``post_id`` and the given fields."""
-    slim = F.transform("posts", lambda post: F.struct(*(post[name].alias(name) for name in ("post_id", *post_fields))))
-    return polls.dropna(subset="posts").withColumn("posts", slim).dropDuplicates(["feed_id", "poll_seq"])
+    slim = F.arrays_zip(*(F.col("posts")[name].alias(name) for name in ("post_id", *post_fields)))
+    return polls.where(is_successful()).withColumn("posts", slim).dropDuplicates(["feed_id", "poll_seq"])
 
 
 def _in_blocks(polls: DataFrame) -> DataFrame:

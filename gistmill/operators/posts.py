@@ -21,6 +21,11 @@ SKIPPED = ("too_short", "low_reduction")
 REPLIED = "replied"
 
 
+def is_link() -> Column:
+    """Whether a post has a URL and is not marked as a text post."""
+    return F.isnotnull("url") & ~links.is_self_post(F.col("is_self"))
+
+
 def distinct_posts(submissions: DataFrame, *columns: str) -> DataFrame:
     """``post_id`` and the given columns of every post, however often it was archived."""
     return submissions.select("post_id", *columns).distinct()
@@ -49,8 +54,7 @@ def on_channels(posts: DataFrame) -> DataFrame:
 
 def filter_link_posts(submissions: DataFrame, feeds: DataFrame) -> DataFrame:
     """Every link post with each feed that watches its community and does not block its URL."""
-    is_link = ~links.is_self_post(F.col("is_self")) & F.col("url").isNotNull()
-    posts = on_channels(distinct_posts(submissions.where(is_link), "subreddit", "url"))
+    posts = on_channels(distinct_posts(submissions.where(is_link()), "subreddit", "url"))
     watched = lookup(posts, subscriptions(feeds).select("channel", "feed_id", "blocked"), ["channel"], "inner")
     allowed = watched.where(~links.is_blocked(F.col("url"), F.col("blocked")))
     return allowed.select("feed_id", "post_id", "subreddit", "url")
@@ -64,7 +68,7 @@ def newest_posts(
     expiry = F.timestamp_micros(F.unix_micros("created_at") - 1 + look_back * times.MICROS_PER_SECOND)
     moments = F.sequence(times.period_number(just_before, every), times.period_number(expiry, every))
     candidates = (
-        distinct_posts(submissions.dropna(subset="created_at"), "subreddit", "created_at")
+        distinct_posts(submissions.where(F.isnotnull("created_at")), "subreddit", "created_at")
         .withColumn("listed_at", F.explode(F.filter(moments, lambda _, at: at > 0)))
         .withColumn("listed_at", times.period_start(F.col("listed_at"), every))
     )

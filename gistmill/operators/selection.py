@@ -51,7 +51,7 @@ def title_focused_summary(docs: DataFrame, settings: SummarySettings = DEFAULT_S
     bias = F.transform(hits, lambda count: count + 1)
     titled = docs.withColumn("hits", title_hits(settings))
     scored = with_overlap_scores(titled, sentence_graph(settings), settings.rank, bias)
-    picks = choose_sentences(scored, settings).select("doc_id", hits, F.inline("chosen"))
+    picks = choose_sentences(scored, settings).select("doc_id", hits, F.inline(arrays.computed("chosen")))
     return picks.select("doc_id", "sent_idx", hits[F.col("sent_idx")].alias("title_hits"), "score", "rank")
 
 
@@ -92,7 +92,7 @@ def story_digest(docs: DataFrame, n_sentences: int = 4, settings: SummarySetting
     sentence = F.col("sentence")
     lemmas = F.array_distinct(documents.candidate_values(sentence, "lemmas", settings.tag_prefixes))
     pooled = (
-        chosen_sentences(with_ranking(docs.dropna(subset="story_id"), settings), "story_id", "doc_id")
+        chosen_sentences(with_ranking(docs.where(F.isnotnull("story_id")), settings), "story_id", "doc_id")
         .groupBy("story_id", documents.display_text(sentence).alias("display"))
         .agg(F.min(F.struct("doc_id", "sent_idx", lemmas.alias("keys"))).alias("first"))
         .select("story_id", "first.*", "display")

@@ -103,7 +103,7 @@ def opening_sentences(count: Column | int) -> Column:
 
 def rank_sentences(docs: DataFrame, settings: SummarySettings = DEFAULT_SUMMARY) -> DataFrame:
     """One row per sentence with tokens: its ``score`` and its ``rank`` in the document."""
-    return with_ranking(docs, settings).select("doc_id", F.inline("ranking")).drop("n_tokens")
+    return with_ranking(docs, settings).select("doc_id", F.inline(arrays.computed("ranking"))).drop("n_tokens")
 
 
 def chosen_sentences(ranked: DataFrame, *kept: str) -> DataFrame:

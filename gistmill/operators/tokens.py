@@ -81,7 +81,7 @@ def _damage(sentence: Column) -> Column:
 
 def damaged_sentences(docs: DataFrame) -> DataFrame:
     """The sentences that the summarizer loses wholly (``reason`` 'dropped') or in part ('cut')."""
-    return sentence_rows(docs).withColumn("reason", _damage(F.col("sentence"))).dropna(subset="reason")
+    return sentence_rows(docs).withColumn("reason", _damage(F.col("sentence"))).where(F.isnotnull("reason"))
 
 
 def validate_annotations(docs: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gistmill.analytics import agreement, related
 from gistmill.analytics import keywords as keyword_reports
@@ -164,7 +165,7 @@ def distinctive_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def related_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five documents that share the most distinctive keywords with each."""
-    shareable = distinctive_keywords(spark, data_dir).where("n_docs > 1")
+    shareable = distinctive_keywords(spark, data_dir).where(F.col("n_docs") > 1)
     return related.most_shared_keywords(shareable)
 
 
@@ -208,7 +209,7 @@ def phrase_index(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def trending_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's fastest-rising key phrases."""
-    dated = read_annotated(spark, data_dir, "published_at").dropna(subset="published_at")
+    dated = read_annotated(spark, data_dir, "published_at").where(F.isnotnull("published_at"))
     return phrase_reports.trending_phrases(phrases.with_tags(dated))
 
 

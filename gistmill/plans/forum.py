@@ -72,7 +72,7 @@ def summarize_post_archive(
 
     post = ["post_id", "title", "url"]
     tables = {
-        "replies": answered.dropna(subset="body").select(*post, *REPLY_COLUMNS),
+        "replies": answered.where(F.isnotnull("body")).select(*post, *REPLY_COLUMNS),
         "skipped": posts.skipped_posts(answered).select(*post, "reason", "raw_word_count", "reduction"),
         "quarantine": posts.quarantine_errors(answered).select(*post, "reason"),
     }

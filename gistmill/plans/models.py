@@ -13,7 +13,7 @@ from gistmill.learning.classifier import train_classifier, with_probability
 from gistmill.operators.fetches import first_usable
 from gistmill.operators.summaries import summarize
 from gistmill.operators.tokens import flatten_tokens
-from gistmill.sources.tables import read_annotated, read_table, replace_table, table_path
+from gistmill.sources.tables import read_annotated, read_table, replace_table
 
 HELD_OUT_EVERY = 5
 
@@ -29,10 +29,10 @@ def _split_tokens(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ...]:
 
 
 def learn_lexicon(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write a ``lexicon`` table for the rule-based tagger from each term's commonest reading."""
+    """Write a ``learned_lexicon`` table for the rule-based tagger from each term's commonest reading."""
     root = output_dir or scratch_folder(spark, "lexicon")
     entries = materialize(lexicon.commonest_readings(flatten_tokens(read_annotated(spark, data_dir))))
-    replace_table(entries.select("lang", "term", "tag", "lemma"), table_path(root, "lexicon"))
+    replace_table(entries.select("lang", "term", "tag", "lemma"), f"{root}/learned_lexicon")
     return entries
 
 

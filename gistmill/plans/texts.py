@@ -64,7 +64,13 @@ def summarize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article text of every stored page, taken from its article, main or body element."""
-    return pages.extract_articles(_pages(spark, data_dir))
+    return pages.extract_articles(_pages(spark, data_dir).select("page_id", "html"))
+
+
+def fetch_log_from_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write an ``article_fetches`` table from stored pages, so that the feed job needs no extraction service."""
+    root = output_dir or scratch_folder(spark, "fetch-log")
+    return replace_table(pages.as_fetch_log(_pages(spark, data_dir)), f"{root}/article_fetches")
 
 
 def extract_articles_any_layout(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ Each table expects one writer at a time.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -49,8 +50,13 @@ class StoredTable:
         return replace_table(self._shaped(rows), self.path)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows. Pass them through ``missing`` first to make that repeatable."""
-        self._shaped(rows).write.mode("append").parquet(self.path)
+        """Add rows. Pass them through ``missing`` first to make that repeatable.
+
+        Hadoop's committer would also publish what a killed writer left under the same attempt
+        number, so every append takes a number of its own.
+        """
+        writer = self._shaped(rows).write.option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30))
+        writer.mode("append").parquet(self.path)
 
     def missing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Those of ``rows`` whose key is not stored yet."""
@@ -64,7 +70,8 @@ class StoredTable:
     def upsert(self, rows: DataFrame, key: Sequence[str], partition: str) -> None:
         """Insert materialized ``rows`` or put them in place of those with their key.
 
-        A key must always fall into the same partition; only the touched ones are rewritten.
+        A key must always fall into the same partition; only the touched ones are rewritten. Plain
+        Parquet swaps them one by one, so a writer killed in that moment calls for a full reload.
         """
         untouched = self.read().where(in_partitions_of(rows, partition)).join(rows, list(key), "left_anti")
         self.replace_partitions(self._shaped(untouched).unionByName(self._shaped(rows)), partition)

@@ -86,7 +86,7 @@ class FeedJob:
         """The length and summary of each fetched URL, after adding the missing ones to the cache."""
         self._index.refresh()
         fetched = materialize(self._index.describe(urls))
-        texts = self._index.articles(self.cache.misses(fetched.dropna(subset="fetch_id")))
+        texts = self._index.articles(self.cache.misses(fetched.where(F.isnotnull("fetch_id"))))
         if texts is not None:
             self.cache.add(texts)
         summaries = self.cache.read().join(fetched, "url", "left_semi").drop("fetch_id")

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gistmill.functions import arrays, links, times
+from gistmill.functions import arrays, times
+from gistmill.operators.posts import is_link
 from gistmill.sources.stores import BatchLog
 from gistmill.streaming.runner import start_batches
 
@@ -18,17 +19,18 @@ WINDOW_KEY = ["subreddit", "window_start"]
 
 def _sightings(posts: DataFrame) -> DataFrame:
     """What each timely post shows to each of its windows: itself, and its URL if it is a link."""
-    is_link = F.col("url").isNotNull() & ~links.is_self_post(F.col("is_self"))
 
     def sighting(kind: Column, member: str) -> Column:
         return arrays.record(kind=kind, member=F.col(member))
 
     seen = F.array(
-        sighting(F.when(is_link, "link").otherwise("text"), "post_id"), F.when(is_link, sighting(F.lit("url"), "url"))
+        sighting(F.when(is_link(), "link").otherwise("text"), "post_id"), F.when(
+            is_link(), sighting(F.lit("url"), "url")
+        )
     )
     last = times.period_number(F.col("created_at"), SLIDE)
     return (
-        posts.dropna(subset="subreddit")
+        posts.where(F.isnotnull("subreddit"))
         .where(times.seconds_between(F.col("created_at"), F.col("landed_at")) <= MAX_DELAY)
         .withColumn("slide", F.explode(F.sequence(last - (WINDOW // SLIDE - 1), last)))
         .withColumn("window_start", times.period_start(F.col("slide"), SLIDE))

@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gistmill.cluster.joins import lookup
 from gistmill.cluster.workspace import materialize
-from gistmill.functions import links, times
+from gistmill.functions import times
+from gistmill.operators.posts import is_link
 from gistmill.sources.stores import BatchLog
 from gistmill.streaming.runner import start_batches
 
@@ -58,9 +59,9 @@ class PostFetchMatchJob:
 
     def start(self, posts: DataFrame, fetches: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume the job on a stream of posts and a stream of fetches."""
-        link_posts = posts.where(~links.is_self_post(F.col("is_self"))).dropna(subset=["url", "created_at"])
+        link_posts = posts.where(is_link() & F.isnotnull("created_at"))
         events = link_posts.select("url", F.col("created_at").alias("at"), "post_id").unionByName(
-            fetches.dropna(subset="article").select("url", F.col("fetched_at").alias("at"), "fetch_id"),
+            fetches.where(F.isnotnull("article")).select("url", F.col("fetched_at").alias("at"), "fetch_id"),
             allowMissingColumns=True,
         )
         return start_batches(events, self.handle, self._folder, interval)
@@ -73,7 +74,7 @@ class PostFetchMatchJob:
         nearby = lookup(self._events.read().where(self._is_within_reach(spans)), spans, ["url"], "inner")
         is_affected = (at <= F.col("last")) & (times.seconds_between(at, F.col("first")) <= self._max_wait)
         posts = nearby.where(is_affected).select("post_id", "url", "at").dropna().distinct()
-        self._updates.write(match_fetches(posts, nearby.dropna(subset="fetch_id"), self._max_wait), batch_id)
+        self._updates.write(match_fetches(posts, nearby.where(F.isnotnull("fetch_id")), self._max_wait), batch_id)
 
     def _is_within_reach(self, spans: DataFrame) -> Column:
         """Constant bounds on the events that can matter to a batch, by which Parquet skips the older log."""

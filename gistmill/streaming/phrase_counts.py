@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gistmill.cluster.partitioning import spread
+from gistmill.functions import arrays
 from gistmill.functions.times import utc_day
 from gistmill.operators.phrases import with_tags
 from gistmill.settings import DEFAULT_SUMMARY, SummarySettings
@@ -33,14 +34,14 @@ class PhraseCountsJob:
 
     def start(self, docs: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume the job on a stream of annotated documents."""
-        dated = docs.dropna(subset="published_at").select("doc_id", "site", "published_at", "sentences")
+        dated = docs.where(F.isnotnull("published_at")).select("doc_id", "site", "published_at", "sentences")
         return start_batches(dated, self.handle, self._folder, interval)
 
     def handle(self, docs: DataFrame, batch_id: int) -> None:
         """Process one micro-batch of documents that have a publication time."""
         site_counts = (
             with_tags(spread(docs, "doc_id"), self._settings)
-            .withColumn("phrase", F.explode("tags"))
+            .withColumn("phrase", F.explode(arrays.computed("tags")))
             .groupBy(utc_day(F.col("published_at")).alias("published_day"), "phrase", "site")
             .agg(F.count("*").alias("n_docs"), F.min("published_at").alias("first_published"))
         )

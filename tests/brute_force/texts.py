@@ -64,6 +64,11 @@ def extract_articles(data):
     return [(page.page_id, *text.extract(page.html)) for page in data.table("stored_pages")]
 
 
+def fetch_log_from_pages(data):
+    for page in data.table("stored_pages"):
+        yield page.page_id, page.url, page.fetched_at, None, text.extract(page.html)[1] or None
+
+
 def summarize_stored_pages(data):
     for page_id, _, article in extract_articles(data):
         count = text.word_count(article) if article else None

@@ -104,10 +104,21 @@ def test_a_lexicon_too_large_for_a_task_is_joined_instead(spark, odd, monkeypatc
         assert_rows(texts.summarize_documents(spark, odd.folder), slow_texts.summarize_documents(odd))
 
 
+@pytest.mark.parametrize("job", [corpus.rank_sentences, corpus.title_focused_summary, corpus.extract_phrases])
+def test_no_ranking_is_computed_again_for_a_filter(spark, sample, job):
+    assert "Filter " not in physical_plan(job(spark, sample.folder))
+
+
 def test_phrases_are_not_ranked_when_nobody_reads_them(spark, sample):
     assert physical_plan(texts.gate_threshold_sweep(spark, sample.folder)).count("ArrowEvalPython") == 1
 
 
+def test_polls_are_read_without_the_fields_that_nobody_needs(spark, sample):
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = physical_plan(forum.snapshot_diff(spark, sample.folder))
+    assert "url:string" in plan and "title:string" not in plan
+
+
 def test_a_much_fetched_url_sends_one_text_per_task(spark, sample):
     plan = physical_plan(first_usable(read_table(spark, sample.folder, "article_fetches")))
     assert plan.index("Exchange") < plan.index("1, Partial")

@@ -8,7 +8,8 @@ from gistmill.learning import decision_list, links
 from gistmill.learning.annotator import LearnedAnnotator
 from gistmill.learning.classifier import load_classifier, with_probability
 from gistmill.plans import models
-from gistmill.sources.tables import read_annotated, read_table
+from gistmill.sources.schemas import TABLES
+from gistmill.sources.tables import read_annotated
 from tests.brute_force import quality, text
 from tests.brute_force.ranking import Document
 from tests.helpers import assert_rows, rows_of
@@ -110,4 +111,6 @@ def test_a_model_never_outgrows_its_capacity(spark, sample, tmp_path, monkeypatc
 
 def test_the_learned_lexicon_reads_as_an_input_table(spark, odd, tmp_path):
     entries = rows_of(models.learn_lexicon(spark, odd.folder, str(tmp_path)))
-    assert_rows(read_table(spark, str(tmp_path), "lexicon"), [row[:4] for row in entries])
+    assert_rows(
+        spark.read.schema(TABLES["lexicon"]).parquet(f"{tmp_path}/learned_lexicon"), [row[:4] for row in entries]
+    )

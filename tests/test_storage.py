@@ -8,6 +8,7 @@ from gistmill.operators.summary_tables import CurrentSummaries, SummaryCache
 from gistmill.plans import corpus, forum, texts
 from gistmill.sources.article_folder import write_text_files
 from gistmill.sources.payloads import PollIngest, parse_payloads
+from gistmill.sources.stores import StoredTable
 from gistmill.sources.tables import read_table, read_tables
 from tests.brute_force import corpus as slow_corpus
 from tests.brute_force import forum as slow_forum
@@ -75,6 +76,14 @@ def test_the_cache_ignores_how_its_input_is_split_and_repeated(spark, odd, tmp_p
     assert_rows(cache.read(), slow_texts.summary_cache_merge(odd))
 
 
+def test_an_append_ignores_what_a_killed_writer_left_behind(spark, tmp_path):
+    # Made up for the test: the output of a finished task whose job never committed.
+    spark.range(5).write.parquet(f"{tmp_path}/_temporary/0/task_202401010000000000_0001_m_000000")
+    table = StoredTable(spark, str(tmp_path), "id bigint")
+    table.append(table.missing(spark.range(5), ["id"]))
+    assert table.read().count() == 5
+
+
 def test_older_or_repeated_fetches_never_replace_a_current_summary(spark, odd, tmp_path):
     texts.summary_refresh_upsert(spark, odd.folder, str(tmp_path), runs=4)
     fetches, lexicon = read_tables(spark, odd.folder, "article_fetches", "lexicon")
