@@ -20,15 +20,12 @@ def _vector(values: Sequence[Column]) -> Column:
     return array_to_vector(F.array(*(value.cast("double") for value in values))).alias("features")
 
 
-def _with_marked(docs: DataFrame, marks: DataFrame, entries: Column) -> DataFrame:
-    """Add ``marked``: the distinct entries of all marks of a document."""
-    single = marks.select("doc_id", F.explode(entries).alias("entry"))
-    return docs.join(single.groupBy("doc_id").agg(F.collect_set("entry").alias("marked")), "doc_id", "left")
-
-
-def _label(entry: Column) -> Column:
-    """Whether an editor marked the entry; null in a document in which nothing real was marked."""
-    return F.when(F.col("is_marked"), F.array_contains("marked", entry))
+def _with_label(examples: DataFrame, marks: DataFrame, entries: Column, item: str, label: str) -> DataFrame:
+    """Add whether any mark's ``entries`` name a row's ``item``; null in a document none of whose items is named."""
+    named = marks.select("doc_id", F.explode(entries).alias(item)).distinct().withColumn(label, F.lit(True))
+    is_named = F.isnotnull(label)
+    verdict = F.when(F.bool_or(is_named).over(Window.partitionBy("doc_id")), is_named)
+    return examples.join(named, ["doc_id", item], "left").select("doc_id", item, verdict.alias(label), "features")
 
 
 def sentence_examples(docs: DataFrame, marks: DataFrame, settings: SummarySettings = DEFAULT_SUMMARY) -> DataFrame:
@@ -43,18 +40,13 @@ def sentence_examples(docs: DataFrame, marks: DataFrame, settings: SummarySettin
             lambda sentence: sentence.withField("hits", hits[sentence["sent_idx"]]),
         ),
     )
-    ranked = with_ranking(docs, settings).select("doc_id", described.alias("described"))
-    sentences = (
-        _with_marked(ranked, marks, F.col("sent_idxs"))
-        .withColumns(
-            {
-                "is_marked": F.arrays_overlap("marked", "described.sent_idx"),
-                "n_sentences": F.size("described"),
-                "best_score": F.array_max("described.score"),
-            }
-        )
-        .select("*", F.inline(arrays.computed("described")))
+    ranked = with_ranking(docs, settings).select(
+        "doc_id",
+        F.size("ranking").alias("n_sentences"),
+        F.get("ranking", 0)["score"].alias("best_score"),
+        described.alias("described"),
     )
+    sentences = ranked.select("*", F.inline(arrays.computed("described")))
     place, rank = F.col("place"), F.col("rank")
     features = [
         *(place == n for n in (1, 2, 3)),
@@ -66,7 +58,8 @@ def sentence_examples(docs: DataFrame, marks: DataFrame, settings: SummarySettin
         F.log("n_tokens"),
         F.log1p("hits"),
     ]
-    return sentences.select("doc_id", "sent_idx", _label(F.col("sent_idx")).alias("picked"), _vector(features))
+    examples = sentences.select("doc_id", "sent_idx", _vector(features))
+    return _with_label(examples, marks, F.col("sent_idxs"), "sent_idx", "picked")
 
 
 def _phrase_candidates() -> Column:
@@ -94,17 +87,9 @@ def phrase_examples(docs: DataFrame, marks: DataFrame, settings: SummarySettings
     described = with_keywords(docs, settings).select(
         "doc_id", title_words().alias("title"), _phrase_candidates().alias("candidates")
     )
-    phrases = (
-        _with_marked(described, marks, phrase_set(F.col("phrases")))
-        .withColumns(
-            {
-                "is_marked": F.arrays_overlap("marked", "candidates.phrase"),
-                "n_candidates": F.size("candidates"),
-                "most_occurrences": F.array_max("candidates.n_occurrences"),
-            }
-        )
-        .select("*", F.inline(arrays.computed("candidates")))
-    )
+    phrases = described.withColumns(
+        {"n_candidates": F.size("candidates"), "most_occurrences": F.array_max("candidates.n_occurrences")}
+    ).select("*", F.inline(arrays.computed("candidates")))
     n_words = F.size("terms")
     features = [
         F.log("n_occurrences"),
@@ -117,7 +102,8 @@ def phrase_examples(docs: DataFrame, marks: DataFrame, settings: SummarySettings
         F.col("is_capitalised"),
         F.size(F.array_intersect("terms", "title")) / n_words,
     ]
-    return phrases.select("doc_id", "phrase", _label(F.col("phrase")).alias("is_gold"), _vector(features))
+    examples = phrases.select("doc_id", "phrase", _vector(features))
+    return _with_label(examples, marks, phrase_set(F.col("phrases")), "phrase", "is_gold")
 
 
 def with_chosen(rows: DataFrame, count: int, tie_break: str) -> DataFrame:

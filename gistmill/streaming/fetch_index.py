@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,11 +25,12 @@ class FetchIndex:
         self._log = StoredTable(spark, log_path, TABLES["article_fetches"])
         self._table = StoredTable(
             spark,
-            path,
+            f"{path}/urls",
             "file string, url string, raw_word_count int, usable struct<fetched_at: timestamp, fetch_id: bigint>",
         )
+        self._files = StoredTable(spark, f"{path}/files", "file string")
         self._min_words = min_words
-        self._indexed = set(_files_of(self._table.read()))
+        self._indexed = set(_files_of(self._files.read()))
 
     def _fetches_in(self, files: Collection[str]) -> DataFrame:
         """The fetches of some files, each with its ``file`` as the listing spells it. No other file is opened."""
@@ -46,8 +48,9 @@ class FetchIndex:
             .groupBy("file", "url")
             .agg(F.max(raw_word_count()).alias("raw_word_count"), F.min(usable).alias("usable"))
         )
-        # One task writes all entries of a file, so even a broken-off write indexes no file in part.
-        self._table.append(entries.repartition("file"))
+        # Files are ticked off last. After a failure some entries come twice, which changes no answer.
+        self._table.append(entries)
+        self._files.append(entries.sparkSession.createDataFrame(pa.table({"file": sorted(new_files)})))
         self._indexed |= new_files
 
     def describe(self, urls: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from statistics import median
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -78,6 +79,13 @@ def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     assert one.startswith(workspace.hadoop_path(spark, workspace.shared_folder(spark))[1].toString())
 
 
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    unset = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        workspace.shared_folder(unset)
+
+
 def test_a_scratch_table_forgets_an_inflated_size_estimate(spark):
     joined = spark.range(100_000).join(spark.range(100_000), "id").where("id < 10")
     assert partitioning.estimated_bytes(
