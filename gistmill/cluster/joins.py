@@ -4,24 +4,49 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from gistmill.cluster.partitioning import shuffle_partitions
+from gistmill.cluster.partitioning import shuffle_partitions, stored_bytes
 from gistmill.cluster.workspace import materialize
 
 BROADCAST_BYTES_SETTING = "spark.gistmill.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 SLICE_ROWS_SETTING = "spark.gistmill.minSliceRows"
 DEFAULT_SLICE_ROWS = 100_000
-SALT = "_salt"
+SALT, _KEY, _SLICES = "_gistmill_salt", "_gistmill_key", "_gistmill_slices"
+_NESTED = (T.ArrayType, T.MapType, T.StructType, T.VariantType, T.UserDefinedType)
+
+
+def named(name: str) -> Column:
+    """The column of exactly this name, even if it holds dots."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def broadcast_limit(table: DataFrame) -> int:
+    """The most uncompressed bytes that the table's session lets a broadcast have."""
+    return int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the measured, uncompressed size of ``table`` is within the broadcast limit."""
-    limit = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) <= int(limit)
+    """Whether the uncompressed size of ``table`` is within the broadcast limit.
+
+    A table whose files alone exceed the limit is ruled out without being read. Any other is measured.
+    """
+    limit = broadcast_limit(table)
+    if stored_bytes(table) > limit:
+        return False
+    row_bytes = sum((_field_bytes(named(field.name), field.dataType) for field in table.schema), F.lit(8))
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+
+
+def _field_bytes(value: Column, data_type: T.DataType) -> Column:
+    if isinstance(data_type, _NESTED):
+        return 8 + F.octet_length(F.to_json(F.array(value)))
+    if isinstance(data_type, (T.StringType, T.BinaryType)):
+        return 8 + F.coalesce(F.octet_length(value), F.lit(0))
+    return F.lit(8)
 
 
 class HotKeys:
@@ -33,30 +58,35 @@ class HotKeys:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self._key = F.xxhash64(*keys)
-        counts = rows.groupBy(self._key.alias("_key")).count()
+        counts = rows.groupBy(self._key.alias(_KEY)).count()
         fewest = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
         per_partition = F.sum("count") / shuffle_partitions(rows.sparkSession)
         fair_share = counts.agg(F.greatest(per_partition, F.lit(fewest))).scalar()
-        slices = counts.select("_key", F.ceil(F.col("count") / fair_share).alias("_slices"))
-        self._slices = materialize(slices.where(F.col("_slices") > 1))
+        slices = counts.select(_KEY, F.ceil(F.col("count") / fair_share).alias(_SLICES))
+        self._slices = materialize(slices.where(F.col(_SLICES) > 1))
 
     def exist(self) -> bool:
         """Whether any key is hot."""
         return not self._slices.isEmpty()
 
     def scatter(self, rows: DataFrame) -> DataFrame:
-        """Put every row into one slice of its key, named in the column ``SALT``."""
-        salt = F.spark_partition_id() % F.col("_slices")
-        return self._with_slices(rows).withColumn(SALT, salt).drop("_slices")
+        """Put every row into one slice of its key, named in the column ``SALT``.
+
+        The slice follows from the row's own values and its partition, never from the order of
+        rows, so a task that is run again deals them out as before.
+        """
+        values = [named(field.name) for field in rows.schema if not isinstance(field.dataType, _NESTED)]
+        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *values), F.col(_SLICES))
+        return self._with_slices(rows).withColumn(SALT, salt).drop(_SLICES)
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Copy every row into all slices of its key, named in the column ``SALT``."""
-        salts = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
-        return self._with_slices(rows).withColumn(SALT, salts).drop("_slices")
+        salts = F.explode(F.sequence(F.lit(0), F.col(_SLICES) - 1))
+        return self._with_slices(rows).withColumn(SALT, salts).drop(_SLICES)
 
     def _with_slices(self, rows: DataFrame) -> DataFrame:
-        marked = rows.withColumn("_key", self._key).join(F.broadcast(self._slices), "_key", "left")
-        return marked.drop("_key").fillna({"_slices": 1})
+        marked = rows.withColumn(_KEY, self._key).join(F.broadcast(self._slices), _KEY, "left")
+        return marked.drop(_KEY).fillna({_SLICES: 1})
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

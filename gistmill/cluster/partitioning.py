@@ -17,6 +17,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def stored_bytes(rows: DataFrame) -> int:
+    """The size on disk of rows that are just columns of a stored table, and 0 for any computed ones."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    source = plan.child() if plan.nodeName() == "Project" else plan
+    return plan.stats().sizeInBytes() if source.nodeName() == "LogicalRelation" else 0
+
+
 def _tasks_by_size(rows: DataFrame) -> int:
     return estimated_bytes(rows) // BYTES_PER_TASK
 

@@ -44,6 +44,20 @@ def test_only_hot_keys_are_cut_into_slices(spark, skewed):
     assert {key for key, salt in slices if salt > 0} == {0}
 
 
+def test_a_hot_key_that_starts_in_one_partition_is_split(spark, skewed):
+    gathered = skewed.repartition("key")
+    with configured(spark, NO_BROADCAST):
+        hot = joins.HotKeys(gathered, ["key"])
+    assert max(Counter(rows_of(hot.scatter(gathered).select("key", joins.SALT))).values()) < 400
+
+
+def test_a_large_stored_table_is_ruled_out_without_reading_it(spark, tmp_path):
+    spark.range(10_000).select(F.xxhash64("id").alias("id")).write.parquet(str(tmp_path / "large"))
+    unreadable = spark.read.parquet(str(tmp_path / "large")).withColumn("text", F.raise_error("read").cast("string"))
+    with configured(spark, {joins.BROADCAST_BYTES_SETTING: "50000"}):
+        assert not joins.fits_broadcast(unreadable)
+
+
 def test_a_table_is_broadcast_only_within_the_limit(spark):
     table = spark.range(100).withColumn("text", F.repeat(F.lit("x"), 1000))
     with configured(spark, {joins.BROADCAST_BYTES_SETTING: "50000"}):
