@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ SLICE_ROWS_SETTING = "spark.gistmill.minSliceRows"
 DEFAULT_SLICE_ROWS = 100_000
 SALT, _KEY, _SLICES = "_gistmill_salt", "_gistmill_key", "_gistmill_slices"
 _NESTED = (T.ArrayType, T.MapType, T.StructType, T.VariantType, T.UserDefinedType)
+_MEASURED: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 def named(name: str) -> Column:
@@ -24,21 +26,19 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def broadcast_limit(table: DataFrame) -> int:
-    """The most uncompressed bytes that the table's session lets a broadcast have."""
-    return int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-
-
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the uncompressed size of ``table`` is within the broadcast limit.
 
-    A table whose files alone exceed the limit is ruled out without being read. Any other is measured.
+    A table whose files alone exceed the limit is ruled out without being read. Any other is
+    measured, once for as long as the same DataFrame is passed.
     """
-    limit = broadcast_limit(table)
-    if stored_bytes(table) > limit:
-        return False
-    row_bytes = sum((_field_bytes(named(field.name), field.dataType) for field in table.schema), F.lit(8))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    if table not in _MEASURED:
+        if stored_bytes(table) > limit:
+            return False
+        row_bytes = sum((_field_bytes(named(field.name), field.dataType) for field in table.schema), F.lit(8))
+        _MEASURED[table] = table.agg(F.sum(row_bytes)).first()[0] or 0
+    return _MEASURED[table] <= limit
 
 
 def _field_bytes(value: Column, data_type: T.DataType) -> Column:
@@ -57,7 +57,7 @@ class HotKeys:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self._key = F.xxhash64(*keys)
+        self._keys, self._key = list(keys), F.xxhash64(*keys)
         counts = rows.groupBy(self._key.alias(_KEY)).count()
         fewest = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
         per_partition = F.sum("count") / shuffle_partitions(rows.sparkSession)
@@ -84,6 +84,10 @@ class HotKeys:
         salts = F.explode(F.sequence(F.lit(0), F.col(_SLICES) - 1))
         return self._with_slices(rows).withColumn(SALT, salts).drop(_SLICES)
 
+    def join(self, rows: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
+        """Join ``rows`` to a ``table`` with few rows per key, slice by slice."""
+        return self.scatter(rows).join(self.replicate(table), [*self._keys, SALT], how).drop(SALT)
+
     def _with_slices(self, rows: DataFrame) -> DataFrame:
         marked = rows.withColumn(_KEY, self._key).join(F.broadcast(self._slices), _KEY, "left")
         return marked.drop(_KEY).fillna({_SLICES: 1})
@@ -100,5 +104,4 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
         raise ValueError(f"a lookup cannot be a {how} join")
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    hot = HotKeys(rows, keys)
-    return hot.scatter(rows).join(hot.replicate(table), [*keys, SALT], how).drop(SALT)
+    return HotKeys(rows, keys).join(rows, table, how)

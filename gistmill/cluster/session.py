@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -15,6 +16,10 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One micro-batch of the feed job generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Lets streams and loops, which run in sessions of their own, share their generated classes.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Throughput matters here, pauses do not. Under spark-submit the JVM already runs and this has no effect.
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
     # Recording a Python call site for every expression slows the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -28,6 +33,26 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, which other queries therefore never see."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(key) != value:
+            session.conf.set(key, value)
+    return session
+
+
+def moved_to(session: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same plan, to be run by another session of the application."""
+    name = f"moved_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(name)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        session.catalog.dropGlobalTempView(name)
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Session settings that last for one block."""

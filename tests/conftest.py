@@ -6,12 +6,7 @@ from gistmill.cluster.session import build_session
 from tests.brute_force.data import Data
 from tests.odd_tables import write_odd_tables
 
-SETTINGS = {
-    "spark.sql.shuffle.partitions": "8",
-    "spark.driver.memory": "6g",
-    # Lets the tests' many sessions and streams share their generated code.
-    "spark.sql.artifact.isolation.enabled": "false",
-}
+SETTINGS = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
 
 
 @pytest.fixture(scope="session")

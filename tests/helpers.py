@@ -5,8 +5,12 @@ from datetime import datetime
 
 import pyarrow as pa
 
+from gistmill.cluster.joins import BROADCAST_BYTES_SETTING, SLICE_ROWS_SETTING
 from gistmill.sources.schemas import SENTENCES
 
+# A session in which no table counts as small and any common key as hot.
+NO_BROADCAST = {BROADCAST_BYTES_SETTING: "-1", SLICE_ROWS_SETTING: "1"}
+
 
 def rows_of(frame):
     """The rows of a DataFrame or Arrow table as tuples, with times as UTC instants in any machine's zone."""
