@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gistmill.cluster.partitioning import partition_by
+from gistmill.cluster.workspace import exists
 from gistmill.functions.tokenizer import tokens_of
 from gistmill.learning.decision_list import Clue, apply_rules, learn_rules, read_rules
 from gistmill.operators.annotation import nest_tokens
@@ -176,17 +177,23 @@ class LearnedAnnotator:
             train_lemmatizer(word_forms(tokens), f"{folder}/lemmatizer"),
         )
 
+    @staticmethod
+    def is_stored(spark: SparkSession, folder: str) -> bool:
+        """Whether a training run has finished in ``folder``."""
+        return exists(spark, f"{folder}/lemmatizer/_SUCCESS")
+
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LearnedAnnotator:
         """The models that an earlier run stored in ``folder``."""
         return cls(*(read_rules(spark, f"{folder}/{name}") for name in ("splitter", "tagger", "lemmatizer")))
 
-    def annotate(self, texts: DataFrame) -> DataFrame:
-        """Replace the ``text`` of rows with a unique ``doc_id`` by its ``sentences``."""
-        kept = texts.drop("text").columns
+    def annotate(self, texts: DataFrame, key: str = "doc_id") -> DataFrame:
+        """Replace the ``text`` of rows with a unique ``key`` by its ``sentences``."""
+        kept = ["doc_id", "row"]
+        texts = texts.select(F.col(key).alias("doc_id"), F.struct(*texts.drop("text").columns).alias("row"), "text")
         words = F.posexplode_outer(tokens_of(F.col("text"))).alias("word_idx", "word")
         ended = predict_ends(partition_by(texts, "doc_id").select(*kept, words), self.splitter)
         earlier = _reading_order().rowsBetween(Window.unboundedPreceding, -1)
         tagged = predict_tags(ended.withColumn("sent_idx", F.count_if("predicted_end").over(earlier)), self.tagger)
         lemmatized = predict_lemmas(tagged.withColumnRenamed("predicted_tag", "tag"), self.lemmatizer)
-        return nest_tokens(lemmatized.withColumnRenamed("predicted_lemma", "lemma"), kept)
+        return nest_tokens(lemmatized.withColumnRenamed("predicted_lemma", "lemma"), kept).select("row.*", "sentences")

@@ -11,14 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gistmill.cluster.joins import HotKeys, fits_broadcast
 from gistmill.cluster.workspace import materialize
 from gistmill.sources.tables import replace_table
 
-RULES = "clue bigint, label string, reliability double"
-
-# The capacity of a model. Together these bound it, so that it can always be broadcast.
-MAX_RULES = 2_000_000
-MAX_LABEL_BYTES = 128
+RULES = "kind int, clue bigint, label string, reliability double"
 
 
 @dataclass(frozen=True)
@@ -50,26 +47,17 @@ def learn_rules(examples: DataFrame, clues: Sequence[Clue], label: Column, path:
         return F.lit([getattr(clue, name) for clue in clues])[F.col("kind")]
 
     reliability = setting("precedence") + F.abs("best.against") / (F.col("n") + setting("doubt"))
-    rules = materialize(
+    rules = (
         examples.select(label.alias("label"), weight.alias("weight"), F.array(*_keys(clues)).alias("clues"))
         .select("label", "weight", F.posexplode_outer("clues").alias("kind", "clue"))
         .groupBy("kind", "clue", "label")
         .agg(F.sum("weight").alias("n"))
         .groupBy("kind", "clue")
         .agg(F.min(F.struct((-F.col("n")).alias("against"), "label")).alias("best"), F.sum("n").alias("n"))
-        .where((F.col("n") >= setting("min_examples")) & (F.octet_length("best.label") <= MAX_LABEL_BYTES))
-        .select("clue", "best.label", "n", reliability.alias("reliability"))
+        .where((F.col("n") >= setting("min_examples")) & F.isnotnull("best.label"))
+        .select("kind", "clue", "best.label", reliability.alias("reliability"))
     )
-    return replace_table(_within_capacity(rules).drop("n"), path)
-
-
-def _within_capacity(rules: DataFrame) -> DataFrame:
-    """The best-attested rules, at most ``MAX_RULES`` of them."""
-    share = MAX_RULES / max(rules.count(), 1)
-    if share >= 1:
-        return rules
-    error = share / 20
-    return rules.where(F.col("n") > rules.approxQuantile("n", [1 - share + error], error)[0])
+    return replace_table(rules, path)
 
 
 def read_rules(spark: SparkSession, path: str) -> DataFrame:
@@ -78,10 +66,16 @@ def read_rules(spark: SparkSession, path: str) -> DataFrame:
 
 
 def apply_rules(rows: DataFrame, clues: Sequence[Clue], rules: DataFrame, name: str) -> DataFrame:
-    """Add the label of each row's most reliable clue as ``name``; null if no rule fits. Never shuffles."""
-    verdicts = F.broadcast(rules.select("clue", F.struct("reliability", "label")))
+    """Add the label of each row's most reliable clue as ``name``; null if no rule fits.
+
+    A model that proves small is broadcast. A larger one is joined kind by kind, with common clues salted.
+    """
+    keyed = rows.withColumns({f"_clue{kind}": key for kind, key in enumerate(_keys(clues))})
+    is_small = fits_broadcast(rules)
+    judged = keyed = keyed if is_small else materialize(keyed)
     found = [f"_verdict{kind}" for kind in range(len(clues))]
-    judged = rows
-    for key, verdict in zip(_keys(clues), found):
-        judged = judged.join(verdicts.toDF("_clue", verdict), key == F.col("_clue"), "left").drop("_clue")
+    for kind, verdict in enumerate(found):
+        key = f"_clue{kind}"
+        own = rules.where(F.col("kind") == kind).select("clue", F.struct("reliability", "label")).toDF(key, verdict)
+        judged = judged.join(F.broadcast(own), key, "left") if is_small else HotKeys(keyed, [key]).join(judged, own)
     return judged.select(*rows.columns, F.array_max(F.array(*found))["label"].alias(name))

@@ -7,17 +7,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import cache
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gistmill.cluster.partitioning import estimated_bytes, spread
+from gistmill.cluster.joins import BROADCAST_BYTES_SETTING, HotKeys, fits_broadcast
+from gistmill.cluster.partitioning import spread
+from gistmill.cluster.workspace import materialize
 from gistmill.functions import arrays
 from gistmill.functions.tagging import ENGLISH, guess_lemma, guess_tag, lexicon_pages, tag_sentences
 from gistmill.functions.tokenizer import sentences_of, tokens_of
 
-# As a Parquet file, this is about 100,000 entries.
-MAX_LEXICON_BYTES_PER_TASK = 1 << 20
+
+class Model(Protocol):
+    """A trained annotator."""
+
+    def annotate(self, texts: DataFrame, key: str) -> DataFrame:
+        """Replace the ``text`` of rows with a unique ``key`` by its ``sentences``."""
+
+
+# What jobs on raw text take: a lexicon for the rules, or a model in their place.
+Annotator = DataFrame | Model
 
 
 def _kept(texts: DataFrame) -> list[str]:
@@ -56,18 +67,29 @@ def split_sentences(texts: DataFrame) -> DataFrame:
 def tag_words(words: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Add ``tag`` and ``lemma`` to rows with a ``word``, from the lexicon or else from its shape.
 
-    Rows are English unless they have a ``lang`` column. The join carries no hint: Spark
-    broadcasts a lexicon within its size threshold and shuffles a larger one.
+    Rows are English unless they have a ``lang`` column. The lexicon is broadcast if it proves small;
+    otherwise the common words are salted.
     """
-    lang = F.col("lang") if "lang" in words.columns else F.lit(ENGLISH)
-    entries = lexicon.select("lang", "term", "tag", "lemma").toDF("_lang", "_term", "_tag", "_lemma")
-    term = F.col("_term")
-    return (
-        words.withColumns({"_lang": lang, "_term": F.lower("word")})
-        .join(entries, ["_lang", "_term"], "left")
-        .withColumn("tag", F.coalesce("_tag", guess_tag(F.col("word"), term, F.col("_lang"))))
-        .select(*words.columns, "tag", F.coalesce("_lemma", guess_lemma(term, F.col("tag"))).alias("lemma"))
-    )
+    keys, term = ["_lang", "_term"], F.col("_term")
+    keyed = words.withColumns({"_lang": _language(words.columns), "_term": F.lower("word")})
+    entries = lexicon.select("lang", "term", "tag", "lemma").toDF(*keys, "_tag", "_lemma")
+    if _fits_every_task(lexicon, words):
+        known = keyed.join(F.broadcast(entries), keys, "left")
+    else:
+        known = HotKeys(keyed, keys).join(keyed, entries)
+    tagged = known.withColumn("tag", F.coalesce("_tag", guess_tag(F.col("word"), term, F.col("_lang"))))
+    return tagged.select(*words.columns, "tag", F.coalesce("_lemma", guess_lemma(term, F.col("tag"))).alias("lemma"))
+
+
+def _language(columns: Sequence[str]) -> Column:
+    return F.col("lang") if "lang" in columns else F.lit(ENGLISH)
+
+
+def _fits_every_task(lexicon: DataFrame, rows: DataFrame) -> bool:
+    fits = fits_broadcast(lexicon)
+    if rows.isStreaming and not fits:
+        raise ValueError(f"the lexicon exceeds {BROADCAST_BYTES_SETTING}: raise that, or annotate within foreachBatch")
+    return fits
 
 
 def tag_and_lemmatize(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -101,7 +123,7 @@ def _pages_by_language() -> Column:
 
 
 def _as_one_value(lexicon: DataFrame) -> Column:
-    """A small lexicon as a map from language to pages, which Spark computes once and hands to every task."""
+    """A lexicon as a map from language to pages, which Spark computes once and hands to every task."""
     entries = F.collect_list(F.struct("term", F.struct("tag", "lemma"))).alias("entries")
     return lexicon.coalesce(1).groupBy("lang").agg(entries).agg(_pages_by_language()).scalar()
 
@@ -112,20 +134,28 @@ def _annotations(has_lang: bool) -> Column:
     return tag_sentences(sentences_of(F.col("text")), lang, F.try_element_at("_pages", lang))
 
 
-def annotate(texts: DataFrame, lexicon: DataFrame, key: str = "doc_id") -> DataFrame:
+def _with_own_pages(texts: DataFrame, lexicon: DataFrame, key: str) -> DataFrame:
+    """Give each text, as ``_pages``, the entries for its distinct terms."""
+    terms = F.explode(F.array_distinct(F.transform(tokens_of(F.col("text")), lambda word: F.lower(word))))
+    asked = materialize(texts.select(key, _language(texts.columns).alias("lang"), terms.alias("term")))
+    known = HotKeys(asked, ["lang", "term"]).join(asked, lexicon.select("lang", "term", "tag", "lemma"), "inner")
+    pages = lexicon_pages(F.collect_list(F.struct("term", F.struct("tag", "lemma"))))
+    own = known.groupBy(key, "lang").agg(F.create_map("lang", pages).alias("_pages"))
+    return texts.join(own.drop("lang"), key, "left")
+
+
+def annotate(texts: DataFrame, lexicon: Annotator, key: str = "doc_id") -> DataFrame:
     """Replace ``text`` by ``sentences``, the nested form that the summarizer takes.
 
-    With a lexicon of ordinary size, every text is annotated within its row and nothing is
-    shuffled. A larger lexicon is joined to token rows, which are then gathered again by the
-    unique ``key``.
+    Every text is annotated within its row. A lexicon whose measured size is within the broadcast
+    limit goes whole to every task, so nothing is shuffled and streams work. Of a larger one, each
+    text is given the entries that it needs, by its unique ``key``. A trained model may stand in for the lexicon.
     """
-    kept = _kept(texts)
-    if estimated_bytes(lexicon) <= MAX_LEXICON_BYTES_PER_TASK:
-        prepared = spread(texts, key).withColumn("_pages", _as_one_value(lexicon))
-        return prepared.select(*kept, _annotations("lang" in kept).alias("sentences"))
-    words = (
-        spread(texts, key)
-        .select(*kept, F.posexplode_outer(sentences_of(F.col("text"))).alias("sent_idx", "words"))
-        .select(*kept, "sent_idx", F.posexplode_outer("words").alias("word_idx", "word"))
-    )
-    return nest_tokens(tag_words(words, lexicon), kept)
+    if not isinstance(lexicon, DataFrame):
+        return lexicon.annotate(texts, key)
+    kept, texts = _kept(texts), spread(texts, key)
+    if _fits_every_task(lexicon, texts):
+        prepared = texts.withColumn("_pages", _as_one_value(lexicon))
+    else:
+        prepared = _with_own_pages(texts, lexicon, key)
+    return prepared.select(*kept, _annotations("lang" in kept).alias("sentences"))

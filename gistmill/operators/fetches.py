@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gistmill.cluster.partitioning import spread
 from gistmill.cluster.ranking import top_per_group
 from gistmill.functions.text import approx_word_count, repair_spacing
-from gistmill.operators.annotation import annotate
+from gistmill.operators.annotation import Annotator, annotate
 from gistmill.operators.summaries import summarize
 from gistmill.settings import DEFAULT_FEED, FeedSettings
 
@@ -57,19 +57,19 @@ def latest_usable(fetches: DataFrame, settings: FeedSettings = DEFAULT_FEED) ->
     return _best_usable(fetches, [F.desc(name) for name in FETCH_ORDER], settings)
 
 
-def annotate_articles(articles: DataFrame, lexicon: DataFrame, key: str = "fetch_id") -> DataFrame:
+def annotate_articles(articles: DataFrame, lexicon: Annotator, key: str = "fetch_id") -> DataFrame:
     """Replace each row's extracted ``article`` by its ``sentences``, repairing lost spaces first."""
     texts = spread(articles, key).withColumn("text", repair_spacing(F.col("article"))).drop("article")
     return annotate(texts, lexicon, key)
 
 
 def summarize_articles(
-    articles: DataFrame, lexicon: DataFrame, settings: FeedSettings = DEFAULT_FEED, key: str = "fetch_id"
+    articles: DataFrame, lexicon: Annotator, settings: FeedSettings = DEFAULT_FEED, key: str = "fetch_id"
 ) -> DataFrame:
     """Replace each row's extracted ``article`` by its summary."""
     return summarize(annotate_articles(articles, lexicon, key), settings.summary)
 
 
-def summarize_urls(fetches: DataFrame, lexicon: DataFrame, settings: FeedSettings = DEFAULT_FEED) -> DataFrame:
+def summarize_urls(fetches: DataFrame, lexicon: Annotator, settings: FeedSettings = DEFAULT_FEED) -> DataFrame:
     """One summary per URL, from its first text that is long enough."""
     return summarize_articles(first_usable(fetches, settings).drop("fetched_at"), lexicon, settings)
