@@ -22,7 +22,9 @@ Deliver = Callable[[np.ndarray], np.ndarray]
 # Vertices times keys bounds an overlap graph's edges. Edge lists are built for about this much
 # at a time, and a single graph beyond it gets one bit per vertex pair instead.
 EDGE_BUDGET = 1 << 21
-SCALING_STEPS = 12
+# Those bits are built in blocks. The first few are kept, and any others built again for every step.
+BIT_BLOCK_BYTES = 16 << 20
+KEPT_BIT_BYTES = 128 << 20
 
 
 class Memberships(NamedTuple):
@@ -80,16 +82,49 @@ def _index_pairs(group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return left, np.arange(len(left)) + (first - partners.cumsum() + partners)[left]
 
 
-def settle(deliver: Deliver, out_weight: np.ndarray, start: np.ndarray, damping: float, tolerance: float):
-    """Pass increments on until none exceeds the tolerance, and return each vertex's sum of them."""
+def settle(
+    deliver: Deliver,
+    out_weight: np.ndarray,
+    start: np.ndarray,
+    damping: float,
+    tolerance: float,
+    goes_on: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
+) -> np.ndarray:
+    """Pass increments on until none exceeds the tolerance, and return each vertex's sum of them.
+
+    ``goes_on`` is given the scores so far and what is about to be sent, and names the vertices that may still send.
+    """
     share = np.divide(damping, out_weight, out=np.zeros(len(start)), where=out_weight > 0)
     score, increment = start.copy(), start
     while (sent := np.where(increment > tolerance, increment * share, 0.0)).any():
+        if goes_on and not (sent := sent * goes_on(score, sent)).any():
+            break
         increment = deliver(sent)
         score += increment
     return score
 
 
+def until_choice_is_safe(graphs: pa.Array, wanted: np.ndarray, degree: np.ndarray, damping: float, worth: float):
+    """A ``goes_on`` that stops a graph once its ``wanted`` leaders surely have the share ``worth`` of the best.
+
+    On plain edges, the most that travels along one shrinks by the damping with every step, which
+    bounds what a vertex can still gain. At worst the leaders gain nothing and all others that much.
+    """
+    row = _owners(graphs)
+    is_seat = np.arange(len(row)) - (sizes(graphs).cumsum() - sizes(graphs))[row] < wanted[row]
+
+    def goes_on(score: np.ndarray, sent: np.ndarray) -> np.ndarray:
+        most_sent = np.zeros(len(graphs))
+        np.maximum.at(most_sent, row, sent)
+        leaders = np.lexsort((-score, row))[is_seat]
+        worst_case = score + degree * most_sent[row] / (1 - damping)
+        worst_case[leaders] = score[leaders]
+        rivals = np.lexsort((-worst_case, row))[is_seat]
+        return (_sum_by(row[leaders], score[leaders] - worth * worst_case[rivals], len(graphs)) < 0)[row]
+
+    return goes_on
+
+
 def lowest_connected(n_vertices: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
     """For each vertex, the lowest vertex of its connected component."""
     label = np.arange(n_vertices)
@@ -138,32 +173,42 @@ def overlap_chunks(graphs: pa.Array) -> Iterator[tuple[slice, Memberships]]:
         yield slice(first, end), Memberships(vertex[shared], key, repeats[shared], sizes(vertices), exceeds_budget)
 
 
-def _neighbour_bits(held: Memberships) -> np.ndarray:
-    """One row of bits per vertex, set for the other vertices that share a key with it."""
-    width = -(-held.n_vertices // 8)
-    byte, bit = held.vertex // 8, (1 << held.vertex % 8).astype(np.uint8)
-    rows = np.zeros((held.n_vertices, width), np.uint8)
-    for members in np.split(np.arange(len(held.key)), np.flatnonzero(np.diff(held.key)) + 1):
-        rows[held.vertex[members]] |= np.bincount(byte[members], bit[members], width).astype(np.uint8)
-    rows[held.vertex, byte] &= ~bit
-    return rows
+def _neighbour_bits(held: Memberships, first: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The vertices that share a key with any of ``8 * width`` from ``first`` on, and for each a column of bits."""
+    place = held.vertex - first
+    inside = (place >= 0) & (place < 8 * width)
+    keys, key = np.unique_inverse(held.key[inside])
+    byte, bit = place[inside] // 8, (1 << place[inside] % 8).astype(np.uint8)
+    starts, ends = np.searchsorted(held.key, keys), np.searchsorted(held.key, keys, "right")
+    is_reached = np.bincount(held.vertex[np.isin(held.key, keys, kind="table")], minlength=held.n_vertices) > 0
+    row_of = is_reached.cumsum() - 1
+    rows = np.zeros((is_reached.sum(), width), np.uint8)
+    for start, end, own in zip(starts, ends, np.split(np.arange(len(key)), np.flatnonzero(np.diff(key)) + 1)):
+        rows[row_of[held.vertex[start:end]]] |= np.bincount(byte[own], bit[own], width).astype(np.uint8)
+    rows[row_of[held.vertex[inside]], byte] &= ~bit
+    return np.flatnonzero(is_reached), np.ascontiguousarray(rows.T)
 
 
 def plain_edges(held: Memberships) -> Deliver:
-    """One edge each way between vertices that share any key."""
+    """One edge each way between vertices that share any key. Memory is bounded however many edges those are."""
     size = held.n_vertices
     if not held.exceeds_budget:
         left, right = (held.vertex[side] for side in _index_pairs(held.key))
         dst, src = np.divmod(np.unique_counts((left * size + right)[left != right]).values, max(size, 1))
         return lambda sent: _sum_by(dst, sent[src], size)
 
-    columns = np.ascontiguousarray(_neighbour_bits(held).T)
+    width, kept = min(max(BIT_BLOCK_BYTES // size, 1), -(-size // 8)), {}
     bits_of_byte = (np.arange(256) >> np.arange(8)[:, None]) & 1
 
     def deliver(sent: np.ndarray) -> np.ndarray:
-        # Every eight vertices get a table of the 256 sums that a byte of neighbour bits can ask for.
-        tables = np.pad(sent, (0, -size % 8)).reshape(-1, 8) @ bits_of_byte
-        return sum(table.take(column) for table, column in zip(tables, columns))
+        received, room = np.zeros(size), KEPT_BIT_BYTES
+        for number, amounts in enumerate(np.pad(sent, (0, -size % (8 * width))).reshape(-1, width, 8)):
+            reached, columns = kept.get(number) or _neighbour_bits(held, 8 * width * number, width)
+            if (room := room - columns.nbytes) >= 0:
+                kept[number] = reached, columns
+            # Every eight vertices get a table of the 256 sums that a byte of neighbour bits can ask for.
+            received[reached] += sum(table.take(column) for table, column in zip(amounts @ bits_of_byte, columns))
+        return received
 
     return deliver
 
@@ -188,23 +233,3 @@ def similarity_edges(held: Memberships) -> Deliver:
         return _sum_by(held.vertex, held.repeats * (pooled[pool] - given * own_weight), held.n_vertices)
 
     return deliver
-
-
-def estimated_edges(held: Memberships) -> Deliver:
-    """A stand-in for the plain edges of a large graph that takes linear time per step.
-
-    Amounts travel through the keys, which alone would count a pair once per shared key. Each
-    vertex is therefore scaled until its total edge weight equals its true degree.
-    """
-    if not held.exceeds_budget:
-        return plain_edges(held)
-
-    def through_keys(sent: np.ndarray) -> np.ndarray:
-        given = sent[held.vertex]
-        return _sum_by(held.vertex, _sum_by(held.key, given, 0)[held.key] - given, held.n_vertices)
-
-    degree = np.bitwise_count(_neighbour_bits(held)).sum(axis=1)
-    scale = np.ones(held.n_vertices)
-    for _ in range(SCALING_STEPS):
-        scale = np.sqrt(np.divide(scale * degree, through_keys(scale), out=np.zeros(len(scale)), where=degree > 0))
-    return lambda sent: scale * through_keys(scale * sent)

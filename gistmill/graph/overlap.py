@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gistmill.cluster.joins import lookup
-from gistmill.cluster.partitioning import shuffle_partitions, spread
-from gistmill.cluster.workspace import materialize
-from gistmill.graph.pagerank import hops_over, settle
+from gistmill.cluster.partitioning import spread
+from gistmill.cluster.session import moved_to
+from gistmill.cluster.workspace import materialize, scratch_table
+from gistmill.graph.pagerank import Hop, arrivals, loop_session, settle
 from gistmill.graph.row_graphs import with_overlap_scores
 from gistmill.settings import DEFAULT_RANK, RankSettings
 
@@ -69,20 +71,31 @@ def _pool_members(vertices: DataFrame, group: str) -> DataFrame:
     )
 
 
-def _pool_links(members: DataFrame, group: str) -> DataFrame:
-    """Links between the pools of a key that have no commoner key in common, found block by block."""
-    pools = materialize(members.drop("id").distinct())
-    blocks = pools.groupBy(group, "key").agg(F.ceil(F.count("*") / POOLS_PER_BLOCK).alias("blocks"))
-    pools = lookup(pools, materialize(blocks), [group, "key"], "inner")
-    meeting = [group, "key", "block"]
-    sources = pools.withColumn("block", F.pmod(F.xxhash64("pool"), F.col("blocks"))).select(
-        *meeting, F.col("pool").alias("src"), F.col("commoner").alias("src_keys")
-    )
-    targets = pools.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        *meeting, F.col("pool").alias("dst"), F.col("commoner").alias("dst_keys")
-    )
-    met = sources.repartition(shuffle_partitions(members.sparkSession), *meeting).join(targets, meeting)
-    return met.where(~F.arrays_overlap("src_keys", "dst_keys")).select("src", "dst")
+class _BetweenPools:
+    """Passes amounts between the pools of a key that have no commoner key in common.
+
+    Such pairs may be quadratically many, so they are never stored or shuffled. In every step a
+    block of senders meets the key's pools in one task, which sums up what it finds.
+    """
+
+    def __init__(self, members: DataFrame, vertices: DataFrame, group: str):
+        pools = materialize(members.drop("id").distinct())
+        blocks = pools.groupBy(group, "key").agg(F.ceil(F.count("*") / POOLS_PER_BLOCK).alias("blocks"))
+        pools = lookup(pools, materialize(blocks), [group, "key"], "inner")
+        # A vertex meets only itself, to carry its columns along.
+        own = vertices.select("id", "id", F.lit(1), F.array(), F.lit(True))
+        parties = pools.select("pool", _fingerprint(group, "key"), "blocks", "commoner", F.lit(False)).union(own)
+        self._parties = scratch_table(parties.toDF("id", "meeting", "blocks", "commoner", "is_own"))
+
+    def send(self, state: DataFrame, *carried: str) -> DataFrame:
+        """Replace each pool's ``amount`` by the sum of the amounts of the pools that it is linked to."""
+        senders = state.join(self._parties.drop("is_own"), "id")
+        senders = senders.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
+        every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+        targets = self._parties.select("meeting", every_block, "id", "commoner", "is_own")
+        targets = targets.toDF("meeting", "block", "dst", "dst_commoner", "is_own")
+        met = senders.hint("shuffle_hash").join(targets, ["meeting", "block"])
+        return arrivals(met.where(~F.arrays_overlap("commoner", "dst_commoner")), carried)
 
 
 def _rank_by_joins(vertices: DataFrame, group: str, ids: Sequence[str], rank: RankSettings) -> DataFrame:
@@ -95,15 +108,16 @@ def _rank_by_joins(vertices: DataFrame, group: str, ids: Sequence[str], rank: Ra
     """
     vertices = materialize(vertices.withColumn("id", _fingerprint(group, *ids)))
     members = materialize(_pool_members(vertices, group))
-    legs = (
-        members.select(F.col("id").alias("src"), F.col("pool").alias("dst")),
-        materialize(_pool_links(members, group)),
-        members.select(F.col("pool").alias("src"), F.col("id").alias("dst")),
-    )
-    with hops_over(vertices, *legs) as hops:
-        reached = vertices.select("id", F.lit(1.0).alias("amount"))
-        for hop in hops:
-            reached = hop.send(reached)
+    session = loop_session(members)
+    members, names = moved_to(session, members), moved_to(session, vertices.select("id"))
+    with (
+        closing(Hop(members.select("id", "pool").toDF("src", "dst"), names)) as into_pools,
+        closing(Hop(members.select("pool", "id").toDF("src", "dst"), names)) as out_of_pools,
+    ):
+        legs = [into_pools, _BetweenPools(members, names, group), out_of_pools]
+        reached = names.withColumn("amount", F.lit(1.0))
+        for leg in legs:
+            reached = leg.send(reached)
         degrees = reached.select("id", F.greatest(F.col("amount") - 1, F.lit(0.0)).alias("out_degree"))
-        scores = settle(degrees, hops, rank, echoes=True).select("id", "score")
-    return vertices.join(scores, "id").drop("id", "keys")
+        scores = settle(degrees, legs, rank, echoes=True).select("id", "score")
+    return vertices.join(moved_to(vertices.sparkSession, scores), "id").drop("id", "keys")

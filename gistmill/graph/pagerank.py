@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, closing, contextmanager
+from collections.abc import Sequence
+from contextlib import closing
+from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gistmill.cluster.joins import SALT, HotKeys
 from gistmill.cluster.partitioning import shuffle_partitions
-from gistmill.cluster.session import configured
+from gistmill.cluster.session import moved_to, side_session
 from gistmill.cluster.workspace import materialize
 from gistmill.settings import DEFAULT_RANK, RankSettings
 
@@ -20,6 +21,13 @@ SHUFFLES_PER_CHECKPOINT = 9
 LOOP_SETTINGS = {"spark.sql.adaptive.enabled": "false", "spark.sql.codegen.useIdInClassName": "false"}
 
 
+class Leg(Protocol):
+    """One part of the way that amounts travel."""
+
+    def send(self, state: DataFrame, *carried: str) -> DataFrame:
+        """Replace each ``id``'s ``amount`` by the sum of the amounts that point to it."""
+
+
 class Hop:
     """Edges (``src``, ``dst``), cached in the partitions where amounts will meet them.
 
@@ -40,32 +48,31 @@ class Hop:
         """Replace each ``id``'s ``amount`` by the sum of the amounts that point to it."""
         senders = state.withColumnRenamed("id", "src")
         senders = self._hubs.replicate(senders) if self._hubs else senders
-        is_own = F.col("is_own")
-        return (
-            self._links.join(senders.hint("shuffle_hash"), self._keys)
-            .groupBy(F.col("dst").alias("id"))
-            .agg(
-                F.sum(F.when(is_own, 0.0).otherwise(F.col("amount"))).alias("amount"),
-                *(F.max(F.when(is_own, F.col(name))).alias(name) for name in carried),
-            )
-        )
+        return arrivals(self._links.join(senders.hint("shuffle_hash"), self._keys), carried)
 
     def close(self) -> None:
         """Free the cached edges."""
         self._links.unpersist()
 
 
-@contextmanager
-def hops_over(vertices: DataFrame, *edge_tables: DataFrame) -> Iterator[list[Hop]]:
-    """One hop per table, and a session that is set up for iterating, for the length of a block."""
-    spark = vertices.sparkSession
-    needed = max(edges.count() for edges in edge_tables) // EDGES_PER_TASK
-    partitions = min(max(needed, spark.sparkContext.defaultParallelism), shuffle_partitions(spark))
-    with configured(spark, {**LOOP_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}), ExitStack() as cached:
-        yield [cached.enter_context(closing(Hop(edges, vertices))) for edges in edge_tables]
+def arrivals(sent: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """Per ``dst``, the summed ``amount`` of other vertices and the ``carried`` columns of the row that ``is_own``."""
+    is_own = F.col("is_own")
+    return sent.groupBy(F.col("dst").alias("id")).agg(
+        F.sum(F.when(is_own, 0.0).otherwise(F.col("amount"))).alias("amount"),
+        *(F.max(F.when(is_own, F.col(name))).alias(name) for name in carried),
+    )
+
+
+def loop_session(edges: DataFrame) -> SparkSession:
+    """A session of its own for iterating over these edges, which leaves the caller's settings alone."""
+    spark = edges.sparkSession
+    needed = max(edges.count() // EDGES_PER_TASK, spark.sparkContext.defaultParallelism)
+    partitions = min(needed, shuffle_partitions(spark))
+    return side_session(spark, {**LOOP_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)})
 
 
-def settle(vertices: DataFrame, hops: Sequence[Hop], rank: RankSettings, echoes: bool = False) -> DataFrame:
+def settle(vertices: DataFrame, hops: Sequence[Leg], rank: RankSettings, echoes: bool = False) -> DataFrame:
     """Add ``score`` to vertices (``id``, ``out_degree``) by passing increments on until all are small.
 
     Args:
@@ -105,5 +112,6 @@ def pagerank(vertices: DataFrame, edges: DataFrame, rank: RankSettings = DEFAULT
     """
     ends = edges.select(F.col("src").alias("id"), "dst").unionByName(vertices.select("id"), allowMissingColumns=True)
     degrees = ends.groupBy("id").agg(F.count("dst").alias("out_degree"))
-    with hops_over(vertices, edges) as hops:
-        return settle(degrees, hops, rank)
+    session = loop_session(edges)
+    with closing(Hop(moved_to(session, edges), moved_to(session, vertices))) as hop:
+        return moved_to(vertices.sparkSession, settle(moved_to(session, degrees), [hop], rank))

@@ -47,7 +47,7 @@ def with_overlap_scores(
             are linked both ways.
         rank: The PageRank constants.
         bias: A factor for each vertex's first increment.
-        edges: How links are weighted: ``plain_edges``, ``similarity_edges`` or ``estimated_edges``.
+        edges: How links are weighted: ``plain_edges`` or ``similarity_edges``.
     """
     reset, damping, tolerance = rank.reset, rank.damping, rank.tolerance
 
@@ -63,6 +63,24 @@ def with_overlap_scores(
     return _with_result(rows, "scores", overlap_pagerank, "array<double>", *arguments)
 
 
+def with_early_scores(
+    rows: DataFrame, graph: Column, wanted: Column, worth: float, rank: RankSettings = DEFAULT_RANK
+) -> DataFrame:
+    """Add unfinished ``scores`` whose ``wanted`` highest are proven to reach the share ``worth`` of the final best."""
+    reset, damping, tolerance = rank.reset, rank.damping, rank.tolerance
+
+    def early_pagerank(graphs: pa.Array, counts: pa.Array) -> pa.Array:
+        scores = []
+        for chunk, held in kernels.overlap_chunks(graphs):
+            deliver, ones = kernels.plain_edges(held), np.ones(held.n_vertices)
+            degree = deliver(ones)
+            goes_on = kernels.until_choice_is_safe(graphs[chunk], counts[chunk].to_numpy(), degree, damping, worth)
+            scores.append(kernels.settle(deliver, degree, reset * ones, damping, tolerance, goes_on))
+        return kernels.shaped_like(graphs, np.concatenate(scores))
+
+    return _with_result(rows, "scores", early_pagerank, "array<double>", graph, wanted)
+
+
 def with_overlap_structure(rows: DataFrame, graph: Column) -> DataFrame:
     """Add ``structure``: each vertex's ``degree`` and the lowest vertex of its ``component``."""
 

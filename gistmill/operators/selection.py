@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,12 +11,18 @@ from gistmill.functions.scores import comparable
 from gistmill.functions.text import WHITE_SPACE
 from gistmill.graph import kernels
 from gistmill.graph.overlap import rank_overlapping
-from gistmill.graph.row_graphs import with_overlap_scores
-from gistmill.operators.sentences import choose_sentences, chosen_sentences, sentence_graph, with_ranking
+from gistmill.graph.row_graphs import with_early_scores, with_overlap_scores
+from gistmill.operators.sentences import (
+    choose_sentences,
+    chosen_sentences,
+    sentence_graph,
+    summary_length,
+    with_ranking,
+)
 from gistmill.settings import DEFAULT_SUMMARY, SummarySettings
 
-# Stopping at this increment takes about half the steps of the full ranking.
-QUICK_TOLERANCE = 0.01
+# The share of the best choice's summed scores that a quick choice is proven to have: 98%, with room for rounding.
+QUICK_WORTH = 0.981
 
 
 def rank_sentences_weighted(docs: DataFrame, settings: SummarySettings = DEFAULT_SUMMARY) -> DataFrame:
@@ -80,9 +84,9 @@ def budget_summary(docs: DataFrame, max_tokens: int = 100, settings: SummarySett
 
 
 def approx_top_sentences(docs: DataFrame, settings: SummarySettings = DEFAULT_SUMMARY) -> DataFrame:
-    """Nearly the best sentences, from fewer steps that are linear even for very long documents."""
-    rank = replace(settings.rank, tolerance=max(settings.rank.tolerance, QUICK_TOLERANCE))
-    scored = with_overlap_scores(docs, sentence_graph(settings), rank, edges=kernels.estimated_edges)
+    """Nearly the best sentences: each document's ranking stops as soon as its leaders cannot be far wrong."""
+    wanted = summary_length(arrays.total(documents.sentence_lengths(F.col("sentences"))), settings)
+    scored = with_early_scores(docs, sentence_graph(settings), wanted, QUICK_WORTH, settings.rank)
     chosen = chosen_sentences(choose_sentences(scored, settings), "doc_id")
     return chosen.select("doc_id", "sent_idx", documents.display_text(F.col("sentence")).alias("display"))
 

@@ -33,6 +33,12 @@ def sentence_graph(settings: SummarySettings = DEFAULT_SUMMARY) -> Column:
     )
 
 
+def summary_length(tokens: Column, settings: SummarySettings = DEFAULT_SUMMARY) -> Column:
+    """How many sentences are kept of a document with so many tokens."""
+    is_long = tokens >= settings.long_doc_tokens
+    return F.when(is_long, settings.long_doc_sentences).otherwise(settings.short_doc_sentences)
+
+
 @cache
 def _choice_steps(settings: SummarySettings) -> tuple[dict[str, Column], ...]:
     sentences = F.transform(
@@ -41,8 +47,7 @@ def _choice_steps(settings: SummarySettings) -> tuple[dict[str, Column], ...]:
     )
     present = F.filter(sentences, lambda sentence: sentence["n_tokens"] > 0)
     ranking = arrays.with_rank(arrays.sort_by(present, lambda sentence: -comparable(sentence["score"])))
-    is_long = F.col("doc_word_count") >= settings.long_doc_tokens
-    wanted = F.when(is_long, settings.long_doc_sentences).otherwise(settings.short_doc_sentences)
+    wanted = summary_length(F.col("doc_word_count"), settings)
     return (
         {"lengths": documents.sentence_lengths(F.col("sentences"))},
         {"doc_word_count": arrays.total(F.col("lengths")), "ranking": ranking},

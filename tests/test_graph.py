@@ -1,6 +1,7 @@
 """All ways of ranking a graph agree with known scores and with each other."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from gistmill.cluster.session import configured
 from gistmill.graph import kernels
 from gistmill.graph.components import connected_components
 from gistmill.graph.overlap import rank_overlapping
-from gistmill.graph.pagerank import pagerank
+from gistmill.graph.pagerank import Hop, pagerank
 from gistmill.graph.row_graphs import with_overlap_scores
 from tests.brute_force import ranking
 from tests.brute_force.data import grouped
@@ -80,6 +81,49 @@ def test_a_graph_beyond_the_edge_budget_is_ranked_in_full_between_small_ones(spa
         assert scores == pytest.approx(slow_overlap_scores(graph), abs=1e-9)
 
 
+def test_bits_that_are_built_anew_in_blocks_give_the_same_scores(monkeypatch):
+    monkeypatch.setattr(kernels, "BIT_BLOCK_BYTES", 1000)
+    monkeypatch.setattr(kernels, "KEPT_BIT_BYTES", 2000)
+    keys = random_keys(6, 150, 300) + [[]] * 60 + random_keys(7, 91, 300)
+    [(_, held)] = kernels.overlap_chunks(pa.array([keys]))
+    deliver, ones = kernels.plain_edges(held._replace(exceeds_budget=True)), np.ones(len(keys))
+    scores = kernels.settle(deliver, deliver(ones), 0.15 * ones, 0.85, 0.001)
+    assert list(scores) == pytest.approx(slow_overlap_scores(keys), abs=1e-12)
+
+
+def test_a_hundred_thousand_vertices_are_linked_within_a_quarter_gigabyte():
+    size = 100_000
+    [(_, held)] = kernels.overlap_chunks(pa.array([[[f"half {at % 2}", f"pair {at // 2}"] for at in range(size)]]))
+    sent = np.arange(size, dtype=float)
+    tracemalloc.start()
+    received = kernels.plain_edges(held)(sent)
+    kernels.similarity_edges(held)(sent)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 256 << 20
+    assert np.array_equal(received, np.resize([sent[::2].sum() + 1, sent[1::2].sum() - 1], size))
+
+
+@settings(deadline=None, database=None, derandomize=True, max_examples=300)
+@given(keys=OVERLAP_GRAPHS.filter(len), copies=st.lists(st.integers(1, 6), min_size=20, max_size=20))
+def test_stopping_early_keeps_the_promised_worth_among_repeated_sentences(keys, copies):
+    keys = [own for own, count in zip(keys, copies) for _ in range(count)]
+    graphs = pa.array([keys], pa.list_(pa.list_(pa.string())))
+    [(_, held)] = kernels.overlap_chunks(graphs)
+    deliver, ones = kernels.plain_edges(held), np.ones(len(keys))
+    goes_on = kernels.until_choice_is_safe(graphs, np.array([3]), deliver(ones), 0.85, 0.98)
+    early = kernels.settle(deliver, deliver(ones), 0.15 * ones, 0.85, 0.001, goes_on)
+    final = np.array(slow_overlap_scores(keys))
+    assert final[np.argsort(-early, kind="stable")[:3]].sum() >= 0.98 * np.sort(final)[-3:].sum()
+
+
+def test_the_loop_leaves_the_settings_of_its_caller_alone(spark, monkeypatch):
+    seen, send, setting = set(), Hop.send, "spark.sql.adaptive.enabled"
+    monkeypatch.setattr(Hop, "send", lambda *given: seen.add(spark.conf.get(setting)) or send(*given))
+    ranked = pagerank(spark.range(2), spark.createDataFrame([(0, 1)], "src bigint, dst bigint"))
+    assert seen == {"true"} and ranked.sparkSession is spark
+
+
 def test_groups_too_large_for_a_task_are_ranked_by_joins(spark):
     groups = {
         "large": random_keys(4, 150, 60) + [["1", "2"]] * 30, "also large": [["x"]] * 21, "small": random_keys(5, 12, 6)
