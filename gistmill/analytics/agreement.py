@@ -1,4 +1,4 @@
-"""How well summaries and key phrases agree with editors' marks."""
+"""How well summaries and key phrases agree with editors' marks, and one annotator with another."""
 
 from __future__ import annotations
 
@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gistmill.cluster.joins import lookup
-from gistmill.cluster.partitioning import spread
+from gistmill.cluster.partitioning import partition_by, spread
 from gistmill.cluster.workspace import materialize
 from gistmill.functions import arrays, documents
-from gistmill.operators.phrases import phrase_texts, with_summary_phrases
-from gistmill.operators.sentences import opening_sentences, with_ranking
+from gistmill.functions.scores import is_publishable
+from gistmill.operators.fetches import annotate_articles
+from gistmill.operators.phrases import phrase_texts, with_phrases, with_summary_phrases
+from gistmill.operators.sentences import opening_sentences, with_ranking, with_summary
 from gistmill.settings import DEFAULT_FEED, DEFAULT_SUMMARY, FeedSettings, SummarySettings
 
 
@@ -20,36 +22,56 @@ def _marked(docs: DataFrame, marks: DataFrame) -> DataFrame:
     return docs.join(marks.select("doc_id").distinct(), "doc_id", "left_semi")
 
 
-def _ngrams(sentences: Column, n: int, side: int) -> Column:
-    """The n-grams within sentences of terms, each marked with the ``side`` that it is from."""
+def _ngrams(sentences: Column, n: int) -> Column:
+    """The n-grams within sentences of terms."""
 
     def within(terms: Column) -> Column:
         starts = arrays.positions_where(terms, lambda _, at: at + n <= F.size(terms))
-        return F.transform(starts, lambda at: arrays.record(gram=F.slice(terms, at + 1, n), side=F.lit(side)))
+        return F.transform(starts, lambda at: F.slice(terms, at + 1, n))
 
     return F.flatten(F.transform(sentences, within))
 
 
-def rouge(candidate: Column, wanted: Column, n: int) -> Column:
-    """The ROUGE-n F-measure of two arrays of sentences: the share of all n-grams that have a partner."""
+def f_measure(one: Column, other: Column) -> Column:
+    """The share of the items of two arrays that have a partner in the other; null if both are empty."""
+
+    def marked(items: Column, side: int) -> Column:
+        return F.transform(items, lambda item: arrays.record(item=item, side=F.lit(side)))
 
     def partnered(copies: Column) -> Column:
         return F.size(copies) - F.abs(arrays.total(copies["side"]))
 
-    def share(grams: Column) -> Column:
-        equal_grams = arrays.group_by(grams, lambda one: one["gram"])
-        return arrays.total(F.transform(equal_grams, partnered)) / F.greatest(F.size(grams), F.lit(1))
+    def share(items: Column) -> Column:
+        equal_items = arrays.split_runs(items, lambda previous, current: previous["item"] == current["item"])
+        return F.try_divide(arrays.total(F.transform(equal_items, partnered)), F.size(items))
 
-    return arrays.bind(F.concat(_ngrams(candidate, n, 1), _ngrams(wanted, n, -1)), share)
+    return arrays.bind(F.sort_array(F.concat(marked(one, 1), marked(other, -1))), share)
+
+
+def rouge(candidate: Column, wanted: Column, n: int) -> Column:
+    """The ROUGE-n F-measure of two arrays of sentences."""
+    return F.coalesce(f_measure(_ngrams(candidate, n), _ngrams(wanted, n)), F.lit(0.0))
 
 
 def summary_agreement(docs: DataFrame, marks: DataFrame, settings: SummarySettings = DEFAULT_SUMMARY) -> DataFrame:
-    """Per mark, how the ranked summary and equally many opening sentences match the editor's picks."""
-    terms = F.transform(
-        "sentences", lambda sentence: F.transform(documents.sentence_words(sentence), lambda word: F.lower(word))
-    )
-    methods = F.create_map(F.lit("ranked"), "chosen.sent_idx", F.lit("lead"), opening_sentences(F.size("chosen")))
-    ranked = with_ranking(_marked(docs, marks), settings)
+    """Per mark, how the ranked summary and equally many opening sentences match the editor's picks.
+
+    Of each document, only the sentences that an editor or a method picked are stored and sent to the marks.
+    """
+
+    def terms_if_needed(needed: Column) -> Column:
+        def terms(sentence: Column, at: Column) -> Column:
+            lowered = F.transform(documents.sentence_words(sentence), lambda word: F.lower(word))
+            return F.when(F.array_contains(needed, at), lowered)
+
+        return F.transform("sentences", terms)
+
+    positions = marks.select("doc_id", F.explode("sent_idxs").alias("at"))
+    picked = positions.groupBy("doc_id").agg(F.collect_set("at").alias("picked"))
+    lead = opening_sentences(F.size("chosen"))
+    methods = F.create_map(F.lit("ranked"), "chosen.sent_idx", F.lit("lead"), lead)
+    terms = arrays.bind(F.concat("picked", "chosen.sent_idx", lead), terms_if_needed)
+    ranked = with_ranking(docs.join(picked, "doc_id"), settings)
     summaries = materialize(ranked.select("doc_id", terms.alias("terms"), methods.alias("methods")))
     picks = F.filter(F.array_distinct("sent_idxs"), lambda at: arrays.length(F.get("terms", at)) > 0)
 
@@ -97,3 +119,32 @@ def phrase_agreement(docs: DataFrame, marks: DataFrame, settings: FeedSettings =
         hits.alias("n_hits"),
         (2 * hits / (F.size("gold") + F.size("predicted"))).alias("f1"),
     )
+
+
+def annotator_agreement(
+    docs: DataFrame, texts: DataFrame, lexicon: DataFrame, settings: FeedSettings = DEFAULT_FEED
+) -> DataFrame:
+    """Per document with a raw ``text``, how the rules' annotation and its summary match those of the given one."""
+    sentences = F.filter(arrays.or_empty(F.col("sentences")), lambda sentence: documents.sentence_length(sentence) > 0)
+    prefixes = settings.summary.tag_prefixes
+    lists = {
+        "token_f1": F.flatten(F.transform(sentences, documents.sentence_words)),
+        "sentence_f1": F.transform(sentences, documents.joined_text),
+        "noun_f1": F.flatten(F.transform(sentences, lambda one: documents.candidate_values(one, "lemmas", prefixes))),
+        "summary_f1": F.col("summary"),
+        "phrase_f1": F.slice(phrase_texts(F.col("scored_phrases")), 1, settings.n_phrases),
+    }
+    replies = is_publishable(F.col("reduction"), settings.min_reduction)
+    findings = arrays.record(tokens=F.col("doc_word_count"), replies=replies, **lists)
+
+    articles = texts.where(F.isnotnull("text")).select("doc_id", F.col("text").alias("article"))
+    paired = partition_by(docs.select("doc_id", "sentences"), "doc_id").join(articles, "doc_id")
+    given = with_summary(with_phrases(paired, settings.summary)).select("doc_id", "article", findings.alias("given"))
+    both = with_summary(with_phrases(annotate_articles(given, lexicon, "doc_id"), settings.summary))
+    return both.withColumn("rule", findings).select(
+        "doc_id",
+        F.col("given.tokens").alias("given_tokens"),
+        F.col("rule.tokens").alias("rule_tokens"),
+        *(f_measure(F.col("given")[name], F.col("rule")[name]).alias(name) for name in lists),
+        (F.col("given.replies") != F.col("rule.replies")).alias("decision_changed"),
+    )

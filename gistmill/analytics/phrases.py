@@ -18,7 +18,7 @@ from gistmill.operators.keywords import document_candidates
 from gistmill.operators.phrases import with_phrases
 from gistmill.settings import DEFAULT_SUMMARY, SummarySettings
 
-SKETCH_GROUPS = 64
+SKETCHES_PER_MERGE = 8
 
 
 def phrase_postings(docs: DataFrame, settings: SummarySettings = DEFAULT_SUMMARY) -> DataFrame:
@@ -86,7 +86,7 @@ def approx_frequent_phrases(
     """The multi-word noun phrases that make up ``min_share`` of all such, from fixed-size sketches.
 
     A count is off by at most ``max_error`` of all occurrences, and so is the cut-off. Only the
-    sketches are shuffled: into a few groups, whose counts are then added up.
+    sketches are shuffled. However many there are, a task merges only a few, and those counts are added up by phrase.
     """
     runs = F.filter(keywords.word_runs(document_candidates(settings)), lambda run: F.size(run) > 1)
     phrases = docs.select(F.explode(F.transform(runs, lambda run: F.array_join(run["term"], " "))).alias("phrase"))
@@ -94,7 +94,7 @@ def approx_frequent_phrases(
     tracked = F.lit(math.ceil(12 / max_error))
     sketched = F.call_function("approx_top_k", F.col("phrase"), tracked, tracked)
     sketches = materialize(
-        phrases.withColumn("group", F.spark_partition_id() % SKETCH_GROUPS)
+        phrases.withColumn("group", F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))
         .groupBy("group")
         .agg(sketched.alias("counts"), F.count("*").alias("n"))
     )

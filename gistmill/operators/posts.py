@@ -12,7 +12,13 @@ from gistmill.cluster.ranking import top_per_group
 from gistmill.cluster.workspace import materialize
 from gistmill.functions import links, times
 from gistmill.functions.scores import is_publishable
-from gistmill.operators.fetches import article_lengths, first_usable, summarize_articles
+from gistmill.operators.fetches import (
+    FETCH_ORDER,
+    article_lengths,
+    fetched_articles,
+    raw_word_count,
+    summarize_articles,
+)
 from gistmill.operators.summaries import SUMMARY_COLUMNS, format_reply
 from gistmill.settings import DEFAULT_FEED, FeedSettings
 
@@ -93,8 +99,7 @@ def screen_posts(posts: DataFrame, blocked: Column | Sequence[str]) -> DataFrame
 
 def screen_entries(entries: DataFrame, feeds: DataFrame) -> DataFrame:
     """Screen poll entries, each with its own feed's blocked strings. An unknown feed blocks nothing."""
-    with_blocked = lookup(entries, feeds.select("feed_id", "blocked"), ["feed_id"])
-    return screen_posts(with_blocked, F.col("blocked")).drop("blocked")
+    return screen_posts(lookup(entries, feeds, ["feed_id"]), F.col("blocked")).select(*entries.columns, "outcome")
 
 
 def open_urls(posts: DataFrame) -> DataFrame:
@@ -135,9 +140,13 @@ def post_outcomes(
     ``reduction``. Leaving ``phrases`` out saves their ranking.
     """
     screened = screen_posts(posts, settings.blocked)
-    needed = first_usable(fetches, settings).join(open_urls(screened), "url", "left_semi")
+    winner = F.min(F.when(F.col("count") > settings.min_words, F.struct(*FETCH_ORDER)))["fetch_id"]
+    counted = fetches.withColumn("count", raw_word_count()).groupBy("url")
+    fetched = materialize(counted.agg(F.max("count").alias("raw_word_count"), winner.alias("fetch_id")))
+    winners = fetched.join(open_urls(screened), "url", "left_semi").select("fetch_id").dropna()
+    needed = fetched_articles(fetches.join(winners, "fetch_id", "left_semi"), "url")
     summaries = summarize_articles(needed, lexicon, settings).select("url", *summary_columns)
-    articles = materialize(article_lengths(fetches).join(summaries, "url", "left"))
+    articles = materialize(fetched.drop("fetch_id").join(summaries, "url", "left"))
     return gate_by_reduction(gate_by_length(screened, articles, settings), settings)
 
 

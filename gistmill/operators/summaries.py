@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gistmill.functions import rendering
-from gistmill.functions.scores import is_publishable
-from gistmill.operators.annotation import annotate
+from gistmill.functions import arrays, rendering
+from gistmill.functions.scores import comparable, is_publishable
+from gistmill.operators.annotation import Annotator, annotate
 from gistmill.operators.phrases import phrase_texts, with_phrases
 from gistmill.operators.sentences import with_ranking, with_summary
 from gistmill.settings import DEFAULT_FEED, DEFAULT_SUMMARY, FeedSettings, SummarySettings
@@ -24,23 +24,45 @@ def _set_aside(docs: DataFrame) -> tuple[DataFrame, list[Column]]:
     return renamed, [F.col(alias).alias(name) for alias, name in kept.items()]
 
 
-def summarize(docs: DataFrame, settings: SummarySettings = DEFAULT_SUMMARY) -> DataFrame:
+def summarize(docs: DataFrame, settings: SummarySettings = DEFAULT_SUMMARY, scores: bool = False) -> DataFrame:
     """Replace each row's annotated ``sentences`` by its summary. Works on streams, and never shuffles.
 
     The new columns are ``doc_word_count`` and ``summ_word_count`` (tokens, punctuation
     included), ``reduction``, ``summary`` (the most central sentences in reading order) and
-    ``phrases`` (the distinct key phrases of those sentences, best first).
+    ``phrases`` (the distinct key phrases of those sentences, best first). With ``scores``, the same
+    pass adds ``ranked_sentences`` and ``ranked_phrases``: best first, repeats included, each with
+    its position and its score to six decimals.
     """
     docs, kept = _set_aside(docs)
     phrases = phrase_texts(F.col("scored_phrases")).alias("phrases")
-    return with_summary(with_phrases(docs, settings)).select(*kept, *COUNT_COLUMNS, "summary", phrases)
+    details = _ranked_parts() if scores else []
+    return with_summary(with_phrases(docs, settings)).select(*kept, *COUNT_COLUMNS, "summary", phrases, *details)
+
+
+def _ranked_parts() -> list[Column]:
+    def sentence(pick: Column, display: Column) -> Column:
+        fields = arrays.record(sent_idx=pick["sent_idx"], score=comparable(pick["score"]) / 1e6, display=display)
+        return arrays.record(rank=pick["rank"], fields=fields)
+
+    def phrase(found: Column) -> Column:
+        score = comparable(found["score"]) / 1e6
+        return arrays.record(start_idx=found["start_idx"], score=score, phrase=found["phrase"])
+
+    return [
+        F.sort_array(F.zip_with("chosen", "summary", sentence))["fields"].alias("ranked_sentences"),
+        F.transform("scored_phrases", phrase).alias("ranked_phrases"),
+    ]
 
 
 def summarize_texts(
-    texts: DataFrame, lexicon: DataFrame, key: str = "doc_id", settings: SummarySettings = DEFAULT_SUMMARY
+    texts: DataFrame,
+    lexicon: Annotator,
+    key: str = "doc_id",
+    settings: SummarySettings = DEFAULT_SUMMARY,
+    scores: bool = False,
 ) -> DataFrame:
     """Replace each row's raw ``text`` by its summary. ``key`` must be unique."""
-    return summarize(annotate(texts, lexicon, key), settings)
+    return summarize(annotate(texts, lexicon, key), settings, scores)
 
 
 def chronological_summary(docs: DataFrame, settings: SummarySettings = DEFAULT_SUMMARY) -> DataFrame:

@@ -25,6 +25,13 @@ def summarize_annotated(spark: SparkSession, data_dir: str, output_dir: str | No
     return replace_table(summaries.summarize(read_annotated(spark, data_dir)), f"{root}/summaries")
 
 
+def summarize_with_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write ``scored_summaries``, with the positions and scores of sentences and phrases, for later jobs."""
+    root = output_dir or scratch_folder(spark, "scored-summaries")
+    scored = summaries.summarize(read_annotated(spark, data_dir), scores=True)
+    return replace_table(scored.drop("summary", "phrases"), f"{root}/scored_summaries")
+
+
 def chronological_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's summary and reduction, for readers who need no key phrases."""
     return summaries.chronological_summary(read_annotated(spark, data_dir))
@@ -231,3 +238,9 @@ def summary_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def phrase_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How close default and legacy key phrases come to the editors' phrases."""
     return agreement.phrase_agreement(read_annotated(spark, data_dir), read_table(spark, data_dir, "editor_marks"))
+
+
+def annotator_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the rule-based annotator moves each document's tokens, summary and reply from the given ones."""
+    texts, lexicon = read_table(spark, data_dir, "doc_texts"), read_table(spark, data_dir, "lexicon")
+    return agreement.annotator_agreement(read_table(spark, data_dir, "annotated_docs"), texts, lexicon)

@@ -13,6 +13,7 @@ TABLES = {
     ),
     "article_fetches": "fetch_id bigint, url string, fetched_at timestamp, http_status int, article string",
     "article_files": "file_name string, body string",
+    "doc_texts": "doc_id bigint, text string",
     "documents": "doc_id bigint, text string, lang string",
     "editor_marks": "mark_id bigint, doc_id bigint, sent_idxs array<int>, phrases array<string>",
     "feed_polls": f"feed_id bigint, poll_seq bigint, polled_at timestamp, landed_at timestamp, posts {POSTS}",

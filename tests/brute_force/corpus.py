@@ -318,3 +318,31 @@ def learn_lexicon(data):
         readings = Counter((token.tag, token.lemma) for token in same)
         best = min(readings, key=lambda reading: (-readings[reading], reading))
         yield "en", term, *best, len(same), len(readings), readings[best] / len(same)
+
+
+def summarize_with_scores(data):
+    for doc_id, doc in data.docs.items():
+        sentences = [
+            {"sent_idx": at, "score": round(doc.scores[at] + 1e-10, 6), "display": doc.display(at)}
+            for at in doc.head(doc.ranking)
+        ]
+        found = [
+            {"start_idx": phrase.start_idx, "score": round(phrase.score + 1e-10, 6), "phrase": phrase.phrase}
+            for phrase in doc.phrases()
+        ]
+        yield doc_id, *doc.summary[:3], sentences, found
+
+
+def annotator_agreement(data):
+    def lists(doc):
+        words, lemmas = [token.word for token in doc.tokens], [noun.lemma for noun in doc.nouns]
+        return words, list(map(doc.joined, doc.sentences)), lemmas, doc.summary.summary, doc.summary.phrases[:5]
+
+    def f1(one, other):
+        return 2 * (Counter(one) & Counter(other)).total() / len(one + other) if one + other else None
+
+    for row in data.table("doc_texts"):
+        if row.text is not None and row.doc_id in data.docs:
+            sides = data.docs[row.doc_id], data.article(row.text)
+            decisions = {(doc.summary.reduction or 0) > 0.5 for doc in sides}
+            yield row.doc_id, *(len(doc.tokens) for doc in sides), *map(f1, *map(lists, sides)), len(decisions) > 1

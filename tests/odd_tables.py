@@ -193,6 +193,10 @@ class OddTables:
             for number in range(90)
         ]
 
+    def doc_texts(self):
+        bodies = [None, *ODD_TEXTS, *(self._prose(size) for size in (20, 90, 400, 900))]
+        return [{"doc_id": doc_id, "text": body} for doc_id, body in [*enumerate(bodies), (10**9, "Unknown.")]]
+
     def article_files(self):
         names = ["_hidden.txt", ".dotted", "a:b.txt", "50% + [x]*{y}.txt", "é 1.txt", "a%20b.txt", "x=1", "zipped.gz"]
         names += [" padded ", "what?#.txt", "back\\slash", "two\nlines", "n" * 255, "_metadata", "_empty"]
@@ -288,5 +292,6 @@ def write_table(folder, name, rows):
 
 def write_odd_tables(folder, seed=1):
     tables = OddTables(seed)
-    for name in TABLES:
+    # Tables draw from one stream of chance, so those that were added later go last.
+    for name in sorted(TABLES, key="doc_texts".__eq__):
         write_table(folder, name, getattr(tables, name)())

@@ -3,8 +3,12 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from gistmill.analytics import related
+from gistmill.analytics.phrases import approx_frequent_phrases
 from gistmill.analytics.related import most_shared_keywords
 from gistmill.cluster.joins import BROADCAST_BYTES_SETTING
 from gistmill.cluster.session import configured
@@ -54,17 +58,42 @@ def test_near_copies_are_followed_through_all_their_keywords(spark):
         assert_closest(rows_of(most_shared_keywords(keyword_rows(spark, keywords), members_met=6)), keywords)
 
 
+def test_ten_thousand_near_copies_take_two_passes_and_keep_nine_tenths(spark, monkeypatch):
+    chance, passes, group = random.Random(2), [], related._first_members
+    monkeypatch.setattr(related, "_first_members", lambda *given: passes.append(1) or group(*given))
+    kept = [chance.sample(range(10), chance.randrange(6, 11)) for _ in range(10_000)]
+    keywords = {doc_id: [*own, *chance.sample(range(10, 200), 10 - len(own))] for doc_id, own in enumerate(kept)}
+    found = rows_of(most_shared_keywords(keyword_rows(spark, keywords)))
+    holds = np.zeros((len(keywords), 200), np.float32)
+    np.put_along_axis(holds, np.array(list(keywords.values())), 1, axis=1)
+    best = sum(np.sort(block @ holds.T)[:, -6:-1].sum() for block in np.split(holds, 20))
+    assert all(count == holds[one] @ holds[other] for one, other, count in found)
+    assert len(passes) == 2 and sum(row[2] for row in found) >= 0.9 * best
+
+
 def test_quick_sentence_choice_is_nearly_the_best(spark, data):
     worst, overall = quality.quick_choice_worth(data, rows_of(corpus.approx_top_sentences(spark, data.folder)))
     assert worst >= 0.85 and overall >= 0.98
 
 
+def doubled_hubs_among_stars():
+    def nouns(name, count):
+        return " ".join(f"*{name}_{n}" for n in range(count))
+
+    lines = [nouns(f"lone{n}", 6) for n in range(600)]
+    for hub in "ab":
+        spokes = [f"*link{hub}_{n} {nouns(f'spoke{hub}{n}', 20)}" for n in range(30)]
+        lines += [f"{nouns(f'link{hub}', 30)} {nouns(f'own{hub}', 100)}", *spokes] * 2
+    return lines + [line for star in "wxyz" for line in (nouns(star, 18), *nouns(star, 18).split())]
+
+
 def test_quick_choice_in_long_documents_is_not_misled_by_repeats_or_a_late_hub(spark, tmp_path):
     chance = random.Random(1)
     body = [" ".join(f"*n{int(3000 ** chance.random())}" for _ in range(8)) for _ in range(560)]
     repeats = [" ".join(f"*r{n}" for n in range(40)) + " *n1"] * 30
     star = [f"*leaf{n}" for n in range(12)]
-    contents = [annotated("\n".join(lines)) for lines in (body, body + repeats, [*body, *star, " ".join(star)])]
+    lengthy = (body, body + repeats, [*body, *star, " ".join(star)], doubled_hubs_among_stars())
+    contents = [annotated("\n".join(lines)) for lines in lengthy]
     write_table(tmp_path, "annotated_docs", [{"doc_id": key, "sentences": one} for key, one in enumerate(contents)])
     worst, overall = quality.quick_choice_worth(
         Data(tmp_path), rows_of(corpus.approx_top_sentences(spark, str(tmp_path)))
@@ -83,6 +112,18 @@ def test_frequent_phrases(spark, data):
         ) <= 0.0001 * total
 
 
+def test_frequent_phrases_keep_their_bound_when_the_sketches_overflow(spark):
+    number = F.pow(50_000.0, F.pmod(F.xxhash64("id"), F.lit(10**6)) / 1e6).cast("int").cast("string")
+    words = F.array(F.lit("no"), number)
+    sentence = F.struct(words.alias("words"), F.lit(["NN", "NN"]).alias("tags"), words.alias("lemmas"))
+    docs = spark.range(0, 100_000, 1, 20).select(F.array(sentence).alias("sentences"))
+    counts = Counter(" ".join(row[0]) for row in rows_of(docs.select(F.col("sentences")[0]["words"])))
+    assert len(counts) > 5 * 12 / 0.004
+    found = {row[0]: row[1] for row in rows_of(approx_frequent_phrases(docs, min_share=0.01, max_error=0.004))}
+    assert {phrase for phrase, count in counts.items() if count >= 1000} <= set(found)
+    assert all(abs(estimate - counts[phrase]) <= 400 and counts[phrase] >= 600 for phrase, estimate in found.items())
+
+
 def test_distinct_urls_per_day_and_to_date(spark, data):
     posts = [
         post for post in data.table("submissions") if post.url is not None and post.created_at and not post.is_self
