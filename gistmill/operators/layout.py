@@ -1,12 +1,15 @@
 """Finding the story of a web page by how its text is laid out, whatever its elements are called.
 
-A page is cut into sections at every structural tag. Prose counts for a section; links, and text
-that its site repeats on many pages, count against it. The story is the best unbroken run of
-sections.
+A page is cut into sections at every structural tag. Links, and text that its site repeats on many
+pages, do not count as prose. The container that holds the most prose as its own paragraphs is the
+story, and boxes within it are skipped.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,36 +18,46 @@ from gistmill.cluster.workspace import materialize
 from gistmill.functions import arrays, html
 from gistmill.functions.links import url_host
 
-STRUCTURAL_TAGS = ("body", "div", "section", "article", "main", "aside", "header", "form", "table", "td")
-UNREAD_ELEMENTS = (*html.HIDDEN_ELEMENTS, *html.PAGE_FURNITURE, "title", "noscript", "select")
+STRUCTURAL_TAGS = tuple("body div section article main aside header form figure table td ul ol".split())
+UNREAD_ELEMENTS = (*html.HIDDEN_ELEMENTS, *html.PAGE_FURNITURE, "title", "noscript", "select", "figcaption")
 
-# What a section must bring, in characters of prose, to be worth crossing a border for.
-SECTION_COST = 70
 LINK_PENALTY = 2
+# A few words that end no sentence, like "Share". Alone in an element, they are no paragraph.
+LABEL = r"^[^.!?\n]{1,20}$"
 # A section is part of its site's template when it stands on this many and this share of its URLs.
 TEMPLATE_MIN_URLS = 3
 TEMPLATE_MIN_SHARE = 0.3
+# Comments follow a story and may outgrow it, so the first container with this share of the best one's prose wins.
+EARLIER_SHARE = 0.25
 
 
 def _sections(page: Column) -> Column:
-    """The sections that show any text, as ``struct<text, prose>``."""
+    """The page from each structural ``tag`` to the next, with its ``text`` and what tells a story from a box."""
 
     def section(markup: Column) -> Column:
         linked = F.length(html.visible_text(F.array_join(html.element_contents(markup, "a"), " ")))
         return arrays.bind(
-            F.array_join(html.visible_lines(markup), "\n"),
-            lambda text: arrays.record(text=text, prose=F.length(text) - LINK_PENALTY * linked),
+            html.visible_lines(markup),
+            lambda lines: arrays.record(
+                text=F.array_join(lines, "\n"),
+                tag=F.lower(F.regexp_extract(markup, rf"(?i)^<(/?(?:{'|'.join(STRUCTURAL_TAGS)}))>", 1)),
+                lines=F.size(lines),
+                prose=F.length(F.array_join(lines, "\n")) - LINK_PENALTY * linked,
+                is_label=F.array_join(lines, "\n").rlike(LABEL),
+                has_headline=html.has_element(markup, "h1"),
+                has_control=html.has_element(markup, "(?:button|input)"),
+            ),
         )
 
-    pieces = html.split_at_tags(html.simplify(page, UNREAD_ELEMENTS), STRUCTURAL_TAGS)
-    return F.filter(F.transform(pieces, section), lambda found: found["text"] != "")
+    pieces = F.split(html.simplify(page, UNREAD_ELEMENTS), f"(?i)(?=</?(?:{'|'.join(STRUCTURAL_TAGS)})>)")
+    return F.transform(pieces, section)
 
 
 def _site_templates(pages: DataFrame) -> DataFrame:
     """Per ``host``, the hashes of its ``template`` sections. The share bounds how many there can be."""
     sizes = materialize(pages.groupBy("host").agg(F.count_distinct("url").alias("site_urls")))
     repeated = (
-        pages.select("host", "url", F.explode("sections.text").alias("text"))
+        pages.select("host", "url", F.explode(F.array_remove("sections.text", "")).alias("text"))
         .groupBy("host", F.xxhash64("text").alias("section"))
         .agg(F.count_distinct("url").alias("n_urls"))
         .where(F.col("n_urls") >= TEMPLATE_MIN_URLS)
@@ -53,46 +66,84 @@ def _site_templates(pages: DataFrame) -> DataFrame:
     return common.groupBy("host").agg(F.collect_list("section").alias("template"))
 
 
-def _best_run(gains: Column) -> Column:
-    """``struct<gain, start, size>`` of the run of elements with the highest sum; ``start`` counts from 1."""
-
-    def run(gain: Column, start: Column, size: Column) -> Column:
-        return arrays.record(gain=gain.cast("bigint"), start=start, size=size)
-
-    def state(current: Column, best: Column) -> Column:
-        return arrays.record(current=current, best=best)
-
-    def step(so_far: Column, gain: Column) -> Column:
-        last, best = so_far["current"], so_far["best"]
-        longer = run(last["gain"] + gain, last["start"], last["size"] + 1)
-        current = F.when(last["gain"] > 0, longer).otherwise(run(gain, last["start"] + last["size"], F.lit(1)))
-        return state(current, F.when((best["size"] == 0) | (current["gain"] > best["gain"]), current).otherwise(best))
-
-    nothing = run(F.lit(0), F.lit(1), F.lit(0))
-    return F.aggregate(gains, state(nothing, nothing), step)["best"]
+@dataclass
+class _Container:
+    """An element with the ``sections`` that are its paragraphs. A box has links or controls in place of some."""
+
+    tag: str
+    sections: list[int] = field(default_factory=list)
+    lines: int = 0
+    prose: int = 0
+    has_headline: bool = False
+    is_box: bool = False
+
+
+def _story_positions(sections: list[dict]) -> list[int]:
+    """Which sections of one page are its story."""
+    nested, closed = [_Container("")], []
+
+    def close() -> str:
+        inner, outer = nested.pop(), nested[-1]
+        # A wrapped paragraph or a list belongs to the element around it, as does all plain text under a headline.
+        is_part = inner.lines <= 1 or inner.tag in ("ul", "ol") or outer.has_headline and outer.tag not in ("", "body")
+        is_label = inner.lines == 1 and sections[inner.sections[0]]["is_label"] and not inner.has_headline
+        if is_part and not (inner.is_box or is_label or inner.tag == "aside"):
+            outer.sections += inner.sections
+            outer.lines, outer.prose = outer.lines + inner.lines, outer.prose + inner.prose
+            outer.has_headline |= inner.has_headline
+        else:
+            outer.is_box |= inner.is_box and outer.lines <= 1
+            closed.append(inner)
+        return inner.tag
+
+    for at, section in enumerate(sections):
+        if section["tag"].startswith("/"):
+            if any(section["tag"][1:] == container.tag for container in reversed(nested)):
+                while close() != section["tag"][1:]:
+                    pass
+        elif section["tag"]:
+            nested.append(_Container(section["tag"]))
+        own = nested[-1]
+        own.is_box |= section["has_control"] or section["prose"] < 0
+        own.has_headline |= section["has_headline"]
+        if section["prose"] > 0:
+            own.sections.append(at)
+            own.lines, own.prose = own.lines + section["lines"], own.prose + section["prose"]
+    while len(nested) > 1:
+        close()
+    most = max(container.prose for container in closed + nested)
+    rivals = [one for one in closed + nested if one.prose >= EARLIER_SHARE * most or one.has_headline and one.lines > 2]
+    story = min(rivals, key=lambda one: (not one.has_headline, one.lines < 2 and one.prose < most, one.sections[-1:]))
+    return story.sections
 
 
 def extract_stories(pages: DataFrame) -> DataFrame:
-    """Each page's story as ``article``, with the number of sections it has and the number kept."""
+    """Each page's story as ``article``, with the number of its sections that show text and the number kept."""
     sections = _sections(F.col("html")).alias("sections")
     parsed = materialize(pages.select("page_id", "url", url_host(F.col("url")).alias("host"), sections))
 
-    def gains(most_prose: Column) -> Column:
-        def gain(section: Column) -> Column:
+    def outline(most_prose: Column) -> Column:
+        def described(section: Column) -> Column:
             # A story that a site shows under several URLs is still its page's story.
             is_template = F.array_contains("template", F.xxhash64(section["text"])) & (section["prose"] < most_prose)
-            return F.when(is_template, -F.length(section["text"])).otherwise(section["prose"]) - SECTION_COST
+            return section.withField("prose", F.when(is_template, 0).otherwise(section["prose"])).dropFields("text")
+
+        return F.transform("sections", described)
 
-        return F.transform("sections", gain)
+    @F.arrow_udf("array<int>")
+    def story_positions(outlines: pa.Array) -> pa.Array:
+        return pa.array([_story_positions(page.as_py()) for page in outlines], pa.list_(pa.int32()))
 
-    story = F.slice("sections.text", F.col("run.start"), F.col("run.size"))
+    # A generator makes the outline a plain column, for a Python UDF cannot take nested lambdas.
+    outlined = F.explode(F.array(arrays.bind(F.array_max("sections.prose"), outline)))
     return (
         lookup(parsed, materialize(_site_templates(parsed)), ["host"])
-        .withColumn("run", _best_run(arrays.bind(F.array_max("sections.prose"), gains)))
+        .withColumn("outline", outlined)
+        .withColumn("kept", story_positions("outline"))
         .select(
             "page_id",
-            F.array_join(story, "\n").alias("article"),
-            F.size("sections").alias("n_sections"),
-            F.col("run.size").alias("n_kept"),
+            F.array_join(F.transform("kept", lambda at: F.col("sections")[at]["text"]), "\n").alias("article"),
+            F.size(F.array_remove("sections.text", "")).alias("n_sections"),
+            F.size("kept").alias("n_kept"),
         )
     )

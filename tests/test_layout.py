@@ -36,6 +36,24 @@ def test_stories_in_divisions_and_table_cells(spark):
     assert stories(spark, pages) == ["\n".join(lines)] * 4
 
 
+def test_link_boxes_short_paragraphs_and_comments_neither_cut_nor_extend_a_story(spark):
+    lines = [line for story in range(3) for line in paragraphs(story)][:8]
+    brief = [f"Short paragraph {n}." for n in range(8)]
+    first, second = (f"<p>{'</p><p>'.join(half)}</p>" for half in (lines[:4], lines[4:]))
+    box = "<li><a href='/more'>One more related story that you may want to read</a></li>" * 7
+    comments = "".join(f"<div><p>Reader {n} thinks that {NOTICE}</p></div>" for n in range(5))
+    layouts = [
+        f"<div>{first}<div><h3>Related</h3><ul>{box}</ul></div>{second}</div>",
+        f"<div>{first}<ul>{box}</ul>{second}</div>",
+        f"<div>{first}{second}</div><div>{comments}</div>",
+        f"<div><div>{first}{second}</div>{comments}</div>",
+        f"<div>{first}{second}<div>{comments}</div></div>",
+        f"<div>{''.join(f'<div>{line}</div>' for line in brief)}</div>",
+    ]
+    pages = [(f"https://site{n}.example/", f"<body><div>{MENU}</div>{html}") for n, html in enumerate(layouts)]
+    assert stories(spark, pages) == ["\n".join(lines)] * 5 + ["\n".join(brief)]
+
+
 def test_text_that_a_site_repeats_is_left_out_unless_it_is_the_story(spark):
     numbers = [1, 2, 3, 3, 3]
     pages = [
