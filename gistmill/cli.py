@@ -7,27 +7,41 @@ import inspect
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from gistmill.cluster.session import build_session
 from gistmill.learning.annotator import LearnedAnnotator
-from gistmill.operators.annotation import annotate
+from gistmill.operators.annotation import Annotator, annotate
 from gistmill.operators.reports import summarize_folder
 from gistmill.plans import all_jobs
-from gistmill.settings import DEFAULT_FEED, DEFAULT_SUMMARY, FeedSettings, SummarySettings
+from gistmill.settings import DEFAULT_FEED, DEFAULT_SUMMARY, FeedSettings, SummarySettings, WatchSettings
 from gistmill.sources.english import english_lexicon
 from gistmill.sources.schemas import TABLES
 from gistmill.sources.tables import replace_table
 from gistmill.streaming.feed import FeedJob
 from gistmill.streaming.polls import read_polls
+from gistmill.streaming.raw_feed import RawFeedJob
+from gistmill.streaming.runner import read_stream
 
 
 def _summary_settings(options: argparse.Namespace) -> SummarySettings:
     return SummarySettings(window=options.window, tag_prefixes=tuple(options.tag_prefixes), legacy=options.legacy)
 
 
-def _lexicon(spark: SparkSession, path: str | None) -> DataFrame:
-    return spark.read.schema(TABLES["lexicon"]).parquet(path) if path else english_lexicon(spark)
+def _feed_settings(options: argparse.Namespace) -> FeedSettings:
+    return FeedSettings(
+        min_words=options.min_words,
+        min_reduction=options.min_reduction,
+        n_phrases=options.n_phrases,
+        summary=_summary_settings(options),
+        url_buckets=options.url_buckets,
+    )
+
+
+def _annotator(spark: SparkSession, options: argparse.Namespace) -> Annotator:
+    if options.models:
+        return LearnedAnnotator.load(spark, options.models)
+    return spark.read.schema(TABLES["lexicon"]).parquet(options.lexicon) if options.lexicon else english_lexicon(spark)
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
@@ -43,30 +57,32 @@ def _run_job(options: argparse.Namespace) -> None:
 
 def _run_folder(options: argparse.Namespace) -> None:
     spark = build_session()
-    if options.models:
-        annotator = LearnedAnnotator.load(spark, options.models).annotate
-    else:
-        annotator = partial(annotate, lexicon=_lexicon(spark, options.lexicon))
+    annotator = partial(annotate, lexicon=_annotator(spark, options))
     summarize_folder(spark, options.input, options.summaries, options.phrases, annotator, _summary_settings(options))
 
 
 def _run_feed(options: argparse.Namespace) -> None:
     spark = build_session()
-    settings = FeedSettings(
-        min_words=options.min_words,
-        min_reduction=options.min_reduction,
-        n_phrases=options.n_phrases,
-        summary=_summary_settings(options),
-    )
     feeds = spark.read.schema(TABLES["feeds"]).parquet(options.feeds)
-    job = FeedJob(options.output, feeds, options.fetches, _lexicon(spark, options.lexicon), settings)
+    watch = None if options.watch is None else WatchSettings(tuple(options.watch), options.look_back, options.poll_size)
+    job = FeedJob(options.output, feeds, options.fetches, _annotator(spark, options), _feed_settings(options), watch)
     polls = read_polls(spark, options.polls, options.max_files)
     job.start(polls, None if options.once else options.interval).awaitTermination()
 
 
+def _run_raw_feed(options: argparse.Namespace) -> None:
+    spark = build_session()
+    feeds = spark.read.schema(TABLES["feeds"]).parquet(options.feeds)
+    job = RawFeedJob(options.output, feeds, _annotator(spark, options), _feed_settings(options))
+    lines = read_stream(spark, options.lines, "poll_payloads", options.max_files)
+    pages = read_stream(spark, options.pages, "stored_pages", options.max_files)
+    job.start(lines, pages, None if options.once else options.interval).awaitTermination()
+
+
 def _parser() -> argparse.ArgumentParser:
     summarizer = argparse.ArgumentParser(add_help=False)
     summarizer.add_argument("--lexicon", help="the tagger's lexicon table (default: built-in English function words)")
+    summarizer.add_argument("--models", help="a learned annotator's folder, to use in place of rules and lexicon")
     summarizer.add_argument("--window", type=int, default=DEFAULT_SUMMARY.window, help="the keyword window")
     summarizer.add_argument("--tag-prefixes", nargs="+", default=DEFAULT_SUMMARY.tag_prefixes, help="keyword tags")
     summarizer.add_argument("--legacy", action="store_true", help="reproduce the legacy key phrases")
@@ -85,21 +101,31 @@ def _parser() -> argparse.ArgumentParser:
     folder.add_argument("--input", required=True, help="the folder of UTF-8 articles")
     folder.add_argument("--summaries", required=True, help="the folder for summary reports")
     folder.add_argument("--phrases", required=True, help="the folder for key-phrase reports")
-    folder.add_argument("--models", help="a learned annotator's folder, to use in place of the rules and the lexicon")
     folder.set_defaults(command=_run_folder)
 
-    feed = commands.add_parser("feed", parents=[summarizer], help="answer the new link posts of a stream of polls")
+    stream = argparse.ArgumentParser(add_help=False, parents=[summarizer])
+    stream.add_argument("--feeds", required=True, help="the table of feed settings")
+    stream.add_argument("--output", required=True, help="holds the checkpoint, the cache and the output tables")
+    stream.add_argument("--interval", default="5 seconds", help="how often to look for new files")
+    stream.add_argument("--once", action="store_true", help="handle what has landed, then end")
+    stream.add_argument("--max-files", type=int, help="the most files of a stream in one micro-batch")
+    stream.add_argument("--min-words", type=int, default=DEFAULT_FEED.min_words, help="the length gate")
+    stream.add_argument("--min-reduction", type=float, default=DEFAULT_FEED.min_reduction, help="the reduction gate")
+    stream.add_argument("--n-phrases", type=int, default=DEFAULT_FEED.n_phrases, help="key phrases per reply")
+    stream.add_argument("--url-buckets", type=int, default=DEFAULT_FEED.url_buckets, help="fixed for one --output")
+
+    feed = commands.add_parser("feed", parents=[stream], help="answer the new link posts of a stream of polls")
     feed.add_argument("--polls", required=True, help="the folder in which poll files land")
-    feed.add_argument("--feeds", required=True, help="the table of feed settings")
     feed.add_argument("--fetches", required=True, help="the log of fetched articles")
-    feed.add_argument("--output", required=True, help="holds the checkpoint, the cache and the output tables")
-    feed.add_argument("--interval", default="5 seconds", help="how often to look for new polls")
-    feed.add_argument("--once", action="store_true", help="handle what has landed, then end")
-    feed.add_argument("--max-files", type=int, help="the most poll files in one micro-batch")
-    feed.add_argument("--min-words", type=int, default=DEFAULT_FEED.min_words, help="the length gate")
-    feed.add_argument("--min-reduction", type=float, default=DEFAULT_FEED.min_reduction, help="the reduction gate")
-    feed.add_argument("--n-phrases", type=int, default=DEFAULT_FEED.n_phrases, help="key phrases per reply")
+    feed.add_argument("--watch", nargs="*", metavar="COMMUNITY", help="narrow polls to these communities, or to any")
+    feed.add_argument("--look-back", type=int, default=WatchSettings.look_back, help="with --watch: a post's top age")
+    feed.add_argument("--poll-size", type=int, default=WatchSettings.poll_size, help="with --watch: posts per poll")
     feed.set_defaults(command=_run_feed)
+
+    raw = commands.add_parser("raw-feed", parents=[stream], help="do so from raw poll lines and raw web pages")
+    raw.add_argument("--lines", required=True, help="the folder in which files of poll lines land")
+    raw.add_argument("--pages", required=True, help="the folder in which files of web pages land")
+    raw.set_defaults(command=_run_raw_feed)
     return parser
 
 

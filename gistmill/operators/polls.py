@@ -6,12 +6,17 @@ within blocks of sequence numbers, and one row per block carries over what the n
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gistmill.cluster.partitioning import shuffle_partitions
 from gistmill.functions import arrays
+from gistmill.functions.times import MICROS_PER_SECOND
+from gistmill.settings import WatchSettings
 
-BLOCK_BITS = 12
+BORDERS_PER_PARTITION = 4
 BLOCK_KEY = ["feed_id", "block"]
 
 
@@ -26,13 +31,41 @@ def successful_polls(polls: DataFrame, *post_fields: str) -> DataFrame:
     return polls.where(is_successful()).withColumn("posts", slim).dropDuplicates(["feed_id", "poll_seq"])
 
 
-def _in_blocks(polls: DataFrame) -> DataFrame:
-    return polls.withColumn("block", F.shiftright("poll_seq", BLOCK_BITS))
+def watched_polls(polls: DataFrame, watch: WatchSettings) -> DataFrame:
+    """Keep of each poll only the newest, recent posts of the watched communities. The others become nulls."""
+    now, subreddits = F.unix_micros("polled_at"), watch.subreddits
+
+    def candidate(post: Column, pos: Column) -> Column:
+        age = now - F.unix_micros(post["created_at"])
+        is_recent = (age >= 0) & (age < watch.look_back * MICROS_PER_SECOND) & post["post_id"].isNotNull()
+        is_candidate = is_recent & post["subreddit"].isin(*subreddits) if subreddits else is_recent
+        return F.when(is_candidate, arrays.record(age=age, pos=pos))
+
+    def only(kept: Column) -> Column:
+        return F.transform("posts", lambda post, pos: F.when(F.array_contains(kept, pos), post))
+
+    newest = F.slice(F.sort_array(F.array_compact(F.transform("posts", candidate)))["pos"], 1, watch.poll_size)
+    return polls.withColumn("posts", arrays.bind(newest, only))
+
+
+def in_blocks(polls: DataFrame) -> DataFrame:
+    """Number the ranges of ``poll_seq`` between borders drawn from the data, a few for each shuffle partition.
+
+    A feed supplies borders in proportion to its polls, however its numbers are spaced.
+    """
+    bits = (BORDERS_PER_PARTITION * shuffle_partitions(polls.sparkSession)).bit_length()
+    drawn = polls.orderBy(F.xxhash64("feed_id", "poll_seq")).select("poll_seq").take(2**bits - 1)
+    borders = F.from_json(F.lit(json.dumps(sorted(seq for (seq,) in drawn))), "array<bigint>")
+
+    def search(passed: Column, step: Column) -> Column:
+        return F.when(F.get(borders, passed + step - 1) <= F.col("poll_seq"), passed + step).otherwise(passed)
+
+    return polls.withColumn("block", F.aggregate(F.lit([2**bit for bit in reversed(range(bits))]), F.lit(0), search))
 
 
 def with_previous_poll(polls: DataFrame) -> DataFrame:
     """Add the ``previous`` poll's ``struct<poll_seq, post_ids>``, ``poll_no`` from 1 and ``is_last``."""
-    polls = _in_blocks(polls)
+    polls = in_blocks(polls)
     within = Window.partitionBy(BLOCK_KEY).orderBy("poll_seq")
     across = Window.partitionBy("feed_id").orderBy("block")
     listing = F.struct("poll_seq", F.col("posts.post_id").alias("post_ids"))
@@ -54,16 +87,16 @@ def with_previous_poll(polls: DataFrame) -> DataFrame:
     )
 
 
-def drop_overtaken(polls: DataFrame) -> DataFrame:
-    """Leave out each poll that landed after a later poll of its feed."""
-    polls = _in_blocks(polls)
+def drop_overtaken(polls: DataFrame, arrival: str = "landed_at") -> DataFrame:
+    """Leave out each poll whose ``arrival`` comes after that of a later poll of its feed."""
+    polls = in_blocks(polls)
     later_polls = Window.partitionBy(BLOCK_KEY).orderBy(F.desc("poll_seq"))
     later_blocks = Window.partitionBy("feed_id").orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
-    blocks = polls.groupBy(BLOCK_KEY).agg(F.min(F.min("landed_at")).over(later_blocks).alias("deadline"))
+    blocks = polls.groupBy(BLOCK_KEY).agg(F.min(F.min(arrival)).over(later_blocks).alias("deadline"))
     return (
         polls.join(blocks, BLOCK_KEY)
-        .withColumn("deadline", F.least("deadline", F.min("landed_at").over(later_polls)))
-        .where(F.col("landed_at") <= F.col("deadline"))
+        .withColumn("deadline", F.least("deadline", F.min(arrival).over(later_polls)))
+        .where(F.col(arrival) <= F.col("deadline"))
         .drop("block", "deadline")
     )
 

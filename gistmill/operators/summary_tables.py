@@ -2,40 +2,48 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gistmill.cluster.workspace import materialize
-from gistmill.functions.times import utc_week
+from gistmill.operators.annotation import Annotator
 from gistmill.operators.fetches import FETCH_ORDER, first_usable, latest_usable, summarize_articles
 from gistmill.settings import DEFAULT_FEED, FeedSettings
+from gistmill.sources.batch_log import BatchLog, latest_rows, url_bucket
 from gistmill.sources.schemas import SUMMARY
-from gistmill.sources.stores import StoredTable
 
 
 class SummaryCache:
-    """One summary per exact URL, made once and never replaced.
+    """One summary per exact URL, made once and never replaced, in a ``table`` filed by buckets of URLs.
 
-    Summaries depend on the lexicon and the settings, so give each combination its own ``path``.
+    Summaries depend on the annotator and the settings, so give each combination its own ``path``.
     """
 
-    def __init__(self, path: str, lexicon: DataFrame, settings: FeedSettings = DEFAULT_FEED):
-        self._table = StoredTable(lexicon.sparkSession, path, f"url string, fetch_id bigint, {SUMMARY}")
-        self._lexicon = lexicon
+    def __init__(
+        self, path: str, annotator: Annotator, settings: FeedSettings = DEFAULT_FEED, spark: SparkSession | None = None
+    ):
+        spark = spark or (annotator.sparkSession if isinstance(annotator, DataFrame) else SparkSession.active())
+        self.table = BatchLog(spark, path, f"url string, fetch_id bigint, {SUMMARY}", url_bucket(settings.url_buckets))
+        self._annotator = annotator
         self._settings = settings
 
-    def read(self) -> DataFrame:
-        """All cached summaries."""
-        return self._table.read()
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """The cached summaries of all buckets, or of some that ``table.parts_of`` named."""
+        return self.table.read(parts=buckets)
 
-    def misses(self, rows: DataFrame) -> DataFrame:
-        """The rows whose ``url`` has no summary yet."""
-        return self._table.missing(rows, ["url"])
+    def misses(self, rows: DataFrame, buckets: Collection[int] | None = None) -> DataFrame:
+        """The rows whose ``url`` has no summary yet. If their ``buckets`` are given, no others are read."""
+        return rows.join(self.read(buckets).select("url"), "url", "left_anti")
 
     def add(self, articles: DataFrame) -> None:
         """Summarize and store misses: one row per ``url`` with its ``fetch_id`` and ``article``."""
-        texts = articles.select("url", "fetch_id", "article")
-        self._table.append(summarize_articles(texts, self._lexicon, self._settings))
+        texts = materialize(articles.select("url", "fetch_id", "article"))
+        if not texts.isEmpty():
+            self.table.append(summarize_articles(texts, self._annotator, self._settings))
+            self.table.tidy()
 
     def summarize_incremental(self, fetches: DataFrame) -> None:
         """Give every new URL among the fetches the summary of its first usable text."""
@@ -45,30 +53,31 @@ class SummaryCache:
 class CurrentSummaries:
     """One summary per exact URL, always that of its newest usable text.
 
-    A URL stays in the partition of the week in which it was first stored. Articles are fetched
-    again mostly while they are news, so a run rewrites only a few recent weeks.
+    A run stores its new versions beside the old ones, which they replace for readers only once all
+    are complete. Outdated rows leave the ``table`` when it is compacted.
     """
 
     def __init__(self, path: str, lexicon: DataFrame, settings: FeedSettings = DEFAULT_FEED):
-        schema = f"url string, fetch_id bigint, fetched_at timestamp, {SUMMARY}, first_week date"
-        self._table = StoredTable(lexicon.sparkSession, path, schema)
+        schema = f"url string, fetch_id bigint, fetched_at timestamp, {SUMMARY}"
+        buckets, newest = url_bucket(settings.url_buckets), partial(latest_rows, key=["url"])
+        self.table = BatchLog(lexicon.sparkSession, path, schema, buckets, newest)
         self._lexicon = lexicon
         self._settings = settings
 
     def read(self) -> DataFrame:
         """All current summaries."""
-        return self._table.read().drop("first_week")
+        return self.table.latest(["url"])
 
     def refresh(self, fetches: DataFrame) -> None:
         """Summarize the URLs that are new or have a newer text among the fetches, in any load order."""
         version = F.struct(*FETCH_ORDER)
-        stored = self._table.read().select("url", "first_week", version.alias("stored"))
-        newer = (
+        stored = self.table.read(parts=self.table.parts_of(fetches)).groupBy("url").agg(F.max(version).alias("stored"))
+        newer = materialize(
             latest_usable(fetches, self._settings)
             .join(stored, "url", "left")
             .where(F.col("stored").isNull() | (version > F.col("stored")))
-            .withColumn("first_week", F.coalesce("first_week", utc_week(F.col("fetched_at"))))
             .drop("stored")
         )
-        changes = materialize(summarize_articles(newer, self._lexicon, self._settings))
-        self._table.upsert(changes, ["url"], "first_week")
+        if not newer.isEmpty():
+            self.table.append(summarize_articles(newer, self._lexicon, self._settings))
+            self.table.tidy()

@@ -9,23 +9,28 @@ from pyspark.sql import functions as F
 from gistmill.cluster.partitioning import fitting_partitions
 from gistmill.cluster.session import configured
 from gistmill.cluster.workspace import scratch_folder
-from gistmill.sources.tables import read_table, read_tables, table_path
+from gistmill.learning.annotator import LearnedAnnotator
+from gistmill.settings import WatchSettings
+from gistmill.sources.batch_log import BatchLog
+from gistmill.sources.schemas import TABLES
+from gistmill.sources.tables import ordered_slices, read_annotated, read_table, read_tables, table_path
 from gistmill.streaming.feed import FeedJob
 from gistmill.streaming.fetches import FetchAnswerJob
 from gistmill.streaming.intake import LinkIntakeJob
 from gistmill.streaming.matching import PostFetchMatchJob
 from gistmill.streaming.phrase_counts import PhraseCountsJob
 from gistmill.streaming.polls import NewPostsJob
-from gistmill.streaming.replay import Replay, run_replay
+from gistmill.streaming.raw_feed import RawFeedJob
+from gistmill.streaming.replay import DELIVERIES, Replay, run_replay
 from gistmill.streaming.runner import start_batches
 
 FAILING_BATCH = 1
 PLANNED_FAILURE = "planned failure after a batch was written and before it was committed"
 
 
-def _feed_job(spark: SparkSession, data_dir: str, root: str) -> FeedJob:
+def _feed_job(spark: SparkSession, data_dir: str, root: str, watch: WatchSettings | None = None) -> FeedJob:
     feeds, lexicon = read_tables(spark, data_dir, "feeds", "lexicon")
-    return FeedJob(root, feeds, table_path(data_dir, "article_fetches"), lexicon)
+    return FeedJob(root, feeds, table_path(data_dir, "article_fetches"), lexicon, watch=watch)
 
 
 def new_posts_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -44,6 +49,56 @@ def summarize_feed_stream(spark: SparkSession, data_dir: str, output_dir: str |
     return job.report()
 
 
+def summarize_feed_learned_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the feed job with a trained annotator, which is learned only if none is stored yet."""
+    root = output_dir or scratch_folder(spark, "learned-feed")
+    if not LearnedAnnotator.is_stored(spark, f"{root}/annotator"):
+        LearnedAnnotator.train(read_annotated(spark, data_dir), f"{root}/annotator")
+    annotator = LearnedAnnotator.load(spark, f"{root}/annotator")
+    job = FeedJob(root, read_table(spark, data_dir, "feeds"), table_path(data_dir, "article_fetches"), annotator)
+    run_replay(job.start, Replay(spark, data_dir, "feed_polls", F.col("poll_seq"), root))
+    return job.report()
+
+
+def watch_communities_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, watch: WatchSettings = WatchSettings()
+) -> DataFrame:
+    """Run the feed job on only the newest, recent posts that each poll has of the watched communities."""
+    root = output_dir or scratch_folder(spark, "watched-feed")
+    job = _feed_job(spark, data_dir, root, watch)
+    run_replay(job.start, Replay(spark, data_dir, "feed_polls", F.col("poll_seq"), root))
+    return job.report()
+
+
+def summarize_raw_feed_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Answer link posts from raw poll lines and raw pages, each as soon as its page has arrived."""
+    root = output_dir or scratch_folder(spark, "raw-feed")
+    job = RawFeedJob(root, *read_tables(spark, data_dir, "feeds", "lexicon"))
+    run_replay(
+        job.start,
+        Replay(spark, data_dir, "poll_payloads", F.col("payload_id"), root),
+        Replay(spark, data_dir, "stored_pages", F.col("page_id"), root),
+    )
+    return job.report()
+
+
+def compact_feed_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the feed job, compact its fetch log and tables before the last batch and at the end, and take stock."""
+    root = output_dir or scratch_folder(spark, "compacted-feed")
+    feeds, lexicon, fetches = read_tables(spark, data_dir, "feeds", "lexicon", "article_fetches")
+    fetch_log = BatchLog(spark, f"{root}/article_fetches", TABLES["article_fetches"])
+    for number, part in enumerate(ordered_slices(fetches, F.col("fetch_id"), DELIVERIES)):
+        fetch_log.write(part, number)
+    job = FeedJob(root, feeds, fetch_log.path, lexicon)
+    polls = Replay(spark, data_dir, "feed_polls", F.col("poll_seq"), root)
+    while polls.pending:
+        job.start(polls.deliver()).awaitTermination()
+        if len(polls.pending) <= 1:
+            fetch_log.compact()
+            job.compact()
+    return job.inventory()
+
+
 def reply_outbox_restart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A recovery drill: fail the feed job midway at the worst moment, restart it, and return its outbox.
 

@@ -12,7 +12,9 @@ from gistmill.cluster.partitioning import spread
 from gistmill.cluster.workspace import scratch_folder
 from gistmill.operators import annotation, fetches, layout, pages, reports, summaries
 from gistmill.operators.summary_tables import CurrentSummaries, SummaryCache
-from gistmill.sources.article_folder import read_articles, write_text_files
+from gistmill.sources.article_folder import file_text, write_text_files
+from gistmill.sources.schemas import TABLES
+from gistmill.sources.stores import StoredTable
 from gistmill.sources.tables import ordered_slices, read_table, replace_table
 
 
@@ -48,13 +50,17 @@ def tag_and_lemmatize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summarize_article_folder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Unpack the article files into a folder, write both reports for each, and read the reports back."""
-    root = output_dir or scratch_folder(spark, "article-folder")
-    write_text_files(_article_files(spark, data_dir), "text", f"{root}/articles")
+    """Unpack the article files into a new folder, write both reports for each, and read those reports back."""
+    root, inbox = output_dir or scratch_folder(spark, "reports"), scratch_folder(spark, "articles")
+    files = _article_files(spark, data_dir)
+    write_text_files(files, "text", inbox)
     annotator = partial(annotation.annotate, lexicon=_lexicon(spark, data_dir))
-    reports.summarize_folder(spark, f"{root}/articles", f"{root}/summaries", f"{root}/phrases", annotator)
-    summary_reports = read_articles(spark, f"{root}/summaries").toDF("file_name", "summary_report")
-    return summary_reports.join(read_articles(spark, f"{root}/phrases").toDF("file_name", "phrase_report"), "file_name")
+    reports.summarize_folder(spark, inbox, f"{root}/summaries", f"{root}/phrases", annotator)
+    return files.select(
+        "file_name",
+        file_text(spark, f"{root}/summaries").alias("summary_report"),
+        file_text(spark, f"{root}/phrases").alias("phrase_report"),
+    )
 
 
 def summarize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,9 +74,12 @@ def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_log_from_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write an ``article_fetches`` table from stored pages, so that the feed job needs no extraction service."""
+    """Add the pages not extracted yet to ``article_fetches``, so that the feed job needs no extraction service."""
     root = output_dir or scratch_folder(spark, "fetch-log")
-    return replace_table(pages.as_fetch_log(_pages(spark, data_dir)), f"{root}/article_fetches")
+    log = StoredTable(spark, f"{root}/article_fetches", TABLES["article_fetches"])
+    done = log.read().select(F.col("fetch_id").alias("page_id"))
+    log.append(pages.as_fetch_log(_pages(spark, data_dir).join(done, "page_id", "left_anti")))
+    return log.read()
 
 
 def extract_articles_any_layout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,6 +133,7 @@ def summary_refresh_upsert(
     current = CurrentSummaries(f"{root}/current_summaries", _lexicon(spark, data_dir))
     for part in ordered_slices(_fetches(spark, data_dir), F.col("fetch_id"), runs):
         current.refresh(part)
+    current.table.compact()
     return current.read()
 
 

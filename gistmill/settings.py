@@ -42,8 +42,8 @@ class SummarySettings:
             loses each summary's last phrase. Sentence selection is the same either way.
         rank: The PageRank constants.
         max_sentences_per_task: Documents with more sentences are ranked by joins across the
-            cluster. A task needs 100 MB for 20,000 sentences, and four times that for twice as
-            many. Looking for such documents costs a pass, so it is off unless a bound is given.
+            cluster. A task ranks any document in about 200 MB beyond the document itself, but its
+            time grows with the square of the sentences. Looking for such documents costs a pass.
     """
 
     long_doc_tokens: int = 750
@@ -69,12 +69,14 @@ class FeedSettings:
     """Which posts get a reply.
 
     Attributes:
-        subreddits: The communities of jobs that have no ``feeds`` table; empty admits all.
+        subreddits: The communities of archive jobs; empty admits all. Streams take ``WatchSettings``.
         blocked: Strings that bar a URL in jobs that have no ``feeds`` table.
         min_words: An article is summarized when its raw word count is above this.
         min_reduction: A summary is published when its reduction is above this.
         n_phrases: Key phrases shown in a reply.
         summary: The summarizer's settings.
+        url_buckets: Into how many folders the tables that are looked up by URL are divided. Choose it so that
+            one is quick to read when the job has run for long, and never change it for stored tables.
     """
 
     subreddits: tuple[str, ...] = ("news", "worldnews")
@@ -83,6 +85,26 @@ class FeedSettings:
     min_reduction: float = 0.5
     n_phrases: int = 5
     summary: SummarySettings = SummarySettings()
+    url_buckets: int = 32
+
+
+@dataclass(frozen=True)
+class WatchSettings:
+    """How to narrow polls that were collected more widely than they are to be answered.
+
+    Attributes:
+        subreddits: The communities to watch; empty admits all.
+        look_back: A post must be younger than this many seconds.
+        poll_size: How many of a poll's newest such posts count.
+    """
+
+    subreddits: tuple[str, ...] = FeedSettings.subreddits
+    look_back: int = 3600
+    poll_size: int = 10
+
+    def __post_init__(self) -> None:
+        if min(self.look_back, self.poll_size) < 1:
+            raise ValueError("look_back and poll_size must be at least 1")
 
 
 DEFAULT_RANK = RankSettings()

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gistmill.cluster.workspace import hadoop_path
+from gistmill.cluster.partitioning import BYTES_PER_TASK
+from gistmill.cluster.workspace import hadoop_path, materialize
 
-# Names that Spark takes for hidden or unfinished, that Hadoop cannot open, or that need a UTF-8 locale in the JVM.
-_AWKWARD_NAME = r"^[._]|\._COPYING_$|:|[^ -~]"
+NAMES_PER_BATCH = 10_000
 
 
 def _open_folder(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
@@ -22,40 +23,44 @@ def _open_folder(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri.toASCIIString()))
 
 
-def _files_by_spark(spark: SparkSession, folder: str) -> DataFrame:
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    files = spark.read.format("binaryFile").load(folder)
-    return files.where(~name.rlike(_AWKWARD_NAME) & (F.col("length") > 0)).select(name.alias("file_name"), "content")
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A stored manifest of a flat folder, which a task makes: each ``file_name`` with its ``size``."""
+    system, root = _open_folder(spark, folder)
+
+    def listing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in batches:
+            files = (entry for entry in system.get_file_info(fs.FileSelector(root)) if entry.is_file)
+            while part := [{"file_name": file.base_name, "size": file.size} for file in islice(files, NAMES_PER_BATCH)]:
+                yield pa.RecordBatch.from_pylist(part)
+
+    return materialize(spark.range(0, 1, 1, 1).mapInArrow(listing, "file_name string, size bigint"))
 
 
-def _files_passed_over(spark: SparkSession, folder: str) -> DataFrame:
+def file_text(spark: SparkSession, folder: str) -> Column:
+    """The whole text of the file in ``folder`` that a row's ``file_name`` names."""
     system, root = _open_folder(spark, folder)
-    names = [
-        entry.base_name
-        for entry in system.get_file_info(fs.FileSelector(root))
-        if entry.is_file and (entry.size == 0 or re.search(_AWKWARD_NAME, entry.base_name))
-    ]
 
     def read(name: str) -> bytes:
         with system.open_input_stream(f"{root}/{name}", compression=None) as file:
             return file.read()
 
     @F.arrow_udf("binary")
-    def file_content(batch: pa.Array) -> pa.Array:
-        return pa.array(map(read, batch.to_pylist()), pa.binary())
+    def file_content(names: pa.Array) -> pa.Array:
+        return pa.array(map(read, names.to_pylist()), pa.binary())
 
-    files = spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
-    return files.withColumn("content", file_content("file_name"))
+    return F.make_valid_utf8(file_content.asNondeterministic()("file_name").cast("string"))
 
 
 def read_articles(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file of a flat folder: its ``file_name`` and its whole ``text``.
 
-    Spark's own source passes over empty files and some names. Those are found in the folder's
-    listing and read by tasks, so that every file has its row.
+    Spark's own source would pass over empty files and some names, and keep the whole listing in
+    the application's memory. So tasks read the files of a manifest.
     """
-    files = _files_by_spark(spark, folder).unionByName(_files_passed_over(spark, folder))
-    return files.select("file_name", F.make_valid_utf8(F.col("content").cast("string")).alias("text"))
+    manifest = list_files(spark, folder)
+    size = manifest.agg(F.sum("size")).first()[0] or 0
+    tasks = max(size // BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    return manifest.repartition(tasks, "file_name").select("file_name", file_text(spark, folder).alias("text"))
 
 
 def write_text_files(rows: DataFrame, column: str, folder: str) -> None:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from gistmill.cluster.workspace import materialize
 from gistmill.functions import arrays
-from gistmill.functions.times import MICROS_PER_SECOND
 from gistmill.sources.schemas import TABLES
 from gistmill.sources.stores import StoredTable
 
@@ -24,7 +23,8 @@ POST_FIELDS = {
     "is_self": "BOOLEAN",
     "created_at": "BIGINT",
 }
-LAST_SECOND = (2**63 - 1) // MICROS_PER_SECOND
+# The UTC years 1 to 9999, in seconds since 1970.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_unfit"}
 
 
@@ -58,11 +58,22 @@ def _has_types(record: Column, fields: dict[str, str], nullable: bool) -> Column
     return reduce(and_, (fits(name, wanted) for name, wanted in fields.items()))
 
 
+def _post_fits(post: Column, at: Column) -> Column:
+    """Whether a post's fields have their types. ``created_at`` may be an integer of any size, as its digits show."""
+    spelled = F.from_json("payload", "struct<posts: array<struct<created_at: string>>>", STRICT_JSON)
+    has_digits = F.get(spelled["posts"], at)["created_at"].rlike(r"^-?\d+\z")
+    is_integer = _has_types(post, {"created_at": "BIGINT"}, nullable=True) | (
+        ~_has_types(post, {"created_at": "STRING"}, nullable=False) & has_digits
+    )
+    others = {name: wanted for name, wanted in POST_FIELDS.items() if name != "created_at"}
+    return _has_types(post, others, nullable=True) & is_integer
+
+
 def _typed(record: Column, fields: dict[str, str]) -> list[Column]:
     def value(name: str, wanted: str) -> Column:
         plain = F.try_variant_get(record[name], "$", wanted)
         if name.endswith("_at"):
-            return F.when(plain.between(-LAST_SECOND, LAST_SECOND), F.timestamp_seconds(plain))
+            return F.when(plain.between(FIRST_SECOND, LAST_SECOND), F.timestamp_seconds(plain))
         return plain
 
     return [value(name, wanted).alias(name) for name, wanted in fields.items()]
@@ -75,8 +86,8 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     is missing or any known field has the wrong type. Unknown fields are ignored.
     """
     poll = F.col("poll")
-    posts_fit = F.forall(poll["posts"], lambda post: _has_types(post, POST_FIELDS, nullable=True))
-    is_instant = F.try_variant_get(poll["polled_at"], "$", "bigint").between(-LAST_SECOND, LAST_SECOND)
+    posts_fit = F.forall(F.transform(poll["posts"], _post_fits), lambda fits: fits)
+    is_instant = F.try_variant_get(poll["polled_at"], "$", "bigint").between(FIRST_SECOND, LAST_SECOND)
     fields_fit = poll["_unfit"].isNull() & _has_types(poll, POLL_FIELDS, nullable=False) & is_instant
     is_valid = fields_fit & (poll["posts"].isNull() | posts_fit)
     reason = F.when(~_is_one_object(F.col("payload")), "malformed").when(~is_valid, "invalid")
@@ -123,3 +134,10 @@ class PollIngest:
                 *(F.when(is_accepted, value).alias(name) for name, value in shown.items()),
             )
         )
+
+    def accepted(self, payloads: DataFrame) -> DataFrame:
+        """The polls of those loaded lines that were accepted, each with its ``payload_id``."""
+        # Ids rise, so this bound lets Parquet skip the older ledger.
+        is_recent = F.col("payload_id") >= F.lit(payloads.agg(F.min("payload_id")).first()[0])
+        winners = self.ledger.read().where(is_recent & (F.col("status") == "accepted")).select("payload_id")
+        return parse_payloads(payloads.join(winners, "payload_id", "left_semi")).drop("payload", "reason")

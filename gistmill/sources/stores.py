@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,9 +18,9 @@ from gistmill.cluster.workspace import exists
 from gistmill.sources.tables import replace_table
 
 
-def in_partitions_of(rows: DataFrame, partition: str) -> Column:
-    """A filter that prunes a table to the calendar partitions (days, weeks) which ``rows`` touch."""
-    return F.col(partition).isin([value for (value,) in rows.select(partition).distinct().collect()])
+def no_rows(spark: SparkSession, fields: StructType) -> DataFrame:
+    """A table that Spark knows to be empty, so that it plans no work for it."""
+    return spark.range(1).select([F.lit(None).cast(field.dataType).alias(field.name) for field in fields]).limit(0)
 
 
 @dataclass(frozen=True)
@@ -42,8 +42,7 @@ class StoredTable:
         """The rows stored at this moment."""
         if exists(self.spark, self.path):
             return self._shaped(self.spark.read.schema(self.schema).parquet(self.path))
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._fields]
-        return self.spark.range(1).select(nulls).limit(0)
+        return no_rows(self.spark, self._fields)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Store ``rows`` in place of all earlier ones, and return them as stored."""
@@ -66,39 +65,3 @@ class StoredTable:
         """Overwrite the partitions that occur in ``rows`` and leave all others alone."""
         writer = self._shaped(rows).hint("rebalance", partition).write.partitionBy(partition)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-
-    def upsert(self, rows: DataFrame, key: Sequence[str], partition: str) -> None:
-        """Insert materialized ``rows`` or put them in place of those with their key.
-
-        A key must always fall into the same partition; only the touched ones are rewritten. Plain
-        Parquet swaps them one by one, so a writer killed in that moment calls for a full reload.
-        """
-        untouched = self.read().where(in_partitions_of(rows, partition)).join(rows, list(key), "left_anti")
-        self.replace_partitions(self._shaped(untouched).unionByName(self._shaped(rows)), partition)
-
-
-@dataclass(frozen=True)
-class BatchLog:
-    """A stream's output table with one partition per micro-batch, which a replayed batch overwrites."""
-
-    spark: SparkSession
-    path: str
-    schema: str
-
-    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store one batch's rows, and return them as stored."""
-        return StoredTable(self.spark, f"{self.path}/batch_id={batch_id}", self.schema).replace(rows)
-
-    def _batches(self) -> DataFrame:
-        return StoredTable(self.spark, self.path, f"{self.schema}, batch_id bigint").read()
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those ``before`` one."""
-        batches = self._batches()
-        return (batches if before is None else batches.where(F.col("batch_id") < before)).drop("batch_id")
-
-    def latest(self, key: Sequence[str]) -> DataFrame:
-        """For each key, the row of the last batch that wrote one."""
-        batches = self._batches()
-        values = [name for name in batches.columns if name not in (*key, "batch_id")]
-        return batches.groupBy(*key).agg(F.max_by(F.struct(*values), "batch_id").alias("row")).select(*key, "row.*")

@@ -6,17 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gistmill.cluster.joins import lookup
 from gistmill.cluster.workspace import materialize
 from gistmill.operators import posts
-from gistmill.operators.polls import successful_polls
-from gistmill.operators.summary_tables import SummaryCache
-from gistmill.settings import DEFAULT_FEED, FeedSettings
+from gistmill.operators.annotation import Annotator
+from gistmill.operators.polls import successful_polls, watched_polls
+from gistmill.settings import DEFAULT_FEED, FeedSettings, WatchSettings
+from gistmill.sources.batch_log import BatchLog
 from gistmill.sources.schemas import SUMMARY
-from gistmill.sources.stores import BatchLog
 from gistmill.streaming.fetch_index import FetchIndex
 from gistmill.streaming.polls import ENTRY, advance_feeds
 from gistmill.streaming.runner import start_batches
 
+REPLY = "percent_less string, quote_block string, phrase_line string, body string"
+
 
 class FeedJob:
     """Answers every new link post of a stream of polls, summarizing each URL once.
@@ -24,9 +27,10 @@ class FeedJob:
     Args:
         folder: Holds the checkpoint and all tables of this job.
         feeds: Each feed's settings.
-        fetch_log: The path of the extraction service's log, to which files may be added.
-        lexicon: The tagger's dictionary.
+        fetch_log: The path of the extraction service's log, whose files may be added to or rewritten.
+        annotator: The tagger's lexicon, or a trained annotator.
         settings: The gates and the summarizer's settings.
+        watch: If given, polls are first narrowed to the newest posts of some communities.
 
     Attributes:
         outcomes: What became of every new entry.
@@ -37,7 +41,13 @@ class FeedJob:
     """
 
     def __init__(
-        self, folder: str, feeds: DataFrame, fetch_log: str, lexicon: DataFrame, settings: FeedSettings = DEFAULT_FEED
+        self,
+        folder: str,
+        feeds: DataFrame,
+        fetch_log: str,
+        annotator: Annotator,
+        settings: FeedSettings = DEFAULT_FEED,
+        watch: WatchSettings | None = None,
     ):
         spark = feeds.sparkSession
 
@@ -46,13 +56,12 @@ class FeedJob:
 
         self.folder = folder
         self.outcomes = log("outcomes", f"title string, outcome string, raw_word_count int, {SUMMARY}")
-        self.outbox = log("outbox", "percent_less string, quote_block string, phrase_line string, body string")
+        self.outbox = log("outbox", REPLY)
         self.skipped = log("skipped", "title string, reason string, raw_word_count int, reduction double")
         self.quarantine = log("quarantine", "title string, reason string")
-        self.cache = SummaryCache(f"{folder}/summary_cache", lexicon, settings)
-        self._index = FetchIndex(spark, fetch_log, f"{folder}/fetch_index", settings.min_words)
-        self._feeds = feeds
-        self._settings = settings
+        self._index = FetchIndex(spark, folder, annotator, settings)
+        self.cache = self._index.cache
+        self._feeds, self._fetch_log, self._settings, self._watch = feeds, fetch_log, settings, watch
 
     def start(self, polls: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume the job on a stream that delivers each feed's polls in sequence."""
@@ -65,10 +74,13 @@ class FeedJob:
 
     def handle(self, polls: DataFrame, batch_id: int) -> None:
         """Process one micro-batch. Doing so twice leaves every table as it was."""
+        polls = watched_polls(polls, self._watch) if self._watch else polls
         entries = advance_feeds(successful_polls(polls, "title", "url", "is_self"), batch_id, self.folder)
         screened = materialize(posts.screen_entries(entries, self._feeds))
-        gated = posts.gate_by_length(screened, self._articles(posts.open_urls(screened)), self._settings)
-        outcomes = self.outcomes.write(posts.gate_by_reduction(gated, self._settings), batch_id)
+        if screened.isEmpty():
+            return
+        self._index.catch_up(self._fetch_log)
+        outcomes = self.outcomes.write(self._index.judge(screened), batch_id)
         self.write_replies(outcomes, batch_id)
         self.write_skipped(outcomes, batch_id)
         self.quarantine.write(posts.quarantine_errors(outcomes), batch_id)
@@ -82,12 +94,24 @@ class FeedJob:
         """Record the entries of a batch that a gate turned away."""
         self.skipped.write(posts.skipped_posts(outcomes), batch_id)
 
-    def _articles(self, urls: DataFrame) -> DataFrame:
-        """The length and summary of each fetched URL, after adding the missing ones to the cache."""
-        self._index.refresh()
-        fetched = materialize(self._index.describe(urls))
-        texts = self._index.articles(self.cache.misses(fetched.where(F.isnotnull("fetch_id"))))
-        if texts is not None:
-            self.cache.add(texts)
-        summaries = self.cache.read().join(fetched, "url", "left_semi").drop("fetch_id")
-        return materialize(fetched.select("url", "raw_word_count").join(summaries, "url", "left"))
+    def compact(self) -> None:
+        """Merge the small files of all tables. Call it between batches; it may be interrupted and repeated."""
+        for table in (self._index.entries, self.cache.table, self.outcomes, self.outbox, self.skipped, self.quarantine):
+            table.compact()
+
+    def inventory(self) -> DataFrame:
+        """Per feed and outcome, what outbox, skip table and quarantine hold, and the tokens of their summaries."""
+        columns = ["feed_id", "poll_seq", "url", F.col("reason").alias("outcome")]
+        replies = self.outbox.read().withColumn("reason", F.lit(posts.REPLIED)).select(columns)
+        entries = replies.union(self.skipped.read().select(columns)).union(self.quarantine.read().select(columns))
+        tokens = F.when(F.col("outcome").isin("low_reduction", posts.REPLIED), F.col("summ_word_count"))
+        return (
+            lookup(entries, self.cache.read().select("url", "summ_word_count"), ["url"])
+            .groupBy("feed_id", "outcome")
+            .agg(
+                F.count("*").alias("n_entries"),
+                F.count_distinct("url").alias("n_urls"),
+                F.max("poll_seq").alias("last_seq"),
+                F.sum(tokens).alias("summ_tokens"),
+            )
+        )

@@ -1,72 +1,67 @@
-"""A narrow index of the fetch log, so that a micro-batch need not read every article ever fetched."""
+"""What is known of each fetched URL, filed so that a micro-batch reads only what its own URLs need."""
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gistmill.operators.fetches import FETCH_ORDER, fetched_articles, raw_word_count
+from gistmill.cluster.workspace import materialize
+from gistmill.operators import posts
+from gistmill.operators.annotation import Annotator
+from gistmill.operators.fetches import FETCH_ORDER, raw_word_count
+from gistmill.operators.summary_tables import SummaryCache
+from gistmill.settings import FeedSettings
+from gistmill.sources.batch_log import BatchLog, url_bucket
 from gistmill.sources.schemas import TABLES
-from gistmill.sources.stores import StoredTable
+from gistmill.streaming.runner import start_batches
+
+_ENTRY = "url string, raw_word_count int, usable struct<fetched_at: timestamp, fetch_id: bigint, article: string>"
 
 
-def _files_of(rows: DataFrame) -> list[str]:
-    """File names are no more than Spark itself keeps in memory to read the log."""
-    return [file for (file,) in rows.select("file").distinct().collect()]
+def _per_url(entries: DataFrame) -> DataFrame:
+    """One entry for each URL. Meeting a fetch twice changes nothing."""
+    combined = [(F.min if name == "usable" else F.max)(name).alias(name) for name in entries.drop("url").columns]
+    return entries.groupBy("url").agg(*combined)
 
 
 class FetchIndex:
-    """For each file of the log and URL in it: the longest text's word count and the first usable fetch."""
+    """For each URL, the word count of its longest text and its first usable fetch, with a ``cache`` of summaries.
+
+    It holds that fetch's text itself, so the files of a log may be rewritten or retired once they are indexed.
+    """
 
-    def __init__(self, spark: SparkSession, log_path: str, path: str, min_words: int):
-        self._log = StoredTable(spark, log_path, TABLES["article_fetches"])
-        self._table = StoredTable(
-            spark,
-            f"{path}/urls",
-            "file string, url string, raw_word_count int, usable struct<fetched_at: timestamp, fetch_id: bigint>",
-        )
-        self._files = StoredTable(spark, f"{path}/files", "file string")
-        self._min_words = min_words
-        self._indexed = set(_files_of(self._files.read()))
+    def __init__(self, spark: SparkSession, folder: str, annotator: Annotator, settings: FeedSettings):
+        self.cache = SummaryCache(f"{folder}/summary_cache", annotator, settings, spark)
+        self._folder, self._settings = f"{folder}/fetch_index", settings
+        self.entries = BatchLog(spark, f"{self._folder}/urls", _ENTRY, url_bucket(settings.url_buckets), _per_url)
 
-    def _fetches_in(self, files: Collection[str]) -> DataFrame:
-        """The fetches of some files, each with its ``file`` as the listing spells it. No other file is opened."""
-        file = F.regexp_replace("_metadata.file_path", r"^(\w+):/(?!/)", "$1:///")
-        return self._log.read().withColumn("file", file).where(F.col("file").isin(*files))
+    def add(self, fetches: DataFrame, batch_id: int) -> None:
+        """Index one batch of fetches, unless that was done before."""
+        if batch_id > self.entries.last_batch():
+            usable = F.when(F.col("raw_word_count") > self._settings.min_words, F.struct(*FETCH_ORDER, "article"))
+            counted = fetches.withColumn("raw_word_count", raw_word_count())
+            self.entries.write(_per_url(counted.select("url", "raw_word_count", usable.alias("usable"))), batch_id)
+            self.entries.tidy()
 
-    def refresh(self) -> None:
-        """Index the files that have joined the log."""
-        new_files = set(self._log.read().inputFiles()) - self._indexed
-        if not new_files:
-            return
-        usable = F.when(raw_word_count() > self._min_words, F.struct(*FETCH_ORDER))
-        entries = (
-            self._fetches_in(new_files)
-            .groupBy("file", "url")
-            .agg(F.max(raw_word_count()).alias("raw_word_count"), F.min(usable).alias("usable"))
-        )
-        # Files are ticked off last. After a failure some entries come twice, which changes no answer.
-        self._table.append(entries)
-        self._files.append(entries.sparkSession.createDataFrame(pa.table({"file": sorted(new_files)})))
-        self._indexed |= new_files
+    def catch_up(self, fetch_log: str) -> None:
+        """Index the files that have joined a log, which is a Parquet file or folder and need not exist yet."""
+        parent, slash, name = fetch_log.rstrip("/").rpartition("/")
+        reader = self.entries.spark.readStream.schema(TABLES["article_fetches"]).option("ignoreMissingFiles", True)
+        # As a pattern, the path may name a single file or nothing.
+        fetches = reader.parquet(f"{parent}{slash}{{{name}}}", recursiveFileLookup=True)
+        start_batches(fetches, self.add, self._folder).awaitTermination()
 
-    def describe(self, urls: DataFrame) -> DataFrame:
-        """For those of ``urls`` that were fetched: ``raw_word_count``, and ``fetch_id`` and ``file`` if usable."""
-        located = F.when(F.col("usable").isNotNull(), F.struct("usable.*", "file"))
-        return (
-            self._table.read()
-            .join(urls, "url", "left_semi")
-            .groupBy("url")
-            .agg(F.max("raw_word_count").alias("raw_word_count"), F.min(located).alias("first"))
-            .select("url", "raw_word_count", "first.fetch_id", "first.file")
-        )
+    def judge(self, screened: DataFrame) -> DataFrame:
+        """Take stored, screened posts through the remaining gates, summarizing the URLs that the cache lacks."""
+        urls = posts.open_urls(screened)
+        buckets = self.entries.parts_of(urls)
+        known = self.entries.read(parts=buckets).join(urls, "url", "left_semi")
+        new_texts = self.cache.misses(known.select("url", "usable").dropna(), buckets)
+        self.cache.add(_per_url(new_texts).select("url", "usable.*"))
 
-    def articles(self, located: DataFrame) -> DataFrame | None:
-        """The texts of described, usable URLs, read from their files alone; None if there are none."""
-        files = _files_of(located)
-        if not files:
-            return None
-        return fetched_articles(self._fetches_in(files).join(located, "fetch_id", "left_semi"), "url")
+        summaries = self.cache.read(buckets).join(urls, "url", "left_semi")
+        articles = _per_url(known.select("url", "raw_word_count")).join(summaries, "url", "left")
+        is_lost = (F.col("raw_word_count") > self._settings.min_words) & F.col("fetch_id").isNull()
+        lost = F.raise_error(F.concat(F.lit("no summary was stored for the usable URL "), "url"))
+        articles = materialize(articles.withColumn("fetch_id", F.when(is_lost, lost).otherwise(F.col("fetch_id"))))
+        return posts.gate_by_reduction(posts.gate_by_length(screened, articles, self._settings), self._settings)

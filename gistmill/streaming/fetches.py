@@ -12,7 +12,7 @@ from gistmill.cluster.workspace import materialize
 from gistmill.operators.fetches import raw_word_count
 from gistmill.operators.summary_tables import SummaryCache
 from gistmill.settings import DEFAULT_FEED, FeedSettings
-from gistmill.sources.stores import BatchLog
+from gistmill.sources.batch_log import BatchLog, url_bucket
 from gistmill.streaming.runner import start_batches
 
 
@@ -26,6 +26,9 @@ class FetchAnswerJob:
             f"{folder}/answers",
             "fetch_id bigint, status string, source_fetch_id bigint, reduction double, summary array<string>",
         )
+        self._seen = BatchLog(
+            lexicon.sparkSession, f"{folder}/seen", "fetch_id bigint, url string", url_bucket(settings.url_buckets)
+        )
         self._folder = folder
         self._settings = settings
 
@@ -38,14 +41,14 @@ class FetchAnswerJob:
         count = F.col("raw_word_count")
         is_usable = count > self._settings.min_words
         counted = fetches.withColumn("raw_word_count", raw_word_count())
-        self.cache.add(self.cache.misses(top_per_group(counted.where(is_usable), ["url"], ["fetch_id"], 1)))
-
         requests = materialize(counted.select("fetch_id", "url", count).distinct())
-        cached = self.cache.read().join(requests.where(is_usable).select("url").distinct(), "url", "left_semi")
+        urls = requests.where(is_usable).select("url").distinct()
+        buckets = self.cache.table.parts_of(urls)
+        self.cache.add(self.cache.misses(top_per_group(counted.where(is_usable), ["url"], ["fetch_id"], 1), buckets))
+        cached = self.cache.read(buckets).join(urls, "url", "left_semi")
         sources = materialize(cached.select("url", F.col("fetch_id").alias("source_fetch_id"), "reduction", "summary"))
-        # Ids mostly rise, so this bound lets Parquet skip nearly all earlier answers.
-        lowest = requests.agg(F.min("fetch_id")).first()[0]
-        answered = self.answers.read(before=batch_id).where(F.col("fetch_id") >= F.lit(lowest))
+        self._seen.tidy()
+        answered = self._seen.read(before=batch_id, parts=self._seen.parts_of(requests)).select("fetch_id")
         status = (
             F.when(count.isNull(), "no_text")
             .when(~is_usable, "too_short")
@@ -55,3 +58,4 @@ class FetchAnswerJob:
         answer = {name: F.when(is_usable, F.col(name)) for name in ("source_fetch_id", "reduction", "summary")}
         answers = lookup(requests.join(answered, "fetch_id", "left_anti"), sources, ["url"])
         self.answers.write(answers.withColumns({"status": status, **answer}), batch_id)
+        self._seen.write(requests, batch_id)

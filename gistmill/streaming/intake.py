@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gistmill.functions import arrays, times
 from gistmill.operators.posts import is_link
-from gistmill.sources.stores import BatchLog
+from gistmill.sources.batch_log import BatchLog
 from gistmill.streaming.runner import start_batches
 
 WINDOW = times.HOUR

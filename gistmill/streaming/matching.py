@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,7 +10,7 @@ from gistmill.cluster.joins import lookup
 from gistmill.cluster.workspace import materialize
 from gistmill.functions import times
 from gistmill.operators.posts import is_link
-from gistmill.sources.stores import BatchLog
+from gistmill.sources.batch_log import BatchLog
 from gistmill.streaming.runner import start_batches
 
 MAX_WAIT = 600
@@ -44,11 +44,13 @@ class PostFetchMatchJob:
     """Keeps every link post's match up to date, whichever stream runs ahead and however far.
 
     Spark's stream-to-stream outer join needs a watermark, which would drop late rows. This job
-    logs both sides instead, and each batch matches anew the posts that it adds or can affect.
+    logs both sides by day instead, and each batch matches anew the posts that it adds or can affect.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_wait: int = MAX_WAIT):
-        self._events = BatchLog(spark, f"{folder}/events", "url string, at timestamp, post_id string, fetch_id bigint")
+        event = "at timestamp, url string, post_id string, fetch_id bigint"
+        day = times.period_number(F.col("at"), max(times.DAY, max_wait))
+        self._events = BatchLog(spark, f"{folder}/events", event, day)
         self._updates = BatchLog(spark, f"{folder}/matches", "post_id string, fetch_id bigint, wait_seconds double")
         self._folder = folder
         self._max_wait = max_wait
@@ -68,16 +70,12 @@ class PostFetchMatchJob:
 
     def handle(self, events: DataFrame, batch_id: int) -> None:
         """Process one micro-batch of posts and fetches."""
-        added = self._events.write(events.distinct().sortWithinPartitions("at"), batch_id)
+        self._events.tidy()
+        added = self._events.write(events.distinct(), batch_id)
+        days = {day + step for day in self._events.parts_of(added) for step in (-1, 0, 1)}
         at = F.col("at")
         spans = materialize(added.groupBy("url").agg(F.min(at).alias("first"), F.max(at).alias("last")))
-        nearby = lookup(self._events.read().where(self._is_within_reach(spans)), spans, ["url"], "inner")
+        nearby = lookup(self._events.read(parts=days), spans, ["url"], "inner")
         is_affected = (at <= F.col("last")) & (times.seconds_between(at, F.col("first")) <= self._max_wait)
         posts = nearby.where(is_affected).select("post_id", "url", "at").dropna().distinct()
         self._updates.write(match_fetches(posts, nearby.where(F.isnotnull("fetch_id")), self._max_wait), batch_id)
-
-    def _is_within_reach(self, spans: DataFrame) -> Column:
-        """Constant bounds on the events that can matter to a batch, by which Parquet skips the older log."""
-        first, last = spans.agg(F.unix_seconds(F.min("first")), F.unix_seconds(F.max("last"))).first()
-        reach = self._max_wait + 1
-        return F.col("at").between(F.timestamp_seconds(F.lit(first) - reach), F.timestamp_seconds(F.lit(last) + reach))

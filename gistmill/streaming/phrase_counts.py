@@ -11,7 +11,8 @@ from gistmill.functions import arrays
 from gistmill.functions.times import utc_day
 from gistmill.operators.phrases import with_tags
 from gistmill.settings import DEFAULT_SUMMARY, SummarySettings
-from gistmill.sources.stores import BatchLog, StoredTable, in_partitions_of
+from gistmill.sources.batch_log import BatchLog
+from gistmill.sources.stores import StoredTable
 from gistmill.streaming.runner import start_batches
 
 
@@ -20,7 +21,7 @@ class PhraseCountsJob:
 
     A document may land any time after its day, so no watermark could ever close one. Each batch
     therefore logs its own counts per site, and the days that it touches are summed up again
-    from that log. Documents are summarized only when they arrive.
+    from that log, which is filed by day. Documents are summarized only when they arrive.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: SummarySettings = DEFAULT_SUMMARY):
@@ -28,7 +29,8 @@ class PhraseCountsJob:
         self.counts = StoredTable(
             spark, f"{folder}/phrase_counts", f"{counted}, n_sites bigint, first_published timestamp"
         )
-        self._parts = BatchLog(spark, f"{folder}/site_counts", f"{counted}, site string, first_published timestamp")
+        by_site = f"{counted}, site string, first_published timestamp"
+        self._parts = BatchLog(spark, f"{folder}/site_counts", by_site, F.unix_date("published_day"))
         self._folder = folder
         self._settings = settings
 
@@ -45,10 +47,10 @@ class PhraseCountsJob:
             .groupBy(utc_day(F.col("published_at")).alias("published_day"), "phrase", "site")
             .agg(F.count("*").alias("n_docs"), F.min("published_at").alias("first_published"))
         )
+        self._parts.tidy()
         added = self._parts.write(site_counts, batch_id)
         totals = (
-            self._parts.read()
-            .where(in_partitions_of(added, "published_day"))
+            self._parts.read(parts=self._parts.parts_of(added))
             .groupBy("published_day", "phrase")
             .agg(
                 F.sum("n_docs").alias("n_docs"),

@@ -10,7 +10,8 @@ from gistmill.cluster.joins import lookup
 from gistmill.cluster.ranking import top_per_group
 from gistmill.cluster.workspace import materialize
 from gistmill.operators.polls import drop_overtaken, new_entries, successful_polls
-from gistmill.sources.stores import BatchLog, StoredTable
+from gistmill.sources.batch_log import BatchLog
+from gistmill.sources.stores import StoredTable
 from gistmill.streaming.runner import read_stream, start_batches
 
 ENTRY = "feed_id bigint, poll_seq bigint, pos int, post_id string, url string"

@@ -1,20 +1,32 @@
 """The rows that the streaming jobs must end up with."""
 
+import json
 from datetime import timedelta
+from types import SimpleNamespace
 
 from tests.brute_force import forum, text
 from tests.brute_force.corpus import dated_tags
-from tests.brute_force.data import grouped
-from tests.brute_force.texts import reply
+from tests.brute_force.data import Data, grouped
+from tests.brute_force.texts import fetch_log_from_pages, reply
 
 
-def new_posts_stream(data):
-    accepted, highest = [], {}
-    for poll in sorted(data.table("feed_polls"), key=lambda poll: (poll.landed_at, poll.poll_seq)):
+def _timely(polls):
+    highest = {}
+    for poll in polls:
         if poll.posts is not None and (poll.feed_id not in highest or poll.poll_seq > highest[poll.feed_id]):
             highest[poll.feed_id] = poll.poll_seq
-            accepted.append(poll)
-    return [entry for entry, _, _ in forum.new_entries(accepted)]
+            yield poll
+
+
+def _with_tables(data, **tables):
+    changed = Data(data.folder)
+    changed.table, changed.article = lambda name: tables[name] if name in tables else data.table(name), data.article
+    return changed
+
+
+def new_posts_stream(data):
+    polls = sorted(data.table("feed_polls"), key=lambda poll: (poll.landed_at, poll.poll_seq))
+    return [entry for entry, _, _ in forum.new_entries(_timely(polls))]
 
 
 def summarize_feed_stream(data):
@@ -26,6 +38,47 @@ def summarize_feed_stream(data):
             yield *entry, outcome, None, None, None, None
 
 
+def watch_communities_stream(data):
+    def narrowed(poll):
+        ages = [
+            (poll.polled_at - post["created_at"], pos)
+            for pos, post in enumerate(poll.posts)
+            if post and post["post_id"] is not None and post["created_at"]
+            if post["subreddit"] in ("news", "worldnews")
+        ]
+        kept = [pos for age, pos in sorted(ages) if timedelta(0) <= age < timedelta(hours=1)][:10]
+        posts = [post if pos in kept else None for pos, post in enumerate(poll.posts)]
+        return SimpleNamespace(**vars(poll) | {"posts": posts})
+
+    polls = [narrowed(poll) for poll in data.table("feed_polls") if poll.posts is not None]
+    return summarize_feed_stream(_with_tables(data, feed_polls=polls))
+
+
+def summarize_raw_feed_stream(data):
+    def poll(line):
+        posts = line.get("posts")
+        filled = posts and [post and dict.fromkeys(forum.POST_TYPES) | post for post in posts]
+        return SimpleNamespace(feed_id=line["feed_id"], poll_seq=line["poll_seq"], posts=filled)
+
+    lines = {line.payload_id: line.payload for line in data.table("poll_payloads")}
+    polls = [poll(json.loads(lines[row[0]])) for row in forum.ingest_poll_payloads(data) if row[1] == "accepted"]
+    fetches = [
+        SimpleNamespace(fetch_id=page_id, url=url, fetched_at=0, article=article)
+        for page_id, url, _, _, article in fetch_log_from_pages(data)
+    ]
+    data = _with_tables(data, feed_polls=list(_timely(polls)), article_fetches=fetches)
+    for entry, _, url, outcome in forum.entry_outcomes(data):
+        page_id = data.cached[url].fetch_id if outcome in forum.SUMMARIZED else None
+        yield *entry, outcome, page_id, *(reply(url, data.summary(url)) if outcome == "replied" else [None] * 4)
+
+
+def compact_feed_tables(data):
+    entries = [row for row in summarize_feed_stream(data) if row[5] not in ("self_post", "blocked")]
+    for (feed_id, outcome), rows in grouped(entries, lambda row: (row[0], row[5])).items():
+        tokens = sum(row[7] for row in rows) if outcome in forum.SUMMARIZED else None
+        yield feed_id, outcome, len(rows), len({row[4] for row in rows} - {None}), max(row[1] for row in rows), tokens
+
+
 def reply_outbox_restart(data):
     outcomes = forum.entry_outcomes(data)
     return [(*entry, *reply(url, data.summary(url))) for entry, _, url, outcome in outcomes if outcome == "replied"]

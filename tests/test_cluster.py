@@ -8,18 +8,16 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from gistmill import summarize
+from gistmill import summarize, summarize_texts
 from gistmill.cluster import joins, partitioning, workspace
 from gistmill.cluster.ranking import median_fraction
 from gistmill.cluster.session import configured
-from gistmill.operators import annotation
 from gistmill.operators.fetches import first_usable
+from gistmill.operators.polls import in_blocks
 from gistmill.plans import corpus, forum, texts
 from gistmill.sources.tables import read_table
 from tests.brute_force import texts as slow_texts
-from tests.helpers import assert_rows, physical_plan, rows_of
-
-NO_BROADCAST = {joins.BROADCAST_BYTES_SETTING: "-1", joins.SLICE_ROWS_SETTING: "1"}
+from tests.helpers import NO_BROADCAST, assert_rows, physical_plan, rows_of
 
 
 @pytest.fixture
@@ -120,12 +118,34 @@ def test_a_large_table_of_raw_text_is_summarized_without_a_shuffle(spark, sample
     assert "_pages" not in plan, "the lexicon must not be copied into every row"
 
 
-def test_a_lexicon_too_large_for_a_task_is_joined_instead(spark, odd, monkeypatch):
-    monkeypatch.setattr(annotation, "MAX_LEXICON_BYTES_PER_TASK", 0)
-    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def test_a_lexicon_too_large_for_a_task_is_joined_instead(spark, odd):
+    with configured(spark, {**NO_BROADCAST, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_rows(texts.summarize_documents(spark, odd.folder), slow_texts.summarize_documents(odd))
 
 
+def test_listed_and_large_lexicons_give_the_same_summaries_in_batch_and_on_a_stream(spark, odd, tmp_path):
+    stored = read_table(spark, odd.folder, "lexicon")
+    listed = spark.createDataFrame(stored.collect(), stored.schema)
+    unused = spark.range(30_000).selectExpr("'en'", "md5(string(id))", "'VB'", "hex(hash(id))")
+    stored.union(unused).write.parquet(f"{tmp_path}/lexicon")
+    large = spark.read.parquet(f"{tmp_path}/lexicon")
+    assert partitioning.estimated_bytes(large) > 1 << 20
+    docs, expected = read_table(spark, odd.folder, "documents"), list(slow_texts.summarize_documents(odd))
+    stream = spark.readStream.schema(docs.schema).parquet(f"{odd.folder}/documents.*")
+    for name, lexicon in (("listed", listed), ("large", large)):
+        assert_rows(summarize_texts(docs, lexicon), expected)
+        writer = summarize_texts(stream, lexicon).writeStream.trigger(availableNow=True)
+        writer.start(f"{tmp_path}/{name}", checkpointLocation=f"{tmp_path}/{name}-checkpoint").awaitTermination()
+        assert_rows(spark.read.parquet(f"{tmp_path}/{name}"), expected)
+
+
+@pytest.mark.parametrize("number", ["id", "1704067200000 + id * 5000", "id * id * id * id"])
+def test_a_busy_feed_is_cut_into_few_even_blocks_however_its_polls_are_numbered(spark, number):
+    polls = spark.range(9000).selectExpr("if(id % 3 = 0, 0, id % 50) AS feed_id", f"{number} AS poll_seq")
+    sizes = Counter(rows_of(in_blocks(polls).where("feed_id = 0").select("block")))
+    assert len(sizes) <= 64 and max(sizes.values()) < 400
+
+
 @pytest.mark.parametrize("job", [corpus.rank_sentences, corpus.title_focused_summary, corpus.extract_phrases])
 def test_no_ranking_is_computed_again_for_a_filter(spark, sample, job):
     assert "Filter " not in physical_plan(job(spark, sample.folder))

@@ -3,16 +3,19 @@
 from statistics import mean
 
 import pytest
+from pyspark.sql import functions as F
 
+from gistmill.cluster.session import configured
 from gistmill.learning import decision_list, links
 from gistmill.learning.annotator import LearnedAnnotator
 from gistmill.learning.classifier import load_classifier, with_probability
-from gistmill.plans import models
+from gistmill.plans import models, streams
 from gistmill.sources.schemas import TABLES
 from gistmill.sources.tables import read_annotated
 from tests.brute_force import quality, text
+from tests.brute_force import streams as slow_streams
 from tests.brute_force.ranking import Document
-from tests.helpers import assert_rows, rows_of
+from tests.helpers import NO_BROADCAST, assert_rows, rows_of
 from tests.odd_tables import write_table
 
 
@@ -103,10 +106,30 @@ def test_every_usable_url_is_summarized_from_all_its_tokens(spark, odd):
     assert_rows(found, [(url, fetch.fetch_id, odd.summary(url).doc_word_count) for url, fetch in odd.cached.items()])
 
 
-def test_a_model_never_outgrows_its_capacity(spark, sample, tmp_path, monkeypatch):
-    monkeypatch.setattr(decision_list, "MAX_RULES", 2000)
-    models.train_pos_tagger(spark, sample.folder, str(tmp_path))
-    assert 1000 < decision_list.read_rules(spark, f"{tmp_path}/tagger").count() <= 2000
+def test_no_rule_is_dropped_for_the_size_of_the_model_or_of_its_label(spark, tmp_path):
+    label = F.concat(F.col("id").cast("string"), F.repeat(F.lit("x"), 500))
+    rows, clues = spark.range(5000).withColumn("truth", label), [decision_list.Clue(["id"], min_examples=1)]
+    rules = decision_list.learn_rules(rows, clues, F.col("truth"), str(tmp_path / "rules"))
+    assert decision_list.apply_rules(rows, clues, rules, "guess").where("guess = truth").count() == 5000
+
+
+def test_predictions_are_the_same_when_the_model_is_too_large_to_broadcast(spark, odd):
+    with configured(spark, NO_BROADCAST):
+        joined = rows_of(models.train_pos_tagger(spark, odd.folder))
+    assert_rows(models.train_pos_tagger(spark, odd.folder), joined)
+
+
+def test_the_feed_job_answers_with_the_learned_annotator_and_does_not_train_it_again(spark, odd, tmp_path, monkeypatch):
+    summaries = {row[0]: row[2:] for row in rows_of(models.summarize_with_learned_annotator(spark, odd.folder))}
+
+    def with_learned_summary(row):
+        whole, kept, _, sentences, phrases = summaries[row[4]]
+        return *row[:5], "replied" if 2 * kept < whole else "low_reduction", whole, kept, sentences, phrases[:5]
+
+    expected = [row if row[6] is None else with_learned_summary(row) for row in slow_streams.summarize_feed_stream(odd)]
+    for _ in range(2):
+        assert_rows(streams.summarize_feed_learned_stream(spark, odd.folder, str(tmp_path)), expected)
+        monkeypatch.setattr(LearnedAnnotator, "train", None)
 
 
 def test_the_learned_lexicon_reads_as_an_input_table(spark, odd, tmp_path):

@@ -3,10 +3,12 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from gistmill.operators.summary_tables import CurrentSummaries, SummaryCache
 from gistmill.plans import corpus, forum, texts
 from gistmill.sources.article_folder import write_text_files
+from gistmill.sources.batch_log import BatchLog, url_bucket
 from gistmill.sources.payloads import PollIngest, parse_payloads
 from gistmill.sources.stores import StoredTable
 from gistmill.sources.tables import read_table, read_tables
@@ -14,6 +16,7 @@ from tests.brute_force import corpus as slow_corpus
 from tests.brute_force import forum as slow_forum
 from tests.brute_force import texts as slow_texts
 from tests.helpers import assert_rows, rows_of
+from tests.odd_tables import write_table
 
 
 @pytest.fixture
@@ -94,6 +97,73 @@ def test_older_or_repeated_fetches_never_replace_a_current_summary(spark, odd, t
     assert set(tmp_path.rglob("*.parquet")) == files
 
 
+def test_a_failure_while_summaries_are_replaced_loses_none(spark, odd, tmp_path, monkeypatch):
+    def store_but_never_commit(log, rows, segment, store=BatchLog._store):
+        store(log, rows, segment)
+        (tmp_path / segment.name / "_SUCCESS").unlink()
+        raise OSError("made-up crash")
+
+    fetches, lexicon = read_tables(spark, odd.folder, "article_fetches", "lexicon")
+    current = CurrentSummaries(str(tmp_path), lexicon)
+    current.refresh(fetches.where("fetch_id < 25"))
+    for step in (lambda: current.refresh(fetches), current.table.compact):
+        before = rows_of(current.read())
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
+            patch.setattr(BatchLog, "_store", store_but_never_commit)
+            step()
+        assert_rows(current.read(), before)
+        step()
+    assert_rows(current.read(), slow_texts.summary_refresh_upsert(odd))
+
+
+def test_compaction_removes_only_its_own_folders_and_absorbs_a_replay(spark, tmp_path):
+    earlier, log = (BatchLog(spark, str(tmp_path), "id bigint") for _ in range(2))
+    earlier.write(spark.range(3), 0)
+    log.write(spark.range(3, 6), 1)
+    log.compact()
+    assert_rows(log.write(spark.range(3, 6), 1), [(3,), (4,), (5,)])
+    assert_rows(log.read(), [(n,) for n in range(6)])
+    assert sorted(folder.name for folder in tmp_path.iterdir()) == ["batch_id=0", "batch_id=0-1"]
+    assert log.superseded() == [f"{tmp_path}/batch_id=0"]
+
+
+def test_a_hundred_times_the_history_opens_no_more_files(spark, tmp_path):
+    def urls(start, end):
+        return spark.range(start, end).select(F.col("id").cast("string").alias("url"))
+
+    log = BatchLog(spark, str(tmp_path), "url string", url_bucket(8))
+    log.append(urls(0, 70))
+    buckets = log.parts_of(urls(0, 2))
+    opened = len(log.read(parts=buckets).inputFiles())
+    for batch in range(1, 8):
+        log.append(urls(1000 * batch, 1000 * batch + 1000))
+        log.tidy()
+    assert log.read().count() == 7070 and len(log.read(parts=buckets).inputFiles()) == opened == len(buckets)
+
+
+def test_a_smaller_folder_gives_only_its_own_reports(spark, tmp_path):
+    for names in (["a.txt", "b.txt"], ["a.txt"]):
+        write_table(tmp_path, "article_files", [{"file_name": name, "body": "Rivers carry silt."} for name in names])
+        write_table(tmp_path, "lexicon", [])
+        found = texts.summarize_article_folder(spark, str(tmp_path), f"{tmp_path}/out")
+        assert sorted(row.file_name for row in found.collect()) == names
+
+
+def test_pages_are_extracted_into_the_fetch_log_once(spark, odd, tmp_path):
+    texts.fetch_log_from_pages(spark, odd.folder, str(tmp_path))
+    files = set(tmp_path.rglob("*.parquet"))
+    assert_rows(texts.fetch_log_from_pages(spark, odd.folder, str(tmp_path)), slow_texts.fetch_log_from_pages(odd))
+    assert files <= set(tmp_path.rglob("*.parquet"))
+
+
+def test_any_integer_is_a_valid_creation_time(spark):
+    times = {"9" * 20: None, "-" + "9" * 50: None, "253402300800": None, '"5"': "invalid", "5.0": "invalid"}
+    lines = [(0, f'{{"feed_id":1,"poll_seq":1,"polled_at":1,"posts":[{{"created_at":{at}}}]}}') for at in times]
+    parsed = parse_payloads(spark.createDataFrame(lines, "payload_id bigint, payload string")).collect()
+    assert [row.reason for row in parsed] == list(times.values())
+    assert [row.posts[0].created_at for row in parsed[:3]] == [None] * 3
+
+
 def test_polls_land_once_over_overlapping_loads(spark, odd, tmp_path):
     payloads, ingest = read_table(spark, odd.folder, "poll_payloads"), PollIngest(spark, str(tmp_path))
     for part in (payloads.where("payload_id < 20"), payloads, payloads):

@@ -1,12 +1,14 @@
 """Streams give the same result however they are cut into batches, and wherever they fail."""
 
+import json
 from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from gistmill.sources.stores import BatchLog
+from gistmill.operators.summary_tables import SummaryCache
+from gistmill.sources.batch_log import BatchLog
 from gistmill.sources.tables import ordered_slices, read_table, read_tables, table_path
 from gistmill.streaming.feed import FeedJob
 from gistmill.streaming.fetches import FetchAnswerJob
@@ -14,6 +16,7 @@ from gistmill.streaming.intake import LinkIntakeJob
 from gistmill.streaming.matching import PostFetchMatchJob
 from gistmill.streaming.phrase_counts import PhraseCountsJob
 from gistmill.streaming.polls import NewPostsJob, read_polls
+from gistmill.streaming.raw_feed import RawFeedJob
 from gistmill.streaming.replay import Replay, run_replay
 from tests.brute_force import streams as slow
 from tests.helpers import assert_rows, rows_of
@@ -99,6 +102,41 @@ def test_a_running_feed_job_sees_new_fetches_and_keeps_the_first_text(spark, odd
     assert_rows(found, [("0", "no_page", None), ("1", "replied", 404), ("2", "replied", 404)])
 
 
+def test_no_reply_is_lost_when_the_fetch_log_is_rewritten_between_batches_and_restarts(spark, odd, tmp_path):
+    feeds, lexicon, fetches = read_tables(spark, odd.folder, "feeds", "lexicon", "article_fetches")
+    first, restarted = (FeedJob(f"{tmp_path}/job", feeds, f"{tmp_path}/log", lexicon) for _ in range(2))
+    polls = Replay(spark, odd.folder, "feed_polls", F.col("poll_seq"), str(tmp_path))
+    for files, job in enumerate((first, first, restarted), 1):
+        fetches.repartition(files).write.parquet(f"{tmp_path}/log", "overwrite")
+        job.start(polls.deliver()).awaitTermination()
+    assert_rows(restarted.outbox.read(), slow.reply_outbox_restart(odd))
+
+
+def test_a_usable_url_without_a_summary_fails_the_batch(spark, odd, tmp_path, monkeypatch):
+    feeds, lexicon, polls = read_tables(spark, odd.folder, "feeds", "lexicon", "feed_polls")
+    monkeypatch.setattr(SummaryCache, "add", lambda *_: None)
+    with pytest.raises(Exception, match="no summary was stored"):
+        FeedJob(str(tmp_path), feeds, table_path(odd.folder, "article_fetches"), lexicon).handle(polls, 0)
+
+
+def test_a_post_waits_for_its_page_and_is_answered_once_although_every_batch_is_replayed(spark, odd, tmp_path):
+    url, story = "https://late.example/", "Rivers carry silt. " * 101
+    line = json.dumps({"feed_id": 1, "poll_seq": 1, "polled_at": 1, "posts": [{"post_id": "a", "url": url}]})
+    batches = [
+        ([(1, START, line, None, None, None), (2, START, "{", None, None, None)], ["no_page"]),
+        ([(None, None, None, 1, url, "A teaser.")], ["too_short"]),
+        ([(None, None, None, 2, url, story), (None, None, None, 3, url, story * 2)], []),
+    ]
+    job = RawFeedJob(str(tmp_path), *read_tables(spark, odd.folder, "feeds", "lexicon"))
+    schema = "payload_id bigint, landed_at timestamp, payload string, page_id bigint, url string, html string"
+    for batch_id, (rows, reasons) in enumerate(batches):
+        for _ in range(2):
+            job.handle(spark.createDataFrame(rows, schema).coalesce(1), batch_id)
+        assert [row.reason for row in job.waiting().collect()] == reasons
+    assert_rows(job.report().select("post_id", "outcome", "page_id"), [("a", "replied", 2)])
+    assert job.outbox.read().count() == job.ingest.quarantine.read().count() == 1
+
+
 def test_fetches_are_answered_once_although_batches_and_rows_come_again(spark, odd, tmp_path):
     fetches, lexicon = read_tables(spark, odd.folder, "article_fetches", "lexicon")
     job = FetchAnswerJob(str(tmp_path), lexicon)
