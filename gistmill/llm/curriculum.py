@@ -71,7 +71,8 @@ def training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
 def cycle_schedules(docs: DataFrame, schedules: Sequence[Sequence[float]]) -> DataFrame:
     """Deal the ``schedules`` round and round to the sources of ``docs``, by code point, null last."""
     in_order = F.col("source").asc_nulls_last()
-    ranges = scratch_table(docs.select("source").distinct().orderBy(in_order).withColumn("part", F.spark_partition_id()))
+    sources = docs.select("source").distinct().orderBy(in_order)
+    ranges = scratch_table(sources.withColumn("part", F.spark_partition_id()))
     earlier = F.sum("count").over(Window.orderBy("part")) - F.col("count")
     starts = ranges.groupBy("part").count().select("part", earlier.alias("start"))
     rank = F.col("start") + F.row_number().over(Window.partitionBy("part").orderBy(in_order)) - 1

@@ -105,7 +105,8 @@ def _shingle_at(position: str, width: int) -> Column:
 def _postings(docs: DataFrame, tokens: DataFrame) -> DataFrame:
     """Every place in the corpus at which a shingle of the benchmark stands."""
     widths = sorted(width for (width,) in tokens.select("width").distinct().collect()) or [1]
-    texts = spread(docs.select("doc_id", "text"), "doc_id").select(_document_key().alias("key"), _words().alias("words"))
+    texts = spread(docs.select("doc_id", "text"), "doc_id")
+    texts = texts.select(_document_key().alias("key"), _words().alias("words"))
     places = texts.select("key", "words", F.posexplode_outer("words").alias("position", "word"))
     shingles = [_shingle_at("position", width) for width in widths]
     shingle = F.explode(F.array(*shingles)) if len(shingles) > 1 else shingles[0]

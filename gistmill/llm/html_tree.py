@@ -77,7 +77,7 @@ class _Builder:
 
     def add_text(self, text: str) -> None:
         if "&" in text:
-            text = html.unescape(_ENDLESS_REFERENCE.sub("�", text))
+            text = html.unescape(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
         self._pieces.append(text)
         if self._link_holder:
             self._link_chars += len(text.strip())

@@ -51,7 +51,8 @@ def _children(place: Column) -> Column:
         return record(path=F.concat_ws(".", path, entry["key"]), value=entry["value"], schema=own)
 
     def item(element: Column, at: Column) -> Column:
-        return record(path=F.format_string("%s[%d]", path, at), value=element, schema=_get(schema, "$.items", "variant"))
+        own = _get(schema, "$.items", "variant")
+        return record(path=F.format_string("%s[%d]", path, at), value=element, schema=own)
 
     children = F.coalesce(F.transform(F.map_entries(_fields(value)), field), F.transform(_items(value), item))
     return F.filter(or_empty(children), lambda child: child["schema"].isNotNull())
@@ -77,9 +78,10 @@ def _own_violations(place: Column) -> Column:
         length = F.when(kind == "string", F.length(_get(value, "$", "string")))
         count = F.when(kind == "array", F.size(_items(value)))
         allowed = F.coalesce(_get(schema, "$.type", "array<string>"), F.array(_get(schema, "$.type", "string")))
+        kinds = F.array(kind, F.when(number == F.rint(number), "integer").otherwise(kind))
         tests = {
             "unexpected": ~_get(schema, "$", "boolean"),
-            "type": ~F.arrays_overlap(allowed, F.array(kind, F.when(number == F.rint(number), "integer").otherwise(kind))),
+            "type": ~F.arrays_overlap(allowed, kinds),
             "enum": ~F.exists(_get(schema, "$.enum", "array<variant>"), lambda choice: F.to_json(choice) == text),
         }
         for measure, least, most in (

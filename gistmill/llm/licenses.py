@@ -27,7 +27,9 @@ UNKNOWN = "unknown"
 WORD = r"[\p{L}\p{N}]+"
 PARAGRAPH_BREAK = r"\n"
 # An n-gram of only these words says nothing about a licence.
-FUNCTION_WORDS = frozenset("a and any are as by can for in into is it may no not of or that the this to with you".split())
+FUNCTION_WORDS = frozenset(
+    "a and any are as by can for in into is it may no not of or that the this to with you".split()
+)
 MIN_PROBABILITY = 0.5
 MIN_SIMILARITY = 0.7
 _EXAMPLES_PER_FAMILY = 200
@@ -142,9 +144,11 @@ def _untrained(templates: DataFrame) -> LicenseModel:
 def _features(paragraphs: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
     """In place of ``text``, the ``features`` of each paragraph. One without any is surely unknown and is left out."""
     keys = [name for name in paragraphs.columns if name != "text"]
-    known = literal_table(paragraphs.sparkSession, enumerate(map(str.split, vocabulary)), "feature int, run array<string>")
+    runs = enumerate(map(str.split, vocabulary))
+    known = literal_table(paragraphs.sparkSession, runs, "feature int, run array<string>")
     known = known.select("feature", F.xxhash64(F.get("run", 0), F.get("run", 1)).alias("gram"))
-    words = paragraphs.select(*keys, _words().alias("words")).select("*", F.posexplode_outer("words").alias("at", "word"))
+    words = paragraphs.select(*keys, _words().alias("words"))
+    words = words.select("*", F.posexplode_outer("words").alias("at", "word"))
     grams = F.stack(F.lit(2), F.xxhash64("word"), F.xxhash64("word", F.get("words", F.col("at") + 1)))
     present = words.select(*keys, grams.alias("gram")).join(F.broadcast(known), "gram")
     return present.groupBy(*keys).agg(F.sort_array(F.collect_set("feature")).alias("features"))
@@ -161,7 +165,7 @@ def _variants(texts: DataFrame) -> DataFrame:
 def _background(docs: DataFrame, model: LicenseModel, limit: int) -> DataFrame:
     paragraphs, lot = F.split("text", PARAGRAPH_BREAK), F.xxhash64("doc_id", "text")
     drawn = F.get(paragraphs, F.pmod(lot, F.size(paragraphs)).cast("int"))
-    sample = docs.where(F.col("text") != "").select(F.lit(UNKNOWN).alias("class"), lot.alias("lot"), drawn.alias("text"))
+    sample = docs.where(F.col("text") != "").select(F.lit(UNKNOWN), lot, drawn).toDF("class", "lot", "text")
     resemblance = _similarity(F.flatten(_constant(model.templates, "array<array<array<int>>>")))
     return _features(sample.orderBy("lot").limit(limit), model.vocabulary).where(resemblance < MIN_SIMILARITY / 2)
 

@@ -45,7 +45,8 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     def finished(rows: DataFrame, turn: Column, step: Column, problems: Column, **fields: Column) -> DataFrame:
         fields |= {"content": F.col("text"), "role": F.col("role"), "tool_call_id": F.col("tool_call_id")}
         json = F.to_json(record(**dict(sorted(fields.items()))), {"ignoreNullFields": "true"})
-        return rows.withColumns({"anchor_turn": turn, "step": step, "json": json, "problems": problems}).drop(key, found)
+        columns = {"anchor_turn": turn, "step": step, "json": json, "problems": problems}
+        return rows.withColumns(columns).drop(key, found)
 
     own, turn = F.col(found), F.col("turn")
     callers = messages.where(_makes_calls()).withColumn(key, _message_key())
@@ -97,7 +98,7 @@ def _topological_order(calls: Column) -> Column:
 
             return positions_where(calls, is_ready)
 
-        waiting = F.array_compact(F.transform(calls, lambda call, at: F.when(~F.array_contains(placed, at), call["id"])))
+        waiting = F.array_compact(F.filter(calls, lambda _, at: ~F.array_contains(placed, at))["id"])
         after = bind(bind(waiting, ready), lambda new: record(placed=F.concat(placed, new), moves=F.size(new) > 0))
         return F.when(state["moves"], after).otherwise(state)
 
@@ -113,7 +114,8 @@ def _ordered_calls(messages: DataFrame) -> DataFrame:
         positions = F.array_union(placed, F.sequence(F.lit(0), F.size(calls) - 1))
         return F.transform(positions, lambda at, n: record(step=n + 1, is_cyclic=n >= F.size(placed), call=calls[at]))
 
-    ordered = spread(callers.distinct(), "message").select("message", F.inline(bind(_topological_order(calls), in_order)))
+    distinct = spread(callers.distinct(), "message")
+    ordered = distinct.select("message", F.inline(bind(_topological_order(calls), in_order)))
     key = _call_key(F.col("call.id"), "message.conv_id")
     return ordered.select("message", "step", "is_cyclic", "call.*", key.alias("key"))
 
@@ -135,7 +137,8 @@ def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
     first_call = F.min(F.struct("message", "step", "name")).alias("call")
     made = calls.where(F.col("id").isNotNull()).groupBy("key").agg(first_call)
     answered = results.groupBy(_call_key(F.col("tool_call_id")).alias("key")).agg(F.min(_message_key()).alias("result"))
-    return made.join(answered.hint("shuffle_hash"), "key", "full").select("key", F.struct("call", "result").alias("link"))
+    both = made.join(answered.hint("shuffle_hash"), "key", "full")
+    return both.select("key", F.struct("call", "result").alias("link"))
 
 
 def _calls_per_message(calls: DataFrame, links: DataFrame) -> DataFrame:
@@ -160,4 +163,5 @@ def _calls_per_message(calls: DataFrame, links: DataFrame) -> DataFrame:
 
 def _parsed(call: Column) -> Column:
     """Variants keep their keys sorted. Arguments that are no JSON stay a string."""
-    return call.withField("arguments", F.coalesce(F.try_parse_json(call["arguments"]), call["arguments"].cast("variant")))
+    arguments = call["arguments"]
+    return call.withField("arguments", F.coalesce(F.try_parse_json(arguments), arguments.cast("variant")))

@@ -9,7 +9,8 @@ from tests.llm.corpora import odd_documents, table
 def odd_folder(tmp_path_factory):
     """The odd documents with sources, and a benchmark that quotes some of them."""
     folder, rows = tmp_path_factory.mktemp("corpus"), odd_documents()
-    sources = [("hot", "hot", "Z", "é", "\U0001f600", "￿", None)[at % 7] if at > 2 else "blank" for at in range(len(rows))]
+    names = ("hot", "hot", "Z", "é", chr(0x1F600), chr(0xFFFF), None)
+    sources = [names[at % len(names)] if at > 2 else "blank" for at in range(len(rows))]
     pq.write_table(table(rows).append_column("source", pa.array(sources)), folder / "documents.parquet")
     story = rows[11][1].split()
     quotes = [", ".join(story[5:30]), " ".join(story[20:29]), " ".join(story[-10:]), " ".join(story[40:49]) + " not"]

@@ -30,12 +30,13 @@ def odd_documents():
     texts = [None, "", " \t\n", "one", "ONE", "one two three", "é" * 300, "a" * 1000, "ab " * 300, "x" * 199, "x" * 200]
     texts += [story, story, story.upper(), story.replace(" ", " \r\n"), "no break \x00 nul " + passage]
     texts += [edited(chance, story, edits) for edits in range(1, 9)]
-    texts += [f"{prose(chance, chance.randrange(40))} {passage}\t{prose(chance, chance.randrange(40))}" for _ in range(40)]
+    texts += [f"{prose(chance, n)} {passage}\t{prose(chance, chance.randrange(40))}" for n in range(40)]
     texts += [prose(chance, chance.randrange(1, 120)) for _ in range(40)]
     texts += [prose(chance, 90, vocabulary=1) for _ in range(5)]
     texts += [(prose(chance, 9) + " ") * 30, f"{prose(chance, 60_000)} {passage} " + "long" * 20 + " " + passage]
     rows = list(zip(chance.sample(range(-50, 1000), len(texts)), texts))
-    return [*rows, (2000, twice), (2000, twice), (2000, passage), (None, story), (None, prose(chance, 50)), (None, None)]
+    rows += [(2000, twice), (2000, twice), (2000, passage)]
+    return [*rows, (None, story), (None, prose(chance, 50)), (None, None)]
 
 
 def frame(spark, rows, schema=DOCUMENTS):

@@ -36,7 +36,8 @@ def test_targets_are_exact_and_nearly_met(spark, folder):
         sizes[source] += size
     wanted = targets(sizes)
     found = queries.source_mix(spark, folder).toArrow()
-    assert_rows(found.select(range(4)), [(doc_id, size, sizes[source], wanted[source]) for doc_id, size, source in rows])
+    expected = [(doc_id, size, sizes[source], wanted[source]) for doc_id, size, source in rows]
+    assert_rows(found.select(range(4)), expected)
     assert len(set(sizes.values())) == len(sizes)
     for _, size, source_size, _, words, _ in rows_of(found):
         assert words in (0, size, 2 * size, 3 * size)

@@ -7,9 +7,8 @@ from collections import defaultdict
 from gistmill.cluster.session import configured
 from gistmill.llm import queries, sql
 from gistmill.llm.decontamination import drop_contaminated, find_contamination
-from tests.helpers import assert_rows, physical_plan
+from tests.helpers import NO_BROADCAST, assert_rows, physical_plan
 from tests.llm import corpora
-from tests.test_cluster import NO_BROADCAST
 
 
 def words_of(text):

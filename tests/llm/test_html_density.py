@@ -17,6 +17,7 @@ from tests.llm import corpora
 LINES = [f"Paragraph {n} goes on about rivers, silt and rice for as long as a paragraph does." for n in range(6)]
 STORY = "".join(f"<p>{line}</p>" for line in LINES)
 LINKS = "<ul>" + "<li><a href='/x'>Another part of this site</a>" * 7 + "</ul>"
+SCRAPS = "< > </ p a div li td article h1 nav = ' \" <!-- --> &# 9 ; text <p> <a> </div>".split()
 COMMENT = f"<div><div><a>someone</a> today</div><p>{'I have a lot to say about this. ' * 30}</p><a>Reply</a></div>"
 
 
@@ -50,7 +51,7 @@ def test_the_density_follows_the_published_formula():
     assert composite_density(node, body) == pytest.approx(25 * math.log(5 * 4) / math.log(math.log(25 + 30 + math.e)))
 
 
-@given(st.lists(st.sampled_from("< > </ p a div li td article h1 nav = ' \" <!-- --> &# 9 ; text <p> <a> </div>".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_gives_trimmed_text(pieces):
     text = main_text("".join(pieces))
     assert text == " ".join(text.split())
@@ -59,7 +60,7 @@ def test_any_markup_gives_trimmed_text(pieces):
 def test_very_deep_and_very_long_pages():
     assert main_text("<div>" * 50_000 + "deep" + "</span></li>" * 50_000) == "deep"
     assert main_text("<div>" + STORY * 10_000) == " ".join(LINES * 10_000)
-    assert main_text("a &#" + "9" * 5000 + ";" + "<a b='" * 50_000) == "a �"
+    assert main_text("a &#" + "9" * 5000 + ";" + "<a b='" * 50_000) == "a \N{REPLACEMENT CHARACTER}"
 
 
 def test_sample_pages_give_exactly_their_articles(spark, sample_folder):
@@ -72,7 +73,8 @@ def test_sample_pages_give_exactly_their_articles(spark, sample_folder):
 
 
 def test_agreement_with_spot_checks_of_many_layouts(large_sample):
-    texts = {key: main_text(page or "") for key, page in corpora.stored(large_sample.folder, "site_pages", "page_id", "html")}
+    pages = corpora.stored(large_sample.folder, "site_pages", "page_id", "html")
+    texts = {key: main_text(page or "") for key, page in pages}
     marks = corpora.stored(large_sample.folder, "page_marks", "page_id", "snippet", "is_story")
     for wanted in (True, False):
         right = [

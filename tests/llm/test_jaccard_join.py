@@ -9,9 +9,8 @@ import pytest
 from gistmill.cluster.session import configured
 from gistmill.llm import jaccard_join, queries
 from gistmill.llm.jaccard_join import JaccardJoin, drop_near_duplicates, near_duplicate_groups
-from tests.helpers import assert_rows, rows_of
+from tests.helpers import NO_BROADCAST, assert_rows, rows_of
 from tests.llm import corpora
-from tests.test_cluster import NO_BROADCAST
 
 
 def shingles(text, width):
@@ -61,7 +60,8 @@ def test_no_link_is_lost_wherever_the_boundary_lies(spark, boundary):
     firsts = {shingles(text, 2): doc_id for doc_id, text in sorted(rows, reverse=True)}
     ids = list(firsts.values())
     found = rows_of(JaccardJoin(corpora.frame(spark, rows), 2, 80, boundary).links())
-    assert sorted(sorted(row[:2]) for row in found) == sorted(sorted((ids[a], ids[b])) for a, b in links(list(firsts), 80))
+    expected = [sorted((ids[one], ids[other])) for one, other in links(list(firsts), 80)]
+    assert sorted(sorted(row[:2]) for row in found) == sorted(expected)
 
 
 def test_groups_are_exact_without_any_broadcast(spark):

@@ -79,7 +79,8 @@ def test_estimates_are_never_too_low_and_seldom_too_high(spark):
         return Words(Texts(block["text"])).hashes()
 
     def report(block, answers):
-        return pa.table({"hash": hashes_of(block).view(np.int64), "n": sketch.estimates(hashes_of(block), answers).astype(int)})
+        hashes = hashes_of(block)
+        return pa.table({"hash": hashes.view(np.int64), "n": sketch.estimates(hashes, answers).astype(int)})
 
     found = rows_of(blocks.apply_with(sketch.count(blocks, hashes_of), report, "hash bigint, n bigint"))
     counts = Counter(item for item, _ in found)

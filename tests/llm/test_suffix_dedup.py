@@ -39,7 +39,8 @@ def test_the_query_equals_brute_force(spark, folder):
 def test_periodic_texts_and_seeds_that_are_split_over_tasks(spark, width):
     chance = random.Random(width)
     pieces = ["".join(chance.choices("ab", k=chance.randrange(1, 45))) for _ in range(6)]
-    rows = [(n, "".join(chance.choice(pieces) * chance.choice([1, 1, 7]) + chance.choice("cdé") for _ in range(4))) for n in range(60)]
+    parts = [chance.choice(pieces) * chance.choice([1, 1, 7]) + chance.choice("cdé") for _ in range(240)]
+    rows = [(n, "".join(parts[n::60])) for n in range(60)]
     found = remove_repeated_bytes(corpora.frame(spark, rows), width, batches=1, block_bytes=6 * width)
     assert_rows(found, brute_force(rows, width))
 

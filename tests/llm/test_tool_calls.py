@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 from gistmill.cluster.session import configured
 from gistmill.llm.json_schema import violations
 from gistmill.llm.tool_calls import MESSAGES, link_tool_calls
-from tests.helpers import evaluate
+from tests.helpers import NO_BROADCAST, evaluate
 from tests.llm import corpora
-from tests.test_cluster import NO_BROADCAST
 
 STOP = {"type": "object", "properties": {"city": {"type": "string", "minLength": 2}}, "required": ["city"]}
 TRIP = {
@@ -37,7 +36,7 @@ def answers(turn, call_id, conv_id=1):
 
 
 def linked(spark, rows, widen=lambda messages: messages):
-    tools = spark.createDataFrame([("trip", json.dumps(TRIP)), ("any", None), (None, "{}")], "name string, parameters string")
+    tools = spark.createDataFrame([("trip", json.dumps(TRIP)), ("any", None), (None, "{}")], ["name", "parameters"])
     messages = widen(spark.createDataFrame(rows, MESSAGES))
     return link_tool_calls(messages, tools).orderBy("conv_id", "anchor_turn", "step", "turn")
 
