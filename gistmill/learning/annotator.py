@@ -12,9 +12,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gistmill.cluster.partitioning import partition_by
-from gistmill.cluster.workspace import exists
+from gistmill.cluster.workspace import exists, scratch_table
+from gistmill.functions.arrays import record
 from gistmill.functions.tokenizer import tokens_of
-from gistmill.learning.decision_list import Clue, apply_rules, learn_rules, read_rules
+from gistmill.learning.decision_list import (
+    Clue,
+    apply_rules,
+    learn_rules,
+    observations,
+    read_rules,
+    rules_from_counts,
+)
 from gistmill.operators.annotation import nest_tokens
 from gistmill.operators.tokens import flatten_tokens
 
@@ -169,12 +177,27 @@ class LearnedAnnotator:
 
     @classmethod
     def train(cls, docs: DataFrame, folder: str) -> LearnedAnnotator:
-        """Learn from annotated documents and store the models in ``folder``."""
-        tokens = document_token_rows(docs)
+        """Learn from annotated documents, in one pass over them, and store the models in ``folder``."""
+
+        def of_model(name: str | Column, clues: list[Clue], label: Column) -> list[Column]:
+            return [record(model=F.lit(name), seen=seen, form=F.lit(None)) for seen in observations(clues, label)]
+
+        shown = F.array(
+            *of_model(F.when(F.isnotnull("_after"), "splitter"), _splitter_clues(), F.col("is_end").cast("string")),
+            *of_model("tagger", _tagger_clues(), F.col("tag")),
+            record(model=F.lit("lemmatizer"), seen=F.lit(None), form=F.struct("word", "tag", "lemma")),
+        )
+        examples = _with_word_before(_with_surroundings(with_sentence_ends(document_token_rows(docs))))
+        counts = scratch_table(examples.select(F.inline(shown)).groupBy("model", "seen", "form").count())
+
+        def rules(name: str, clues: list[Clue]) -> DataFrame:
+            own = counts.where(F.col("model") == name).select("seen.*", F.col("count").alias("n"))
+            return rules_from_counts(own, clues, f"{folder}/{name}")
+
         return cls(
-            train_splitter(tokens, f"{folder}/splitter"),
-            train_tagger(tokens, f"{folder}/tagger"),
-            train_lemmatizer(word_forms(tokens), f"{folder}/lemmatizer"),
+            rules("splitter", _splitter_clues()),
+            rules("tagger", _tagger_clues()),
+            train_lemmatizer(counts.where(F.isnotnull("form")).select("form.*", "count"), f"{folder}/lemmatizer"),
         )
 
     @staticmethod

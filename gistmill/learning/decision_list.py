@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gistmill.cluster.joins import HotKeys, fits_broadcast
 from gistmill.cluster.workspace import materialize
+from gistmill.functions import arrays
 from gistmill.sources.tables import replace_table
 
 RULES = "kind int, clue bigint, label string, reliability double"
@@ -39,20 +40,28 @@ def _keys(clues: Sequence[Clue]) -> list[Column]:
     return [F.xxhash64(F.lit(kind), *clue.parts) for kind, clue in enumerate(clues)]
 
 
+def observations(clues: Sequence[Clue], label: Column) -> list[Column]:
+    """What one example shows: a ``struct<kind, clue, label>`` for each of the clues."""
+    return [arrays.record(kind=F.lit(kind), clue=key, label=label) for kind, key in enumerate(_keys(clues))]
+
+
 def learn_rules(examples: DataFrame, clues: Sequence[Clue], label: Column, path: str) -> DataFrame:
     """Store at ``path`` each clue's most frequent label. A ``weight`` column, if any, counts examples."""
     weight = F.col("weight") if "weight" in examples.columns else F.lit(1)
+    shown = F.inline(F.array(*observations(clues, F.col("_label"))))
+    seen = examples.withColumn("_label", label).select(weight.alias("weight"), shown)
+    return rules_from_counts(seen.groupBy("kind", "clue", "label").agg(F.sum("weight").alias("n")), clues, path)
+
+
+def rules_from_counts(counts: DataFrame, clues: Sequence[Clue], path: str) -> DataFrame:
+    """Like ``learn_rules``, from the distinct ``observations`` with their weight ``n``."""
 
     def setting(name: str) -> Column:
         return F.lit([getattr(clue, name) for clue in clues])[F.col("kind")]
 
     reliability = setting("precedence") + F.abs("best.against") / (F.col("n") + setting("doubt"))
     rules = (
-        examples.select(label.alias("label"), weight.alias("weight"), F.array(*_keys(clues)).alias("clues"))
-        .select("label", "weight", F.posexplode_outer("clues").alias("kind", "clue"))
-        .groupBy("kind", "clue", "label")
-        .agg(F.sum("weight").alias("n"))
-        .groupBy("kind", "clue")
+        counts.groupBy("kind", "clue")
         .agg(F.min(F.struct((-F.col("n")).alias("against"), "label")).alias("best"), F.sum("n").alias("n"))
         .where((F.col("n") >= setting("min_examples")) & F.isnotnull("best.label"))
         .select("kind", "clue", "best.label", reliability.alias("reliability"))
