@@ -1,4 +1,4 @@
-"""Checking JSON values against JSON Schemas, as one column expression."""
+"""Parsing JSON strictly and checking it against JSON Schemas, as column expressions."""
 
 from __future__ import annotations
 
@@ -8,6 +8,16 @@ from pyspark.sql import functions as F
 from gistmill.functions.arrays import bind, or_empty, record
 
 
+def strict_json(text: Column) -> Column:
+    """The variant of a text that is exactly one JSON value, else null.
+
+    Spark stops reading after a first value. So the text is put into a list and followed by its own
+    hash, which the parser reaches in second place only if the text ends where it should.
+    """
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), F.md5(text), F.lit('"]')))
+    return bind(sealed, lambda both: F.when(_get(both, "$[1]", "string") == F.md5(text), _get(both, "$[0]", "variant")))
+
+
 def violations(value: Column, schema: Column) -> Column:
     """What the variant ``value`` breaks of the variant ``schema``, as sorted strings like ``$.stops[1].city: type``.
 

@@ -14,7 +14,7 @@ from gistmill.cluster.partitioning import spread
 from gistmill.cluster.workspace import scratch_table
 from gistmill.functions.arrays import bind, or_empty, positions_where, record
 from gistmill.llm.columns import fresh_name
-from gistmill.llm.json_schema import violations
+from gistmill.llm.json_schema import strict_json, violations
 
 TOOL_CALLS = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
 MESSAGES = f"conv_id bigint, turn bigint, role string, text string, tool_calls {TOOL_CALLS}, tool_call_id string"
@@ -123,7 +123,7 @@ def _ordered_calls(messages: DataFrame) -> DataFrame:
 def _validated(calls: DataFrame, tools: DataFrame) -> DataFrame:
     """Add the ``faults`` of each call's name and arguments. A tool without a readable schema takes any."""
     catalogue = tools.groupBy("name").agg(F.coalesce(F.max("parameters"), F.lit("{}")).alias("parameters"))
-    arguments = F.try_parse_json("arguments")
+    arguments = strict_json(F.col("arguments"))
     faults = (
         F.when(F.col("parameters").isNull(), F.lit(["unknown_tool"]))
         .when(arguments.isNull(), F.lit(["malformed_arguments"]))
@@ -164,4 +164,4 @@ def _calls_per_message(calls: DataFrame, links: DataFrame) -> DataFrame:
 def _parsed(call: Column) -> Column:
     """Variants keep their keys sorted. Arguments that are no JSON stay a string."""
     arguments = call["arguments"]
-    return call.withField("arguments", F.coalesce(F.try_parse_json(arguments), arguments.cast("variant")))
+    return call.withField("arguments", F.coalesce(strict_json(arguments), arguments.cast("variant")))

@@ -83,7 +83,7 @@ def test_every_problem_is_named_and_no_row_is_lost(spark):
         ((None,) * 6, []),
         (asks(None, call("a"), conv_id=None), []),
         (answers(None, "a", conv_id=None), []),
-        (asks(1, call("a", name="fly"), call("b", arguments="{")), ["a: unknown_tool", "b: malformed_arguments"]),
+        (asks(1, call("a", name="fly"), call("b", arguments="{} {}")), ["a: unknown_tool", "b: malformed_arguments"]),
         (answers(2, "a"), []),
         (answers(2, "a"), []),
         (answers(3, "a"), ["extra_result"]),
