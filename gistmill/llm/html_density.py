@@ -28,6 +28,7 @@ FURNITURE_WORDS = frozenset(
 )
 HEADINGS = frozenset(("h2", "h3", "h4", "h5", "h6"))
 _COMMENTS_HEADING = re.compile(r"(\d+ |readers?'? )?(comments|responses|replies)( \(\d+\))?|1 (comment|response|reply)")
+_BYLINE_CHARS = 40
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S+))?""")
 
 
@@ -54,12 +55,13 @@ def main_text(page: str) -> str:
     _count_up(nodes, furniture)
     content = [node for node in nodes if node not in furniture]
     density = {node: composite_density(node, nodes[0]) for node in content}
-    core = max(content, key=lambda node: sum(density.get(child, 0) for child in node.children))
+    headed = _holders([node for node in content if node.tag == "h1"])
+    candidates = _within_headed_articles(content, headed) or content
+    core = max(candidates, key=lambda node: sum(density.get(child, 0) for child in node.children))
     path = _path_to_body(core)
     threshold = min(density[node] for node in path)
 
     # An article element or a headline shows how far the article reaches. Else any dense part may belong to it.
-    headed = _holders([node for node in content if node.tag == "h1"])
     whole = next((node for node in path[:-1] if node.tag == "article"), None)
     whole = whole or next((node for node in path[:-1] if node in headed), None)
     with_link_lists = _holders([node for node in content if node.text and 2 * node.link_chars > node.chars])
@@ -130,15 +132,35 @@ def _names_furniture(attributes: str) -> bool:
 
 
 def _is_prompt_or_thread(node: Node) -> bool:
-    """Whether the node is one message with its buttons or form, or is headed as readers' comments."""
+    """Whether the node is one message with its buttons or form, or a list of comments or teasers."""
     if len(node.children) < 2 or node.tag in ("p", "article"):
         return False
     first = node.children[0]
     if first.tag in HEADINGS and first.children and _COMMENTS_HEADING.fullmatch(first.children[0].text.lower()):
         return True
+    items = [child for child in node.children if child.tag not in HEADINGS]
+    if len(items) > 1 and all(map(_opens_with_link, items)):
+        return True
     return sum(child.tag not in ("button", "form") for child in node.children) == 1 and first.tags < 4
 
 
+def _opens_with_link(item: Node) -> bool:
+    """Whether a short, linked line, such as an author or another page's headline, stands above the item's text."""
+    if item.tag not in ("article", "div", "li") or len(item.children) < 2:
+        return False
+    line = item.children[0]
+    return line.tag not in ("", "p") and line.link_chars > 0 and line.chars - line.link_chars < _BYLINE_CHARS
+
+
+def _within_headed_articles(content: list[Node], headed: set[Node]) -> list[Node]:
+    """The nodes of the article elements that have a headline and more. No denser part of a page outranks those."""
+    found: dict[Node, None] = {}
+    for node in content:
+        if node.parent in found or node.tag == "article" and node in headed and len(node.children) > 1:
+            found[node] = None
+    return list(found)
+
+
 def _path_to_body(node: Node) -> list[Node]:
     path = [node]
     while path[-1].parent:

@@ -32,6 +32,7 @@ COMMENT = f"<div><div><a>someone</a> today</div><p>{'I have a lot to say about t
         f"<header><h1>The Site</h1></header><main>{STORY}</main><aside>{STORY * 3}</aside><footer>{LINES[0]}</footer>",
         f"<article>{STORY}<section id='readerComments'>{COMMENT * 5}</section></article>",
         f"<div>{STORY}<div><h3>5 comments</h3>{COMMENT * 5}</div></div>",
+        f"<div><div>{STORY}</div><div>{COMMENT * 5}</div></div>",
         f"<div><p>{'We use cookies. ' * 60}</p><button>Agree</button></div><div>{STORY}<div class=ad>Buy.</div></div>",
         f"<form><main class='with-sidebar'>{STORY}<form>Your address: <input></form></main></form>",
         f"<TITLE>x</TITLE><script>a='</p><p>b'</script><!-- <p>c --><DIV title='a>b'>{STORY}<p hidden>d</DIV><style>e",
@@ -46,6 +47,10 @@ def test_blocks_references_and_white_space():
     assert main_text(page) == "A title inline &lt; éé 1 < 2 next No."
 
 
+def test_an_article_with_a_headline_outranks_longer_text_elsewhere():
+    assert main_text(f"<article><h1>Floods</h1><p>None today.</article><div>{STORY * 3}</div>") == "Floods None today."
+
+
 def test_the_density_follows_the_published_formula():
     node, body = Node("div", None, chars=100, link_chars=20, tags=4, link_tags=1), Node("body", None, "", "", 500, 150)
     assert composite_density(node, body) == pytest.approx(25 * math.log(5 * 4) / math.log(math.log(25 + 30 + math.e)))
@@ -82,7 +87,7 @@ def test_agreement_with_spot_checks_of_many_layouts(large_sample):
             for key, snippet, is_story in marks
             if is_story is wanted and key in texts and (snippet or "").strip()
         ]
-        assert sum(right) >= 0.93 * len(right)
+        assert sum(right) >= 0.97 * len(right)
 
 
 def test_odd_rows_extra_columns_and_empty_tables(spark):
