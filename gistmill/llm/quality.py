@@ -47,6 +47,11 @@ class QualityModel:
     embeddings: np.ndarray
     output: np.ndarray
 
+    @property
+    def is_trained(self) -> bool:
+        """Whether it has seen any example."""
+        return bool(self.embeddings.any())
+
 
 def train_quality_model(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> QualityModel:
     """Fit a model to the ``text`` of ``docs`` and the ``label`` (0 or 1) that ``labels`` gives their ``doc_id``.

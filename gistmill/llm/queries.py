@@ -34,17 +34,16 @@ def is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
 
 
-def quality_model(spark: SparkSession, data_dir: str, docs: DataFrame) -> QualityModel:
-    """A model fitted to those of ``docs`` that have a quality label and are not held out."""
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """A model fitted to the documents that have a quality label and are not held out."""
     labels = read(spark, data_dir, "labels").where(~is_held_out()).select("doc_id", F.col("quality").alias("label"))
-    return train_quality_model(docs, labels)
+    return train_quality_model(_texts(spark, data_dir), labels)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score, whether that accepts it, and whether it was held out of training."""
-    docs = _texts(spark, data_dir)
     predicted = (F.col("score") >= MIN_QUALITY).cast("int")
-    scored = score_quality(docs, quality_model(spark, data_dir, docs))
+    scored = score_quality(_texts(spark, data_dir), quality_model(spark, data_dir))
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
 
