@@ -1,7 +1,9 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate and order them.
 
 Each stage takes a session, the documents that the stage before kept, and the folder with the
-tables ``labels`` and ``benchmark``. All but the last return the columns that they were given.
+tables ``documents``, ``labels`` and ``benchmark``. All but the last return the columns that they were
+given, whatever those are. A null or blank text passes every stage that the classifier lets it reach,
+but the mix has no use for it. Repeated rows are near duplicates, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -21,10 +23,11 @@ from gistmill.llm.substring_dedup import remove_repeated_passages
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that a classifier, fitted to the labelled ones, accepts."""
-    score = fresh_name("score")
-    scored = score_quality(docs, queries.quality_model(spark, sf_dir, docs), score)
-    return scored.where(F.col(score) >= queries.MIN_QUALITY).drop(score)
+    """Keep the documents that a classifier, fitted to the folder's labelled ones, accepts; all if there are none."""
+    model, score = queries.quality_model(spark, sf_dir), fresh_name("score")
+    if not model.is_trained:
+        return docs
+    return score_quality(docs, model, score).where(F.col(score) >= queries.MIN_QUALITY).drop(score)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
