@@ -83,7 +83,8 @@ class SuffixIndex:
 
     def _suffix_array(self, batch: DataFrame) -> DataFrame:
         texts = batch.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"), "text")
-        listed = texts.mapInArrow(
+        # In a fixed order, a task that is run again salts the same suffixes as before.
+        listed = texts.sortWithinPartitions("doc_id", "text_hash").mapInArrow(
             partial(_list_suffixes, width=self.width, depth=self.depth),
             f"suffix binary, matched boolean, is_first boolean, {STRETCH}",
         )
