@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,21 +61,24 @@ def cut_matches(docs: DataFrame, index: SuffixIndex, block_bytes: int = BLOCK_BY
         .groupBy("group")
         .applyInArrow(
             lambda group: _compare_windows(group, width),
-            "doc_id bigint, text_hash bigint, start int, end int, high bigint, low bigint, is_repeated boolean",
+            "doc_id bigint, text_hash bigint, start int, end int, high bigint, low bigint",
         )
     )
-    is_repeated = F.col("is_repeated") | (F.count("*").over(Window.partitionBy("high", "low")) > 1)
+    is_settled = F.col("high").isNull()
+    alike = Window.partitionBy("high", "low", F.when(is_settled, F.hash(*_DOCUMENT)))
+    is_repeated = is_settled | (F.count("*").over(alike) > 1)
     spans = compared.withColumn("is_repeated", is_repeated).where("is_repeated").select(*_DOCUMENT, "start", "end")
     periodic = matches.where(F.col("periodic_end").isNotNull()).select(*_DOCUMENT, "start", "periodic_end")
     return blocks.with_columns(spans.union(periodic).withColumn("block", blocks.block_of_row()), _cut, _RESULT)
 
 
-def _in_groups(matches: DataFrame, group_size: int) -> DataFrame:
-    """Give each match a ``group`` of about ``group_size`` that holds its whole seed, unless that ``is_split``."""
-    slices = matches.groupBy("seed").agg(F.ceil(F.count("*") / group_size).alias("slices"))
+def _in_groups(matches: DataFrame, max_group_size: int) -> DataFrame:
+    """Give each match one of many even ``group``s. That holds its whole seed, unless the seed ``is_split``."""
+    count = matches.count()
+    groups = max(count // max_group_size, 16 * matches.sparkSession.sparkContext.defaultParallelism)
+    slices = matches.groupBy("seed").agg(F.ceil(F.count("*") / (count // groups + 1)).alias("slices"))
     marked = lookup(matches, scratch_table(slices.where(F.col("slices") > 1)), ["seed"])
     own_slice = F.pmod(F.xxhash64(*_DOCUMENT, "start"), F.col("slices"))
-    groups = max(matches.count() // group_size, 16 * matches.sparkSession.sparkContext.defaultParallelism)
     group = F.pmod(F.xxhash64("seed", own_slice), F.lit(groups))
     return marked.select(group.alias("group"), own_slice.isNotNull().alias("is_split"), *_DOCUMENT, "start", "size")
 
@@ -98,35 +102,40 @@ def _fetch_stretches(block: pa.Table, wanted: pa.Table) -> pa.Table:
     return wanted.select(columns).append_column("content", content).sort_by("content")
 
 
+def _kinds(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each distinct value, and which values are the first of their kind."""
+    kinds = values.dictionary_encode().indices.to_numpy()
+    return kinds, run_heads(np.maximum.accumulate(kinds))
+
+
 def _compare_windows(group: pa.Table, width: int) -> pa.Table:
-    """The runs of windows that repeat within the group, and one window of each kind that a split seed has."""
-    texts = Texts(group["content"])
+    """The spans that repeat within the group, and one window of each kind that a split seed has."""
+    contents, is_original = _kinds(group["content"].combine_chunks())
+    originals, copies = np.flatnonzero(is_original), np.flatnonzero(~is_original)
+    texts = Texts(group["content"].take(originals))
     counts = np.diff(texts.offsets) - width + 1
-    rows, starts = np.repeat(np.arange(len(group)), counts), ranges(texts.offsets[:-1], counts)
-    high, low = (window_hashes(mix(texts.octets ^ salt), width, 8)[starts].view(np.int64) for salt in (GOLDEN, ~GOLDEN))
-    starts += (group["start"].to_numpy() - texts.offsets[:-1])[rows]
-
-    kinds = pa.FixedSizeBinaryArray.from_buffers(
-        pa.binary(16), len(high), [None, pa.py_buffer(np.column_stack([high, low]))]
-    ).dictionary_encode().indices.to_numpy()
-    is_repeated = np.bincount(kinds)[kinds] > 1
+    rows, starts = np.repeat(originals, counts), ranges(np.zeros_like(counts), counts)
+    windows = ranges(texts.offsets[:-1], counts)
+    hashes = np.column_stack([window_hashes(mix(texts.octets ^ salt), width, 8)[windows] for salt in (GOLDEN, ~GOLDEN)])
+    kinds, is_first = _kinds(pa.Array.from_buffers(pa.binary(16), len(hashes), [None, pa.py_buffer(hashes)]))
+    is_repeated = np.bincount(kinds, np.repeat(np.bincount(contents), counts))[kinds] > 1
+
+    def spans(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray | None = None) -> pa.Table:
+        found = group.select([*_DOCUMENT, "start"]).take(rows)
+        origins = found["start"].to_numpy()
+        high, low = [pa.nulls(len(rows), pa.int64())] * 2 if hashes is None else hashes.view(np.int64).T
+        placed = {"start": (origins + starts).astype(np.int32), "end": (origins + ends).astype(np.int32)}
+        return pa.table({**{name: found[name] for name in _DOCUMENT}, **placed, "high": high, "low": low})
+
     runs = np.flatnonzero(run_heads(rows, is_repeated))
     firsts, lasts = (ends[is_repeated[runs]] for ends in (runs, np.append(runs[1:], len(rows)) - 1))
-    split = np.flatnonzero(group["is_split"].to_numpy()[rows])
-    passed = split[np.unique(kinds[split], return_index=True)[1]]
-
-    firsts, lasts, run_count = np.append(firsts, passed), np.append(lasts, passed), len(firsts)
-    # Runs are settled. Setting their hashes apart keeps those of a hot passage from gathering.
-    apart = np.where(np.arange(len(firsts)) < run_count, firsts + 1, 0)
-    return pa.table(
-        {
-            **{name: group[name].take(rows[firsts]) for name in _DOCUMENT},
-            "start": starts[firsts].astype(np.int32),
-            "end": (starts[lasts] + width).astype(np.int32),
-            "high": high[firsts],
-            "low": low[firsts] + apart,
-            "is_repeated": apart > 0,
-        }
+    passed = np.flatnonzero(is_first & group["is_split"].to_numpy()[rows])
+    return pa.concat_tables(
+        [
+            spans(copies, np.zeros_like(copies), pc.binary_length(group["content"]).to_numpy()[copies]),
+            spans(rows[firsts], starts[firsts], starts[lasts] + width),
+            spans(rows[passed], starts[passed], starts[passed] + width, hashes[passed]),
+        ]
     )
 
 

@@ -14,6 +14,8 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _LONG_WORD = 32
+# So many hashes at a time stay in the processor's cache.
+_CACHED_ITEMS = 12_000
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -28,11 +30,14 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def window_hashes(hashes: np.ndarray, width: int, covered: int = 1) -> np.ndarray:
     """A hash of every ``width`` consecutive items, from hashes that each cover ``covered`` of them."""
-    while covered < width:
-        step = min(covered, width - covered)
-        hashes = mix(hashes[:-step] * GOLDEN + hashes[step:])
-        covered += step
-    return hashes
+    found = np.empty(max(len(hashes) - width + covered, 0), np.uint64)
+    for start in range(0, len(found), _CACHED_ITEMS):
+        part, spanned = hashes[start : start + _CACHED_ITEMS + width - covered], covered
+        while spanned < width:
+            step = min(spanned, width - spanned)
+            part, spanned = mix(part[:-step] * GOLDEN + part[step:]), spanned + step
+        found[start : start + _CACHED_ITEMS] = part
+    return found
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
