@@ -17,11 +17,17 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def _is_scan(rows: DataFrame, *steps: str) -> bool:
+    """Whether the rows come from files through no other steps of a plan than the named ones."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in steps:
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation"
+
+
 def stored_bytes(rows: DataFrame) -> int:
     """The size on disk of rows that are just columns of a stored table, and 0 for any computed ones."""
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    source = plan.child() if plan.nodeName() == "Project" else plan
-    return plan.stats().sizeInBytes() if source.nodeName() == "LogicalRelation" else 0
+    return estimated_bytes(rows) if _is_scan(rows, "Project") else 0
 
 
 def _tasks_by_size(rows: DataFrame) -> int:
@@ -44,6 +50,9 @@ def partition_by(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Spread a small input over all cores. A large one has splits enough and is not shuffled."""
+    """Spread a small input over all cores. One that is large, or has a file for each, is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if not rows.isStreaming and _tasks_by_size(rows) < cores else rows
+    if rows.isStreaming or _tasks_by_size(rows) >= cores:
+        return rows
+    has_splits = _is_scan(rows, "Project", "Filter") and len(rows.inputFiles()) >= cores
+    return rows if has_splits else rows.repartition(cores, *keys)

@@ -78,6 +78,11 @@ def test_medians_are_exact(spark):
     assert_rows(median_fraction(rows, "key", "value"), [(key, median(values)) for key, values in groups.items()])
 
 
+def test_a_table_with_a_file_per_core_is_not_spread(spark, tmp_path):
+    spark.range(0, 1000, 1, spark.sparkContext.defaultParallelism).write.parquet(str(tmp_path / "files"))
+    assert "Exchange" not in physical_plan(partitioning.spread(spark.read.parquet(str(tmp_path / "files")), "id"))
+
+
 def test_only_small_inputs_are_spread(spark):
     assert "Exchange" in physical_plan(partitioning.spread(spark.range(1000).select(F.hash("id").alias("key")), "key"))
     assert "Exchange" not in physical_plan(
