@@ -14,6 +14,8 @@ from gistmill.cluster.workspace import materialize
 
 BROADCAST_BYTES_SETTING = "spark.gistmill.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
+# Building a broadcast takes several times its size, and more than one may be alive.
+HEAP_PER_BROADCAST = 64
 SLICE_ROWS_SETTING = "spark.gistmill.minSliceRows"
 DEFAULT_SLICE_ROWS = 100_000
 SALT, _KEY, _SLICES = "_gistmill_salt", "_gistmill_key", "_gistmill_slices"
@@ -32,7 +34,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     A table whose files alone exceed the limit is ruled out without being read. Any other is
     measured, once for as long as the same DataFrame is passed.
     """
-    limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    limit = _broadcast_limit(table.sparkSession)
     if table not in _MEASURED:
         if stored_bytes(table) > limit:
             return False
@@ -41,7 +43,16 @@ def fits_broadcast(table: DataFrame) -> bool:
     return _MEASURED[table] <= limit
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(min(DEFAULT_BROADCAST_BYTES, heap // HEAP_PER_BROADCAST))))
+
+
 def _field_bytes(value: Column, data_type: T.DataType) -> Column:
+    if isinstance(data_type, T.StructType):
+        return sum((_field_bytes(value[field.name], field.dataType) for field in data_type), F.lit(8))
+    if isinstance(data_type, T.ArrayType) and isinstance(data_type.elementType, T.NumericType):
+        return 8 + 8 * F.greatest(F.size(value), F.lit(0))
     if isinstance(data_type, _NESTED):
         return 8 + F.octet_length(F.to_json(F.array(value)))
     if isinstance(data_type, (T.StringType, T.BinaryType)):
