@@ -16,12 +16,13 @@ from pyspark.sql.types import StructType
 from gistmill.cluster.joins import named
 from gistmill.cluster.partitioning import shuffle_partitions
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES_SETTING = "spark.gistmill.blockBytes"
+DEFAULT_BLOCK_BYTES = 4 << 20
 _ROW_BYTES = 64
 
 
 class Blocks:
-    """The rows of ``docs`` in blocks of about ``block_bytes`` of text.
+    """The rows of ``docs`` in blocks of about ``block_bytes`` of text, by default as the session sets it.
 
     A block is chosen by a hash of ``doc_id`` and ``text``, so copies and sources spread evenly.
     A pass gets it as an Arrow table with ``block``, ``doc_id``, ``text_hash`` and ``text``, always
@@ -29,10 +30,11 @@ class Blocks:
     a document is never cut.
     """
 
-    def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES):
+    def __init__(self, docs: DataFrame, block_bytes: int | None = None):
         spark = docs.sparkSession
+        self.block_bytes = block_bytes or int(spark.conf.get(BLOCK_BYTES_SETTING, str(DEFAULT_BLOCK_BYTES)))
         size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 0
-        self.count = max(size // block_bytes + 1, 2 * spark.sparkContext.defaultParallelism)
+        self.count = max(size // self.block_bytes + 1, 2 * spark.sparkContext.defaultParallelism)
         self.partitions = max(shuffle_partitions(spark), self.count // 8)
         self._columns = docs.columns
         others = [named(name).alias(f"column_{at}") for at, name in enumerate(docs.columns) if name != "text"]

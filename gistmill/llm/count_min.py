@@ -14,35 +14,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
 
 from gistmill.llm.blocks import Blocks
-from gistmill.llm.textarrays import mix, offsets_of, run_heads
+from gistmill.llm.parcels import PARCELS, Routes, unpack
+from gistmill.llm.textarrays import mix
 
 DEPTH = 4
 # With this many counters per row and key, about 1 in 400 unique items is estimated above 1.
 COUNTERS_PER_KEY = 4
 MAX_COUNT = np.iinfo(np.uint16).max
-_BLOCKS_PER_SHARD = 2
-_ENTRY = np.dtype([("key", "<u4"), ("count", "<u2")])
-
-
-def pack(records: np.ndarray, cuts: np.ndarray) -> pa.Array:
-    """The records from each cut to the next as one binary value.
-
-    It holds all first bytes, then all second bytes and so on, which the shuffle compresses well.
-    """
-    planes = np.ascontiguousarray(records).view(np.uint8).reshape(-1, records.itemsize).T
-    return pa.array([planes[:, start:end].tobytes() for start, end in zip(cuts, [*cuts[1:], None])], pa.binary())
-
-
-def unpack(values: pa.ChunkedArray, record: DTypeLike) -> tuple[np.ndarray, np.ndarray]:
-    """The records of packed values, end to end, and how many each value held."""
-    width = np.dtype(record).itemsize
-    parts = [np.frombuffer(value, np.uint8).reshape(width, -1) for value in values.to_pylist()]
-    planes = np.concatenate([np.empty((width, 0), np.uint8), *parts], axis=1)
-    return np.frombuffer(planes.T.tobytes(), record), np.array([part.shape[1] for part in parts], np.int64)
+_COUNT = np.dtype([("to", "<i4"), ("sender", "<i4"), ("key", "<u4"), ("count", "<u2")])
+_ESTIMATE = np.dtype([("to", "<i4"), ("sender", "<i4"), ("count", "<u2")])
 
 
 @dataclass(frozen=True)
@@ -50,14 +33,15 @@ class CountMin:
     """Estimates of how often 64-bit hashes occur in all blocks. None is too low, up to ``MAX_COUNT``."""
 
     shards: int
+    routes: Routes
 
     @classmethod
     def fitting(cls, blocks: Blocks) -> CountMin:
-        """A sketch whose shards each hold as much as a few blocks."""
-        return cls(blocks.count // _BLOCKS_PER_SHARD + 1)
+        """A sketch with a shard for each block."""
+        return cls(blocks.count, Routes.between(blocks.count, blocks.partitions))
 
     def shard_of(self, hashes: np.ndarray) -> np.ndarray:
-        """The shard of each hash. Sorted hashes give sorted shards."""
+        """The shard of each hash."""
         return ((hashes >> 32) * np.uint64(self.shards)) >> 32
 
     def count(self, blocks: Blocks, hashes_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
@@ -65,27 +49,22 @@ class CountMin:
 
         def sketch(block: pa.Table) -> pa.Table:
             keys, counts = np.unique(self._keys(hashes_of(block)), return_counts=True)
-            entries = np.rec.fromarrays([keys.astype(np.uint32), np.minimum(counts, MAX_COUNT)], dtype=_ENTRY)
-            shards = (keys >> 32).astype(np.int32)
-            cuts = np.flatnonzero(run_heads(shards))
-            sender = pa.repeat(block["block"][0], len(cuts))
-            return pa.table({"block": sender, "shard": shards[cuts], "packed": pack(entries, cuts)})
+            fields = [keys >> 32, np.full(len(keys), block["block"][0].as_py()), keys, np.minimum(counts, MAX_COUNT)]
+            return self.routes.pack(np.rec.fromarrays(fields, dtype=_COUNT), block)
 
-        schema = "block int, shard int, packed binary"
-        parts = blocks.apply(sketch, schema).repartition(blocks.partitions, "shard")
-        return parts.groupBy("shard").applyInArrow(_merge_and_answer, schema)
+        return self.routes.answer(blocks.apply(sketch, PARCELS), _COUNT, _ESTIMATE, _merge_and_estimate)
 
     def estimates(self, hashes: np.ndarray, answers: pa.Table) -> np.ndarray:
         """The estimate for each of the hashes that a block had counted."""
-        found, _ = unpack(answers.sort_by("shard")["packed"], np.uint16)
-        return found[np.unique(self._keys(hashes), return_inverse=True)[1]]
+        found = unpack(answers, _ESTIMATE)
+        by_key = found["count"][np.argsort(found["sender"], kind="stable")]
+        return by_key[np.unique(self._keys(hashes), return_inverse=True)[1]]
 
     def _keys(self, hashes: np.ndarray) -> np.ndarray:
         return (self.shard_of(hashes) << 32) | (hashes & 0xFFFFFFFF)
 
 
-def _merge_and_answer(parts: pa.Table) -> pa.Table:
-    entries, sizes = unpack(parts["packed"], _ENTRY)
+def _merge_and_estimate(entries: np.ndarray) -> np.ndarray:
     keys, counts = entries["key"].astype(np.uint64), entries["count"].astype(np.float32)
     width = COUNTERS_PER_KEY * len(keys)
     estimates = np.full(len(keys), MAX_COUNT, np.float32)
@@ -95,4 +74,4 @@ def _merge_and_answer(parts: pa.Table) -> pa.Table:
         counters = np.zeros(width, np.float32)
         np.add.at(counters, cells, counts)
         np.minimum(estimates, counters[cells], out=estimates)
-    return parts.set_column(2, "packed", pack(estimates.astype(np.uint16), offsets_of(sizes)[:-1]))
+    return np.rec.fromarrays([entries["sender"], entries["to"], estimates], dtype=_ESTIMATE)

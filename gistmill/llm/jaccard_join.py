@@ -18,7 +18,7 @@ from gistmill.cluster.joins import lookup
 from gistmill.cluster.ranking import top_per_group
 from gistmill.cluster.workspace import scratch_table
 from gistmill.graph.components import connected_components
-from gistmill.llm.blocks import BLOCK_BYTES, Blocks
+from gistmill.llm.blocks import Blocks
 from gistmill.llm.columns import fresh_name
 from gistmill.llm.shingle_sets import PARITY_WORDS, shingle_sets
 
@@ -56,7 +56,7 @@ class JaccardJoin:
         shingle: int = 5,
         percent: int = 80,
         boundary: float | None = None,
-        block_bytes: int = BLOCK_BYTES,
+        block_bytes: int | None = None,
     ):
         if shingle < 1 or not 50 < percent <= 100:
             raise ValueError("a shingle has at least one word, and percent lies above 50, up to 100")

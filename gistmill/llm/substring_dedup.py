@@ -7,16 +7,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from gistmill.llm.blocks import BLOCK_BYTES, Blocks
-from gistmill.llm.count_min import CountMin, pack, unpack
+from gistmill.llm.blocks import Blocks
+from gistmill.llm.count_min import CountMin
+from gistmill.llm.parcels import PARCELS, unpack
 from gistmill.llm.textarrays import Texts, Words, head_of, merge_spans, ranges, run_heads, span_lists, window_hashes
 
-# A block's claim to hold the first occurrence of a window: 128 bits of hash, the document and the word in the block.
-_CLAIM = np.dtype([("high", "<u8"), ("low", "<u8"), ("doc_id", "<i8"), ("start", "<u4")])
+# Where a window starts, in words from the beginning of the block that is told so.
+_REPEAT = np.dtype([("to", "<i4"), ("start", "<u4")])
+# A block's claim to hold the first occurrence of the window with a 128-bit hash, or its word that it does not.
+_CLAIM = np.dtype(
+    [*_REPEAT.descr, ("sender", "<i4"), ("is_first", "?"), ("high", "<u8"), ("low", "<u8"), ("doc_id", "<i8")]
+)
 _RESULT = "text string, n_words bigint, n_removed bigint, removed_spans array<struct<start: int, end: int>>"
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 20, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 20, block_bytes: int | None = None) -> DataFrame:
     """Cut every word that lies in a run of ``window`` words which also starts earlier.
 
     Words are what lies between ASCII white space, compared as they are. Earlier means in a document
@@ -36,13 +41,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, block_bytes: int
     blocks = Blocks(docs, block_bytes)
     sketch = CountMin.fitting(blocks)
     estimates = sketch.count(blocks, lambda block: _Windows(block, window).hashes(0))
-    claims = blocks.apply_with(
-        estimates,
-        lambda block, answers: _claims(block, answers, sketch, window),
-        "block int, shard int, claims binary, repeats binary",
-    )
-    by_shard = claims.repartition(blocks.partitions, "shard").groupBy("shard")
-    repeats = by_shard.applyInArrow(_beaten_claims, "block int, repeats binary")
+    claims = blocks.apply_with(estimates, lambda block, answers: _claims(block, answers, sketch, window), PARCELS)
+    repeats = sketch.routes.answer(claims, _CLAIM, _REPEAT, _repeats)
     return blocks.with_columns(repeats, lambda block, received: _cut(block, received, window), _RESULT)
 
 
@@ -60,7 +60,7 @@ class _Windows:
 
 
 def _claims(block: pa.Table, answers: pa.Table, sketch: CountMin, width: int) -> pa.Table:
-    """The block's claims for each shard and, in one more row, the repeats that it finds by itself."""
+    """A claim for each window of the block that is estimated to occur twice."""
     windows = _Windows(block, width)
     high, low = windows.hashes(0), windows.hashes(1)
     suspects = np.flatnonzero(sketch.estimates(high, answers) > 1)
@@ -69,41 +69,26 @@ def _claims(block: pa.Table, answers: pa.Table, sketch: CountMin, width: int) ->
     doc_ids = block["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()[rows]
     is_first = run_heads(high, low, rows) & (doc_ids == doc_ids[head_of(run_heads(high, low))])
 
-    claims = np.rec.fromarrays([high, low, doc_ids, starts], dtype=_CLAIM)[is_first]
-    shards = sketch.shard_of(claims["high"]).astype(np.int32)
-    cuts = np.flatnonzero(run_heads(shards))
-    own = block["block"][0]
-    return pa.table(
-        {
-            "block": pa.repeat(own, len(cuts) + 1),
-            "shard": np.append(shards[cuts], np.int32(own.as_py() % sketch.shards)),
-            "claims": pack(claims, np.append(cuts, len(claims))),
-            "repeats": pack(np.sort(starts[~is_first]).astype(np.uint32), np.zeros(len(cuts) + 1, int)),
-        }
-    )
-
-
-def _beaten_claims(received: pa.Table) -> pa.Table:
-    """Tell each block where its repeats start: those it reported, and the claims that an earlier document beats."""
-    claims, sizes = unpack(received["claims"], _CLAIM)
+    # The block's own repeats need no grouping. They go, without their hashes, to a shard of its own and come back.
+    own = np.full(len(rows), block["block"][0].as_py(), np.uint64)
+    shards = np.where(is_first, sketch.shard_of(high), own)
+    fields = [shards, starts, own, is_first, high * is_first, low * is_first, doc_ids * is_first]
+    return sketch.routes.pack(np.rec.fromarrays(fields, dtype=_CLAIM)[np.argsort(starts)], block)
+
+
+def _repeats(claims: np.ndarray) -> np.ndarray:
+    """The windows that were not claimed, and the claims that an earlier document beats."""
     order = np.lexsort((claims["doc_id"], claims["low"], claims["high"]))
-    doc_ids = claims["doc_id"][order]
-    beaten = np.sort(order[doc_ids > doc_ids[head_of(run_heads(claims["high"][order], claims["low"][order]))]])
-    senders = np.repeat(received["block"].to_numpy(), sizes)[beaten]
-    cuts = np.flatnonzero(run_heads(senders))
-    reported = received.filter(pc.greater(pc.binary_length(received["repeats"]), 0))
-    return pa.table(
-        {
-            "block": np.concatenate([senders[cuts], reported["block"].to_numpy()]),
-            "repeats": pa.chunked_array([pack(claims["start"][beaten], cuts), *reported["repeats"].chunks]),
-        }
-    )
+    high, low, doc_ids = (claims[name][order] for name in ("high", "low", "doc_id"))
+    is_repeat = ~claims["is_first"]
+    is_repeat[order] |= doc_ids > doc_ids[head_of(run_heads(high, low))]
+    return np.rec.fromarrays([claims["sender"][is_repeat], claims["start"][is_repeat]], dtype=_REPEAT)
 
 
 def _cut(block: pa.Table, received: pa.Table, width: int) -> dict[str, pa.Array]:
     texts = Texts(block["text"])
     words = Words(texts)
-    starts = unpack(received["repeats"], np.uint32)[0].astype(np.int64)
+    starts = unpack(received, _REPEAT)["start"].astype(np.int64)
     rows, starts, ends = merge_spans(np.searchsorted(words.offsets, starts, "right") - 1, starts, starts + width)
     resumes = np.minimum(np.append(words.starts, len(texts.data))[ends], texts.offsets[rows + 1])
     kept = texts.without(rows, words.starts[starts], resumes).view(pa.string())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gistmill.cluster.joins import lookup
 from gistmill.cluster.partitioning import spread
 from gistmill.cluster.workspace import scratch_table
-from gistmill.llm.blocks import BLOCK_BYTES, Blocks
+from gistmill.llm.blocks import Blocks
 from gistmill.llm.suffix_index import SuffixIndex
 from gistmill.llm.textarrays import GOLDEN, Texts, merge_spans, mix, ranges, run_heads, span_lists, window_hashes
 
@@ -20,7 +20,7 @@ _RESULT = "kept binary, n_bytes bigint, removed_spans array<struct<start: int, e
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, width: int = 200, batches: int = 4, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, width: int = 200, batches: int = 4, block_bytes: int | None = None
 ) -> DataFrame:
     """Cut every byte that lies in a string of ``width`` bytes which also starts anywhere else.
 
@@ -36,7 +36,7 @@ def remove_repeated_bytes(
     return cut_matches(docs, index, block_bytes)
 
 
-def cut_matches(docs: DataFrame, index: SuffixIndex, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def cut_matches(docs: DataFrame, index: SuffixIndex, block_bytes: int | None = None) -> DataFrame:
     """Extend the matches of ``index`` to exact spans and cut them from ``docs``, all documents that it holds.
 
     All occurrences go, the first too. They may overlap and lie in one document, but never span two.
@@ -50,9 +50,9 @@ def cut_matches(docs: DataFrame, index: SuffixIndex, block_bytes: int = BLOCK_BY
     """
     blocks, width = Blocks(docs, block_bytes), index.width
     matches = index.matches()
-    wanted = _in_groups(matches, max(block_bytes // (2 * width), 1)).withColumn("block", blocks.block_of_row())
+    wanted = _in_groups(matches, max(blocks.block_bytes // (2 * width), 1))
     stretches = blocks.apply_with(
-        wanted,
+        wanted.withColumn("block", blocks.block_of_row()),
         _fetch_stretches,
         "group bigint, is_split boolean, doc_id bigint, text_hash bigint, start int, content binary",
     )

@@ -86,7 +86,7 @@ def _hash_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
 
 
 def _topological_order(calls: Column) -> Column:
-    """The positions of one message's calls, by Kahn's algorithm in rounds. Those that wait on a cycle are left out."""
+    """The positions of one message's calls, by Kahn's algorithm. Those that wait on a cycle are left out."""
 
     def add_ready(state: Column, _: Column) -> Column:
         placed = state["placed"]

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from gistmill.llm import queries, sql
+from gistmill.llm import parcels, queries, sql
 from gistmill.llm.blocks import Blocks
 from gistmill.llm.count_min import CountMin
 from gistmill.llm.substring_dedup import remove_repeated_passages
@@ -43,8 +43,9 @@ def test_the_query_equals_brute_force_and_its_sql(spark, folder):
     assert_rows(found, corpora.sql_rows(sql.REPEATED_PASSAGES, folder))
 
 
-@pytest.mark.parametrize("window", [1, 3])
-def test_short_windows_in_many_blocks(spark, window):
+@pytest.mark.parametrize(("window", "fan_out"), [(1, 1024), (3, 1024), (3, 4)])
+def test_short_windows_in_many_blocks_and_over_several_hops(spark, monkeypatch, window, fan_out):
+    monkeypatch.setattr(parcels, "MAX_FAN_OUT", fan_out)
     rows = corpora.odd_documents()
     found = remove_repeated_passages(corpora.frame(spark, rows), window, block_bytes=8000)
     texts = Counter((row.doc_id, row.n_words, *(row.text or "").encode().split()) for row in found.collect())
