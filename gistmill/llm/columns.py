@@ -6,10 +6,12 @@ import json
 import uuid
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from gistmill.functions.arrays import record
+
 ASCII_SPACE = r"\x20\x09-\x0D"
 
 
@@ -18,6 +20,16 @@ def fresh_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex}"
 
 
+def document_key() -> Column:
+    """Tells documents apart even where ``doc_id`` is null or used twice. Inside a struct, null equals null."""
+    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+
+
+def evaluated(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Just these columns, computed once per row. Spark would otherwise do so for each row that one explodes into."""
+    return rows.select(F.inline(F.array(record(**columns))))
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few constant rows. Unlike ``createDataFrame`` on a list, reading them starts no Python worker."""
     row_type = StructType.fromDDL(schema)
