@@ -9,22 +9,25 @@ Candidates pass positional and parity bounds, and are verified on their whole se
 from __future__ import annotations
 
 import math
+from collections import Counter
 from itertools import accumulate, count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gistmill.cluster.joins import lookup
-from gistmill.cluster.ranking import top_per_group
+from gistmill.cluster.joins import HotKeys, fits_broadcast, lookup
 from gistmill.cluster.workspace import scratch_table
 from gistmill.graph.components import connected_components
 from gistmill.llm.blocks import Blocks
-from gistmill.llm.columns import fresh_name
+from gistmill.llm.columns import document_key, fresh_name
 from gistmill.llm.shingle_sets import PARITY_WORDS, shingle_sets
 
 # Storing and shuffling one entry of a list costs about as much as comparing this many pairs of them.
 COMPARISONS_PER_ENTRY = 16
 _SIZE_CLASS_RATIO = 1.25
+_LISTS_PER_SCOUT = 16
+_LOTS = 1 << 16
+_SEATS = ("central", "drawn")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -36,7 +39,7 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -
     """One row of ``docs`` for each group of linked documents: that of the smallest ``doc_id``, even if repeated."""
     key = fresh_name("document")
     firsts = JaccardJoin(docs, shingle, percent).groups().where("is_first")
-    keyed = docs.withColumn(key, F.struct(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash")))
+    keyed = docs.withColumn(key, document_key())
     kept = keyed.join(firsts.select(F.struct("doc_id", "text_hash").alias(key)), key, "left_semi")
     return kept.dropDuplicates([key]).drop(key)
 
@@ -63,7 +66,8 @@ class JaccardJoin:
         self._percent = percent
         described = shingle_sets(Blocks(docs.select("doc_id", "text"), block_bytes), shingle, percent)
         self._documents = scratch_table(described.withColumn("id", F.monotonically_increasing_id()))
-        alike = [F.first(name).alias(name) for name in ("size", "n_unique", "shared", "prefix", "list_length", "parity")]
+        of_the_set = ("size", "n_unique", "shared", "prefix", "list_length", "parity")
+        alike = [F.first(name).alias(name) for name in of_the_set]
         self._sets = scratch_table(
             self._documents.where("may_link")
             .groupBy("digest")
@@ -76,73 +80,73 @@ class JaccardJoin:
 
         A null ``doc_id`` counts as the largest. ``is_first`` marks the text that names its group.
 
-        Groups need only a spanning forest of the links. While lists are long, each nominates a few
-        members and every set tries just one nominee; lists that have become one group are closed.
-        Then all pairs that could still join two groups are tried. A crowd of near copies thus costs
-        about one verified pair per member.
+        Groups need only a spanning forest of the links. So some lists first nominate two members
+        each, and every set tries just one nominee. Lists that have thus become one group are closed,
+        and while the others are long, they nominate again. Last, all pairs that could still unite
+        two groups are tried. A crowd of near copies costs about one verified pair per member.
         """
-        lists, links, before = _OpenLists(self._entries()), None, math.inf
-        for attempt in count():
-            is_last = lists.comparisons <= COMPARISONS_PER_ENTRY * lists.size or 2 * lists.comparisons > before
-            if is_last:
-                pairs = lists.pairs_between_groups(self._percent)
-            else:
-                pairs = lists.pairs_with_nominees(self._percent, attempt)
-            found = scratch_table(self._verified(pairs))
-            links = found if links is None else links.union(found)
-            labels = connected_components(links)
-            if is_last:
-                return self._named_groups(labels)
-            before = lists.comparisons if attempt else math.inf
-            lists = _OpenLists(_labelled(lists.entries.drop("component"), labels))
+        scouts = self._entries().where((F.col("at") < 2) | (F.col("signature") % _LISTS_PER_SCOUT == 0))
+        links, lists, before = self._verified(_OpenLists(scouts).pairs_with_nominees(self._percent)), None, math.inf
+        for attempt in count(1):
+            entries = self._entries(connected_components(links))
+            lists = _OpenLists(lists.narrowed(entries) if lists else entries, attempt)
+            if lists.comparisons <= COMPARISONS_PER_ENTRY * lists.size or 2 * lists.comparisons > before:
+                break
+            links, before = links.union(self._verified(lists.pairs_with_nominees(self._percent))), lists.comparisons
+        links = links.union(self._verified(lists.pairs_between_groups(self._percent)))
+        return self._named_groups(connected_components(links))
 
     def links(self) -> DataFrame:
         """Every link between different sets, each named by its smallest id: ``doc_id``, ``other_id``, ``jaccard``.
 
         A crowd of near copies has quadratically many, so prefer ``groups`` where those suffice.
         """
-        links = scratch_table(self._verified(_OpenLists(self._entries()).pairs_between_groups(self._percent)))
+        links = self._verified(_OpenLists(self._entries()).pairs_between_groups(self._percent))
         for end, name in (("src", "doc_id"), ("dst", "other_id")):
             links = lookup(links, self._sets.select(F.col("id").alias(end), F.col("first.doc_id").alias(name)), [end])
         return links.select("doc_id", "other_id", "jaccard")
 
     def _cheapest_boundary(self) -> float:
-        length = F.size("prefix").cast("double")
-        as_light = length * (length - 1) / 2
+        """Either way costs its entries and the lengths of their lists. Those of subsets are measured on some lists."""
+
+        def cheapest(extra_costs: Counter) -> float:
+            classes = sorted(extra_costs)
+            boundaries = [0.0, *(_SIZE_CLASS_RATIO ** (number + 1) for number in classes)]
+            return min(zip(accumulate(map(extra_costs.get, classes), initial=0.0), boundaries))[1]
+
+        length, size_class = F.size("prefix").cast("double"), F.floor(F.log(_SIZE_CLASS_RATIO, "size")).alias("class")
         as_heavy = length - 1 + F.col("list_length") / COMPARISONS_PER_ENTRY
-        size_class = F.floor(F.log(_SIZE_CLASS_RATIO, "size"))
-        classes = sorted(self._sets.groupBy(size_class).agg(F.sum(as_light - as_heavy)).collect())
-        boundaries = [0.0, *(_SIZE_CLASS_RATIO ** (number + 1) for number, _ in classes)]
-        return min(zip(accumulate((extra for _, extra in classes), initial=0.0), boundaries))[1]
-
-    def _entries(self) -> DataFrame:
-        """The entries of all lists. ``reach`` bounds the overlap with a set that shares no rarer ``signature``."""
-        size, at = F.col("size"), F.col("at")
-        is_light = size < self.boundary
-        prefixes = self._sets.select("*", F.posexplode("prefix").alias("at", "shingle"))
-        reach = size - F.col("n_unique") - at
-
-        def entries(rows: DataFrame, signature: Column, reach: Column, scans: Column) -> DataFrame:
-            columns = {"signature": signature, "reach": reach, "scans": scans, "component": F.col("id")}
-            return rows.withColumns(columns).select(*columns, "id", "size", "n_unique", "parity")
-
-        subsets = prefixes.where(is_light).withColumn("rarer", F.explode(F.slice("prefix", 1, at)))
+        extra = Counter(dict(self._sets.groupBy(size_class).agg(F.sum(length * (length - 1) / 2 - as_heavy)).collect()))
+        # Sets that would be too costly even if all their lists were empty need not be measured.
+        some = F.filter("prefix", lambda shingle: shingle % math.isqrt(_LISTS_PER_SCOUT) == 0)
+        scouts = _subsets(self._sets.where(F.col("size") < cheapest(extra)).withColumn("prefix", some))
+        counts = scouts.groupBy("signature", size_class).count()
+        others = F.sum("count").over(Window.partitionBy("signature")) - 1
+        costs = counts.withColumn("cost", others * (_LISTS_PER_SCOUT / COMPARISONS_PER_ENTRY) * F.col("count"))
+        extra.update(dict(costs.groupBy("class").sum("cost").collect()))
+        return cheapest(extra)
+
+    def _entries(self, labels: DataFrame | None = None) -> DataFrame:
+        """The entries of all lists. Two are compared if one of them ``scans``."""
+        sets = self._sets.withColumn("component", F.col("id")) if labels is None else _labelled(self._sets, labels)
+        is_light = F.col("size") < self.boundary
         # A light set only stands in the inverted lists for the heavy ones that are near enough in size.
-        singles = prefixes.where((100 * size >= self._percent * self.boundary) & (100 * reach >= self._percent * size))
-        return entries(subsets, F.xxhash64("rarer", "shingle"), reach + 1, F.lit(True)).union(
-            entries(singles, F.col("shingle"), reach, ~is_light)
-        )
+        listed = _singles(sets.where(100 * F.col("size") >= self._percent * self.boundary), self._percent)
+        subsets = _subsets(sets.where(is_light)).withColumn("scans", F.lit(True))
+        columns = ["signature", "reach", "scans", "at", "id", "component", "size", "n_unique", "parity"]
+        return subsets.select(columns).union(listed.withColumn("scans", ~is_light).select(columns))
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         pairs = scratch_table(pairs)
-        ends = pairs.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-        sets = scratch_table(lookup(self._sets.select("id", "size", "shared"), ends, ["id"], "left_semi"))
+        ends = pairs.select(F.explode(F.array("src", "dst")).alias("id"))
+        sets = self._sets.select("id", F.struct("size", "shared").alias("set"))
+        sets, hot = lookup(sets, ends.distinct(), ["id"], "left_semi"), HotKeys(ends, ["id"])
         for end in ("src", "dst"):
-            side = sets.select(F.col("id").alias(end), F.struct("size", "shared").alias(f"{end}_set"))
-            pairs = lookup(pairs, side, [end], "inner")
+            pairs = hot.join(pairs.withColumn("id", F.col(end)), sets, "inner").withColumnRenamed("set", f"{end}_set")
         common = F.size(F.array_intersect("src_set.shared", "dst_set.shared")).cast("bigint")
         union = F.col("src_set.size") + F.col("dst_set.size") - common
-        return pairs.where(100 * common >= self._percent * union).select("src", "dst", (common / union).alias("jaccard"))
+        links = pairs.where(100 * common >= self._percent * union)
+        return scratch_table(links.select("src", "dst", (common / union).alias("jaccard")))
 
     def _named_groups(self, labels: DataFrame) -> DataFrame:
         sets = scratch_table(_labelled(self._sets.select("id", "digest", "first"), labels))
@@ -159,6 +163,21 @@ class JaccardJoin:
         )
 
 
+def _prefixes(sets: DataFrame) -> DataFrame:
+    """A row per shingle of each prefix. ``reach`` bounds the overlap with a set that shares no rarer signature."""
+    shingles = sets.select("*", F.posexplode("prefix").alias("at", "signature"))
+    return shingles.withColumn("reach", F.col("size") - F.col("n_unique") - F.col("at"))
+
+
+def _singles(sets: DataFrame, percent: int) -> DataFrame:
+    return _prefixes(sets).where(100 * F.col("reach") >= percent * F.col("size"))
+
+
+def _subsets(sets: DataFrame) -> DataFrame:
+    pairs = _prefixes(sets).withColumn("rarer", F.explode(F.slice("prefix", 1, F.col("at"))))
+    return pairs.withColumns({"signature": F.xxhash64("rarer", "signature"), "reach": F.col("reach") + 1})
+
+
 def _seniority() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("is_unnamed"), "doc_id", "text_hash")
 
@@ -168,50 +187,73 @@ def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 class _OpenLists:
-    """The lists whose entries belong to more than one ``component``."""
+    """The lists whose entries belong to more than one ``component``.
 
-    def __init__(self, entries: DataFrame):
-        self._lists = scratch_table(
-            entries.groupBy("signature", "component")
-            .agg(F.count("*").alias("n"), F.bool_or("scans").alias("scans"))
+    Of their entries only two kinds are stored: those outside a list's largest component, and its
+    nominees, which are the set with the fewest rarer shingles and one drawn by ``lot``.
+    """
+
+    def __init__(self, entries: DataFrame, lot: int = 0):
+        by_lot = F.pmod(F.hash("signature", "id", F.lit(lot)), F.lit(_LOTS))
+        by_centrality = (F.col("size") - F.col("reach")) * _LOTS + F.pmod(F.hash("id"), F.lit(_LOTS))
+        rows = entries.withColumns(dict.fromkeys(_SEATS, F.col("id")))
+        rows = rows.withColumns({f"{seat}_by": order for seat, order in zip(_SEATS, (by_centrality, by_lot))})
+        elected = [F.bool_or("scans").alias("scans")]
+        for seat in _SEATS:
+            elected += [F.min_by(seat, f"{seat}_by").alias(seat), F.min(f"{seat}_by").alias(f"{seat}_by")]
+        sizes = F.sum("n").alias("n"), (F.sum("n") - F.max("n")).alias("outsiders")
+        lists = scratch_table(
+            rows.groupBy("signature", "component")
+            .agg(F.count("*").alias("n"), *elected)
             .groupBy("signature")
-            .agg(
-                F.sum("n").alias("n"),
-                (F.sum("n") - F.max("n")).alias("outsiders"),
-                F.max_by("component", "n").alias("majority"),
-                F.bool_or("scans").alias("scans"),
-            )
+            .agg(*sizes, F.max_by("component", "n").alias("majority"), *elected)
             .where((F.col("outsiders") > 0) & F.col("scans"))
         )
-        totals = self._lists.agg(F.sum("n"), F.sum(F.col("n").cast("double") * F.col("outsiders"))).first()
+        totals = lists.agg(F.sum("n"), F.sum(F.col("n").cast("double") * F.col("outsiders"))).first()
         self.size, self.comparisons = (total or 0 for total in totals)
-        self.entries = scratch_table(lookup(entries, self._lists.select("signature"), ["signature"], "left_semi"))
 
-    def pairs_with_nominees(self, percent: int, attempt: int) -> DataFrame:
-        """At most one pair per set. Lists first nominate the sets with the fewest rarer shingles, later any."""
-        by_chance = F.xxhash64("signature", "id", F.lit(attempt))
-        order, seats = ([by_chance], COMPARISONS_PER_ENTRY) if attempt else ([F.col("size") - F.col("reach"), "id"], 2)
-        nominees = scratch_table(top_per_group(self.entries, ["signature"], order, seats))
-        # All sets prefer the same nominees, so that a crowd gathers in one group and not in many.
-        best = F.min(F.struct("other.n_unique", "other.id"))["id"]
-        return self._plausible(nominees, percent).groupBy(F.col("id").alias("src")).agg(best.alias("dst"))
+        is_outsider, is_nominee = F.col("component") != F.col("majority"), F.col("id").isin(*map(F.col, _SEATS))
+        listed = lookup(entries, lists.select("signature", "majority", *_SEATS), ["signature"], "inner")
+        notable = scratch_table(listed.where(is_outsider | is_nominee))
+        self._outsiders, self._nominees = notable.where(is_outsider), notable.where(is_nominee)
+        self._entries, self._signatures = entries, lists.select("signature")
+
+    def narrowed(self, entries: DataFrame) -> DataFrame:
+        """Leave out the entries of closed lists, which never open again, if that needs no shuffle."""
+        is_cheap = fits_broadcast(self._signatures)
+        return lookup(entries, self._signatures, ["signature"], "left_semi") if is_cheap else entries
+
+    def pairs_with_nominees(self, percent: int) -> DataFrame:
+        """For each set, one plausible partner among the nominees of the lists in which it is an outsider."""
+        # Of those well above the threshold, all sets prefer the same, so that a crowd gathers in one group.
+        promise = F.least("best_case", F.lit(percent + (100 - percent) / 4))
+        best = F.min(F.struct(-promise, "other.n_unique", "other.id"))["id"]
+        pairs = _plausible(self._outsiders, _as_others(self._nominees), percent)
+        return pairs.groupBy(F.col("id").alias("src")).agg(best.alias("dst"))
 
     def pairs_between_groups(self, percent: int) -> DataFrame:
         """All pairs that could unite two components. A list's largest component is not compared with itself."""
-        majorities = self._lists.select("signature", F.col("majority").alias("component"))
-        outsiders = scratch_table(lookup(self.entries, majorities, ["signature", "component"], "left_anti"))
+        outsiders = _as_others(self._outsiders)
+        entries = self._entries if fits_broadcast(outsiders) else self.narrowed(self._entries)
         ends = F.least("id", "other.id").alias("src"), F.greatest("id", "other.id").alias("dst")
-        return self._plausible(outsiders, percent).select(*ends).distinct()
-
-    def _plausible(self, others: DataFrame, percent: int) -> DataFrame:
-        """Each entry beside those ``other`` entries of its list that no bound rules out."""
-        pairs = lookup(self.entries, others.select("signature", F.struct("*").alias("other")), ["signature"], "inner")
-        other = F.col("other")
-        sizes = F.col("size") + other["size"]
-        flips = sum(F.bit_count(F.col("parity")[at].bitwiseXOR(other["parity"][at])) for at in range(PARITY_WORDS))
-        most_common = F.least("reach", other["reach"], F.shiftright(sizes - F.col("n_unique") - other["n_unique"] - flips, 1))
-        return pairs.where(
-            (F.col("component") != other["component"])
-            & (F.col("scans") | other["scans"])
-            & (100 * most_common >= percent * (sizes - most_common))
-        )
+        return _plausible(entries, outsiders, percent).select(*ends).distinct()
+
+
+def _as_others(entries: DataFrame) -> DataFrame:
+    fields = F.struct("id", "component", "scans", "size", "reach", "n_unique", "parity")
+    return entries.select("signature", fields.alias("other"))
+
+
+def _plausible(entries: DataFrame, others: DataFrame, percent: int) -> DataFrame:
+    """Each entry beside the ``other`` ones of its list that no bound rules out, with the ``best_case`` percent."""
+    other = F.col("other")
+    sizes = F.col("size") + other["size"]
+    flips = sum(F.bit_count(F.col("parity")[at].bitwiseXOR(other["parity"][at])) for at in range(PARITY_WORDS))
+    fewest_apart = F.col("n_unique") + other["n_unique"] + flips
+    most_common = F.least("reach", other["reach"], F.shiftright(sizes - fewest_apart, 1))
+    pairs = lookup(entries, others, ["signature"], "inner")
+    return pairs.withColumn("best_case", 100 * most_common / (sizes - most_common)).where(
+        (F.col("component") != other["component"])
+        & (F.col("scans") | other["scans"])
+        & (100 * most_common >= percent * (sizes - most_common))
+    )

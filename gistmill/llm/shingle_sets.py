@@ -11,7 +11,7 @@ from gistmill.llm.blocks import Blocks
 from gistmill.llm.count_min import CountMin
 from gistmill.llm.textarrays import Texts, Words, mix, offsets_of, ranges, run_heads, window_hashes
 
-PARITY_WORDS = 4
+PARITY_WORDS = 8
 _SCHEMA = (
     "doc_id bigint, text_hash bigint, size bigint, may_link boolean, digest struct<high: bigint, low: bigint>,"
     " n_unique bigint, shared array<bigint>, prefix array<bigint>, list_length bigint, parity array<bigint>"
@@ -28,7 +28,7 @@ def shingle_sets(blocks: Blocks, width: int, percent: int) -> DataFrame:
     - ``prefix``: the rarest of them, in order. Two linked sets have two shingles of their prefixes
       in common, and still one when each leaves out its last.
     - ``list_length``: in how many documents the shingles of the prefix occur, summed.
-    - ``parity``: 256 bits, one of which each shared shingle flips. Two sets differ in at least as
+    - ``parity``: 512 bits, one of which each shared shingle flips. Two sets differ in at least as
       many shingles as bits (Sandes, Teodoro and Melo, 2020).
 
     Equal sets have one ``digest``.
