@@ -1,6 +1,7 @@
 """Stories are found without the help of element names. All pages here are made up for the tests."""
 
 import re
+from statistics import mean
 
 from gistmill.operators.layout import extract_stories
 from tests.brute_force import text
@@ -73,3 +74,15 @@ def test_sample_stories_are_found_with_their_telling_tags_renamed(spark, sample)
     renamed = [(page.url, re.sub(r"(?i)<(/?)(article|main|nav|footer)\b", r"<\1div", page.html)) for page in pages]
     exact = [story == text.extract(page.html)[1] for story, page in zip(stories(spark, renamed), pages, strict=True)]
     assert sum(exact) >= 0.95 * len(exact)
+
+
+def test_agreement_with_spot_checks_of_many_layouts(spark, large_sample):
+    pages = extract_stories(spark.read.parquet(f"{large_sample.folder}/site_pages.parquet"))
+    found = {row[0]: " ".join(row[1].split()) for row in rows_of(pages)}
+    marks = large_sample.table("page_marks")
+    marks = [mark for mark in marks if mark.page_id in found and (mark.snippet or "").strip()]
+    kept = [
+        mean(" ".join(mark.snippet.split()) in found[mark.page_id] for mark in marks if mark.is_story is wanted)
+        for wanted in (True, False)
+    ]
+    assert kept[0] >= 0.95 and kept[1] <= 0.08, kept
