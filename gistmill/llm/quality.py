@@ -29,7 +29,7 @@ class Training:
     """How a model is fitted.
 
     It learns from whole labelled texts in a fixed random order, at most ``max_rows`` of them with
-    ``max_bytes`` in all; only these reach the process that fits it. ``steps`` counts single texts.
+    ``max_bytes`` in all; only these reach the task that fits it. ``steps`` counts single texts.
     """
 
     max_rows: int = 20_000
@@ -59,13 +59,22 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, training: Training =
     Other labels, null ids and documents with both labels are ignored. Repeated rows count once, and
     a null text is empty. Without any example, the model scores every text 0.5.
     """
-    examples = _training_sample(docs, labels, training)
-    bags = [bag for batch in small_batches(examples.to_batches()) for bag in _bags(Texts(batch["text"]))]
+    sample = _training_sample(docs, labels, training).groupBy(F.lit(True))
+    fitted = sample.applyInArrow(lambda rows: _fit(rows, training), "embeddings binary, output binary").collect()
+    layers = fitted[0] if fitted else (bytes(4 * training.dimensions * rows) for rows in (1 << BUCKET_BITS, 2))
+    embeddings, output = (np.frombuffer(layer, np.float32) for layer in layers)
+    return QualityModel(embeddings.reshape(-1, training.dimensions), output.reshape(-1, 2))
+
+
+def _fit(examples: pa.Table, training: Training) -> pa.Table:
+    """Stochastic gradient descent on the cross entropy, with a rate that falls to 0."""
+    examples = examples.sort_by("lot")
+    bags = list(_bags(examples))
     targets = np.eye(2, dtype=np.float32)[examples["label"].to_numpy()]
     chance = np.random.default_rng(training.seed)
     embeddings = np.zeros((1 << BUCKET_BITS, training.dimensions), np.float32)
     output = chance.normal(size=(training.dimensions, 2)).astype(np.float32)
-    epochs = [chance.permutation(len(bags)) for _ in range(training.steps // len(bags) + 1)] if bags else [[]]
+    epochs = [chance.permutation(len(bags)) for _ in range(training.steps // len(bags) + 1)]
     for step, at in enumerate(np.concatenate(epochs)[: training.steps]):
         buckets, shares = bags[at]
         vectors = embeddings.take(buckets, axis=0)
@@ -73,7 +82,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, training: Training =
         error = (targets[at] - _softmax(hidden @ output)) * (training.learning_rate * (1 - step / training.steps))
         embeddings[buckets] = vectors + np.outer(shares, output @ error)
         output += np.outer(hidden, error)
-    return QualityModel(embeddings, output)
+    return pa.table({"embeddings": [embeddings.tobytes()], "output": [output.tobytes()]})
 
 
 def score_quality(docs: DataFrame, model: QualityModel, column: str = "score") -> DataFrame:
@@ -89,7 +98,7 @@ def score_quality(docs: DataFrame, model: QualityModel, column: str = "score") -
     return spread(docs, "doc_id").withColumn(column, score("text"))
 
 
-def _training_sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
+def _training_sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
     label = F.col("label")
     agreed = labels.where(label.isin(0, 1)).groupBy("doc_id").agg(F.avg(label).alias("label")).where(label.isin(0, 1))
     text = F.coalesce("text", F.lit(""))
@@ -99,7 +108,7 @@ def _training_sample(docs: DataFrame, labels: DataFrame, training: Training) ->
     chosen = drawn.withColumn("bytes", F.sum("bytes").over(Window.orderBy("lot")))
     chosen = chosen.where(F.col("bytes") <= training.max_bytes)
     examples = texts.join(F.broadcast(chosen), ["doc_id", "lot"]).dropDuplicates(["lot"])
-    return examples.select("lot", "text", label.cast("int")).toArrow().sort_by("lot")
+    return examples.select("lot", "text", label.cast("int"))
 
 
 def _features(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -129,12 +138,20 @@ def _bucket(hashes: np.ndarray) -> np.ndarray:
     return np.maximum((hashes >> 64 - BUCKET_BITS).view(np.int64), _DOUBLED_WORD + 1)
 
 
-def _bags(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each text's distinct buckets and their shares of its features."""
-    kinds = [np.split(buckets, np.cumsum(counts)[:-1]) for counts, buckets in _features(texts)]
-    for parts in zip(*kinds):
-        buckets, counts = np.unique(np.concatenate(parts).astype(np.int32), return_counts=True)
-        yield buckets, (counts / counts.sum()).astype(np.float32)
+def _bags(examples: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each text's distinct buckets and their shares of its features.
+
+    They are views of two large arrays, which unlike many small ones go back to the system when freed.
+    """
+    most = (len(CHARACTER_GRAMS) + 1) * examples["text"].nbytes
+    all_buckets, all_shares, used = np.empty(most, np.int32), np.empty(most, np.float32), 0
+    for batch in small_batches(examples.to_batches()):
+        kinds = [np.split(buckets, np.cumsum(counts)[:-1]) for counts, buckets in _features(Texts(batch["text"]))]
+        for parts in zip(*kinds):
+            buckets, counts = np.unique(np.concatenate(parts).astype(np.int32), return_counts=True)
+            own = slice(used, used := used + len(buckets))
+            all_buckets[own], all_shares[own] = buckets, counts / counts.sum()
+            yield all_buckets[own], all_shares[own]
 
 
 def _scores(texts: Texts, logits: np.ndarray) -> np.ndarray:

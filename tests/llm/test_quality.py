@@ -48,7 +48,7 @@ def test_the_sample_is_bounded_and_ignores_doubtful_labels(spark):
     docs = corpora.frame(spark, [*((n, "ten bytes.") for n in range(9)), (0, "ten bytes."), (None, "x"), (9, "x" * 99)])
     given = labels(spark, [*((n, 1) for n in range(10)), (0, 1), (1, 0), (2, None), (None, 1), (3, 7)])
     for training, size in ((Training(), 9), (Training(max_rows=3), 3), (Training(max_bytes=55), 5)):
-        assert len(_training_sample(docs, given, training)) == size
+        assert _training_sample(docs, given, training).count() == size
 
 
 def test_the_model_does_not_depend_on_partitioning(spark):
