@@ -22,7 +22,8 @@ def fresh_name(label: str) -> str:
 
 def document_key() -> Column:
     """Tells documents apart even where ``doc_id`` is null or used twice. Inside a struct, null equals null."""
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    # With the very type that it has once stored, a join on it needs no cast and its partitioning serves the next step.
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: bigint, text_hash: bigint>")
 
 
 def evaluated(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -62,14 +62,14 @@ def training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """
     key, slot = fresh_name("document"), fresh_name("slot")
     slots = plan.select(F.struct("doc_id", "source", "text_hash").alias(key), F.posexplode("positions"))
-    distinct = docs.withColumn(key, F.struct("doc_id", "source", F.xxhash64("text").alias("text_hash")))
-    placed = distinct.dropDuplicates([key]).join(slots.select(key, F.struct("pos", "col").alias(slot)), key)
+    keyed = docs.withColumn(key, F.struct("doc_id", "source", F.xxhash64("text")).cast(slots.schema[key].dataType))
+    placed = keyed.dropDuplicates([key]).join(slots.select(key, F.struct("pos", "col").alias(slot)), key)
     placed = placed.withColumns({"epoch": F.col(slot)["pos"], "position": F.col(slot)["col"]})
     return placed.orderBy("position", key).drop(key, slot)
 
 
 def cycle_schedules(docs: DataFrame, schedules: Sequence[Sequence[float]]) -> DataFrame:
-    """Deal the ``schedules`` round and round to the sources of ``docs``, by code point, null last."""
+    """Deal the ``schedules`` in turn to the sources of ``docs``, by code point, null last."""
     in_order = F.col("source").asc_nulls_last()
     sources = docs.select("source").distinct().orderBy(in_order)
     ranges = scratch_table(sources.withColumn("part", F.spark_partition_id()))
