@@ -21,7 +21,7 @@ from gistmill.cluster.partitioning import spread
 from gistmill.cluster.workspace import scratch_table
 from gistmill.functions.arrays import bind, or_empty, record, total
 from gistmill.llm import license_texts
-from gistmill.llm.columns import fresh_name, literal_table
+from gistmill.llm.columns import document_key, evaluated, fresh_name, literal_table
 
 UNKNOWN = "unknown"
 WORD = r"[\p{L}\p{N}]+"
@@ -63,8 +63,7 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, paragraph_break: str = P
     is judged by its own text, whatever its ``doc_id``; families that tie go by their order in the model.
     """
     key, found = fresh_name("document"), fresh_name("notices")
-    identity = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-    texts = spread(docs.select("doc_id", "text"), "doc_id").select(identity.alias(key), "text")
+    texts = evaluated(spread(docs.select("doc_id", "text"), "doc_id"), **{key: document_key()}, text=F.col("text"))
     paragraphs = texts.select(key, F.posexplode(F.split("text", paragraph_break)).alias("paragraph", "text"))
     predicted = _predict(_features(paragraphs, model.vocabulary), model).where(F.col("probability") >= MIN_PROBABILITY)
     similarity = _similarity(_constant(model.templates, "array<array<array<int>>>")[F.col("best")])
@@ -78,7 +77,7 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, paragraph_break: str = P
     per_document = predicted.groupBy(key).agg(F.sort_array(F.collect_list(notice)).alias(found))
     notices = or_empty(F.col(found))
     licenses = F.sort_array(F.array_distinct(F.filter(notices, lambda notice: notice["confirmed"])["family"]))
-    scanned = docs.withColumn(key, identity).join(per_document, key, "left")
+    scanned = docs.withColumn(key, document_key()).join(per_document, key, "left")
     return scanned.withColumns({"licenses": licenses, "notices": notices}).drop(key, found)
 
 
