@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from gistmill.cluster.joins import lookup
 from gistmill.cluster.partitioning import spread
 from gistmill.cluster.workspace import scratch_table
-from gistmill.functions.arrays import bind, or_empty, record
-from gistmill.llm.columns import fresh_name
+from gistmill.functions.arrays import or_empty, record
+from gistmill.llm.columns import document_key, evaluated, fresh_name
 
 # ASCII letters and digits, and everything outside ASCII.
 WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
+# At most half a million cells of 64 bits: 12 MB as a table, and sharp up to some million shingles.
+_FILTER_CELL_BITS = 19
 
 
 def find_contamination(
@@ -39,36 +41,45 @@ def find_contamination(
     A null text has no words, on either side. An item without an id makes hits but is not in
     ``item_ids``; items with one id count once. Each row is judged by its own text, whatever its ``doc_id``.
     """
-    hits = fresh_name("hits")
-    covered = F.flatten(F.transform(hits, lambda hit: F.sequence(hit["start"], hit["end"] - 1)))
+    key, hits, size = map(fresh_name, ("document", "hits", "size"))
+    found = _occurrences(docs, benchmark, window, shingle, containment)
+    found = found.groupBy(F.col("key").alias(key)).agg(F.sort_array(F.collect_set("hit")).alias(hits))
+    counted = docs.withColumns({key: document_key(), size: F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD))})
+    own = or_empty(F.col(hits))
+    covered = F.flatten(F.transform(own, lambda hit: F.sequence(hit["start"], hit["end"] - 1)))
     columns = {
-        "n_words": F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("bigint"),
+        "n_words": F.col(size).cast("bigint"),
         "n_hit": F.size(F.array_distinct(covered)).cast("bigint"),
-        "hits": F.col(hits),
-        "item_ids": F.sort_array(F.array_distinct(F.array_compact(F.col(hits)["item_id"]))),
+        "hits": own,
+        "item_ids": F.sort_array(F.array_distinct(F.array_compact(own["item_id"]))),
     }
-    return _with_hits(docs, benchmark, hits, window, shingle, containment).withColumns(columns).drop(hits)
+    return counted.join(found, key, "left").withColumns(columns).drop(key, hits, size)
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = 10, shingle: int = 5, containment: float = 1.0
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, in which ``find_contamination`` finds nothing."""
-    hits = fresh_name("hits")
-    return _with_hits(docs, benchmark, hits, window, shingle, containment).where(F.size(hits) == 0).drop(hits)
+    key = fresh_name("document")
+    found = _occurrences(docs, benchmark, window, shingle, containment).select(F.col("key").alias(key))
+    return lookup(docs.withColumn(key, document_key()), scratch_table(found.distinct()), [key], "left_anti").drop(key)
 
 
-def _with_hits(
-    docs: DataFrame, benchmark: DataFrame, name: str, window: int, shingle: int, containment: float
-) -> DataFrame:
+def _occurrences(docs: DataFrame, benchmark: DataFrame, window: int, shingle: int, containment: float) -> DataFrame:
+    """Every ``hit`` with its document's ``key``, at least once."""
     if window < 1 or shingle < 1 or not 0 < containment <= 1:
         raise ValueError("windows and shingles have at least one word, and containment lies above 0, up to 1")
     tokens = scratch_table(_window_shingles(benchmark, window, shingle, containment))
-    postings = scratch_table(_postings(docs, tokens))
-    key = fresh_name("document")
-    candidates = scratch_table(_candidates(postings, _prefixes(tokens, postings))).toDF(key, name)
-    suspects = lookup(spread(docs, "doc_id").withColumn(key, _document_key()), candidates, [key])
-    return suspects.withColumn(name, _verified(F.col(name))).drop(key)
+    postings = scratch_table(_postings(docs, tokens, window, shingle))
+    start, length, width = F.col("position") - F.col("offset"), F.size("words"), F.col("width")
+    fits = (start >= 0) & (start + length <= F.col("n_words"))
+    contained = F.filter(
+        F.sequence(F.lit(1), length - width + 1),
+        lambda at: F.slice("context", start - F.col("context_start") + at, width) == F.slice("words", at, width),
+    )
+    candidates = lookup(postings, _prefixes(tokens, postings), ["shingle"], "inner")
+    verified = candidates.where(F.when(fits, F.size(contained)) >= F.col("needed"))
+    return verified.select("key", record(start=start, end=start + length, item_id=F.col("item_id")).alias("hit"))
 
 
 def _words() -> Column:
@@ -76,11 +87,6 @@ def _words() -> Column:
     return F.regexp_extract_all(lowered, F.lit(WORD), 0)
 
 
-def _document_key() -> Column:
-    """Rows may share a key: they then share their candidates, and each verifies them on its own words."""
-    return F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text"))
-
-
 def _window_shingles(benchmark: DataFrame, window: int, shingle: int, containment: float) -> DataFrame:
     """A row for each ``shingle`` of ``width`` words at an ``offset`` of each distinct window of an item."""
     items = benchmark.select("item_id", _words().alias("words")).where(F.size("words") > 0)
@@ -102,16 +108,32 @@ def _shingle_at(position: str, width: int) -> Column:
     return F.xxhash64(*(F.get("words", F.col(position) + step) for step in range(width)))
 
 
-def _postings(docs: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Every place in the corpus at which a shingle of the benchmark stands."""
+def _postings(docs: DataFrame, tokens: DataFrame, window: int, shingle: int) -> DataFrame:
+    """Every place in the corpus at which a shingle of the benchmark stands, with the words that a window could cover.
+
+    Places are sifted by a Bloom filter of fixed greatest size, so the corpus is never shuffled,
+    however large the benchmark. The few that pass by chance find no partner later.
+    """
     widths = sorted(width for (width,) in tokens.select("width").distinct().collect()) or [1]
-    texts = spread(docs.select("doc_id", "text"), "doc_id")
-    texts = texts.select(_document_key().alias("key"), _words().alias("words"))
+    texts = evaluated(spread(docs.select("doc_id", "text"), "doc_id"), key=document_key(), words=_words())
     places = texts.select("key", "words", F.posexplode_outer("words").alias("position", "word"))
-    shingles = [_shingle_at("position", width) for width in widths]
-    shingle = F.explode(F.array(*shingles)) if len(shingles) > 1 else shingles[0]
-    listed = places.select("key", F.size("words").alias("n_words"), "position", shingle.alias("shingle"))
-    return lookup(listed, tokens.select("shingle").distinct(), ["shingle"], "left_semi")
+    hashes = [_shingle_at("position", width) for width in widths]
+    places = places.withColumn("shingle", F.explode(F.array(*hashes)) if len(hashes) > 1 else hashes[0])
+
+    cell = F.shiftrightunsigned("shingle", 64 - _FILTER_CELL_BITS).alias("cell")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(shingle, {6 * n}) & 63))" for n in range(3)))
+    bloom_filter = tokens.groupBy(cell).agg(F.bit_or(bits).alias("set_bits"))
+    sifted = places.withColumn("cell", cell).join(F.broadcast(bloom_filter), "cell")
+    before = max(window - shingle, 0)
+    context_start = F.greatest(F.col("position") - before, F.lit(0))
+    return sifted.where(bits.bitwiseAND(F.col("set_bits")) == bits).select(
+        "key",
+        "position",
+        "shingle",
+        F.size("words").alias("n_words"),
+        context_start.alias("context_start"),
+        F.slice("words", context_start + 1, before + window).alias("context"),
+    )
 
 
 def _prefixes(tokens: DataFrame, postings: DataFrame) -> DataFrame:
@@ -120,27 +142,3 @@ def _prefixes(tokens: DataFrame, postings: DataFrame) -> DataFrame:
     by_rarity = Window.partitionBy("item_id", "words").orderBy(F.col("count").asc_nulls_first(), "offset")
     ranked = counted.withColumn("rarer", F.row_number().over(by_rarity) - 1)
     return scratch_table(ranked.where((F.col("rarer") <= F.col("may_lack")) & F.col("count").isNotNull()))
-
-
-def _candidates(postings: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """Per document, the windows whose prefix it holds with room for their length on both sides."""
-    start = F.col("position") - F.col("offset")
-    fits = (start >= 0) & (start + F.size("words") <= F.col("n_words"))
-    candidate = F.struct(start.alias("start"), "item_id", "words", "width", "needed")
-    return lookup(postings, prefixes, ["shingle"], "inner").where(fits).groupBy("key").agg(F.collect_set(candidate))
-
-
-def _verified(candidates: Column) -> Column:
-    def occurs(words: Column, candidate: Column) -> Column:
-        own, width = candidate["words"], candidate["width"]
-        found = F.filter(
-            F.sequence(F.lit(1), F.size(own) - width + 1),
-            lambda at: F.slice(words, candidate["start"] + at, width) == F.slice(own, at, width),
-        )
-        return F.size(found) >= candidate["needed"]
-
-    def as_hit(found: Column) -> Column:
-        return record(start=found["start"], end=found["start"] + F.size(found["words"]), item_id=found["item_id"])
-
-    occurrences = bind(_words(), lambda words: F.filter(candidates, lambda candidate: occurs(words, candidate)))
-    return or_empty(F.when(candidates.isNotNull(), F.sort_array(F.transform(occurrences, as_hit))))
