@@ -1,56 +1,101 @@
 """A statistical annotator: sentence splitter, tagger and lemmatizer, learned from annotated tokens.
 
-All three work on token rows with ``doc_id``, ``word_idx`` and ``word``. When those come from
-documents partitioned by ``doc_id``, looking at a token's neighbours needs no shuffle.
+All three work on token rows with ``doc_id``, ``word_idx`` and ``word``. Those that are made from
+whole documents carry their neighbours along, so looking at these needs no shuffle and no sort.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gistmill.cluster.partitioning import partition_by
+from gistmill.cluster.partitioning import spread
 from gistmill.cluster.workspace import exists, scratch_table
+from gistmill.functions import arrays, documents
 from gistmill.functions.arrays import record
+from gistmill.functions.text import approx_word_count
 from gistmill.functions.tokenizer import tokens_of
 from gistmill.learning.decision_list import (
     Clue,
     apply_rules,
+    clue_keys,
     learn_rules,
     observations,
     read_rules,
     rules_from_counts,
 )
-from gistmill.operators.annotation import nest_tokens
-from gistmill.operators.tokens import flatten_tokens
+from gistmill.learning.rule_blocks import BLOCK, by_block, in_blocks, label_groups
 
 DEFAULT_TAG = "NN"
 STOPS = (".", "!", "?")
 NOTHING = " "
+PLAIN_EDIT = "lower:0:"
+# The columns in which a token row carries a column of the token so many places on.
+_CARRIED = {
+    ("word", -1): "_previous_word",
+    ("word", 1): "_next_word",
+    ("word", 2): "_second_word",
+    ("sent_idx", -1): "_previous_sent_idx",
+    ("sent_idx", 1): "_next_sent_idx",
+}
 
 
 def document_token_rows(docs: DataFrame) -> DataFrame:
-    """The token rows of annotated documents, partitioned by document."""
-    return flatten_tokens(partition_by(docs, "doc_id"))
+    """The token rows of annotated documents, with their neighbours. They stay in their documents' blocks, if any."""
+    kept = ["doc_id", BLOCK] if BLOCK in docs.columns else ["doc_id"]
+    docs = docs if BLOCK in docs.columns else spread(docs, "doc_id")
+    text, entries = documents.as_one_sentence(F.col("sentences")), ["word", "tag", "lemma"]
+    lists = {name: text[f"{name}s"] for name in entries}
+    lists["word"] = F.transform(lists["word"], lambda word: F.coalesce(word, F.lit("")))
+    sent_idx = _sentence_numbers(documents.sentence_lengths(F.col("sentences")))
+    return _token_rows(docs, kept, sent_idx=sent_idx, **lists).fillna("", entries)
 
 
-def _reading_order() -> WindowSpec:
-    return Window.partitionBy("doc_id").orderBy("word_idx")
+def document_blocks(docs: DataFrame) -> DataFrame:
+    """Annotated documents in blocks, so that no model needs their token rows to be shuffled."""
+    n_tokens = arrays.total(documents.sentence_lengths(F.col("sentences")))
+    return by_block(in_blocks(docs, F.col("doc_id"), n_tokens))
 
 
-def _with_shape(words: DataFrame) -> DataFrame:
-    """Add ``_shape``: A if capitalised, a if in lower case, 0 for a number, its start for punctuation, else x."""
-    first = F.substring("word", 1, 1)
-    shape = (
+def _sentence_numbers(lengths: Column) -> Column:
+    return F.flatten(F.transform(lengths, lambda length, sent_idx: F.array_repeat(sent_idx, length)))
+
+
+def _token_rows(docs: DataFrame, kept: list[str], **lists: Column) -> DataFrame:
+    """One row for each ``word_idx`` of a document's parallel lists, with the ``_CARRIED`` entries around it."""
+
+    def shifted(name: str, offset: int) -> Column:
+        return F.slice(F.concat(F.array(F.lit(None)), name), offset + 2, F.size(name))
+
+    around = {carried: shifted(name, offset) for (name, offset), carried in _CARRIED.items() if name in lists}
+    listed = docs.select(*kept, *(items.alias(name) for name, items in lists.items())).withColumns(around)
+    tokens = listed.select(*kept, F.posexplode(F.arrays_zip(*lists, *around)).alias("word_idx", "token"))
+    return tokens.select(*kept, "word_idx", "token.*")
+
+
+def _neighbour(tokens: DataFrame, name: str, offset: int) -> Column:
+    """The column ``name`` of the token ``offset`` places on; null beyond the document."""
+    if _CARRIED[name, offset] in tokens.columns:
+        return F.col(_CARRIED[name, offset])
+    return F.lead(name, offset).over(Window.partitionBy("doc_id").orderBy("word_idx"))
+
+
+def _shape(word: Column) -> Column:
+    """A if capitalised, a if in lower case, 0 for a number, its start for punctuation, else x."""
+    first = F.substring(word, 1, 1)
+    return (
         F.when(first != F.lower(first), "A")
         .when(first != F.upper(first), "a")
         .when(first.between("0", "9"), "0")
-        .when(F.octet_length(first) == 1, F.substring("word", 1, 2))
+        .when(F.octet_length(first) == 1, F.substring(word, 1, 2))
         .otherwise("x")
     )
-    return words.withColumn("_shape", shape)
+
+
+def _with_shape(words: DataFrame) -> DataFrame:
+    return words.withColumn("_shape", _shape(F.col("word")))
 
 
 def _ending(word: str, size: int) -> Column:
@@ -59,17 +104,17 @@ def _ending(word: str, size: int) -> Column:
 
 def with_sentence_ends(tokens: DataFrame) -> DataFrame:
     """Add ``is_end``: whether a token is the last of its annotated sentence."""
-    return tokens.withColumn("is_end", ~F.lead("sent_idx").over(_reading_order()).eqNullSafe(F.col("sent_idx")))
+    return tokens.withColumn("is_end", ~_neighbour(tokens, "sent_idx", 1).eqNullSafe(F.col("sent_idx")))
 
 
 def _with_surroundings(tokens: DataFrame) -> DataFrame:
-    order = _reading_order()
+    before, after, further = (_neighbour(tokens, "word", offset) for offset in (-1, 1, 2))
     return _with_shape(tokens).withColumns(
         {
-            "_shape_before": F.lag("_shape", 1, NOTHING).over(order),
-            "_shape_after": F.lead("_shape").over(order),
-            "_after": F.lead("word").over(order),
-            "_further": F.lead("word", 2, NOTHING).over(order),
+            "_shape_before": F.when(before.isNull(), NOTHING).otherwise(_shape(before)),
+            "_shape_after": F.when(after.isNotNull(), _shape(after)),
+            "_after": after,
+            "_further": F.coalesce(further, F.lit(NOTHING)),
         }
     )
 
@@ -97,9 +142,8 @@ def predict_ends(tokens: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _with_word_before(tokens: DataFrame) -> DataFrame:
-    order = _reading_order()
-    is_inside = F.lag("sent_idx").over(order) == F.col("sent_idx")
-    before = F.when(is_inside, F.lower(F.lag("word").over(order))).otherwise(NOTHING)
+    is_inside = _neighbour(tokens, "sent_idx", -1) == F.col("sent_idx")
+    before = F.when(is_inside, F.lower(_neighbour(tokens, "word", -1))).otherwise(NOTHING)
     return _with_shape(tokens).withColumn("_before", before)
 
 
@@ -167,6 +211,42 @@ def predict_lemmas(tokens: DataFrame, rules: DataFrame) -> DataFrame:
     return judged.select(*tokens.columns, lemma.alias("predicted_lemma"))
 
 
+def _words() -> Column:
+    """The tokens of a row's ``spaced`` text. An empty text has one empty token, so that it is not lost."""
+    return F.split("spaced", " ")
+
+
+def _word_rows(texts: DataFrame, **lists: Column) -> DataFrame:
+    """The token rows of texts in blocks, of which each text's first has the whole text as its ``group``."""
+    group = F.array(F.struct(*texts.drop(BLOCK).columns))
+    return _token_rows(by_block(texts), [BLOCK], word=_words(), group=group, **lists)
+
+
+def _predicted_lengths(labels: Column) -> Column:
+    """The number of tokens of each sentence, from the splitter's label for every token."""
+    inner = arrays.positions_where(labels, lambda label, _: label == "true")
+    return arrays.bind(
+        F.array_union(inner, F.array(F.size(labels) - 1)),
+        lambda ends: F.transform(ends, lambda end, at: end - F.coalesce(F.get(ends, at - 1), F.lit(-1))),
+    )
+
+
+def _predicted_sentences(edits: Column) -> Column:
+    """A row's ``spaced`` text, its ``tags`` and its lemmas, cut into sentences of the given ``lengths``."""
+
+    def lemma(word: Column, edit: Column) -> Column:
+        return F.when(edit == PLAIN_EDIT, F.lower(word)).otherwise(_edited(word, edit))
+
+    def cut(text: Column) -> Column:
+        def sentence(start: Column, length: Column) -> Column:
+            return record(**{name: F.slice(text[name], start + 1, length) for name in documents.ANNOTATION_LISTS})
+
+        return F.zip_with(arrays.start_offsets(F.col("lengths")), "lengths", sentence)
+
+    whole = record(words=_words(), tags=F.col("tags"), lemmas=F.zip_with(_words(), edits, lemma))
+    return F.when(F.col("spaced") == "", F.array()).otherwise(arrays.bind(whole, cut))
+
+
 @dataclass(frozen=True)
 class LearnedAnnotator:
     """The three models together, in place of the rule-based annotator."""
@@ -211,12 +291,21 @@ class LearnedAnnotator:
         return cls(*(read_rules(spark, f"{folder}/{name}") for name in ("splitter", "tagger", "lemmatizer")))
 
     def annotate(self, texts: DataFrame, key: str = "doc_id") -> DataFrame:
-        """Replace the ``text`` of rows with a unique ``key`` by its ``sentences``."""
-        kept = ["doc_id", "row"]
-        texts = texts.select(F.col(key).alias("doc_id"), F.struct(*texts.drop("text").columns).alias("row"), "text")
-        words = F.posexplode_outer(tokens_of(F.col("text"))).alias("word_idx", "word")
-        ended = predict_ends(partition_by(texts, "doc_id").select(*kept, words), self.splitter)
-        earlier = _reading_order().rowsBetween(Window.unboundedPreceding, -1)
-        tagged = predict_tags(ended.withColumn("sent_idx", F.count_if("predicted_end").over(earlier)), self.tagger)
-        lemmatized = predict_lemmas(tagged.withColumnRenamed("predicted_tag", "tag"), self.lemmatizer)
-        return nest_tokens(lemmatized.withColumnRenamed("predicted_lemma", "lemma"), kept).select("row.*", "sentences")
+        """Replace the ``text`` of rows with a unique ``key`` by its ``sentences``.
+
+        A text goes from model to model as one row. Its token rows are never stored or shuffled.
+        """
+        row, spaced = F.struct(*texts.drop("text").columns), F.array_join(tokens_of(F.col("text")), " ")
+        stored = scratch_table(texts.select(row.alias("row"), spaced.alias("spaced")))
+        texts, labels = in_blocks(stored, F.col("row")[key], approx_word_count(F.col("spaced"))), F.col("labels")
+
+        words, is_stop = _with_surroundings(_word_rows(texts)), F.col("word").isin(*STOPS).cast("string")
+        texts = label_groups(words, clue_keys(_splitter_clues()), self.splitter, is_stop)
+        texts = texts.withColumn("lengths", _predicted_lengths(labels)).drop("labels")
+
+        words = _with_word_before(_word_rows(texts, sent_idx=_sentence_numbers(F.col("lengths"))))
+        texts = label_groups(words, clue_keys(_tagger_clues()), self.tagger, F.lit(DEFAULT_TAG))
+
+        words = _with_shape(_word_rows(texts.withColumnRenamed("labels", "tags"), tag=F.col("tags")))
+        texts = label_groups(words, clue_keys(_lemmatizer_clues()), self.lemmatizer, F.lit(PLAIN_EDIT))
+        return texts.select("row.*", _predicted_sentences(labels).alias("sentences"))

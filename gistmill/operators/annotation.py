@@ -102,21 +102,6 @@ def tag_and_lemmatize(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
     return tag_words(words, lexicon)
 
 
-def nest_tokens(tokens: DataFrame, document_columns: Sequence[str]) -> DataFrame:
-    """Gather tagged token rows into one row per document, with its ``sentences``.
-
-    ``word_idx`` need only order the tokens of a sentence. A row whose word is null stands for a
-    document without tokens.
-    """
-    token = F.when(F.col("word").isNotNull(), F.struct("sent_idx", "word_idx", "word", "tag", "lemma"))
-    runs = arrays.split_runs(
-        F.sort_array(F.col("tokens")), lambda previous, token: previous["sent_idx"] == token["sent_idx"]
-    )
-    sentences = F.transform(runs, lambda run: arrays.record(words=run["word"], tags=run["tag"], lemmas=run["lemma"]))
-    documents = tokens.groupBy(*document_columns).agg(F.collect_list(token).alias("tokens"))
-    return documents.select(*document_columns, sentences.alias("sentences"))
-
-
 @cache
 def _pages_by_language() -> Column:
     return F.map_from_entries(F.collect_list(F.struct("lang", lexicon_pages(F.col("entries")))))
