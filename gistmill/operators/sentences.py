@@ -13,7 +13,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gistmill.cluster.partitioning import partition_by
+from gistmill.cluster.partitioning import fitting_partitions, partition_by, spread
 from gistmill.cluster.workspace import materialize
 from gistmill.functions import arrays, documents
 from gistmill.functions.scores import comparable, reduction_ratio
@@ -22,6 +22,7 @@ from gistmill.graph.row_graphs import with_overlap_scores
 from gistmill.settings import DEFAULT_SUMMARY, SummarySettings
 
 SOURCES_PER_BLOCK = 128
+PAIRS_PER_TASK = 2_000_000
 
 
 @cache
@@ -147,21 +148,30 @@ def _lemma_postings(graph: Column) -> Column:
     return F.transform(F.filter(by_lemma, lambda group: F.size(group) > 1), lambda group: group["posting"])
 
 
+def _tasks_for_pairs(docs: DataFrame) -> int:
+    """Enough tasks that each has about ``PAIRS_PER_TASK`` pairs of sentences, but no more than there are blocks."""
+    size = arrays.length(F.col("sentences")).cast("double")
+    pairs, blocks = docs.agg(F.sum(size * size), F.sum(F.ceil(size / SOURCES_PER_BLOCK))).first()
+    return min(int(pairs or 0) // PAIRS_PER_TASK + 1, blocks or 1)
+
+
 def sentence_edges(docs: DataFrame, settings: SummarySettings = DEFAULT_SUMMARY) -> DataFrame:
     """Every edge of every sentence graph, with its ``matches`` and ``similarity``.
 
     Ranking does not need this table, which can be quadratic in a document's length. Only the
     lemma postings are shuffled, once per block of source sentences, so a long document is shared
-    among tasks and each edge is summed up in the task that finds it.
+    among tasks and each edge is summed up in the task that finds it. A task holds all its edges,
+    so the sentences are counted first and the number of tasks grows with their pairs.
     """
     last_block = F.floor((F.size("sentences") - 1) / SOURCES_PER_BLOCK)
     blocks = (
-        docs.where(F.size("sentences") > 1)
+        spread(docs, "doc_id")
+        .where(F.size("sentences") > 1)
         .select("doc_id", last_block.alias("last_block"), _lemma_postings(sentence_graph(settings)).alias("lemmas"))
         .select("doc_id", "lemmas", F.explode(F.sequence(F.lit(0), "last_block")).alias("block"))
     )
     matches = (
-        partition_by(blocks, "doc_id", "block")
+        blocks.repartition(max(fitting_partitions(blocks), _tasks_for_pairs(docs)), "doc_id", "block")
         .select("doc_id", "block", F.explode_outer("lemmas").alias("postings"))
         .select("*", F.explode("postings").alias("source"))
         .where(F.floor(F.col("source.sent_idx") / SOURCES_PER_BLOCK) == F.col("block"))

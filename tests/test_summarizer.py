@@ -120,3 +120,10 @@ def test_rank_settings_that_would_never_settle_are_refused(wrong):
 def test_an_empty_tag_filter_is_refused(spark):
     with pytest.raises(ValueError):
         tokens.filter_pos(tokens.flatten_tokens(documents(spark, RIVERS)), [])
+
+
+def test_the_tasks_that_sum_up_edges_grow_with_the_pairs_of_sentences(spark):
+    docs = documents(spark, annotated("\n".join(f"*pair{at // 2}" for at in range(7000))))
+    edges = sentences.sentence_edges(docs)
+    assert edges.rdd.getNumPartitions() >= 24
+    assert_rows(edges, [(0, at, at ^ 1, 1, 1.0) for at in range(7000)])
