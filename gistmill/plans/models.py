@@ -24,8 +24,9 @@ def _split(rows: DataFrame, key: str = "doc_id") -> tuple[DataFrame, DataFrame]:
     return rows.where(~is_held_out), rows.where(is_held_out)
 
 
-def _split_tokens(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ...]:
-    return tuple(annotator.document_token_rows(docs) for docs in _split(read_annotated(spark, data_dir)))
+def _split_tokens(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    training, held_out = _split(read_table(spark, data_dir, "annotated_docs").select("doc_id", "sentences"))
+    return annotator.document_token_rows(training), annotator.document_token_rows(annotator.document_blocks(held_out))
 
 
 def learn_lexicon(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -60,7 +61,7 @@ def train_sentence_splitter(spark: SparkSession, data_dir: str, output_dir: str
     root = output_dir or scratch_folder(spark, "annotator")
     training, held_out = _split_tokens(spark, data_dir)
     rules = annotator.train_splitter(training, f"{root}/splitter")
-    split = annotator.predict_ends(annotator.with_sentence_ends(held_out), rules)
+    split = annotator.predict_ends(annotator.with_sentence_ends(held_out.drop("tag", "lemma")), rules)
     return split.select("doc_id", "word_idx", "word", "is_end", "predicted_end")
 
 

@@ -8,6 +8,7 @@ from gistmill.cluster.session import configured
 from gistmill.learning import annotator, rule_blocks
 from gistmill.operators.annotation import tokenize
 from gistmill.operators.tokens import flatten_tokens
+from gistmill.plans import models
 from gistmill.sources.tables import read_annotated
 from tests.helpers import NO_BROADCAST, assert_rows, physical_plan, rows_of
 
@@ -32,3 +33,13 @@ def test_whole_texts_are_annotated_like_their_token_rows(spark, odd, learned, mo
         assert "Join [_clue" not in physical_plan(annotated) and "Window" not in physical_plan(annotated)
         assert_rows(flatten_tokens(annotated).drop("term", "is_noun"), expected)
         assert_rows(annotator.predict_lemmas(tagged, learned.lemmatizer), expected)
+
+
+def test_a_large_splitter_joins_no_token_rows_and_splits_like_a_small_one(spark, odd, tmp_path):
+    with configured(spark, NO_BROADCAST):
+        split = models.train_sentence_splitter(spark, odd.folder)
+    assert "Join [_clue" not in physical_plan(split) and "Window" not in physical_plan(split)
+    tokens = flatten_tokens(read_annotated(spark, odd.folder))
+    rules = annotator.train_splitter(tokens.where("doc_id % 5 != 0"), str(tmp_path / "splitter"))
+    expected = annotator.predict_ends(annotator.with_sentence_ends(tokens.where("doc_id % 5 = 0")), rules)
+    assert_rows(split, rows_of(expected.select(split.columns)))
