@@ -140,3 +140,10 @@ def test_components_follow_long_chains_and_hubs(spark, max_edges_per_task):
     labels = rows_of(connected_components(spark.createDataFrame(links, "src bigint, dst bigint"), max_edges_per_task))
     found = [sorted(vertex for vertex, _ in members) for members in grouped(labels, lambda row: row[1]).values()]
     assert sorted(found) == sorted(map(sorted, ranking.components({end for link in links for end in link}, links)))
+
+
+def test_nothing_travels_along_the_edges_of_a_silent_vertex(spark):
+    hop = Hop(spark.createDataFrame([(0, 10), (1, 11)], "src bigint, dst bigint"), spark.range(2))
+    state = spark.createDataFrame([(0, 0.0), (1, 0.5)], "id bigint, amount double")
+    assert_rows(hop.send(state), [(0, 0.0), (1, 0.0), (11, 0.5)])
+    hop.close()

@@ -127,3 +127,12 @@ def test_the_tasks_that_sum_up_edges_grow_with_the_pairs_of_sentences(spark):
     edges = sentences.sentence_edges(docs)
     assert edges.rdd.getNumPartitions() >= 24
     assert_rows(edges, [(0, at, at ^ 1, 1, 1.0) for at in range(7000)])
+
+
+@pytest.mark.parametrize("window", [1, 3])
+def test_graphs_for_merging_hold_the_edges_and_terms_of_each_document(spark, odd, window):
+    docs, settings = read_annotated(spark, odd.folder), SummarySettings(window=window)
+    graphs, is_near = keywords.keyword_graphs(docs, settings), F.col("kind") == "near"
+    terms = [(*row[:2], None, "term") for row in rows_of(keywords.distinct_terms(docs, settings))]
+    expected = [*rows_of(keywords.keyword_edges(docs, settings)), *terms]
+    assert_rows(graphs.where(is_near).distinct().union(graphs.where(~is_near)), expected)
