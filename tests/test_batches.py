@@ -12,6 +12,7 @@ from tests.helpers import assert_rows, rows_of
 JOBS = [
     corpus.noun_adjective_runs,
     corpus.rank_keywords,
+    corpus.summarize_annotated,
 ]
 
 
