@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from gistmill.cluster.session import configured
 from gistmill.learning import annotator, rule_blocks
 from gistmill.operators.annotation import tokenize
+from gistmill.operators.summary_tables import SummaryCache
 from gistmill.operators.tokens import flatten_tokens
 from gistmill.plans import models
-from gistmill.sources.tables import read_annotated
+from gistmill.sources.tables import read_annotated, read_table
 from tests.helpers import NO_BROADCAST, assert_rows, physical_plan, rows_of
 
 
@@ -43,3 +44,15 @@ def test_a_large_splitter_joins_no_token_rows_and_splits_like_a_small_one(spark,
     rules = annotator.train_splitter(tokens.where("doc_id % 5 != 0"), str(tmp_path / "splitter"))
     expected = annotator.predict_ends(annotator.with_sentence_ends(tokens.where("doc_id % 5 = 0")), rules)
     assert_rows(split, rows_of(expected.select(split.columns)))
+
+
+def test_the_cache_of_a_feed_is_filled_without_storing_token_rows(spark, odd, learned, tmp_path, monkeypatch):
+    fetches, stored = read_table(spark, odd.folder, "article_fetches"), set()
+    checkpoint = type(fetches).checkpoint
+    monkeypatch.setattr(type(fetches), "checkpoint", lambda rows: stored.update(rows.columns) or checkpoint(rows))
+    cache = SummaryCache(str(tmp_path), learned, spark=spark)
+    with configured(spark, NO_BROADCAST):
+        cache.summarize_incremental(fetches)
+    assert "word_idx" not in stored
+    expected = [(url, odd.summary(url).doc_word_count) for url in odd.cached]
+    assert_rows(cache.read().select("url", "doc_word_count"), expected)
