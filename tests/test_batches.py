@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 
 from gistmill.cluster.session import ARROW_BATCH_SETTING, configured
 from gistmill.graph import row_graphs
-from gistmill.plans import corpus
+from gistmill.plans import corpus, models
 from tests.helpers import assert_rows, rows_of
 
 JOBS = [
     corpus.noun_adjective_runs,
     corpus.rank_keywords,
     corpus.summarize_annotated,
+    models.train_phrase_ranker,
 ]
 
 
