@@ -14,6 +14,7 @@ JOBS = [
     corpus.rank_keywords,
     corpus.summarize_annotated,
     models.train_phrase_ranker,
+    corpus.distinctive_keywords,
 ]
 
 
