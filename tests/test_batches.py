@@ -15,6 +15,7 @@ JOBS = [
     corpus.summarize_annotated,
     models.train_phrase_ranker,
     corpus.distinctive_keywords,
+    corpus.related_articles,
 ]
 
 
