@@ -16,6 +16,7 @@ JOBS = [
     models.train_phrase_ranker,
     corpus.distinctive_keywords,
     corpus.related_articles,
+    corpus.consecutive_runs,
 ]
 
 
