@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from gistmill.cluster.session import ARROW_BATCH_SETTING, configured
 from gistmill.graph import row_graphs
-from gistmill.plans import corpus, models
+from gistmill.plans import corpus, models, texts
 from tests.helpers import assert_rows, rows_of
 
 JOBS = [
@@ -17,6 +17,7 @@ JOBS = [
     corpus.distinctive_keywords,
     corpus.related_articles,
     corpus.consecutive_runs,
+    texts.summarize_documents,
 ]
 
 
