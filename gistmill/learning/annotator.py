@@ -216,6 +216,11 @@ def _words() -> Column:
     return F.split("spaced", " ")
 
 
+def _tags() -> Column:
+    """A row's ``tags``. They travel as JSON, which takes far fewer bytes than an array of short strings."""
+    return F.from_json("tags", "array<string>")
+
+
 def _word_rows(texts: DataFrame, **lists: Column) -> DataFrame:
     """The token rows of texts in blocks, of which each text's first has the whole text as its ``group``."""
     group = F.array(F.struct(*texts.drop(BLOCK).columns))
@@ -243,7 +248,7 @@ def _predicted_sentences(edits: Column) -> Column:
 
         return F.zip_with(arrays.start_offsets(F.col("lengths")), "lengths", sentence)
 
-    whole = record(words=_words(), tags=F.col("tags"), lemmas=F.zip_with(_words(), edits, lemma))
+    whole = record(words=_words(), tags=_tags(), lemmas=F.zip_with(_words(), edits, lemma))
     return F.when(F.col("spaced") == "", F.array()).otherwise(arrays.bind(whole, cut))
 
 
@@ -305,7 +310,8 @@ class LearnedAnnotator:
 
         words = _with_word_before(_word_rows(texts, sent_idx=_sentence_numbers(F.col("lengths"))))
         texts = label_groups(words, clue_keys(_tagger_clues()), self.tagger, F.lit(DEFAULT_TAG))
+        texts = texts.withColumn("tags", F.to_json(labels)).drop("labels")
 
-        words = _with_shape(_word_rows(texts.withColumnRenamed("labels", "tags"), tag=F.col("tags")))
+        words = _with_shape(_word_rows(texts, tag=_tags()))
         texts = label_groups(words, clue_keys(_lemmatizer_clues()), self.lemmatizer, F.lit(PLAIN_EDIT))
         return texts.select("row.*", _predicted_sentences(labels).alias("sentences"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gistmill.cluster.joins import among
 from gistmill.cluster.workspace import materialize
 from gistmill.operators import posts
 from gistmill.operators.annotation import Annotator
@@ -53,9 +54,9 @@ class FetchIndex:
 
     def judge(self, screened: DataFrame) -> DataFrame:
         """Take stored, screened posts through the remaining gates, summarizing the URLs that the cache lacks."""
-        urls = posts.open_urls(screened)
+        urls = materialize(posts.open_urls(screened))
         buckets = self.entries.parts_of(urls)
-        known = self.entries.read(parts=buckets).join(urls, "url", "left_semi")
+        known = among(self.entries.read(parts=buckets), urls, ["url"])
         new_texts = self.cache.misses(known.select("url", "usable").dropna(), buckets)
         self.cache.add(_per_url(new_texts).select("url", "usable.*"))
 

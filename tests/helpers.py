@@ -59,5 +59,22 @@ def evaluate(spark, function, values, data_type="string"):
     return [result for _, result in sorted(rows_of(frame.select("at", function(frame["value"]).alias("result"))))]
 
 
+def shuffles(frame):
+    """Run the frame, and list the column names and the number of rows of each of its shuffles."""
+
+    def below(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        found = [one for at in range(node.children().size()) for one in below(node.children().apply(at))]
+        if node.nodeName() == "Exchange":
+            found.append((list(node.schema().fieldNames()), node.metrics().apply("shuffleRecordsWritten").value()))
+        return found
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
 def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()

@@ -11,7 +11,7 @@ from gistmill.operators.summary_tables import SummaryCache
 from gistmill.operators.tokens import flatten_tokens
 from gistmill.plans import models
 from gistmill.sources.tables import read_annotated, read_table
-from tests.helpers import NO_BROADCAST, assert_rows, physical_plan, rows_of
+from tests.helpers import NO_BROADCAST, assert_rows, physical_plan, rows_of, shuffles
 
 
 @pytest.fixture(scope="module")
@@ -56,3 +56,15 @@ def test_the_cache_of_a_feed_is_filled_without_storing_token_rows(spark, odd, le
     assert "word_idx" not in stored
     expected = [(url, odd.summary(url).doc_word_count) for url in odd.cached]
     assert_rows(cache.read().select("url", "doc_word_count"), expected)
+
+
+@pytest.mark.parametrize("n_rows, n_rules", [(3000, 1000), (3000, 0), (1, 1000)])
+def test_a_block_and_a_shard_of_rules_exchange_one_row_however_many_clues_there_are(spark, n_rows, n_rules):
+    rows = rule_blocks.in_blocks(spark.range(n_rows), F.col("id"), F.lit(1))
+    blocks = rows.schema[rule_blocks.BLOCK].metadata["count"]
+    rules = spark.range(n_rules).selectExpr("xxhash64(id * 3) clue", "string(id) label", "0.5d reliability")
+    labelled = rule_blocks.label_rows(rule_blocks.by_block(rows), [F.xxhash64("id")], rules, "found")
+    exchanged = [n for names, n in shuffles(labelled) if rule_blocks.BLOCK in names and "id" not in names]
+    assert len(exchanged) == 2 and max(exchanged) <= blocks**2
+    expected = [(n, str(n // 3) if n % 3 == 0 and n_rules else None) for n in range(n_rows)]
+    assert_rows(labelled.select("id", "found"), expected)
