@@ -107,17 +107,18 @@ def _unlisted(posts: Column, listed_before: Column) -> Column:
     def times_in(ids: Column, post_id: Column) -> Column:
         return F.size(ids) - F.size(F.array_remove(ids, post_id))
 
-    def is_new(ids: Column, entry: Column) -> Column:
-        so_far = F.slice(ids["now"], 1, entry["pos"] + 1)
-        return times_in(so_far, entry["post_id"]) > times_in(ids["before"], entry["post_id"])
-
-    entries = F.filter(
-        F.transform(posts, lambda post, pos: post.withField("pos", pos)), lambda entry: entry["post_id"].isNotNull()
-    )
-    return arrays.bind(
+    def is_new(ids: Column, post_id: Column, pos: Column) -> Column:
+        """Only a post that was listed before and is listed twice now needs to be counted."""
+        is_unknown = F.array_position(ids["before"], post_id) == 0
+        is_repeat = F.array_position(ids["now"], post_id) <= pos
+        is_extra = times_in(F.slice(ids["now"], 1, pos + 1), post_id) > times_in(ids["before"], post_id)
+        return post_id.isNotNull() & (is_unknown | (is_repeat & is_extra))
+
+    positions = arrays.bind(
         arrays.record(now=posts["post_id"], before=arrays.or_empty(listed_before)),
-        lambda ids: F.filter(entries, lambda entry: is_new(ids, entry)),
+        lambda ids: arrays.positions_where(ids["now"], lambda post_id, pos: is_new(ids, post_id, pos)),
     )
+    return F.transform(positions, lambda pos: posts[pos].withField("pos", pos))
 
 
 def new_entries(polls: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gistmill.cluster.partitioning import packed
 from gistmill.cluster.workspace import hadoop_path
 from gistmill.sources.stores import no_rows
 
@@ -162,7 +163,7 @@ class BatchLog:
             return
         rows = self._squeeze(self._rows(segments)) if self._squeeze else self._rows(segments)
         merged = Segment(segments[0].first, segments[-1].last)
-        self._store(rows.hint("rebalance") if self._part is None else rows, merged)
+        self._store(packed(rows) if self._part is None else rows, merged)
         for segment in self._written.intersection(segments):
             system, folder = hadoop_path(self.spark, self._folder(segment))
             system.delete(folder, True)

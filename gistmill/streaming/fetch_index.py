@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gistmill.cluster.joins import among
+from gistmill.cluster.joins import among, lookup
 from gistmill.cluster.workspace import materialize
 from gistmill.operators import posts
 from gistmill.operators.annotation import Annotator
@@ -39,18 +39,40 @@ class FetchIndex:
     def add(self, fetches: DataFrame, batch_id: int) -> None:
         """Index one batch of fetches, unless that was done before."""
         if batch_id > self.entries.last_batch():
-            usable = F.when(F.col("raw_word_count") > self._settings.min_words, F.struct(*FETCH_ORDER, "article"))
-            counted = fetches.withColumn("raw_word_count", raw_word_count())
-            self.entries.write(_per_url(counted.select("url", "raw_word_count", usable.alias("usable"))), batch_id)
+            self.entries.write(self._entries_of(fetches, "article"), batch_id)
             self.entries.tidy()
 
+    def _entries_of(self, fetches: DataFrame, *kept: str) -> DataFrame:
+        usable = F.when(F.col("raw_word_count") > self._settings.min_words, F.struct(*FETCH_ORDER, *kept))
+        counted = fetches.withColumn("raw_word_count", raw_word_count())
+        return _per_url(counted.select("url", "raw_word_count", usable.alias("usable")))
+
+    def _changed_urls(self, fetches: DataFrame) -> DataFrame:
+        """The URLs that are new, or now have a longer or an earlier usable text. No text is shuffled to find them."""
+        arrived = materialize(self._entries_of(fetches))
+        stored = among(self.entries.read(parts=self.entries.parts_of(arrived)), arrived, ["url"])
+        known = _per_url(stored.withColumn("usable", F.col("usable").dropFields("article")))
+        compared = arrived.join(known.toDF("known_url", "longest", "first"), F.col("url") == F.col("known_url"), "left")
+        is_longer = ~F.greatest("raw_word_count", "longest").eqNullSafe(F.col("longest"))
+        is_earlier = ~F.least("usable", "first").eqNullSafe(F.col("first"))
+        return compared.where(F.isnull("known_url") | is_longer | is_earlier).select("url")
+
+    def _add_changes(self, fetches: DataFrame, batch_id: int) -> None:
+        """Like ``add``, for files that may repeat what is indexed, as all of a compacted log does."""
+        if 0 <= self.entries.last_batch() < batch_id:
+            changed = materialize(self._changed_urls(fetches))
+            if changed.isEmpty():
+                return
+            fetches = lookup(fetches, changed, ["url"], "left_semi")
+        self.add(fetches, batch_id)
+
     def catch_up(self, fetch_log: str) -> None:
         """Index the files that have joined a log, which is a Parquet file or folder and need not exist yet."""
         parent, slash, name = fetch_log.rstrip("/").rpartition("/")
         reader = self.entries.spark.readStream.schema(TABLES["article_fetches"]).option("ignoreMissingFiles", True)
         # As a pattern, the path may name a single file or nothing.
         fetches = reader.parquet(f"{parent}{slash}{{{name}}}", recursiveFileLookup=True)
-        start_batches(fetches, self.add, self._folder).awaitTermination()
+        start_batches(fetches, self._add_changes, self._folder).awaitTermination()
 
     def judge(self, screened: DataFrame) -> DataFrame:
         """Take stored, screened posts through the remaining gates, summarizing the URLs that the cache lacks."""

@@ -6,7 +6,7 @@ from gistmill.cluster.session import configured
 from gistmill.settings import FeedSettings
 from gistmill.sources.schemas import TABLES
 from gistmill.streaming.fetch_index import FetchIndex
-from tests.helpers import rows_of, shuffles
+from tests.helpers import assert_rows, rows_of, shuffles
 from tests.odd_tables import START
 
 STORY = "Rivers carry silt. " * 101
@@ -29,3 +29,15 @@ def test_a_batch_shuffles_only_the_texts_of_its_own_urls(spark, index, monkeypat
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert rows_of(index.judge(screened).select("fetch_id", "outcome")) == [(7, "replied")]
         assert max(n for _, n in shuffles(added[0])) == 1
+
+
+def test_of_a_rewritten_log_only_what_changes_an_entry_is_indexed(spark, index, tmp_path):
+    old = [(10, "same", STORY), (11, "earlier", STORY), (12, "longer", "A"), (13, "bare", None), (14, "filled", None)]
+    new = [(20, "same", STORY), (1, "earlier", STORY), (22, "longer", "A b"), (23, "new", None), (24, "filled", STORY)]
+    for logged, last_batch in ((old, 0), (old, 0), (old + new, 2)):
+        fetches(spark, *logged).write.parquet(f"{tmp_path}/log", "overwrite")
+        index.catch_up(f"{tmp_path}/log")
+        assert index.entries.last_batch() == last_batch
+    added = index.entries.read().exceptAll(index.entries.read(before=1))
+    expected = [("earlier", 303, 1), ("longer", 2, None), ("new", None, None), ("filled", 303, 24)]
+    assert_rows(added.select("url", "raw_word_count", "usable.fetch_id"), expected)

@@ -15,7 +15,7 @@ from gistmill.sources.tables import read_table, read_tables
 from tests.brute_force import corpus as slow_corpus
 from tests.brute_force import forum as slow_forum
 from tests.brute_force import texts as slow_texts
-from tests.helpers import assert_rows, rows_of
+from tests.helpers import assert_rows, physical_plan, rows_of
 from tests.odd_tables import write_table
 
 
@@ -127,6 +127,21 @@ def test_compaction_removes_only_its_own_folders_and_absorbs_a_replay(spark, tmp
     assert log.superseded() == [f"{tmp_path}/batch_id=0"]
 
 
+def test_small_files_are_merged_without_a_shuffle(spark, tmp_path, monkeypatch):
+    log, plans = BatchLog(spark, str(tmp_path), "id bigint"), []
+    for start in (0, 4):
+        log.append(spark.range(start, start + 4, 1, 4))
+
+    def note_and_store(rows, segment, store=log._store):
+        plans.append(physical_plan(rows))
+        store(rows, segment)
+
+    monkeypatch.setattr(log, "_store", note_and_store)
+    log.compact()
+    assert "Exchange" not in plans[0] and len(log.read().inputFiles()) == 1
+    assert_rows(log.read(), [(n,) for n in range(8)])
+
+
 def test_a_hundred_times_the_history_opens_no_more_files(spark, tmp_path):
     def urls(start, end):
         return spark.range(start, end).select(F.col("id").cast("string").alias("url"))
